@@ -1,0 +1,161 @@
+"""The geometry of the vector search, and the part of it that runs inside one task."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from shelfrank.functions.vectors import SCORE_DECIMALS
+from shelfrank.operators.batches import run_starts
+
+# A score this far below a rounded floor may still round up to it.
+ROUNDING_SLACK = 10.0**-SCORE_DECIMALS
+
+# Relative allowance for floating-point error in cuts and ceilings.
+_TOLERANCE = 1e-9
+
+
+@dataclass(frozen=True)
+class CellTree:
+    """Cuts space into equally filled cells by halving it along its principal axes (a k-d tree)."""
+
+    rotation: np.ndarray
+    axes: np.ndarray
+    cuts: np.ndarray
+
+    @classmethod
+    def fit(cls, vectors: np.ndarray, cells: float) -> CellTree:
+        rotation = np.linalg.eigh(vectors.T @ vectors)[1]
+        nodes = 2 ** int(np.ceil(np.log2(max(cells, 1))))
+        axes, cuts = np.zeros(nodes, dtype=int), np.zeros(nodes)
+        members = {1: vectors @ rotation}
+        for node in range(1, nodes):
+            points = members.pop(node)
+            if len(points):
+                axes[node] = points.var(axis=0).argmax()
+                cuts[node] = np.median(points[:, axes[node]]) + _TOLERANCE * np.abs(points).max()
+            above = points[:, axes[node]] > cuts[node]
+            members[2 * node], members[2 * node + 1] = points[~above], points[above]
+        return cls(rotation, axes, cuts)
+
+    def locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's cell, and its position along the principal axes."""
+        points = vectors @ self.rotation
+        node = np.ones(len(points), dtype=np.int64)
+        for _ in range(len(self.axes).bit_length() - 1):
+            node = 2 * node + (points[np.arange(len(points)), self.axes[node]] > self.cuts[node])
+        return node - len(self.axes), points
+
+
+@dataclass(frozen=True)
+class Boxes:
+    """For each cell, the box around its vectors along the principal axes, and their greatest length."""
+
+    rotation: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    centre: np.ndarray
+    reach: np.ndarray
+
+    def promise(self, queries: np.ndarray) -> np.ndarray:
+        """The mean score of each query (row) in each cell (column)."""
+        return queries @ self.rotation @ self.centre.T
+
+    def ceilings(self, queries: np.ndarray, cells: np.ndarray | None = None) -> np.ndarray:
+        """A score that no vector of a cell exceeds, for all cells or for each query's own choice of them.
+
+        It is the lower of two bounds: the score of the box's best corner, and that of a longest vector
+        which lies as near to the query's direction as the box allows.
+        """
+        cells = np.arange(len(self.reach))[None, :] if cells is None else cells
+        length = np.linalg.norm(queries, axis=1, keepdims=True)
+        direction = queries @ self.rotation / np.where(length > 0, length, 1)
+        reach, corner, gap = self.reach[cells], 0.0, 0.0
+        for axis in range(direction.shape[1]):
+            along, low, high = direction[:, [axis]], self.low[cells, axis], self.high[cells, axis]
+            ideal = along * reach
+            corner += np.maximum(along * low, along * high)
+            gap += (ideal - np.minimum(np.maximum(ideal, low), high)) ** 2
+        nearest = reach - gap / (2 * np.where(reach > 0, reach, 1))
+        return length * (np.minimum(corner, nearest) + _TOLERANCE * reach)
+
+
+class CandidateBlock:
+    """As many candidate vectors as one task holds, laid out in small cells so that most can be skipped."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        tree = CellTree.fit(vectors, np.sqrt(len(ids)) / 8)
+        cells, points = tree.locate(vectors)
+        order = np.lexsort((ids, cells))
+        self.ids, self.vectors, points = ids[order], vectors[order], points[order]
+        self._by_id = np.argsort(self.ids)
+        starts = run_starts(cells[order])
+        sizes = np.diff([*starts, len(ids)])
+        self.widest = sizes.max()
+        self._spans = list(zip(starts, starts + sizes))
+        self._boxes = Boxes(
+            tree.rotation,
+            np.minimum.reduceat(points, starts),
+            np.maximum.reduceat(points, starts),
+            np.add.reduceat(points, starts) / sizes[:, None],
+            np.maximum.reduceat(np.linalg.norm(points, axis=1), starts),
+        )
+
+    def best(
+        self, queries: np.ndarray, k: int, floors: np.ndarray, barred_rows: np.ndarray, barred_ids: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Query row, candidate id and rounded score of each query's ``k`` best that reach its floor."""
+        barred = barred_rows, self._by_id[np.searchsorted(self.ids, barred_ids, sorter=self._by_id)]
+        reachable = self._boxes.ceilings(queries) + ROUNDING_SLACK
+        home = self._boxes.promise(queries).argmax(axis=1)[:, None] == np.arange(len(self._spans))
+        first = _keep_best(self._scan(queries, home & (reachable >= floors[:, None]), floors, k, barred), k)
+        rows, _, scores = first
+        last = _places(rows) == k - 1
+        floors = floors.copy()
+        floors[rows[last]] = scores[last]
+        others = self._scan(queries, ~home & (reachable >= floors[:, None]), floors, k, barred)
+        return _keep_best([first, *others], k)
+
+    def _scan(self, queries: np.ndarray, visits: np.ndarray, floors: np.ndarray, k: int, barred: tuple) -> list:
+        found, bars = [], np.maximum(floors - ROUNDING_SLACK, np.finfo(float).min)
+        for visitors, (start, end) in zip(visits.T, self._spans):
+            rows = np.flatnonzero(visitors)
+            scores = queries[rows] @ self.vectors[start:end].T
+            here = visitors[barred[0]] & (barred[1] >= start) & (barred[1] < end)
+            scores[np.searchsorted(rows, barred[0][here]), barred[1][here] - start] = -np.inf
+            hopeful = scores.max(axis=1) >= bars[rows]
+            rows, scores = rows[hopeful], scores[hopeful]
+            keep = scores >= bars[rows, None]
+            crowded = np.count_nonzero(keep, axis=1) > k
+            if crowded.any():
+                keep[crowded] = _leading(_rounded(scores[crowded]), k)
+            at, column = np.divmod(np.flatnonzero(keep), end - start)
+            found.append((rows[at], self.ids[start + column], _rounded(scores[at, column])))
+        return found
+
+
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    """Halves go away from zero, as in SQL."""
+    return np.trunc(scores * 10**SCORE_DECIMALS + np.copysign(0.5, scores)) / 10**SCORE_DECIMALS + 0.0
+
+
+def _leading(scores: np.ndarray, k: int) -> np.ndarray:
+    """Mark each row's ``k`` highest scores. Ties go to the left, where the lower ids are."""
+    bar = np.partition(scores, -k, axis=1)[:, [-k]]
+    keep = scores >= bar
+    tied_rows = np.count_nonzero(keep, axis=1) > k
+    above, tied = scores[tied_rows] > bar[tied_rows], scores[tied_rows] == bar[tied_rows]
+    keep[tied_rows] = above | (tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
+    return keep
+
+
+def _places(sorted_rows: np.ndarray) -> np.ndarray:
+    return np.arange(len(sorted_rows)) - np.searchsorted(sorted_rows, sorted_rows)
+
+
+def _keep_best(found: list, k: int) -> tuple[np.ndarray, ...]:
+    rows, ids, scores = (np.concatenate(column) for column in zip(*found))
+    order = np.lexsort((ids, -scores, rows))
+    kept = order[_places(rows[order]) < k]
+    return rows[kept], ids[kept], scores[kept]

@@ -1,0 +1,277 @@
+"""Each query vector's best candidates by dot product, without pairing every query with every candidate.
+
+Candidates are grouped into cells, and each cell has a ceiling on the score it can offer a query. A query
+first visits its most promising cell, which yields a floor for its list, and then only the cells whose
+ceiling reaches that floor. The result is exact.
+
+A candidate table that is measured to be small is broadcast and searched where the queries are. A larger one
+stays distributed, and queries are shuffled to the cells they visit. Crowded cells are split into shards and
+popular cells into lanes, so no task holds more than a fixed number of vectors.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.functions.vectors import elementwise, is_nonzero, norm, unit
+from shelfrank.operators.batches import from_matrix, to_lists, to_matrix
+from shelfrank.operators.joins import lookup
+from shelfrank.operators.ranking import ordered_list, top_k_per_group, unnest
+from shelfrank.operators.vector_cells import ROUNDING_SLACK, Boxes, CandidateBlock, CellTree
+from shelfrank.session import task_count
+from shelfrank.sources.scratch import stage
+
+DEFAULT_RECALL = 0.97
+
+_MATCHES = "id BIGINT, matches ARRAY<STRUCT<match: BIGINT, score: DOUBLE>>"
+
+# The most numbers that one step inside a task computes at a time.
+_TILE = 2_000_000
+
+
+@dataclass(frozen=True)
+class SearchLimits:
+    """Sizes that bound memory. They change how the work is spread, never an exact result."""
+
+    broadcast_bytes: int = 32 * 2**20
+    task_bytes: int = 32 * 2**20
+    cells: int = 4096
+    tree_sample: int = 65_536
+    recall_sample: int = 1_000
+
+
+def top_matches(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    barred: DataFrame | None = None,
+    recall: float = 1.0,
+    limits: SearchLimits = SearchLimits(),
+) -> DataFrame:
+    """For each query ``id``, its ``matches``: up to ``k`` candidates with their scores, best first.
+
+    Both inputs have a unique ``id`` and ``features``. Scores are rounded before ranking, and ties go to the
+    lower id. ``barred`` holds pairs of ``id`` and ``match`` to leave out. With a ``recall`` below 1, a query
+    visits only as many cells as a sample shows are needed to find that share of the true matches.
+    """
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("the list length must be at least 1, and the recall above 0 and at most 1")
+    queries, candidates = (
+        side.select(F.col("id").cast("bigint"), "features") for side in (queries, candidates)
+    )
+    count, width = candidates.agg(F.count("*"), F.max(F.size("features"))).first()
+    if count == 0:
+        return queries.sparkSession.createDataFrame([], _MATCHES)
+    row_bytes = 8 * (width + 1)
+    if recall == 1 and count * row_bytes <= limits.broadcast_bytes:
+        return _search_broadcast(queries, _contenders(candidates, k, barred), k, barred)
+
+    task_rows = max(1, limits.task_bytes // row_bytes)
+    cells = min(limits.cells, 4 * count / task_rows if recall == 1 else math.sqrt(count) / 2)
+    tree = CellTree.fit(to_matrix(_sample(candidates, limits.tree_sample).toArrow()["features"]), cells)
+    index = _CellIndex(_contenders(candidates, k, barred), tree, task_rows)
+    queries, probes = stage(queries), None
+    if recall < 1:
+        sample = stage(_sample(queries.where(is_nonzero(F.col("features"))), limits.recall_sample))
+        probes = index.probes_for(sample.join(top_matches(sample, candidates, k, limits=limits), "id"), recall)
+    return index.search(queries, k, barred, probes)
+
+
+def most_similar(
+    vectors: DataFrame, k: int, recall: float = 1.0, limits: SearchLimits = SearchLimits()
+) -> DataFrame:
+    """Each vector's ``k`` nearest others by cosine. All-zero vectors have no direction and take no part."""
+    directions = unit_vectors(vectors)
+    found = top_matches(directions, directions, k + 1, recall=recall, limits=limits)
+    others = F.slice(F.filter("matches", lambda entry: entry["match"] != F.col("id")), 1, k)
+    return found.withColumn("matches", others).where(F.size("matches") > 0)
+
+
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """The vectors that are not all zero, scaled to length 1."""
+    features = F.col("features")
+    return vectors.where(is_nonzero(features)).select("id", unit(features).alias("features"))
+
+
+def ranked_rows(found: DataFrame, owner: str, match: str, score: str = "score") -> DataFrame:
+    """Search results as one row per match with its ``rank``, under the caller's column names."""
+    others = [name for name in found.columns if name not in ("id", "matches")]
+    return unnest(found, "matches", "rank", "entry").select(
+        F.col("id").alias(owner),
+        *others,
+        "rank",
+        F.col("entry.match").alias(match),
+        F.col("entry.score").alias(score),
+    )
+
+
+def _contenders(candidates: DataFrame, k: int, barred: DataFrame | None) -> DataFrame:
+    """Of identical vectors only the ``k`` lowest ids can be listed, unless some of those are barred."""
+    return top_k_per_group(candidates, ["features"], ["id"], k).drop("rank") if barred is None else candidates
+
+
+def _sample(vectors: DataFrame, size: int) -> DataFrame:
+    """A repeatable sample that does not depend on the layout of the input."""
+    return vectors.orderBy(F.xxhash64("id"), "id").limit(size)
+
+
+def _search_broadcast(queries: DataFrame, candidates: DataFrame, k: int, barred: DataFrame | None) -> DataFrame:
+    spark = queries.sparkSession
+    table = candidates.toArrow()
+    shared = spark.sparkContext.broadcast((table["id"].to_numpy(), to_matrix(table["features"])))
+    if barred is not None:
+        queries = queries.join(_barred_lists(barred, candidates), "id", "left")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = CandidateBlock(*shared.value)
+        for batch in batches:
+            yield from _search_block(block, batch, k)
+
+    return queries.repartition(task_count(spark), "id").mapInArrow(search, _MATCHES)
+
+
+def _barred_lists(barred: DataFrame, candidates: DataFrame, *block: str) -> DataFrame:
+    """Each query's barred ids within a block of candidates. The block's size bounds the list."""
+    present = lookup(barred, candidates.select(F.col("id").alias("match"), *block), "match")
+    return present.groupBy("id", *block).agg(F.collect_set("match").alias("barred"))
+
+
+class _CellIndex:
+    """Candidates staged with their cell and shard. One summary per cell is collected to route queries."""
+
+    def __init__(self, candidates: DataFrame, tree: CellTree, task_rows: int):
+        self._task_rows = task_rows
+        schema = f"id BIGINT, features {dict(candidates.dtypes)['features']}, cell BIGINT, point ARRAY<DOUBLE>"
+        located = stage(candidates.mapInArrow(partial(_locate, tree=tree), schema))
+        width = len(tree.rotation)
+        summaries = located.groupBy("cell").agg(
+            elementwise(F.min, "point", width).alias("low"),
+            elementwise(F.max, "point", width).alias("high"),
+            elementwise(F.avg, "point", width).alias("centre"),
+            F.max(norm(F.col("point"))).alias("reach"),
+            F.ceil(F.count("*") / task_rows).alias("shards"),
+        )
+        cells = summaries.toArrow().sort_by("cell")
+        corners = [to_matrix(cells[name]) for name in ("low", "high", "centre")]
+        self._boxes = Boxes(tree.rotation, *corners, cells["reach"].to_numpy())
+        self._names = cells["cell"].to_numpy()
+        self._shards = F.broadcast(candidates.sparkSession.createDataFrame(cells.select(["cell", "shards"])))
+        self._candidates = located.join(self._shards, "cell").select(
+            "cell", _one_of("shards").alias("shard"), "id", "features"
+        )
+
+    def probes_for(self, answered: DataFrame, recall: float) -> int:
+        """How many of their most promising cells hold this share of a small sample's true matches."""
+        truth = answered.select("features", F.explode("matches.match").alias("id"))
+        found = truth.join(self._candidates.select("id", "cell"), "id").toArrow()
+        places = [np.zeros(1)]
+        for tile in _tiles(found, len(self._names)):
+            promise = self._boxes.promise(to_matrix(tile["features"]))
+            own = promise[np.arange(len(tile)), np.searchsorted(self._names, tile["cell"].to_numpy())]
+            places.append(np.count_nonzero(promise > own[:, None], axis=1))
+        return int(np.quantile(np.concatenate(places), recall, method="higher")) + 1
+
+    def search(self, queries: DataFrame, k: int, barred: DataFrame | None, probes: int | None) -> DataFrame:
+        unbounded = queries.withColumn("floor", F.lit(-math.inf))
+        at_home = stage(self._visit(self._route(unbounded, _home_cell), k, barred))
+        floors = at_home.groupBy("id").agg(F.max(F.get("matches", k - 1)["score"]).alias("floor"))
+        bounded = queries.join(floors, "id", "left").fillna(-math.inf, ["floor"])
+        elsewhere = self._visit(self._route(bounded, partial(_further_cells, probes=probes)), k, barred)
+        offers = at_home.unionByName(elsewhere).select("id", F.inline("matches"))
+        best = top_k_per_group(offers, ["id"], [F.desc("score"), "match"], k)
+        return best.groupBy("id").agg(ordered_list("rank", "match", "score").alias("matches"))
+
+    def _route(self, queries: DataFrame, choose) -> DataFrame:
+        """One row per query and cell that it visits."""
+        route = partial(_with_cells, boxes=self._boxes, names=self._names, choose=choose)
+        routed = stage(queries.mapInArrow(route, f"{queries.schema.toDDL()}, cells ARRAY<BIGINT>"))
+        return routed.select(*queries.columns, F.explode("cells").alias("cell"))
+
+    def _visit(self, visits: DataFrame, k: int, barred: DataFrame | None) -> DataFrame:
+        """Search each shard of a cell with each lane of its visitors. Both small tables have a row per cell."""
+        lanes = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / self._task_rows).alias("lanes")))
+        visitors = visits.join(lanes, "cell").join(self._shards, "cell")
+        visitors = visitors.select(*visits.columns, _each_of("shards").alias("shard"), _one_of("lanes").alias("lane"))
+        if barred is not None:
+            lists = _barred_lists(barred, self._candidates, "cell", "shard")
+            visitors = visitors.join(lists, ["id", "cell", "shard"], "left")
+        hosts = self._candidates.join(lanes, "cell").withColumn("lane", _each_of("lanes")).drop("lanes")
+        block, tasks = ["cell", "shard", "lane"], task_count(visits.sparkSession)
+        left, right = (
+            side.toDF(*side.columns).repartition(tasks, *block).groupBy(*block) for side in (visitors, hosts)
+        )
+
+        def search(guests: pa.Table, residents: pa.Table) -> pa.Table:
+            found = [_to_matches(*np.zeros((3, 0), dtype=np.int64), np.zeros(0))]
+            if len(guests) and len(residents):
+                held = CandidateBlock(residents["id"].to_numpy(), to_matrix(residents["features"]))
+                found.extend(_search_block(held, guests, k))
+            return pa.Table.from_batches(found)
+
+        return left.cogroup(right).applyInArrow(search, _MATCHES)
+
+
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("id"), count)
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+
+
+def _tiles(rows: pa.Table | pa.RecordBatch, numbers_per_row: int) -> Iterator[pa.Table | pa.RecordBatch]:
+    step = max(1, _TILE // numbers_per_row)
+    return (rows.slice(start, step) for start in range(0, len(rows), step))
+
+
+def _locate(batches: Iterator[pa.RecordBatch], tree: CellTree) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells, points = tree.locate(to_matrix(batch["features"]))
+        yield batch.append_column("cell", pa.array(cells)).append_column("point", from_matrix(points))
+
+
+def _with_cells(batches: Iterator[pa.RecordBatch], boxes: Boxes, names: np.ndarray, choose) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for tile in _tiles(batch, len(names)):
+            cells, wanted = choose(boxes, to_matrix(tile["features"]), tile["floor"].to_numpy()[:, None])
+            yield tile.append_column("cells", to_lists(names[cells[wanted]], wanted.sum(axis=1)))
+
+
+def _home_cell(boxes: Boxes, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    home = boxes.promise(queries).argmax(axis=1)[:, None]
+    return home, np.ones_like(home, dtype=bool)
+
+
+def _further_cells(
+    boxes: Boxes, queries: np.ndarray, floors: np.ndarray, probes: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The other cells that could improve a list. A query whose list is still short may try them all."""
+    short = np.isneginf(floors)
+    cells = np.argsort(-boxes.promise(queries), axis=1, kind="stable")[:, 1 : None if short.any() else probes]
+    allowed = short | (np.arange(cells.shape[1]) < (probes or math.inf) - 1)
+    return cells, allowed & (boxes.ceilings(queries, cells) + ROUNDING_SLACK >= floors)
+
+
+def _search_block(block: CandidateBlock, queries: pa.Table | pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+    names = queries.schema.names
+    for tile in _tiles(queries, block.widest):
+        floors = tile["floor"].to_numpy() if "floor" in names else np.full(len(tile), -np.inf)
+        barred = tile["barred"] if "barred" in names else pa.nulls(len(tile), pa.list_(pa.int64()))
+        barred_rows = np.repeat(np.arange(len(tile)), pc.list_value_length(barred).fill_null(0).to_numpy())
+        found = block.best(to_matrix(tile["features"]), k, floors, barred_rows, pc.list_flatten(barred).to_numpy())
+        yield _to_matches(tile["id"].to_numpy(), *found)
+
+
+def _to_matches(query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    answered, lengths = np.unique(rows, return_counts=True)
+    entries = pa.StructArray.from_arrays([ids, scores], ["match", "score"])
+    return pa.record_batch({"id": query_ids[answered], "matches": to_lists(entries, lengths)})

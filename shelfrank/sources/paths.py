@@ -1,0 +1,63 @@
+"""Paths on whatever file system Spark is configured for: HDFS, an object store or a local disk."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A file or folder, reached through Spark's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+
+    def __str__(self) -> str:
+        return self.location
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.location}/{name}")
+
+    def exists(self) -> bool:
+        files, path = self._resolve()
+        return files.exists(path)
+
+    def is_file(self) -> bool:
+        files, path = self._resolve()
+        return files.isFile(path)
+
+    def qualified(self) -> str:
+        """The absolute URI, as Spark reports it for its input files."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toUri().toString()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder. A missing folder has none."""
+        files, path = self._resolve()
+        entries = files.listStatus(path) if files.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size(self) -> int:
+        files, path = self._resolve()
+        return files.getContentSummary(path).getLength()
+
+    def mark(self) -> None:
+        """Create an empty file. It cannot be half written, so it can vouch for finished work."""
+        files, path = self._resolve()
+        files.create(path, False).close()
+
+    def _resolve(self):
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.location)
+        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+class OwnPath(SharedPath):
+    """A path under a fresh name that this run chose. It is the only kind that can be removed."""
+
+    def __init__(self, parent: SharedPath, fresh_name: str):
+        super().__init__(parent.spark, f"{parent}/{fresh_name}")
+
+    def remove(self) -> None:
+        files, path = self._resolve()
+        files.delete(path, True)

@@ -1,0 +1,66 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A staged table is computed once, has no lineage and outlives any executor.
+"""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from shelfrank.sources.paths import OwnPath, SharedPath
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_RUN_FOLDER = f"shelfrank-{uuid4().hex}"
+
+
+def ensure_checkpoint_folder(spark: SparkSession) -> SharedPath:
+    """The session's shared folder. Only a single-machine session may go without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfrank-"))
+    return SharedPath(spark, folder or context.getCheckpointDir())
+
+
+def run_folder(spark: SparkSession) -> OwnPath:
+    """The folder that holds everything this process has staged."""
+    return OwnPath(ensure_checkpoint_folder(spark), _RUN_FOLDER)
+
+
+def scratch_path(spark: SparkSession) -> OwnPath:
+    return OwnPath(run_folder(spark), uuid4().hex)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder and return them as read from there."""
+    return RollingStage(rows.sparkSession).advance(rows)
+
+
+def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Stage the rows and take the named aggregates in the same pass."""
+    return RollingStage(rows.sparkSession).advance_measured(rows, **measures)
+
+
+class RollingStage:
+    """The state of a loop. Staging the next state frees the storage of the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._current: OwnPath | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        path = scratch_path(self._spark)
+        rows.write.parquet(str(path))
+        if self._current is not None:
+            self._current.remove()
+        self._current = path
+        return self._spark.read.schema(rows.schema).parquet(str(path))
+
+    def advance_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        observation = Observation()
+        named = [measure.alias(name) for name, measure in measures.items()]
+        return self.advance(rows.observe(observation, *named)), observation.get
