@@ -1,12 +1,13 @@
 """Models that learn from what users open, rather than from what they rate."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.catalog import image_url
 from shelfrank.functions.conversions import parse_decimal
+from shelfrank.functions.vectors import dot
 from shelfrank.operators.als import AlsSettings, TrainingSet
 from shelfrank.operators.catalog import by_product_num, documents
 from shelfrank.operators.dictionaries import attach_ids
@@ -55,10 +56,7 @@ def hybrid_reranker(spark: SparkSession, source: Address, target: Address | None
     )
     open_rate = seen["open_rate"] or 0.0
     if 0 < open_rate < 1:
-        described = _with_features(entries, entries.where(is_example), open_rate)
-        learner = LogisticRegression(labelCol="opened", predictionCol="", regParam=0.01, maxIter=30, tol=1e-4)
-        scored = learner.fit(described.where(is_example)).transform(described)
-        scored = scored.withColumn("score", vector_to_array("probability")[1])
+        scored = _with_open_chance(_with_features(entries, entries.where(is_example), open_rate), is_example)
     else:
         scored = entries.withColumn("score", F.lit(open_rate))
     rank = F.row_number().over(Window.partitionBy("num_id").orderBy(F.desc("score"), "slot"))
@@ -112,10 +110,18 @@ def _with_features(entries: DataFrame, examples: DataFrame, open_rate: float) ->
         F.col("has_image").cast("double"),
         F.col("lift"),
     ]
-    features = array_to_vector(F.concat(*[_value_and_gap(signal) for signal in signals]))
+    features = F.concat(*[_value_and_gap(signal) for signal in signals])
     return lookup(entries, lifts, ["num_product", "fold"], "left").withColumn("features", features)
 
 
+def _with_open_chance(described: DataFrame, is_example: Column) -> DataFrame:
+    examples = described.where(is_example).select("opened", array_to_vector("features").alias("features"))
+    fitted = LogisticRegression(labelCol="opened", regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
+    log_odds = dot("features", "weights", fitted.numFeatures) + fitted.intercept
+    weighted = described.withColumn("weights", F.lit(fitted.coefficients.toArray().tolist()))
+    return weighted.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+
+
 def _value_and_gap(signal: Column) -> Column:
     """A finite signal as [value, 0], and a missing one as [0, 1]."""
     return F.when(F.abs(signal) < float("inf"), F.array(signal, F.lit(0.0))).otherwise(F.lit([0.0, 1.0]))

@@ -18,7 +18,7 @@ def data_folder(scale: str) -> str:
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for name in INPUT_TABLES:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
