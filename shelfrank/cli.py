@@ -49,13 +49,13 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, options = JOBS[arguments.job], dict(arguments.option)
     settings = {parameter.name: getattr(arguments, parameter.name) for parameter in _job_parameters(job)}
     source = Store(spark, arguments.source, dict(arguments.table), options)
+    target = Store(spark, arguments.target, options=options)
     if arguments.target is None:
         job(spark, source, **settings).show(_SHOWN_ROWS)
     elif "target" in inspect.signature(job).parameters:
-        # A bare address leaves the choice of a default format to the job.
-        job(spark, source, Store(spark, arguments.target, None, options) if options else arguments.target, **settings)
+        job(spark, source, target, **settings)
     else:
-        Store(spark, arguments.target, None, options).replace(arguments.job, job(spark, source, **settings))
+        target.replace(arguments.job, job(spark, source, **settings))
 
 
 def _job_parameters(job: Callable) -> list[inspect.Parameter]:

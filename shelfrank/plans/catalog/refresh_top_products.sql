@@ -1,5 +1,5 @@
 WITH eligible AS (
-    SELECT parent_asin, nullif(average_rating, 'NaN'::DOUBLE) AS average_rating, rating_number
+    SELECT parent_asin, if(isnan(average_rating), NULL, average_rating) AS average_rating, rating_number
     FROM meta WHERE rating_number >= 50
 )
 SELECT row_number() OVER (

@@ -1,5 +1,5 @@
 WITH levels AS (
-    SELECT parent_asin, nullif(average_rating, 'NaN'::DOUBLE) AS average_rating, rating_number, categories,
+    SELECT parent_asin, if(isnan(average_rating), NULL, average_rating) AS average_rating, rating_number, categories,
            unnest(range(1, len(categories) + 1)) AS depth
     FROM ${catalog_documents} WHERE rating_number >= 50
 ), named AS (

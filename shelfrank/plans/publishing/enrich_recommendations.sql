@@ -1,6 +1,6 @@
 SELECT num_product,
        row_number() OVER (PARTITION BY num_product
-                          ORDER BY nullif(rating, 'NaN'::DOUBLE) DESC NULLS LAST, num_id, slot)::INT AS position,
+                          ORDER BY if(isnan(rating), NULL, rating) DESC NULLS LAST, num_id, slot)::INT AS position,
        num_id, slot, rating, p.parent_asin, title, average_rating, rating_number,
        CASE WHEN regexp_full_match(price, ' *[+-]?[0-9]+(\.[0-9]+)? *') THEN price::DOUBLE END AS price,
        categories

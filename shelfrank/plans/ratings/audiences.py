@@ -67,7 +67,8 @@ def approx_most_reviewed(spark: SparkSession, source: Address) -> DataFrame:
         F.count("*").alias("reviews"),
     )
     merged = f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS})"
-    summary = sketches.agg(
+    # With a constant group, a table without reviews gives no row instead of a merge of nothing, which fails.
+    summary = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate({merged}, {_TRACKED_PRODUCTS})").alias("leaders"),
         F.sum("reviews").alias("total_count"),
     )

@@ -3,7 +3,7 @@ WITH personal AS (
     FROM ${user_feed} WHERE num_id IN (SELECT num FROM users) GROUP BY ALL
 ), best AS (
     SELECT parent_asin, title,
-           row_number() OVER (ORDER BY nullif(average_rating, 'NaN'::DOUBLE) DESC NULLS LAST,
+           row_number() OVER (ORDER BY if(isnan(average_rating), NULL, average_rating) DESC NULLS LAST,
                                        rating_number DESC, parent_asin) AS place
     FROM ${catalog_documents} WHERE rating_number >= 50
     QUALIFY place <= 10

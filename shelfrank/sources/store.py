@@ -2,7 +2,7 @@
 
 =========================  ==========================================================================
 ``/shop``, ``s3a://b/x``   Parquet: delivered ``<name>.parquet`` plus the atomic changes that jobs make
-``json:/shop``             Plain folders ``<name>.json``; likewise ``csv:``, ``orc:`` and ``parquet:``
+``json:/shop``             Plain folders ``<name>.json``; likewise ``csv:`` and ``parquet:``
 ``release:/shop``          The tables of the latest full refresh cycle
 ``mongodb://host/db``      Collections; a bare ``mongodb:`` leaves the URI to the options or the session
 =========================  ==========================================================================
@@ -47,6 +47,7 @@ class Store:
         default_format: str = _VERSIONED,
     ):
         self.spark = spark
+        self._address = address
         self._tables = dict(tables or {})
         self._options = dict(options or {})
         self._format, self._location = _split(str(address), default_format) if address else (None, None)
@@ -54,6 +55,10 @@ class Store:
             self._format = _VERSIONED
             self._location = str(Releases(SharedPath(spark, self._location)).current())
 
+    def with_default_format(self, default_format: str) -> Store:
+        """The same store, taking this format if its address names none."""
+        return Store(self.spark, self._address, self._tables, self._options, default_format)
+
     @property
     def folder(self) -> SharedPath:
         """The store's own folder, for jobs that keep their progress beside their tables."""
@@ -143,9 +148,7 @@ def open_source(spark: SparkSession, source: Address) -> Store:
 
 def open_target(spark: SparkSession, target: Address | None, default_format: str = _VERSIONED) -> Store:
     """The store that a job writes to. Without one, the job is a trial run in a new scratch folder."""
-    if isinstance(target, Store):
-        return target
-    return Store(spark, target or str(scratch_path(spark)), default_format=default_format)
+    return open_source(spark, target or str(scratch_path(spark))).with_default_format(default_format)
 
 
 def _split(address: str, default_format: str) -> tuple[str, str]:

@@ -11,10 +11,10 @@ from shelfrank.sources.paths import SharedPath
 
 _MICROSECOND_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
-# Options under which each file format reads back exactly what was written.
+# Options under which each file format reads back what was written. Only CSV loses something: it reads
+# empty text as null.
 FILE_FORMATS = {
     "parquet": {},
-    "orc": {},
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST", **_MICROSECOND_TIMES},
     "csv": {
         "header": "true",
@@ -28,8 +28,6 @@ FILE_FORMATS = {
     },
 }
 
-_SELF_DESCRIBING = ("parquet", "orc")
-
 
 class Table(ABC):
     """Rows under a name. Every table can be read; what else it can do depends on where it lives."""
@@ -105,7 +103,7 @@ class FileTable(ConnectorTable):
         return self.path.exists()
 
     def stored_schema(self) -> StructType | None:
-        return self._load(None).schema if self.format in _SELF_DESCRIBING else None
+        return self._load(None).schema if self.format == "parquet" else None
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         options = {**self.options, **arrival_options(self.path, files_per_batch)}

@@ -7,23 +7,43 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfrank.schemas import INPUT_TABLES
 from shelfrank.sql import statement
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job in the middle of its work."""
+
+
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def write_table(folder: Path, name: str, records: list[tuple] | pa.Table, part: int = 0) -> None:
+    """Deliver one Parquet file to an input table. Tuples follow the order of the declared columns."""
+    if not isinstance(records, pa.Table):
+        schema = to_arrow_schema(StructType.fromDDL(INPUT_TABLES[name]))
+        records = pa.Table.from_pylist([dict(zip(schema.names, record)) for record in records], schema)
+    (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+    pq.write_table(records, folder / f"{name}.parquet" / f"part-{part:03d}.parquet")
+
+
+def read_table(folder: str, name: str) -> pa.Table:
+    return pq.read_table(Path(folder) / f"{name}.parquet")
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
+    """Tables are handed over as Arrow, because DuckDB trusts Parquet statistics, which leave out NaN."""
     with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for name in INPUT_TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            if name in sql:
+                connection.register(name, read_table(folder, name))
         return pa.table(connection.sql(sql))
 
 
@@ -32,6 +52,10 @@ def stated(folder: str, name: str) -> pa.Table:
     return run_sql(folder, statement(name))
 
 
+def triples_of(folder: str) -> list[tuple]:
+    return rows(stated(folder, "rating_triples"), "num_id", "num_product", "rating")
+
+
 def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as tuples in a fixed order."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
@@ -43,6 +67,16 @@ def vectors_by_id(table: DataFrame | pa.Table, key: str = "id") -> dict[int, np.
     return {number: np.array(features) for number, features in rows(table, key, "features")}
 
 
+def both_sides(table: DataFrame | pa.Table) -> tuple[dict, dict]:
+    """The user vectors and the product vectors of a table with an ``entity`` column."""
+    table = table.toArrow() if isinstance(table, DataFrame) else table
+    return tuple(vectors_by_id(table.filter(pc.field("entity") == entity)) for entity in ("user", "product"))
+
+
+def saved_vectors(folder: str) -> tuple[dict, dict]:
+    return tuple(vectors_by_id(read_table(folder, name)) for name in ("user_factors", "item_factors"))
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any order of rows and up to floating-point error."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
