@@ -1,31 +1,38 @@
 """Strict reading of JSON lines.
 
-Spark's JSON reader turns numbers into strings on request and ignores whatever follows the first value.
-Here members are read as variants, which keep their JSON type, and a line must be exactly one object.
+Spark's JSON reader ignores whatever follows the first value, and turns any value into a string on request.
+Here a line must be exactly one object, and a member counts only if it has the wanted JSON type. Members
+that are not strings are declared as variants, which keep that type.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# How the text begins that Spark makes of a number, an object, an array or a boolean.
+_MAYBE_NOT_A_STRING = r'\A(?:[-0-9{\["]|true\z|false\z)'
+
 # Everything up to the next number outside a string, then that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def json_object(line: Column, members: Iterable[str]) -> Column:
-    """A struct of the named top-level members, or null unless the line is exactly one JSON object."""
+def json_object(line: Column, members: str) -> Column:
+    """A struct of the declared top-level members, or null unless the line is exactly one JSON object."""
     # The line is parsed inside an array that ends in its own hash. The parser finds that hash in second
     # place only if the line was a single whole value.
     seal = F.xxhash64(line)
     wrapped = F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"`{name}`: VARIANT" for name in [*members, "_seal"])
-    parsed = F.array(F.from_json(wrapped, f"ARRAY<STRUCT<{fields}>>", _STANDARD_JSON))
-    return F.transform(
-        parsed, lambda values: F.when(as_integer(F.get(values, 1)["_seal"]) == seal, F.get(values, 0))
-    )[0]
+    parsed = F.from_json(wrapped, f"ARRAY<STRUCT<{members}, _seal BIGINT>>", _STANDARD_JSON)
+    return _let(parsed, lambda values: F.when(F.get(values, 1)["_seal"] == seal, F.get(values, 0)))
+
+
+def string_member(line: Column, members: Column, name: str) -> Column:
+    """A member declared as a string, if it really is one. Only a doubtful value is read a second time."""
+    exact = F.from_json(line, f"`{name}` VARIANT", _STANDARD_JSON)[name]
+    return F.when(members[name].rlike(_MAYBE_NOT_A_STRING), as_string(exact)).otherwise(members[name])
 
 
 def as_string(member: Column) -> Column:
@@ -64,4 +71,9 @@ def text_map(line: Column, name: str) -> Column:
         from_end = F.reverse(found["key"])
         return F.filter(found, lambda entry, at: F.array_position(from_end, entry["key"]) == F.size(found) - at)
 
-    return F.map_from_entries(F.transform(F.array(entries), without_repeats)[0])
+    return F.map_from_entries(_let(entries, without_repeats))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly value once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -11,7 +11,8 @@ from shelfrank.sources.scratch import stage
 # A user with more products than this is too active to link them pair by pair.
 HEAVY_USER_PRODUCTS = 1000
 
-_CHUNK_SIZE = 128
+_PAIR_CHUNK_SIZE = 128
+_PROFILE_CHUNK_SIZE = 50_000
 _BANDS = 64
 
 
@@ -44,49 +45,62 @@ def closest_by_audience(
 def similar_audiences(ratings: DataFrame, min_jaccard: float, min_audience: int) -> DataFrame:
     """Nearly all product pairs whose audiences overlap by at least ``min_jaccard``, from fixed-size sketches.
 
-    Each band splits the users in two and keeps a product's first user of either half (MinHash). Products
-    meet only if they agree on both, so one user who rated everything joins no products at all. A pair with
-    an overlap of 0.3 meets in some band with a chance of 98% or more. Theta sketches then measure it,
-    exactly up to a few thousand users.
+    Each band puts all users in a random order and keeps a product's first and last (MinHash). Products meet
+    only if they agree on both, so one user who rated everything joins no products at all. A pair with an
+    overlap of 0.3 meets in some band with a chance of 98% or more. Theta sketches then measure it, exactly
+    up to a few thousand users.
     """
-    members = ratings.select("num_product", "num_id")
-    draws = [f"xxhash64({band}, num_id)" for band in range(_BANDS)]
-    bands = [f"struct(min(if({x} < 0, {x}, null)) AS a, min(if({x} >= 0, {x}, null)) AS b)" for x in draws]
-    profiles = stage(
-        members.distinct()
-        .groupBy("num_product")
+    profiles = stage(_audience_profiles(ratings).where(F.col("audience") >= min_audience))
+    buckets = profiles.select("num_product", F.explode("buckets").alias("bucket"))
+    candidates = _shared_groups(buckets, "bucket", "num_product").drop("shared")
+    both = F.theta_sketch_estimate(F.theta_intersection("sketch1", "sketch2"))
+    either = F.theta_sketch_estimate(F.theta_union("sketch1", "sketch2"))
+    measured = _with_each_side(candidates, profiles.drop("buckets")).select(
+        "product1", "product2", "audience1", "audience2", F.least(both / either, F.lit(1.0)).alias("jaccard")
+    )
+    return measured.where(F.col("jaccard") >= min_jaccard)
+
+
+def _audience_profiles(ratings: DataFrame) -> DataFrame:
+    """Each product's ``audience`` size, theta ``sketch`` and MinHash ``buckets``.
+
+    A profile is far larger than a rating. Ratings are therefore shuffled first, in chunks that keep a hot
+    product apart, and only one profile per chunk is merged.
+    """
+    members = _in_chunks(ratings.select("num_product", "num_id"), "num_product", "num_id", _PROFILE_CHUNK_SIZE)
+    ends = [(end, band) for band in range(_BANDS) for end in ("min", "max")]
+    per_chunk = (
+        members.repartition("num_product", "chunk")
+        .distinct()
+        .groupBy("num_product", "chunk")
         .agg(
             F.count("*").alias("audience"),
             F.theta_sketch_agg("num_id").alias("sketch"),
-            F.expr(f"array({', '.join(bands)})").alias("bands"),
+            *[F.expr(f"{end}(xxhash64({band}, num_id)) AS {end}{band}") for end, band in ends],
         )
-        .where(F.col("audience") >= min_audience)
     )
-    buckets = (
-        profiles.select("num_product", F.inline("bands"))
-        .dropna()
-        .select("num_product", F.xxhash64("a", "b").alias("bucket"))
-    )
-    candidates = _shared_groups(buckets, "bucket", "num_product").drop("shared")
-    both, either = (F.theta_sketch_estimate(f("sketch1", "sketch2")) for f in (F.theta_intersection, F.theta_union))
-    measured = _with_each_side(candidates, profiles.drop("bands")).withColumn("jaccard", F.least(both / either, F.lit(1.0)))
-    return measured.where(F.col("jaccard") >= min_jaccard).select(
-        "product1", "product2", "audience1", "audience2", "jaccard"
+    buckets = ", ".join(f"xxhash64(min(min{band}), max(max{band}))" for band in range(_BANDS))
+    return per_chunk.groupBy("num_product").agg(
+        F.sum("audience").alias("audience"),
+        F.theta_union_agg("sketch").alias("sketch"),
+        F.expr(f"array({buckets})").alias("buckets"),
     )
 
 
+def _in_chunks(members: DataFrame, group: str, member: str, size: int) -> DataFrame:
+    """Add each row's ``chunk`` among its group's ``chunks`` of about this size. Groups of one drop out."""
+    counts = members.groupBy(group).count().where("count > 1")
+    chunked = lookup(members, counts.select(group, F.ceil(F.col("count") / size).alias("chunks")), group)
+    return chunked.withColumn("chunk", F.pmod(F.xxhash64(member), "chunks"))
+
+
 def _shared_groups(members: DataFrame, group: str, member: str) -> DataFrame:
     """How many groups each two members share, as ``product1`` < ``product2`` and ``shared``.
 
     A group is cut into small chunks and each pair of chunks is a unit of work, so no task holds a group.
     """
-    chunk_counts = members.groupBy(group).count().where("count > 1")
-    chunk_counts = chunk_counts.select(group, F.ceil(F.col("count") / _CHUNK_SIZE).alias("chunks"))
-    chunks = (
-        lookup(members, chunk_counts, group)
-        .groupBy(group, "chunks", F.pmod(F.xxhash64(member), "chunks").alias("chunk"))
-        .agg(F.collect_list(member).alias("ids"))
-    )
+    chunked = _in_chunks(members, group, member, _PAIR_CHUNK_SIZE)
+    chunks = chunked.groupBy(group, "chunks", "chunk").agg(F.collect_list(member).alias("ids"))
     left = chunks.select(
         group,
         F.col("chunk").alias("own_chunk"),

@@ -13,8 +13,11 @@ from shelfrank.schemas import DICTIONARIES
 LOADED = "loaded"
 
 # The top-level JSON members that each kind of line is read for.
-REVIEW_MEMBERS = ("user_id", "parent_asin", "asin", "rating", "text", "timestamp")
-CATALOG_MEMBERS = ("parent_asin", "title", "average_rating", "rating_number", "price", "images", "categories")
+REVIEW_MEMBERS = "user_id STRING, parent_asin STRING, asin STRING, text STRING, rating VARIANT, timestamp VARIANT"
+CATALOG_MEMBERS = (
+    "parent_asin STRING, title STRING, average_rating VARIANT, rating_number VARIANT, price VARIANT, "
+    "images VARIANT, categories VARIANT"
+)
 
 
 def is_loaded() -> Column:
@@ -23,58 +26,61 @@ def is_loaded() -> Column:
 
 def parse_reviews(lines: DataFrame) -> DataFrame:
     """Review lines as the columns of a review. A member of the wrong JSON type gives null."""
-    member = F.col("object")
-    fields = _objects(lines, REVIEW_MEMBERS).withColumns(
-        {
-            "user_id": json.as_string(member["user_id"]),
-            "parent_asin": json.as_string(member["parent_asin"]),
-            "asin": json.as_string(member["asin"]),
-            "rating": json.as_number(member["rating"]),
-            "review_text": json.as_string(member["text"]),
-            "reviewed_at": from_epoch_millis(json.as_integer(member["timestamp"])),
-        }
+    line, members = F.col("raw_line"), F.col("members")
+    fields = _computed_once(
+        _computed_once(lines, members=json.json_object(line, REVIEW_MEMBERS)),
+        user_id=json.string_member(line, members, "user_id"),
+        parent_asin=json.string_member(line, members, "parent_asin"),
+        asin=json.string_member(line, members, "asin"),
+        rating=json.as_number(members["rating"]),
+        review_text=json.string_member(line, members, "text"),
+        millis=json.as_integer(members["timestamp"]),
     )
     problem = (
-        F.when(member.isNull(), "malformed")
+        F.when(members.isNull(), "malformed")
         .when(~has_key("user_id") | ~has_key("parent_asin"), "missing_key")
         .when(~has_rating(), "bad_rating")
     )
-    return _with_status(fields, problem).drop("object")
+    dated = fields.withColumn("reviewed_at", from_epoch_millis(F.col("millis")))
+    return _with_status(dated, problem).drop("members", "millis")
 
 
 def parse_catalog(lines: DataFrame) -> DataFrame:
     """Catalog lines as the columns of a document. A member of the wrong JSON type gives null."""
-    member, line = F.col("object"), F.col("raw_line")
-    numeric_price = F.when(json.as_number(member["price"]).isNotNull(), json.number_as_spelled(line, "price"))
-    fields = _objects(lines, CATALOG_MEMBERS).withColumns(
-        {
-            "parent_asin": json.as_string(member["parent_asin"]),
-            "title": json.as_string(member["title"]),
-            "average_rating": json.as_number(member["average_rating"]),
-            "rating_number": json.as_integer(member["rating_number"]),
-            "price": F.coalesce(json.as_string(member["price"]), numeric_price),
-            "images": F.transform(json.as_array(member["images"]), _image),
-            "categories": json.as_strings(member["categories"]),
-            "details": json.text_map(line, "details"),
-        }
+    line, members = F.col("raw_line"), F.col("members")
+    numeric_price = F.when(json.as_number(members["price"]).isNotNull(), json.number_as_spelled(line, "price"))
+    fields = _computed_once(
+        _computed_once(lines, members=json.json_object(line, CATALOG_MEMBERS)),
+        parent_asin=json.string_member(line, members, "parent_asin"),
+        title=json.string_member(line, members, "title"),
+        average_rating=json.as_number(members["average_rating"]),
+        rating_number=json.as_integer(members["rating_number"]),
+        price=F.coalesce(json.as_string(members["price"]), numeric_price),
+        images=F.transform(json.as_array(members["images"]), _image),
+        categories=json.as_strings(members["categories"]),
+        details=json.text_map(line, "details"),
     )
-    problem = F.when(member.isNull(), "malformed").when(~has_key("parent_asin"), "missing_key")
-    return _with_status(fields, problem).drop("object")
+    problem = F.when(members.isNull(), "malformed").when(~has_key("parent_asin"), "missing_key")
+    return _with_status(fields, problem).drop("members")
 
 
 def parse_dictionary_entries(lines: DataFrame) -> DataFrame:
-    """CSV lines, without the headers, as ``id_key`` and ``num``. Lines are judged one by one."""
+    """CSV lines, without the headers, as ``id_key`` and ``num``. Both are null unless the line is sound."""
     line = F.col("raw_line")
     headers = [f"{key},num" for _, key in DICTIONARIES.values()]
-    fields = lines.where(line.isNull() | ~line.isin(headers)).withColumns(
-        {"id_key": csv_pair_field(line, 1), "num": parse_integer(csv_pair_field(line, 2))}
+    fields = _computed_once(
+        lines.where(line.isNull() | ~line.isin(headers)),
+        is_pair=is_csv_pair(line),
+        id_key=csv_pair_field(line, 1),
+        num=parse_integer(csv_pair_field(line, 2)),
     )
     problem = (
-        F.when(~is_csv_pair(line), "malformed")
+        F.when(~F.col("is_pair"), "malformed")
         .when(~has_key("id_key"), "missing_key")
         .when(F.col("num").isNull(), "bad_num")
     )
-    return fields.withColumn("status", problem.otherwise(LOADED))
+    judged = fields.withColumn("status", problem.otherwise(LOADED)).drop("is_pair")
+    return judged.withColumns({name: F.when(is_loaded(), F.col(name)) for name in ("id_key", "num")})
 
 
 def exported_entries(lines: DataFrame) -> DataFrame:
@@ -87,9 +93,9 @@ def rejected(parsed: DataFrame, *extra: str) -> DataFrame:
     return parsed.where(~is_loaded()).select("line_id", *extra, "raw_line", F.col("status").alias("reason"))
 
 
-def _objects(lines: DataFrame, members: tuple[str, ...]) -> DataFrame:
-    # Exploding a single element stops Spark from copying the parse into every later filter.
-    return lines.withColumn("object", F.explode(F.array(json.json_object(F.col("raw_line"), members))))
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns by way of a one-row generator, which stops Spark from copying them into later filters."""
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
 def _image(element: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,13 @@ class FactorModel:
         users, products = (table.where(F.col("entity") == entity) for entity in ("user", "product"))
         return cls(users.select("id", "features"), products.select("id", "features"))
 
+    @classmethod
+    def from_spark_ml(cls, fitted: ALSModel) -> FactorModel:
+        wide_id = F.col("id").cast("bigint")
+        model = cls(fitted.userFactors.withColumn("id", wide_id), fitted.itemFactors.withColumn("id", wide_id))
+        model.width = fitted.rank
+        return model
+
     def as_table(self) -> DataFrame:
         """Both sides in one table, so that one write saves a whole model."""
         vectors = by_entity(self.users, self.products)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -15,6 +17,13 @@ ROUNDING_SLACK = 10.0**-SCORE_DECIMALS
 # Relative allowance for floating-point error in cuts and ceilings.
 _TOLERANCE = 1e-9
 
+# A query visits its best cell, then the next few, then the rest. Each wave raises its floor for the next.
+_WAVES = (0, 1, 6, np.inf)
+
+_CACHED_SCORES = 60_000
+
+NOTHING_FOUND = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
+
 
 @dataclass(frozen=True)
 class CellTree:
@@ -85,54 +94,73 @@ class CandidateBlock:
     """As many candidate vectors as one task holds, laid out in small cells so that most can be skipped."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        tree = CellTree.fit(vectors, np.sqrt(len(ids)) / 8)
+        tree = CellTree.fit(vectors, np.sqrt(len(ids)) / 4)
         cells, points = tree.locate(vectors)
         order = np.lexsort((ids, cells))
-        self.ids, self.vectors, points = ids[order], vectors[order], points[order]
-        self._by_id = np.argsort(self.ids)
-        starts = run_starts(cells[order])
-        sizes = np.diff([*starts, len(ids)])
-        self.widest = sizes.max()
-        self._spans = list(zip(starts, starts + sizes))
+        self._ids, points = ids[order], points[order]
+        self._by_id = np.argsort(self._ids)
+        self._starts = run_starts(cells[order])
+        self.cells = [part.T.copy() for part in np.split(vectors[order], self._starts[1:])]
+        self._ellipsoids = [_ellipsoid_around(cell) for cell in self.cells]
         self._boxes = Boxes(
             tree.rotation,
-            np.minimum.reduceat(points, starts),
-            np.maximum.reduceat(points, starts),
-            np.add.reduceat(points, starts) / sizes[:, None],
-            np.maximum.reduceat(np.linalg.norm(points, axis=1), starts),
+            np.minimum.reduceat(points, self._starts),
+            np.maximum.reduceat(points, self._starts),
+            np.add.reduceat(points, self._starts) / np.diff([*self._starts, len(ids)])[:, None],
+            np.maximum.reduceat(np.linalg.norm(points, axis=1), self._starts),
         )
 
     def best(
         self, queries: np.ndarray, k: int, floors: np.ndarray, barred_rows: np.ndarray, barred_ids: np.ndarray
     ) -> tuple[np.ndarray, ...]:
         """Query row, candidate id and rounded score of each query's ``k`` best that reach its floor."""
-        barred = barred_rows, self._by_id[np.searchsorted(self.ids, barred_ids, sorter=self._by_id)]
-        reachable = self._boxes.ceilings(queries) + ROUNDING_SLACK
-        home = self._boxes.promise(queries).argmax(axis=1)[:, None] == np.arange(len(self._spans))
-        first = _keep_best(self._scan(queries, home & (reachable >= floors[:, None]), floors, k, barred), k)
-        rows, _, scores = first
-        last = _places(rows) == k - 1
-        floors = floors.copy()
-        floors[rows[last]] = scores[last]
-        others = self._scan(queries, ~home & (reachable >= floors[:, None]), floors, k, barred)
-        return _keep_best([first, *others], k)
-
-    def _scan(self, queries: np.ndarray, visits: np.ndarray, floors: np.ndarray, k: int, barred: tuple) -> list:
-        found, bars = [], np.maximum(floors - ROUNDING_SLACK, np.finfo(float).min)
-        for visitors, (start, end) in zip(visits.T, self._spans):
-            rows = np.flatnonzero(visitors)
-            scores = queries[rows] @ self.vectors[start:end].T
-            here = visitors[barred[0]] & (barred[1] >= start) & (barred[1] < end)
-            scores[np.searchsorted(rows, barred[0][here]), barred[1][here] - start] = -np.inf
+        barred = barred_rows, self._by_id[np.searchsorted(self._ids, barred_ids, sorter=self._by_id)]
+        promise = self._boxes.promise(queries)
+        spread = np.sqrt([np.einsum("ij,ij->i", queries @ shape, queries) for shape in self._ellipsoids]).T
+        reachable = np.minimum(self._boxes.ceilings(queries), promise + spread) + ROUNDING_SLACK
+        preference = np.argsort(np.argsort(-promise))
+
+        # An all-zero query ties with everything, so it gets the lowest ids without a search.
+        blank = np.setdiff1d(np.flatnonzero(~queries.any(axis=1)), barred_rows)
+        rows, ids = (grid.ravel() for grid in np.meshgrid(blank, self._ids[self._by_id[:k]]))
+        found, floors = [(rows, ids, np.zeros(len(rows)))], floors.copy()
+        preference[blank] = -1
+
+        for first, end in pairwise(_WAVES):
+            visits = (preference >= first) & (preference < end) & (reachable >= floors[:, None])
+            for cell in np.flatnonzero(visits.any(axis=0)):
+                found.extend(self._scan(cell, queries, np.flatnonzero(visits[:, cell]), floors, k, barred))
+            rows, _, scores = best = _keep_best(found, k)
+            last = _places(rows) == k - 1
+            found, floors[rows[last]] = [best], scores[last]
+        return best
+
+    def _scan(
+        self, cell: int, queries: np.ndarray, visitors: np.ndarray, floors: np.ndarray, k: int, barred: tuple
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Score a cell for its visitors, in portions that fit the processor's cache."""
+        start, size = self._starts[cell], self.cells[cell].shape[1]
+        bars = np.maximum(floors - ROUNDING_SLACK, np.finfo(float).min)
+        barred_rows, barred_places = (part[(barred[1] >= start) & (barred[1] < start + size)] for part in barred)
+        step = 1 + _CACHED_SCORES // size
+        for rows in np.split(visitors, range(step, len(visitors), step)):
+            scores = queries[rows] @ self.cells[cell]
+            if len(barred_rows):
+                here = np.isin(barred_rows, rows)
+                scores[np.searchsorted(rows, barred_rows[here]), barred_places[here] - start] = -np.inf
             hopeful = scores.max(axis=1) >= bars[rows]
-            rows, scores = rows[hopeful], scores[hopeful]
-            keep = scores >= bars[rows, None]
-            crowded = np.count_nonzero(keep, axis=1) > k
-            if crowded.any():
-                keep[crowded] = _leading(_rounded(scores[crowded]), k)
-            at, column = np.divmod(np.flatnonzero(keep), end - start)
-            found.append((rows[at], self.ids[start + column], _rounded(scores[at, column])))
-        return found
+            if hopeful.any():
+                rows, scores = rows[hopeful], scores[hopeful]
+                at, column = np.divmod(np.flatnonzero(_leading(scores, bars[rows], k)), size)
+                yield rows[at], self._ids[start + column], _rounded(scores[at, column])
+
+
+def _ellipsoid_around(columns: np.ndarray) -> np.ndarray:
+    """A matrix S such that no column scores more than sqrt(q'Sq) above the columns' mean, for any query q."""
+    offsets = columns - columns.mean(axis=1, keepdims=True)
+    padding = 1e-6 * np.mean(columns**2) or 1.0
+    shape = offsets @ offsets.T / offsets.shape[1] + padding * np.eye(len(offsets))
+    return shape * (1e-6 + 1.001 * np.max(np.sum(offsets * np.linalg.solve(shape, offsets), axis=0)))
 
 
 def _rounded(scores: np.ndarray) -> np.ndarray:
@@ -140,13 +168,18 @@ def _rounded(scores: np.ndarray) -> np.ndarray:
     return np.trunc(scores * 10**SCORE_DECIMALS + np.copysign(0.5, scores)) / 10**SCORE_DECIMALS + 0.0
 
 
-def _leading(scores: np.ndarray, k: int) -> np.ndarray:
-    """Mark each row's ``k`` highest scores. Ties go to the left, where the lower ids are."""
-    bar = np.partition(scores, -k, axis=1)[:, [-k]]
-    keep = scores >= bar
-    tied_rows = np.count_nonzero(keep, axis=1) > k
-    above, tied = scores[tied_rows] > bar[tied_rows], scores[tied_rows] == bar[tied_rows]
-    keep[tied_rows] = above | (tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
+def _leading(scores: np.ndarray, bars: np.ndarray, k: int) -> np.ndarray:
+    """Mark up to ``k`` highest scores of each row that reach its bar. Ties go left, to the lower ids."""
+    keep = scores >= bars[:, None]
+    if np.count_nonzero(keep) <= k * len(scores):
+        return keep
+    kth = np.partition(scores, -k, axis=1)[:, [-k]]
+    keep &= scores >= kth - ROUNDING_SLACK
+    if np.count_nonzero(keep) > k * len(scores):
+        tied_rows = np.count_nonzero(keep, axis=1) > k
+        rounded, bar = _rounded(scores[tied_rows]), _rounded(kth[tied_rows])
+        above, tied = rounded > bar, rounded == bar
+        keep[tied_rows] = above | (tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
     return keep
 
 

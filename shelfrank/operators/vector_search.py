@@ -26,7 +26,7 @@ from shelfrank.functions.vectors import elementwise, is_nonzero, norm, unit
 from shelfrank.operators.batches import from_matrix, to_lists, to_matrix
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import ordered_list, top_k_per_group, unnest
-from shelfrank.operators.vector_cells import ROUNDING_SLACK, Boxes, CandidateBlock, CellTree
+from shelfrank.operators.vector_cells import NOTHING_FOUND, ROUNDING_SLACK, Boxes, CandidateBlock, CellTree
 from shelfrank.session import task_count
 from shelfrank.sources.scratch import stage
 
@@ -211,7 +211,7 @@ class _CellIndex:
         )
 
         def search(guests: pa.Table, residents: pa.Table) -> pa.Table:
-            found = [_to_matches(*np.zeros((3, 0), dtype=np.int64), np.zeros(0))]
+            found = [_to_matches(guests["id"].to_numpy(), *NOTHING_FOUND)]
             if len(guests) and len(residents):
                 held = CandidateBlock(residents["id"].to_numpy(), to_matrix(residents["features"]))
                 found.extend(_search_block(held, guests, k))
@@ -263,7 +263,7 @@ def _further_cells(
 
 def _search_block(block: CandidateBlock, queries: pa.Table | pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
     names = queries.schema.names
-    for tile in _tiles(queries, block.widest):
+    for tile in _tiles(queries, k * len(block.cells)):
         floors = tile["floor"].to_numpy() if "floor" in names else np.full(len(tile), -np.inf)
         barred = tile["barred"] if "barred" in names else pa.nulls(len(tile), pa.list_(pa.int64()))
         barred_rows = np.repeat(np.arange(len(tile)), pc.list_value_length(barred).fill_null(0).to_numpy())

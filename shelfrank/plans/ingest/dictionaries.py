@@ -17,7 +17,8 @@ def load_id_dictionaries(spark: SparkSession, source: Address, target: Address |
     so a retry stores no entry twice. Returns every line's status.
     """
     out = open_target(spark, target)
-    judged = stage(_judge_together(parse_dictionary_entries(open_source(spark, source).read("id_lines"))))
+    parsed = stage(parse_dictionary_entries(open_source(spark, source).read("id_lines")))
+    judged = stage(_judge_together(parsed))
     out.replace("id_quarantine", rejected(judged, "entity"))
     for entity, (table, key) in DICTIONARIES.items():
         entries = judged.where(is_loaded() & (F.col("entity") == entity))
@@ -27,7 +28,6 @@ def load_id_dictionaries(spark: SparkSession, source: Address, target: Address |
 
 def _judge_together(parsed: DataFrame) -> DataFrame:
     """Mark the readable lines that repeat or contradict another line."""
-    parsed = stage(parsed.withColumns({name: F.when(is_loaded(), F.col(name)) for name in ("id_key", "num")}))
     entries = parsed.where(is_loaded()).groupBy("entity", "id_key", "num").agg(F.min("line_id").alias("line_id"))
     firsts = entries
     for column in ("id_key", "num"):

@@ -58,5 +58,4 @@ class SparkMlModel(Table):
         self.path = path
 
     def read(self) -> DataFrame:
-        fitted = ALSModel.load(str(self.path))
-        return FactorModel(fitted.userFactors, fitted.itemFactors).as_table()
+        return FactorModel.from_spark_ml(ALSModel.load(str(self.path))).as_table()

@@ -33,9 +33,11 @@ def test_one_row_per_key_is_chosen_before_the_shuffle(spark, shop):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(documents(Store(spark, shop).read("meta"))))
 
 
-def test_a_review_line_is_parsed_once(spark, shop):
-    plan = final_plan(parse_reviews(Store(spark, shop).read("review_lines")).where(is_loaded()))
-    assert plan.count("from_json") == 1
+def test_a_filter_does_not_repeat_the_parse_of_a_review_line(spark, shop):
+    parsed = parse_reviews(Store(spark, shop).read("review_lines"))
+    plan = final_plan(parsed.where(is_loaded()))
+    assert plan.count("from_json(ArrayType") == 1
+    assert plan.count("from_json") == final_plan(parsed).count("from_json")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
