@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 
 from shelfrank.jobs import JOBS
 from shelfrank.session import start_session
-from shelfrank.sources.scratch import run_folder
 from shelfrank.sources.store import Store
+from shelfrank.staging import staging_scope
 
 _SHOWN_ROWS = 20
 
@@ -19,12 +19,8 @@ _SHOWN_ROWS = 20
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in its own session, and remove the tables that it staged on the way."""
     arguments = build_parser().parse_args(argv)
-    with start_session(arguments.job) as spark:
-        staged = run_folder(spark)
-        try:
-            run(spark, arguments)
-        finally:
-            staged.remove()
+    with start_session(arguments.job) as spark, staging_scope(spark):
+        run(spark, arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:

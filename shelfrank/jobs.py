@@ -15,7 +15,7 @@ from shelfrank.plans.ingest.dictionaries import load_id_dictionaries
 from shelfrank.plans.ingest.reviews import append_new_reviews, load_reviews, merge_submitted_ratings
 from shelfrank.plans.lists.from_likes import explain_recommendations, neighbour_based_recommendations
 from shelfrank.plans.lists.quality import recommendation_exposure, served_list_integrity, served_ranking_metrics
-from shelfrank.plans.lists.renewal import recommendation_churn, refresh_active_user_lists
+from shelfrank.plans.lists.renewal import recommendation_churn, refresh_active_user_lists, refresh_served_lists
 from shelfrank.plans.publishing.cycle import copy_tables, full_refresh_cycle, sync_document_store
 from shelfrank.plans.publishing.enrichment import enrich_recommendations
 from shelfrank.plans.ratings.audiences import (
@@ -90,6 +90,7 @@ JOBS = {
         served_list_integrity,
         served_ranking_metrics,
         recommendation_exposure,
+        refresh_served_lists,
         refresh_active_user_lists,
         recommendation_churn,
         full_refresh_cycle,

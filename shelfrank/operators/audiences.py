@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import top_k_per_group
 from shelfrank.session import task_count
-from shelfrank.sources.scratch import stage
+from shelfrank.staging import stage
 
 # A user with more products than this is too active to link them pair by pair.
 HEAVY_USER_PRODUCTS = 1000

@@ -1,9 +1,20 @@
 """Vector columns of an Arrow batch as NumPy matrices, and back."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The most numbers that one step inside a task should compute at a time.
+_STEP_SIZE = 2_000_000
+
+
+def slices(rows: pa.Table | pa.RecordBatch, numbers_per_row: int) -> Iterator[pa.Table | pa.RecordBatch]:
+    """The rows in portions whose intermediate results stay small."""
+    step = max(1, _STEP_SIZE // numbers_per_row)
+    return (rows.slice(start, step) for start in range(0, len(rows), step))
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays, one row each, in double precision."""

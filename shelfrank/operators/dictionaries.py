@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.validity import has_key
 from shelfrank.operators.joins import lookup, with_unknown_key
 from shelfrank.operators.numbering import number_rows
+from shelfrank.staging import stage
 
 
 def attach_ids(rows: DataFrame, on: str, dictionary: DataFrame, key: str, name: str) -> DataFrame:
@@ -45,7 +46,8 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def new_entries(candidates: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
     """Number those candidates, one row per key, that the dictionary lacks. Nums follow the order of keys."""
-    return number_rows(with_unknown_key(candidates, dictionary, key), [key], "num", next_id(dictionary))
+    unknown = with_unknown_key(stage(candidates), dictionary, key)
+    return number_rows(unknown, [key], "num", next_id(dictionary))
 
 
 def both_dictionaries(users: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import lookup
-from shelfrank.sources.scratch import RollingStage, stage, stage_measured
+from shelfrank.staging import RollingStage, stage, stage_measured
 
 # Levels of a search are merged into one table at this count, which keeps the plan small on deep graphs.
 _MAX_LEVELS = 8

@@ -24,8 +24,12 @@ def with_known_key(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def with_unknown_key(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows whose key does not occur in the table."""
-    return lookup(rows, table.select(key).distinct(), key, "left_anti")
+    """Of rows with distinct keys, those whose key does not occur in a table that may be far larger.
+
+    The table is first cut down to the rows' keys. If the rows are few, it is only scanned and not shuffled.
+    """
+    present = lookup(table.select(key), rows.select(key), key, "left_semi").distinct()
+    return rows.join(present, key, "left_anti")
 
 
 def flag_known_key(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:

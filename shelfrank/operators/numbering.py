@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.ranking import Order
-from shelfrank.sources.scratch import stage
+from shelfrank.staging import stage
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:

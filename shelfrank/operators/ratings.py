@@ -9,6 +9,7 @@ from shelfrank.operators.dictionaries import attach_ids
 SEED = 42
 TRAIN_SHARE = 0.8
 LIKED_FROM_STARS = 4.0
+PRODUCT_KEYS = ("parent_asin", "asin")
 
 # The columns of a review that a triple is made from.
 RATING_COLUMNS = ("review_id", "user_id", "parent_asin", "rating")
@@ -22,6 +23,13 @@ def to_triples(reviews: DataFrame, users: DataFrame, products: DataFrame, *extra
     return with_user.select("review_id", "num_id", "num_product", "rating", *extra)
 
 
+def keyed_by(reviews: DataFrame, product_key: str) -> DataFrame:
+    """Let the reviews match the product dictionary by their parent's key or by their variant's own."""
+    if product_key not in PRODUCT_KEYS:
+        raise ValueError(f"product_key must be one of {', '.join(PRODUCT_KEYS)}")
+    return reviews.withColumn("parent_asin", F.col(product_key))
+
+
 def liked_pairs(triples: DataFrame) -> DataFrame:
     """Each user and product for which at least one rating is high."""
     return triples.where(F.col("rating") >= LIKED_FROM_STARS).select("num_id", "num_product").distinct()

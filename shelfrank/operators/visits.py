@@ -17,7 +17,10 @@ def requests_to(requests: DataFrame, route: str, *columns: str) -> DataFrame:
 
 
 def home_visits(requests: DataFrame, served: DataFrame, products: DataFrame) -> DataFrame:
-    """Users' home page requests, with a null ``slot``, and their views of products on their own list."""
+    """Users' home page requests, with a null ``slot``, and their views of products on their own list.
+
+    ``period`` numbers the half hour in which a request was made.
+    """
     listed = (
         lookup(served, product_keys(products).where(has_key("parent_asin")), "num_product")
         .groupBy(F.col("num_id").alias("user_num"), "parent_asin")
@@ -26,24 +29,25 @@ def home_visits(requests: DataFrame, served: DataFrame, products: DataFrame) ->
     signed_in = requests.where(F.col("user_num").isNotNull())
     homes = requests_to(signed_in, "index", "user_num", "requested_at")
     views = requests_to(signed_in, "product", "user_num", "requested_at", "parent_asin")
-    return lookup(views, listed, ["user_num", "parent_asin"]).unionByName(homes, allowMissingColumns=True)
+    visits = lookup(views, listed, ["user_num", "parent_asin"]).unionByName(homes, allowMissingColumns=True)
+    return visits.withColumn("period", period_number(F.col("requested_at"), CREDIT_SECONDS))
 
 
 def credit_views(visits: DataFrame) -> DataFrame:
     """Match each listed view to the user's latest home page request of the half hour before it.
 
-    Time is cut into half hours and each home request also goes to the following one. A task thus sorts one
-    hour of a user's requests at most, and views are never paired with every earlier request.
+    Each home request is copied to the following period. A task thus sorts the distinct times of one hour of
+    a user's requests at most, and views are never paired with every earlier request.
     """
-    period = period_number(F.col("requested_at"), CREDIT_SECONDS)
+    period = F.col("period")
     homes = (
         visits.where(F.col("slot").isNull())
-        .groupBy("user_num", "requested_at")
+        .groupBy("user_num", "requested_at", "period")
         .agg(F.struct("requested_at", F.max("request_id").alias("request_id")).alias("home"))
         .withColumn("period", F.explode(F.array(period, period + 1)))
     )
     views = visits.where(F.col("slot").isNotNull()).distinct()
-    view_times = views.select("user_num", "requested_at").distinct().withColumn("period", period)
+    view_times = views.select("user_num", "requested_at", "period").distinct()
     so_far = (
         Window.partitionBy("user_num", "period")
         .orderBy("requested_at", F.col("home").isNull())

@@ -10,8 +10,8 @@ from shelfrank.operators.joins import flag_known_key
 from shelfrank.operators.lines import is_loaded, parse_catalog, rejected
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.ranking import first_per_key
-from shelfrank.sources.scratch import stage
 from shelfrank.sources.store import Address, Store, open_source, open_target
+from shelfrank.staging import stage
 
 DOCUMENT_FIELDS = (
     "parent_asin",

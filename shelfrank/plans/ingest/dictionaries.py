@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.lines import LOADED, is_loaded, parse_dictionary_entries, rejected
 from shelfrank.schemas import DICTIONARIES
-from shelfrank.sources.scratch import stage
 from shelfrank.sources.store import Address, open_source, open_target
+from shelfrank.staging import stage
 
 
 def load_id_dictionaries(spark: SparkSession, source: Address, target: Address | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from shelfrank.operators.joins import with_unknown_key
 from shelfrank.operators.lines import LOADED, is_loaded, parse_reviews, rejected
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.ranking import first_per_key
-from shelfrank.sources.scratch import stage
 from shelfrank.sources.store import Address, open_source, open_target
+from shelfrank.staging import stage
 
 REVIEW_FIELDS = ("user_id", "parent_asin", "asin", "rating", "review_text", "reviewed_at")
 

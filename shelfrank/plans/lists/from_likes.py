@@ -10,8 +10,8 @@ from shelfrank.operators.ranking import LIST_LENGTH, first_per_key, top_k_per_gr
 from shelfrank.operators.ratings import LIKED_FROM_STARS, liked_pairs
 from shelfrank.operators.vector_search import unit_vectors
 from shelfrank.plans.inputs import read_product_vectors, read_served, read_triples
-from shelfrank.sources.scratch import stage, stage_measured
 from shelfrank.sources.store import Address, open_source
+from shelfrank.staging import stage, stage_measured
 
 
 def explain_recommendations(spark: SparkSession, source: Address) -> DataFrame:

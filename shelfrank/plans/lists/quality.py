@@ -11,12 +11,12 @@ from shelfrank.functions.times import moment
 from shelfrank.functions.validity import has_key
 from shelfrank.operators.dictionaries import product_keys
 from shelfrank.operators.joins import flag_known_key, lookup
-from shelfrank.operators.lists import neighbour_entries
+from shelfrank.operators.lists import entries_of_both_kinds
 from shelfrank.operators.ranking import LIST_LENGTH
 from shelfrank.operators.ratings import liked_pairs
 from shelfrank.plans.inputs import read_served, read_triples
-from shelfrank.sources.scratch import stage
 from shelfrank.sources.store import Address, open_source
+from shelfrank.staging import stage
 
 LISTS_PUBLISHED_AT = datetime(2024, 10, 1)
 
@@ -24,9 +24,7 @@ LISTS_PUBLISHED_AT = datetime(2024, 10, 1)
 def served_list_integrity(spark: SparkSession, source: Address) -> DataFrame:
     """Every entry of a user's or a product's list that the site would skip or show twice, with the reason."""
     shop = open_source(spark, source)
-    of_users = read_served(shop).selectExpr("'user' AS list_kind", "num_id AS owner_id", "slot", "num_product")
-    of_products = neighbour_entries(shop.read("served_neighbours")).select(F.lit("product"), "*")
-    entries = of_users.union(of_products)
+    entries = entries_of_both_kinds(read_served(shop), shop.read("served_neighbours"))
     first_slot = F.min("slot").over(Window.partitionBy("list_kind", "owner_id", "num_product"))
 
     known = flag_known_key(product_keys(shop.read("products")), shop.read("meta"), "parent_asin", "has_document")

@@ -1,16 +1,38 @@
-"""Replacing served lists with those of the saved model."""
+"""Replacing served lists with those of a newer model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.times import DAY, seconds
 from shelfrank.operators.joins import flag_known_key, with_known_key
+from shelfrank.operators.lists import as_served, entries_of_both_kinds, product_lists, user_lists
 from shelfrank.operators.ranking import LIST_LENGTH
 from shelfrank.operators.vector_search import ranked_rows, top_matches
-from shelfrank.plans.inputs import read_model, read_served
+from shelfrank.plans.inputs import read_model, read_product_vectors, read_served
 from shelfrank.sources.store import Address, open_source, open_target
 
 
+def refresh_served_lists(spark: SparkSession, source: Address, target: Address | None = None) -> DataFrame:
+    """Put new lists on the site, by replacing ``served_recommendations`` and ``served_neighbours``.
+
+    They are the lists that a job has published in the source, such as a release, or else those of its saved
+    model. Returns the entries of both kinds.
+    """
+    shop, out = open_source(spark, source), open_target(spark, target)
+    if shop.has("user_recommendations"):
+        of_users = shop.read("user_recommendations")
+    else:
+        of_users = user_lists(read_model(shop), shop.read("users"), LIST_LENGTH)
+    if shop.has("product_recommendations"):
+        of_products = shop.read("product_recommendations")
+    else:
+        of_products = product_lists(read_product_vectors(shop), LIST_LENGTH)
+    return entries_of_both_kinds(
+        out.replace("served_recommendations", as_served(of_users)),
+        out.replace("served_neighbours", of_products.drop("similarities")),
+    )
+
+
 def refresh_active_user_lists(
     spark: SparkSession, source: Address, target: Address | None = None, days: int = 7, length: int = LIST_LENGTH
 ) -> DataFrame:

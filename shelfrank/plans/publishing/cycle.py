@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.als import AlsSettings, TrainingSet
 from shelfrank.operators.catalog import best_rated
 from shelfrank.operators.enrichment import nest_recommendations
-from shelfrank.operators.lists import product_lists, user_list_entries, user_lists
+from shelfrank.operators.lists import as_served, product_lists, user_lists
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.ranking import LIST_LENGTH
 from shelfrank.plans.inputs import read_triples
@@ -58,9 +58,8 @@ def full_refresh_cycle(
     once("item_factors", lambda: model.products)
     once("predictions", lambda: model.predict(ratings))
     lists = once("user_recommendations", lambda: user_lists(model, shop.read("users"), length))
-    entries = user_list_entries(lists).selectExpr("num_id", "rank AS slot", "num_product", "score AS rating")
     products, meta = shop.read("products"), shop.read("meta")
-    once("updated_user_recommendations", lambda: nest_recommendations(entries, products, meta))
+    once("updated_user_recommendations", lambda: nest_recommendations(as_served(lists), products, meta))
     once("product_recommendations", lambda: product_lists(model.products, length))
     once("top_products", lambda: best_rated(meta, length=length))
     releases.publish(draft)

@@ -8,8 +8,8 @@ from shelfrank.operators.graphs import lowest_connected
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ratings import SEED, TRAIN_SHARE, with_side
 from shelfrank.plans.inputs import read_triples
-from shelfrank.sources.scratch import stage
 from shelfrank.sources.store import Address, open_source, open_target
+from shelfrank.staging import stage
 
 
 def rating_triples(spark: SparkSession, source: Address, target: Address | None = None) -> DataFrame:

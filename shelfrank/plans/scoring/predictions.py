@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.dictionaries import attach_ids
 from shelfrank.operators.lines import exported_entries, parse_reviews
+from shelfrank.operators.ratings import keyed_by, to_triples
 from shelfrank.plans.inputs import read_model, read_triples
-from shelfrank.sources.scratch import stage
 from shelfrank.sources.store import Address, open_source, open_target
-
-PRODUCT_KEYS = ("asin", "parent_asin")
+from shelfrank.staging import stage
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -25,22 +24,23 @@ def batch_score_review_files(
     Reads ``review_lines`` and ``id_lines``, each of which may be given as ``text:`` files. Lines that cannot
     be read or scored drop out. Matching by ``asin`` loses the reviews of variants; see ``variant_key_loss``.
     """
-    if product_key not in PRODUCT_KEYS:
-        raise ValueError(f"product_key must be one of {', '.join(PRODUCT_KEYS)}")
     shop = open_source(spark, source)
+    reviews = keyed_by(parse_reviews(shop.read("review_lines")), product_key)
     entries = stage(exported_entries(shop.read("id_lines")))
-    reviews = parse_reviews(shop.read("review_lines"))
-    reviews = attach_ids(reviews, product_key, entries.where("entity = 'product'"), "id_key", "num_product")
+    reviews = attach_ids(reviews, "parent_asin", entries.where("entity = 'product'"), "id_key", "num_product")
     reviews = attach_ids(reviews, "user_id", entries.where("entity = 'user'"), "id_key", "num_id")
     pairs = reviews.selectExpr("line_id AS review_id", "num_id", "num_product", "rating")
     written = open_target(spark, target).replace("predictions", read_model(shop).predict(pairs))
     return written.withColumnRenamed("review_id", "line_id")
 
 
-def refresh_predictions(spark: SparkSession, source: Address, target: Address | None = None) -> DataFrame:
+def refresh_predictions(
+    spark: SparkSession, source: Address, target: Address | None = None, product_key: str = "parent_asin"
+) -> DataFrame:
     """Replace ``predictions`` with the saved model's rating for every stored review that it can score."""
     shop = open_source(spark, source)
-    return open_target(spark, target).replace("predictions", read_model(shop).predict(read_triples(shop)))
+    triples = to_triples(keyed_by(shop.read("reviews"), product_key), shop.read("users"), shop.read("products"))
+    return open_target(spark, target).replace("predictions", read_model(shop).predict(triples))
 
 
 def saved_model_rmse(spark: SparkSession, source: Address) -> DataFrame:

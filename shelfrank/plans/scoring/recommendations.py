@@ -9,8 +9,8 @@ from shelfrank.operators.lists import user_list_entries, user_lists
 from shelfrank.operators.ranking import LIST_LENGTH
 from shelfrank.operators.vector_search import DEFAULT_RECALL, ranked_rows, top_matches
 from shelfrank.plans.inputs import read_model
-from shelfrank.sources.scratch import stage
 from shelfrank.sources.store import Address, open_source
+from shelfrank.staging import stage
 
 
 def recommend_from_saved_model(spark: SparkSession, source: Address, length: int = LIST_LENGTH) -> DataFrame:

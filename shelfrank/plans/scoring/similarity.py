@@ -11,8 +11,8 @@ from shelfrank.operators.ranking import LIST_LENGTH, unnest
 from shelfrank.operators.ratings import SEED
 from shelfrank.operators.vector_search import DEFAULT_RECALL, most_similar, ranked_rows, unit_vectors
 from shelfrank.plans.inputs import read_product_vectors
-from shelfrank.sources.scratch import stage_measured
 from shelfrank.sources.store import Address, open_source, open_target
+from shelfrank.staging import stage_measured
 
 
 def refresh_similar_products(

@@ -7,8 +7,8 @@ from shelfrank.operators.catalog import best_rated, by_product_num, page_lists
 from shelfrank.operators.graphs import page_rank, shortest_depths
 from shelfrank.operators.joins import lookup, with_known_key
 from shelfrank.operators.lists import distinct_neighbour_entries
-from shelfrank.sources.scratch import stage
 from shelfrank.sources.store import Address, open_source
+from shelfrank.staging import stage
 
 
 def carousel_click_depth(spark: SparkSession, source: Address) -> DataFrame:
@@ -17,7 +17,8 @@ def carousel_click_depth(spark: SparkSession, source: Address) -> DataFrame:
     meta, products = shop.read("meta"), shop.read("products")
     pages = stage(with_known_key(page_lists(products, shop.read("served_neighbours")), meta, "parent_asin"))
     targets = by_product_num(pages.selectExpr("parent_asin", "num AS target"), products)
-    links = lookup(distinct_neighbour_entries(pages.selectExpr("num AS source", "recommendations")), targets, "num_product")
+    entries = distinct_neighbour_entries(pages.selectExpr("num AS source", "recommendations"))
+    links = lookup(entries, targets, "num_product")
     nodes = pages.selectExpr("parent_asin", "num AS node")
     depths = shortest_depths(links, nodes.join(best_rated(meta), "parent_asin", "left_semi"))
     return nodes.join(depths, "node", "left").select("parent_asin", "depth")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfrank.operators.dictionaries import by_entity
 from shelfrank.operators.joins import lookup
 from shelfrank.plans.inputs import read_triples
-from shelfrank.sources.scratch import RollingStage, stage_measured
 from shelfrank.sources.store import Address, open_source
+from shelfrank.staging import RollingStage, stage_measured
 
 
 def rating_bias_baseline(spark: SparkSession, source: Address, sweeps: int = 10, damping: float = 10.0) -> DataFrame:

@@ -16,8 +16,8 @@ from shelfrank.operators.ranking import LIST_LENGTH
 from shelfrank.operators.vector_search import ranked_rows, top_matches
 from shelfrank.operators.visits import credit_views, home_visits, requests_to
 from shelfrank.plans.inputs import read_model, read_served
-from shelfrank.sources.scratch import stage, stage_measured
 from shelfrank.sources.store import Address, Store, open_source, open_target
+from shelfrank.staging import stage, stage_measured
 
 # Users fall into folds by a hash. Fold 0 is held out from everything that the reranker learns.
 _FOLDS = 5

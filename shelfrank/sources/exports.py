@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.numbering import number_chunks
+from shelfrank.paths import SharedPath
 from shelfrank.schemas import DICTIONARIES
-from shelfrank.sources.paths import SharedPath
 from shelfrank.sources.tables import Table, arrival_options
 
 

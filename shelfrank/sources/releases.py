@@ -1,6 +1,6 @@
 """Sets of tables that are published together, so that readers never mix two models' results."""
 
-from shelfrank.sources.paths import SharedPath
+from shelfrank.paths import SharedPath
 
 _PUBLISHED = "_PUBLISHED"
 

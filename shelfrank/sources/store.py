@@ -19,13 +19,13 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfrank.paths import SharedPath
 from shelfrank.schemas import DECLARED_TABLES, UPSERT_KEYS
 from shelfrank.sources.exports import DictionaryExport, SparkMlModel, TextExport
-from shelfrank.sources.paths import SharedPath
 from shelfrank.sources.releases import Releases
-from shelfrank.sources.scratch import scratch_path
 from shelfrank.sources.tables import FILE_FORMATS, ConnectorTable, FileTable, FrameTable, Table
 from shelfrank.sources.versioned import VersionedTable
+from shelfrank.staging import scratch_path
 
 _VERSIONED = "versioned"
 _DOCUMENTS = "mongodb"

@@ -6,7 +6,7 @@ see the table as it was before the change or after it. A table has one writer at
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -14,29 +14,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.sources.paths import OwnPath, SharedPath
+from shelfrank.paths import OwnPath, SharedPath
 from shelfrank.sources.tables import FileTable, Table
 
-# Upserts are merged while reading, and folded together once this many have piled up.
-MAX_PENDING_UPSERTS = 8
+# Changes are merged while reading, and the latest are folded into one once this many have piled up.
+MAX_LIVE_CHANGES = 12
+
+_union = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
 class _Commit(NamedTuple):
-    """A change: 'replace', 'append', 'upsert', or a 'fold' that stands for all upserts before it."""
+    """Change ``number``, which stands for all changes from ``first`` on. Delivered files count as change 0."""
 
-    number: str
-    kind: str
+    number: int
+    first: int
     token: str
     label: str
 
     @property
     def name(self) -> str:
-        return "-".join(self).rstrip("-")
+        return f"{self.number:010d}-{self.first}-{self.token}-{self.label}".removesuffix("-")
 
     @classmethod
     def parse(cls, name: str) -> _Commit:
-        number, kind, token, *label = name.split("-", 3)
-        return cls(number, kind, token, "".join(label))
+        number, first, token, *label = name.split("-", 3)
+        return cls(int(number), int(first), token, "".join(label))
 
 
 class VersionedTable(Table):
@@ -60,34 +62,22 @@ class VersionedTable(Table):
     def was_written(self) -> bool:
         return bool(self._commits())
 
-    def has_applied(self, label: str) -> bool:
-        return any(commit.label == label for commit in self._commits())
-
     def stored_schema(self) -> StructType:
-        live = self._live()
-        if not live:
-            return self._delivered.stored_schema()
-        return self.path.spark.read.parquet(str(self.path / live[-1].name)).schema
+        live = _live(self._commits())
+        return self._load(live[-1], None).schema if live else self._delivered.stored_schema()
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         return self._delivered.stream(files_per_batch)
 
     def read(self) -> DataFrame:
-        live = self._live()
-        if not live:
-            return self._delivered.read()
-        settled = [commit for commit in live if commit.kind in ("replace", "append")]
-        parts = [self._load(settled)] if settled else []
-        if self._rests_on_delivery(live):
-            parts.append(self._delivered.read())
-        if pending := [commit for commit in live if commit not in settled]:
-            changed_keys = self._load(pending).select(self.key)
-            parts = [part.join(changed_keys, self.key, "left_anti") for part in parts]
-            parts.insert(0, self._newest(pending))
-        return reduce(DataFrame.unionByName, parts)
+        live = _live(self._commits())
+        parts = [self._load(commit, self.columns) for commit in live]
+        if not live or (live[0].first > 0 and self._delivered.exists()):
+            parts.insert(0, self._delivered.read())
+        return self._merge(parts)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        return self._commit("replace", rows, label)
+        return self._commit(rows, label, first=0)
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill the table with these rows, unless it exists already."""
@@ -98,76 +88,76 @@ class VersionedTable(Table):
         """Add rows without rewriting the stored ones. Returns the added rows as read back."""
         if self.key:
             raise ValueError(f"{self.path} has a key, so it takes upserts rather than appends")
-        return self._commit("append", rows, label)
+        self._fold_if_due()
+        return self._commit(rows, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Replace all rows of each incoming key. Returns the incoming rows as read back."""
+        """Replace all rows of each incoming key, and rewrite no others. Returns the incoming rows as read back."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        self._compact_if_due()
-        return self._commit("upsert" if self.exists() else "replace", rows, label)
+        self._fold_if_due()
+        return self._commit(rows, label)
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader needs, for a retention policy to expire."""
-        live = self._live()
-        return [str(self.path / commit.name) for commit in self._commits() if commit not in live]
+        """Markers and folders that no new reader needs, for a retention policy to expire."""
+        commits = self._commits()
+        stale = sorted(set(commits) - set(_live(commits)))
+        return [str(folder / commit.name) for commit in stale for folder in (self._markers, self.path)]
 
     def _commits(self) -> list[_Commit]:
         return [_Commit.parse(name) for name in self._markers.names()]
 
-    def _live(self) -> list[_Commit]:
-        live: list[_Commit] = []
-        for commit in self._commits():
-            if commit.kind == "replace":
-                live = []
-            elif commit.kind == "fold":
-                live = [earlier for earlier in live if earlier.kind == "replace"]
-            live.append(commit)
-        return live
-
-    def _rests_on_delivery(self, live: list[_Commit]) -> bool:
-        return live[0].kind != "replace" and self._delivered.exists()
-
-    def _load(self, commits: list[_Commit], schema: StructType | None = None) -> DataFrame:
-        folders = [str(self.path / commit.name) for commit in commits]
-        return self.path.spark.read.load(folders, "parquet", schema or self.columns)
-
-    def _newest(self, pending: list[_Commit]) -> DataFrame:
-        """Each key's rows from the last of these commits that holds the key."""
-        if len(pending) == 1:
-            return self._load(pending)
-        parts = [self._load([commit]).withColumn("_age", F.lit(-at)) for at, commit in enumerate(pending)]
-        recency = F.rank().over(Window.partitionBy(self.key).orderBy("_age"))
-        return reduce(DataFrame.unionByName, parts).withColumn("_age", recency).where("_age = 1").drop("_age")
-
-    def _compact_if_due(self) -> None:
-        """Fold pending upserts together, and rewrite the whole table only once they rival its size."""
-        live = self._live()
-        pending = [commit for commit in live if commit.kind != "replace"]
-        if len(pending) < MAX_PENDING_UPSERTS:
+    def _load(self, commit: _Commit, schema: StructType | str | None) -> DataFrame:
+        return self.path.spark.read.load(str(self.path / commit.name), "parquet", schema)
+
+    def _merge(self, parts: list[DataFrame]) -> DataFrame:
+        """Each key's rows come from the last part that has it. The first and largest part is only filtered."""
+        base, *changes = parts
+        if not self.key or not changes:
+            return reduce(_union, parts)
+        changed = reduce(_union, [part.withColumn("_age", F.lit(-at)) for at, part in enumerate(changes)])
+        untouched = base.join(changed.select(self.key), self.key, "left_anti")
+        if len(changes) > 1:
+            recency = F.rank().over(Window.partitionBy(self.key).orderBy("_age"))
+            changed = changed.withColumn("_age", recency).where("_age = 1")
+        return _union(changed.drop("_age"), untouched)
+
+    def _fold_if_due(self) -> None:
+        """An older change joins the fold only if the newer ones rival its size, so rows are rarely rewritten."""
+        live = _live(self._commits())
+        if len(live) < MAX_LIVE_CHANGES:
             return
-        base = self._delivered.path if self._rests_on_delivery(live) else self.path / live[0].name
-        if 2 * sum((self.path / commit.name).size() for commit in pending) >= base.size():
-            self._commit("replace", self.read(), "")
-        else:
-            self._commit("fold", self._newest(pending), "")
+        sizes = [(self.path / commit.name).size() for commit in live]
+        start = len(live) - 2
+        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        self._commit(self._merge([self._load(commit, None) for commit in live[start:]]), "", live[start].first)
 
-    def _commit(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, label: str, first: int | None = None) -> DataFrame:
         commits = self._commits()
-        if label and (applied := [commit for commit in commits if commit.label == label]):
-            return self._load(applied, rows.schema)
-        if kind in ("replace", "fold"):
-            self._remove_own_superseded()
-        number = int(commits[-1].number) + 1 if commits else 1
-        commit = _Commit(f"{number:010d}", kind, uuid4().hex, label)
+        for commit in commits:
+            if label and commit.label == label:
+                return self._load(commit, rows.schema)
+        if first is not None:
+            self._remove_own(set(commits) - set(_live(commits)))
+        number = commits[-1].number + 1 if commits else 1
+        commit = _Commit(number, number if first is None else first, uuid4().hex, label)
         folder, marker = OwnPath(self.path, commit.name), OwnPath(self._markers, commit.name)
         rows.write.parquet(str(folder))
         marker.mark()
         self._written[commit] = [marker, folder]
-        return self._load([commit], rows.schema)
+        return self._load(commit, rows.schema)
 
-    def _remove_own_superseded(self) -> None:
+    def _remove_own(self, stale: set[_Commit]) -> None:
         """Keep a long-running writer from piling up versions. Its readers get one version of grace."""
-        for commit in set(self._written) - set(self._live()):
+        for commit in stale & self._written.keys():
             for path in self._written.pop(commit):
                 path.remove()
+
+
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The commits that no later one stands for."""
+    live: list[_Commit] = []
+    for commit in commits:
+        live = [*(earlier for earlier in live if earlier.number < commit.first), commit]
+    return live

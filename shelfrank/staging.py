@@ -4,16 +4,21 @@ A staged table is computed once, has no lineage and outlives any executor.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from shelfrank.sources.paths import OwnPath, SharedPath
+from shelfrank.paths import OwnPath, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"shelfrank-{uuid4().hex}"
 
+_scope: ContextVar[OwnPath | None] = ContextVar("staging_scope", default=None)
+
 
 def ensure_checkpoint_folder(spark: SparkSession) -> SharedPath:
     """The session's shared folder. Only a single-machine session may go without naming one."""
@@ -26,13 +31,21 @@ def ensure_checkpoint_folder(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, folder or context.getCheckpointDir())
 
 
-def run_folder(spark: SparkSession) -> OwnPath:
-    """The folder that holds everything this process has staged."""
-    return OwnPath(ensure_checkpoint_folder(spark), _RUN_FOLDER)
-
-
 def scratch_path(spark: SparkSession) -> OwnPath:
-    return OwnPath(run_folder(spark), uuid4().hex)
+    """A new path in the shared folder. Outside a ``staging_scope`` it is left for that folder's own expiry."""
+    return OwnPath(_scope.get() or ensure_checkpoint_folder(spark) / _RUN_FOLDER, uuid4().hex)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, whatever this thread has staged inside. Results must be written or read by then."""
+    folder = scratch_path(spark)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:

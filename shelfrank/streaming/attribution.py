@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.times import moment, period_number, seconds
 from shelfrank.operators.joins import lookup
-from shelfrank.operators.visits import CREDIT_SECONDS, credit_views, home_visits
-from shelfrank.sources.scratch import stage
+from shelfrank.operators.visits import credit_views, home_visits
 from shelfrank.sources.store import Address, open_source, open_target
+from shelfrank.staging import stage
 from shelfrank.streaming.runner import run_stream
 
 
@@ -28,28 +27,19 @@ def stream_recommendation_clicks(
 
     def credit(batch: DataFrame, label: str) -> None:
         arrived = visits.append(home_visits(batch, shop.read("served_recommendations"), shop.read("products")), label)
-        context = stage(_near(_same_span(visits.read(), arrived), arrived, periods=(-1, 0, 1)))
-        # Views in the earliest period could owe their credit to a home request that is not in the context.
-        views = _near(context.where("slot IS NOT NULL"), arrived, periods=(0, 1))
-        clicks.upsert(credit_views(context.where("slot IS NULL").unionByName(views)), label)
+        first, last = arrived.agg(F.min("period") - 1, F.max("period") + 1).first()
+        history = visits.read().where(F.col("period").between(first, last))
+        views = _near(history.where("slot IS NOT NULL"), arrived, steps=(0, 1))
+        homes = _near(history.where("slot IS NULL"), arrived, steps=(-1, 0, 1))
+        clicks.upsert(credit_views(stage(homes.union(views))), label)
 
     requests = shop.stream("site_requests", files_per_batch).where(F.col("route").isin("index", "product"))
     run_stream(requests.dropna(subset="user_num"), "recommendation_clicks", out, credit, poll_seconds)
     return clicks.read()
 
 
-def _same_span(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """A coarse filter on time, which lets the scan skip the files of other days."""
-    first, last = arrived.agg(F.min("requested_at"), F.max("requested_at")).first()
-    if first is None:
-        return history.limit(0)
-    margin = seconds(2 * CREDIT_SECONDS)
-    return history.where(F.col("requested_at").between(moment(first) - margin, moment(last) + margin))
-
-
-def _near(rows: DataFrame, arrived: DataFrame, periods: tuple[int, ...]) -> DataFrame:
-    """The rows that lie one of these numbers of half hours after an arrived request of the same user."""
-    period = period_number(F.col("requested_at"), CREDIT_SECONDS)
-    touched = arrived.select("user_num", F.explode(F.array(*[period + step for step in periods])).alias("period"))
-    keys = ["user_num", "period"]
-    return lookup(rows.withColumn("period", period), touched.distinct(), keys, "left_semi").drop("period")
+def _near(visits: DataFrame, arrived: DataFrame, steps: tuple[int, ...]) -> DataFrame:
+    """The visits that lie one of these numbers of periods after an arrived request of the same user."""
+    periods = F.explode(F.array(*[F.col("period") + step for step in steps]))
+    touched = arrived.select("user_num", periods.alias("period")).distinct()
+    return lookup(visits, touched, touched.columns, "left_semi")

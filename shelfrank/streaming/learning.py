@@ -14,8 +14,8 @@ from shelfrank.operators.ranking import LIST_LENGTH
 from shelfrank.operators.ratings import RATING_COLUMNS, to_triples
 from shelfrank.operators.vector_search import ranked_rows, top_matches
 from shelfrank.plans.inputs import read_model
-from shelfrank.sources.scratch import stage
 from shelfrank.sources.store import Address, open_source, open_target
+from shelfrank.staging import stage
 from shelfrank.streaming.runner import run_stream
 
 

@@ -67,8 +67,10 @@ def stream_trending_products(
         changed_days = batch.select("day").distinct()
         nearby = with_known_key(daily.read(), changed_days.select(days_from(1 - days).alias("day")), "day")
         counted_on = days_from(0).alias("last_day")
+        # A product has one row per day, so its rows can share a task before each is copied to several lists.
         weeks = (
-            with_known_key(nearby.select("*", counted_on), changed_days.select(counted_on), "last_day")
+            nearby.repartition("parent_asin")
+            .select("*", counted_on)
             .groupBy("last_day", "parent_asin")
             .agg(
                 F.sum("reviews").alias("review_count"),
@@ -76,6 +78,7 @@ def stream_trending_products(
             )
         )
         best = top_k_per_group(weeks, ["last_day"], [F.desc("review_count"), "parent_asin"], length)
+        best = with_known_key(best, changed_days.select(counted_on), "last_day")
         lists.upsert(best.select("last_day", "rank", "parent_asin", "review_count", "mean_rating"), label)
 
     run_stream(changed, "trending_products", out, publish, poll_seconds)

@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shelfrank.sources.scratch import RollingStage
 from shelfrank.sources.store import Store
+from shelfrank.staging import RollingStage, staging_scope
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -17,12 +17,16 @@ def run_stream(rows: DataFrame, name: str, out: Store, handle: BatchHandler, pol
     That commits the stream's state even if the handler skips a replay, and lets the handler read the batch
     many times with adaptive execution, which Spark turns off inside a stateful stream.
     """
-    spark, current = rows.sparkSession, RollingStage(rows.sparkSession)
-    progress = out.folder / "_progress" / name
+    spark, progress = rows.sparkSession, out.folder / "_progress" / name
+
+    def handle_staged(batch: DataFrame, number: int | str) -> None:
+        with staging_scope(spark):
+            handle(RollingStage(spark).advance(batch), f"{name}_{number}")
+
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     query = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: handle(current.advance(batch), f"{name}_{number}"))
+        .foreachBatch(handle_staged)
         .option("checkpointLocation", str(progress))
         .trigger(**trigger)
         .start()
@@ -33,4 +37,4 @@ def run_stream(rows: DataFrame, name: str, out: Store, handle: BatchHandler, pol
         query.stop()
     if not (progress / "offsets").names():
         # No file has arrived yet. An empty batch still gives the tables their columns.
-        handle(spark.createDataFrame([], rows.schema), f"{name}_empty")
+        handle_staged(spark.createDataFrame([], rows.schema), "empty")

@@ -3,7 +3,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfrank.sources.paths import SharedPath
+from shelfrank.paths import SharedPath
 from tests import odd_shop
 from tests.support import Stopped, data_folder, write_table
 

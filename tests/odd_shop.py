@@ -10,7 +10,8 @@ from datetime import UTC, datetime, timedelta
 NAN = float("nan")
 WIDE = 2**40
 
-USER_KEYS = ["ann", "Ann", " ann", "ann ", "b,ob", 'say "hi"', "7", "é", "é", "～", "\U0001f3b8", "#x"]
+USER_KEYS = ["ann", "Ann", " ann", "ann ", "b,ob", 'say "hi"', "7"]
+USER_KEYS += ["\u00e9", "e\u0301", "～", "\U0001f3b8", "#x"]
 USER_KEYS += ["user_id", "back\\slash", "two\nlines"] + [f"u{n}" for n in range(15)]
 PRODUCT_KEYS = ["A", "a", " A", "007", "7", "～", "\U0001f941"] + [f"P{n}" for n in range(18)]
 BAD_KEYS = [None, "", "unknown"]
@@ -50,7 +51,8 @@ DETAILS = [
     [("color", ""), (" Color ", None), ("Item Weight", "7 pounds")],
     [("Product Dimensions", ""), ("Date First Available", "May 1, 2020"), ("É", "1"), ("é", "1")],
 ]
-PRICES = [None, "", " ", "0", "-0.00", " 0.0 ", "19.99", " 5 ", "+007", "n/a", "NaN", "1e3", "1,020.25", ".5", "5.", "5\n"]
+PRICES = [None, "", " ", "0", "-0.00", " 0.0 ", "19.99", " 5 ", "+007"]
+PRICES += ["n/a", "NaN", "1e3", "1,020.25", ".5", "5.", "5\n"]
 
 BROKEN_JSON = [None, "", " ", "null", "[]", "7", '"text"', "{", "{}", '{"parent_asin": "A"', "{'parent_asin': 'A'}"]
 
@@ -174,8 +176,9 @@ def _vectors(pick: random.Random, ids: list[int]) -> list[tuple]:
 
 
 def _served(pick: random.Random) -> list[tuple]:
+    listed = [*PRODUCT_NUMS, *[PRODUCT_NUMS[0]] * 9, None, 999]
     entries = [
-        (user, slot, pick.choice([*PRODUCT_NUMS, *[PRODUCT_NUMS[0]] * 9, None, 999]), pick.choice([5.5, 4.0, None, NAN]))
+        (user, slot, pick.choice(listed), pick.choice([5.5, 4.0, None, NAN]))
         for user in [*USER_NUMS[:22], 888]
         for slot in range(1, pick.choice([2, 11, 11]))
     ]

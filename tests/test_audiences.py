@@ -90,7 +90,7 @@ def test_frequent_products_are_spotted_in_a_tail_that_overflows_the_sketch(spark
 @ALL_TABLES
 def test_error_quantiles_are_within_one_percent_of_their_place(spark, request, tables):
     folder, errors = request.getfixturevalue(tables), defaultdict(list)
-    for product, rating, prediction in rows(stated(folder, "refresh_predictions"), "num_product", "rating", "prediction"):
+    for _, _, product, rating, prediction in rows(stated(folder, "refresh_predictions")):
         errors[product].append(abs(rating - prediction))
     found = rows(approx_error_quantiles(spark, folder))
     assert [row[:2] for row in found] == sorted((product, len(own)) for product, own in errors.items())

@@ -43,3 +43,16 @@ def test_a_report_is_stored_under_its_name_or_else_printed(spark, shop, tmp_path
 def test_options_reach_the_default_format_of_an_export(spark, shop, tmp_path):
     run_line(spark, f"export_catalog_documents --source {shop} --target {tmp_path} --option compression=gzip")
     assert list(tmp_path.glob("meta.json/part-*.json.gz"))
+
+
+def test_a_new_shop_goes_from_raw_exports_to_home_pages(spark, small_shop, tmp_path):
+    for job in ("load_reviews", "load_catalog", "load_id_dictionaries"):
+        run_line(spark, f"{job} --source {small_shop} --target {tmp_path}")
+    for job in ("extend_product_dictionary", "full_refresh_cycle"):
+        run_line(spark, f"{job} --source {tmp_path} --target {tmp_path}")
+    run_line(spark, f"refresh_served_lists --source release:{tmp_path} --target {tmp_path}")
+    run_line(spark, f"user_feed --source {tmp_path} --target {tmp_path}")
+
+    lists = dict(rows(Store(spark, f"release:{tmp_path}").read("user_recommendations"), "num_id", "recommendations"))
+    feed = rows(Store(spark, tmp_path).read("user_feed"), "num_id", "slot", "num_product")
+    assert feed and all(lists[user][slot - 1]["num_product"] == product for user, slot, product in feed)

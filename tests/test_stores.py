@@ -8,8 +8,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWrite
 
 from shelfrank.plans.inputs import read_model
 from shelfrank.sources import versioned
-from shelfrank.sources.scratch import RollingStage, ensure_checkpoint_folder, stage
 from shelfrank.sources.store import Store
+from shelfrank.staging import RollingStage, ensure_checkpoint_folder, stage, staging_scope
 from tests.support import Stopped, assert_same, rows, write_table
 
 LISTS = "num_id BIGINT, slot INT, num_product BIGINT, rating DOUBLE"
@@ -68,11 +68,11 @@ def test_a_labelled_change_is_applied_once(spark, tmp_path):
     assert Store(spark, tmp_path).read("log").count() == 3
 
 
-@pytest.mark.parametrize(("stored_users", "compaction"), [(20_000, "fold"), (3, "replace")])
-def test_many_upserts_are_compacted_and_only_own_versions_are_removed(
-    spark, tmp_path, monkeypatch, stored_users, compaction
+@pytest.mark.parametrize(("stored_users", "base_is_rewritten"), [(20_000, False), (3, True)])
+def test_many_upserts_are_folded_and_only_own_versions_are_removed(
+    spark, tmp_path, monkeypatch, stored_users, base_is_rewritten
 ):
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(versioned, "MAX_LIVE_CHANGES", 3)
     store = Store(spark, tmp_path)
     base = spark.range(stored_users).selectExpr("id AS num_id", "1 AS slot", "id AS num_product", "0d AS rating")
     store.replace("served_recommendations", base.coalesce(1))
@@ -83,11 +83,20 @@ def test_many_upserts_are_compacted_and_only_own_versions_are_removed(
         table.upsert(lists(spark, (step % 4, 1, -step)))
         expected[step % 4] = -step
     assert stored_lists(table) == [(user, 1, product) for user, product in sorted(expected.items())]
-    folders = [folder.name for folder in (tmp_path / "served_recommendations").glob("0*")]
-    assert earlier_run.name in folders
-    assert any(compaction in name for name in folders if name != earlier_run.name)
-    assert len(folders) <= 7
-    assert {Path(folder).name for folder in table.superseded()} < set(folders)
+    folders = list((tmp_path / "served_recommendations").glob("0*"))
+    assert earlier_run in folders and len(folders) <= 7
+    assert (str(earlier_run) in table.superseded()) == base_is_rewritten
+
+
+def test_folded_appends_keep_every_row_and_every_column(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LIVE_CHANGES", 2)
+    write_table(tmp_path, "users", [("delivered", 0)])
+    store = Store(spark, tmp_path)
+    store.versioned("users").append(spark.sql("SELECT 'signed up' AS user_id, 1L AS num, 77L AS request_id"))
+    for num in (2, 3, 4):
+        store.versioned("users").append(spark.sql(f"SELECT 'seen' AS user_id, {num}L AS num"))
+    entries = rows(store.table("users", "request_id BIGINT").read(), "num", "request_id")
+    assert entries == [(0, None), (1, 77), (2, None), (3, None), (4, None)]
 
 
 def test_merging_into_a_plain_folder_is_refused(spark, tmp_path):
@@ -168,6 +177,14 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert not Path(first.inputFiles()[0].removeprefix("file://")).exists()
 
 
+def test_a_scope_removes_what_was_staged_inside_it_and_nothing_else(spark):
+    outside = stage(spark.range(3))
+    with staging_scope(spark):
+        inside = stage(outside).inputFiles()
+    assert not any(Path(name.removeprefix("file://")).exists() for name in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,11 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from shelfrank.operators.vector_cells import CandidateBlock
 from shelfrank.operators.vector_search import SearchLimits, most_similar, ranked_rows, top_matches
+from shelfrank.operators.vector_search.block import CandidateBlock
 from shelfrank.plans.scoring.recommendations import approx_user_recommendations
 from shelfrank.plans.scoring.similarity import approx_similar_products, product_taste_clusters
 from tests import brute_force
@@ -61,12 +62,12 @@ def test_most_similar_equals_comparing_every_pair(spark, limits, count):
 @settings(deadline=None, database=None)
 @given(arrays(np.int8, st.tuples(st.integers(1, 400), st.integers(1, 5)), elements=st.integers(-3, 3)))
 def test_skipping_cells_loses_nothing_on_a_grid_full_of_ties(points):
-    vectors = points.astype(float)
-    ids, nothing = np.arange(len(vectors))[::-1], np.zeros(0, dtype=int)
-    queries = vectors[:20] - 1
-    found = CandidateBlock(ids, vectors).best(queries, 4, np.full(len(queries), -np.inf), nothing, nothing)
-    expected = brute_force.best_matches(dict(enumerate(queries)), dict(zip(ids, vectors)), 4)
-    assert list(zip(*found)) == [(query, match, score) for query, _, match, score in expected]
+    candidates = dict(enumerate(points.astype(float)))
+    queries = dict(enumerate(points[:20] - 1.0))
+    block, asked = (pa.table({"id": list(side), "features": list(side.values())}) for side in (candidates, queries))
+    lists = rows(pa.Table.from_batches(CandidateBlock(block).search(asked, 4)))
+    found = [(query, rank, *entry.values()) for query, entries in lists for rank, entry in enumerate(entries, 1)]
+    assert found == brute_force.best_matches(queries, candidates, 4)
 
 
 def assert_nearly_all(found: list[tuple], exact: list[tuple], queries: dict, candidates: dict) -> None:
@@ -89,10 +90,14 @@ def test_approximate_lists_are_full_truly_scored_and_nearly_right(spark, request
     assert_nearly_all(rows(approx_similar_products(spark, folder)), exact, units, units)
 
 
-def test_approximate_lists_do_not_depend_on_the_layout_of_the_input(spark, shop):
-    vectors = frame(spark, saved_vectors(shop)[1])
-    first, second = (most_similar(layout, 10, recall=0.8) for layout in (vectors, vectors.repartition(7)))
-    assert rows(first) == rows(second)
+@BOTH_WAYS
+def test_approximate_lists_reach_their_recall_whatever_the_layout_of_the_input(spark, limits):
+    vectors = dict(enumerate(np.random.default_rng(6).normal(size=(900, 5))))
+    layouts = frame(spark, vectors), frame(spark, vectors).repartition(7)
+    first, second = (rows(ranked_rows(most_similar(layout, 10, 0.96, limits), "query", "match")) for layout in layouts)
+    exact, units = brute_force.nearest_others(vectors, 10), brute_force.directions(vectors)
+    assert first == second != exact
+    assert_nearly_all(first, exact, units, units)
 
 
 @pytest.mark.parametrize("tables", ["shop", "odd"])

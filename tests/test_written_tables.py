@@ -133,9 +133,10 @@ def test_a_shop_can_be_its_own_target_without_being_copied(spark, tmp_path):
     write_table(tmp_path, "products", [("A", 5)])
     write_table(tmp_path, "meta", [(0, "C"), (1, "B")])
     write_table(tmp_path, "reviews", [])
-    assert rows(extend_product_dictionary(spark, tmp_path, tmp_path)) == [(5, "A", False), (6, "B", True), (7, "C", True)]
+    extended = extend_product_dictionary(spark, tmp_path, tmp_path)
+    assert rows(extended) == [(5, "A", False), (6, "B", True), (7, "C", True)]
     assert rows(extend_product_dictionary(spark, tmp_path, tmp_path), "is_new") == [(False,)] * 3
-    assert not list(tmp_path.glob("products/*replace*"))
+    assert spark.read.parquet(f"{tmp_path}/products/0*").count() == 2
 
 
 @pytest.mark.parametrize(("nest_by", "key"), [("product", "num_product"), ("user", "num_id")])
