@@ -10,6 +10,7 @@ from shelfrank.operators.lines import exported_entries
 from shelfrank.operators.numbering import number_rows
 from shelfrank.schemas import DICTIONARIES
 from shelfrank.sources.store import Address, Store, open_source, open_target
+from shelfrank.staging import stage
 
 
 def build_id_dictionaries(spark: SparkSession, source: Address, target: Address | None = None) -> DataFrame:
@@ -49,21 +50,18 @@ def dictionary_drift_audit(spark: SparkSession, source: Address) -> DataFrame:
     """Keys whose ids differ between the CSV export that scoring uses and the live dictionaries."""
     shop = open_source(spark, source)
     live = both_dictionaries(shop.read("users"), shop.read("products")).where(has_key("id_key"))
-    entries = (
-        exported_entries(shop.read("id_lines"))
-        .withColumnRenamed("num", "exported")
-        .unionByName(live.withColumnRenamed("num", "live"), allowMissingColumns=True)
-    )
-    nums = entries.groupBy("entity", "id_key").agg(
-        *[F.sort_array(F.collect_set(side)).alias(f"{side}_nums") for side in ("exported", "live")]
-    )
+    exported = exported_entries(shop.read("id_lines")).withColumn("exported", F.col("num"))
+    key = ["entity", "id_key"]
+    entries = stage(exported.join(live.withColumn("live", F.col("num")), [*key, "num"], "full"))
+    drifted = entries.where("exported IS NULL OR live IS NULL").select(key).distinct()
+    sets = [F.sort_array(F.collect_list(side)).alias(f"{side}_nums") for side in ("exported", "live")]
+    nums = lookup(entries, drifted, key, "left_semi").groupBy(key).agg(*sets)
     change = (
         F.when(F.size("exported_nums") == 0, "added")
         .when(F.size("live_nums") == 0, "removed")
         .otherwise("renumbered")
     )
-    drifted = nums.where(F.col("exported_nums") != F.col("live_nums"))
-    return drifted.select("entity", "id_key", change.alias("change"), "exported_nums", "live_nums")
+    return nums.select(*key, change.alias("change"), "exported_nums", "live_nums")
 
 
 def store_user_max(out: Store, users: DataFrame) -> None:

@@ -22,15 +22,16 @@ def explain_recommendations(spark: SparkSession, source: Address) -> DataFrame:
     shop = open_source(spark, source)
     directions, seen = stage_measured(unit_vectors(read_product_vectors(shop)), width=F.max(F.size("features")))
     served = read_served(shop).dropna(subset="num_product").drop("rating")
-    entries = lookup(served, directions.toDF("num_product", "shown"), "num_product")
+    pair = ["num_id", "num_product"]
+    entries = lookup(served.select(pair).distinct(), directions.toDF("num_product", "shown"), "num_product")
     likes = liked_pairs(read_triples(shop)).toDF("num_id", "because_product")
     likes = lookup(likes, directions.toDF("because_product", "liked"), "because_product")
 
     similarity = rounded_score(dot("shown", "liked", seen["width"] or 0)).alias("similarity")
     compared = lookup(likes, entries, "num_id").where("because_product != num_product")
-    compared = compared.select("num_id", "slot", "because_product", similarity)
-    reasons = first_per_key(compared, ["num_id", "slot"], [F.desc("similarity"), "because_product"])
-    return served.join(reasons, ["num_id", "slot"], "left")
+    compared = compared.select(*pair, "because_product", similarity)
+    reasons = first_per_key(compared, pair, [F.desc("similarity"), "because_product"])
+    return lookup(served, reasons, pair, "left").select(*served.columns, "because_product", "similarity")
 
 
 def neighbour_based_recommendations(spark: SparkSession, source: Address, length: int = LIST_LENGTH) -> DataFrame:

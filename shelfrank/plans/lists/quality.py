@@ -25,7 +25,9 @@ def served_list_integrity(spark: SparkSession, source: Address) -> DataFrame:
     """Every entry of a user's or a product's list that the site would skip or show twice, with the reason."""
     shop = open_source(spark, source)
     entries = entries_of_both_kinds(read_served(shop), shop.read("served_neighbours"))
-    first_slot = F.min("slot").over(Window.partitionBy("list_kind", "owner_id", "num_product"))
+    listing = ["list_kind", "owner_id", "num_product"]
+    slots = entries.groupBy(listing).agg(F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
+    with_repeats = lookup(entries, slots.where("first_slot < last_slot"), listing, "left")
 
     known = flag_known_key(product_keys(shop.read("products")), shop.read("meta"), "parent_asin", "has_document")
     problem = (
@@ -36,7 +38,7 @@ def served_list_integrity(spark: SparkSession, source: Address) -> DataFrame:
         .when((F.col("list_kind") == "product") & (F.col("owner_id") == F.col("num_product")), "self")
         .when(F.col("first_slot") < F.col("slot"), "repeat")
     )
-    checked = lookup(entries.withColumn("first_slot", first_slot), known, "num_product", "left")
+    checked = lookup(with_repeats, known, "num_product", "left")
     return checked.select(*entries.columns, problem.alias("problem")).dropna(subset="problem")
 
 

@@ -9,6 +9,9 @@ from shelfrank.plans.inputs import read_triples
 from shelfrank.sources.store import Address, open_source
 from shelfrank.staging import RollingStage, stage_measured
 
+# Sweeps in one plan share the two shuffles of the ratings. Staging between plans keeps the lineage short.
+_SWEEPS_PER_PLAN = 4
+
 
 def rating_bias_baseline(spark: SparkSession, source: Address, sweeps: int = 10, damping: float = 10.0) -> DataFrame:
     """Explain ratings as the overall mean plus a product's quality plus a user's generosity.
@@ -33,8 +36,10 @@ def rating_bias_baseline(spark: SparkSession, source: Address, sweeps: int = 10,
         return lookup(ratings, known.select(F.col("id").alias(side), "bias"), side)
 
     state, with_user_bias = RollingStage(spark), ratings.withColumn("bias", F.lit(0.0))
-    for _ in range(sweeps):
-        products = state.advance(biases("num_product", with_user_bias))
+    for sweep in range(1, sweeps + 1):
+        products = biases("num_product", with_user_bias)
+        if sweep % _SWEEPS_PER_PLAN == 0 or sweep == sweeps:
+            products = state.advance(products)
         users = biases("num_id", with_bias_of("num_product", products))
         with_user_bias = with_bias_of("num_id", users)
     return by_entity(users, products)

@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.catalog import image_url
@@ -59,8 +59,9 @@ def hybrid_reranker(spark: SparkSession, source: Address, target: Address | None
         scored = _with_open_chance(_with_features(entries, entries.where(is_example), open_rate), is_example)
     else:
         scored = entries.withColumn("score", F.lit(open_rate))
-    rank = F.row_number().over(Window.partitionBy("num_id").orderBy(F.desc("score"), "slot"))
-    reranked = scored.select("num_id", rank.alias("rank"), "num_product", "slot", "score")
+    scored = scored.select("num_id", "num_product", "slot", "score")
+    reranked = number_within_groups(scored, ["num_id"], [F.desc("score"), "slot"], "rank")
+    reranked = reranked.select("num_id", F.col("rank").cast("int"), "num_product", "slot", "score")
     reranked = out.replace("reranked_recommendations", reranked)
 
     held_out_opens = reranked.join(entries.where("fold = 0 AND opened = 1"), ["num_id", "slot"], "left_semi")

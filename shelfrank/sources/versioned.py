@@ -1,7 +1,8 @@
 """Parquet tables that change in whole steps, so that a stopped job never leaves half a change.
 
 Each change is written to a folder of its own and counts only once an empty marker file names it. Readers
-see the table as it was before the change or after it. A table has one writer at a time.
+see the table as it was before the change or after it. A table must have one writer at a time, and a writer
+that notices another one gives up.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from shelfrank.paths import OwnPath, SharedPath
 from shelfrank.sources.tables import FileTable, Table
+from shelfrank.staging import write_parquet
 
 # Changes are merged while reading, and the latest are folded into one once this many have piled up.
 MAX_LIVE_CHANGES = 12
@@ -55,6 +57,7 @@ class VersionedTable(Table):
         self._delivered = FileTable(SharedPath(path.spark, f"{path}.parquet"), "parquet", columns, {})
         self._markers = path / "_commits"
         self._written: dict[_Commit, list[OwnPath]] = {}
+        self._last_read: int | None = None
 
     def exists(self) -> bool:
         return self.was_written() or self._delivered.exists()
@@ -71,6 +74,7 @@ class VersionedTable(Table):
 
     def read(self) -> DataFrame:
         live = _live(self._commits())
+        self._last_read = _version(live)
         parts = [self._load(commit, self.columns) for commit in live]
         if not live or (live[0].first > 0 and self._delivered.exists()):
             parts.insert(0, self._delivered.read())
@@ -135,15 +139,18 @@ class VersionedTable(Table):
 
     def _commit(self, rows: DataFrame, label: str, first: int | None = None) -> DataFrame:
         commits = self._commits()
+        basis, self._last_read = _version(commits) if self._last_read is None else self._last_read, None
         for commit in commits:
             if label and commit.label == label:
                 return self._load(commit, rows.schema)
         if first is not None:
             self._remove_own(set(commits) - set(_live(commits)))
-        number = commits[-1].number + 1 if commits else 1
+        number = basis + 1
         commit = _Commit(number, number if first is None else first, uuid4().hex, label)
         folder, marker = OwnPath(self.path, commit.name), OwnPath(self._markers, commit.name)
-        rows.write.parquet(str(folder))
+        write_parquet(rows, folder)
+        if _version(self._commits()) != basis:
+            raise RuntimeError(f"another job changed {self.path} meanwhile; run this one again")
         marker.mark()
         self._written[commit] = [marker, folder]
         return self._load(commit, rows.schema)
@@ -155,6 +162,10 @@ class VersionedTable(Table):
                 path.remove()
 
 
+def _version(commits: list[_Commit]) -> int:
+    return commits[-1].number if commits else 0
+
+
 def _live(commits: list[_Commit]) -> list[_Commit]:
     """The commits that no later one stands for."""
     live: list[_Commit] = []

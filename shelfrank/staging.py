@@ -48,6 +48,11 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def write_parquet(rows: DataFrame, path: OwnPath) -> None:
+    """Write a new folder. Its writer knows when it is complete, so Spark need not mark it."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(path))
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and return them as read from there."""
     return RollingStage(rows.sparkSession).advance(rows)
@@ -67,7 +72,7 @@ class RollingStage:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         path = scratch_path(self._spark)
-        rows.write.parquet(str(path))
+        write_parquet(rows, path)
         if self._current is not None:
             self._current.remove()
         self._current = path

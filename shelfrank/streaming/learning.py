@@ -60,7 +60,7 @@ def stream_online_factors(
     spark: SparkSession,
     source: Address,
     target: Address | None = None,
-    inertia: float = 3.0,
+    inertia: float = 10.0,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Every job whose result SQL can state, against that SQL."""
+"""Every job whose result SQL can state, against that SQL: on the supplied, on odd and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,8 +11,22 @@ from tests.support import assert_same, stated
 STATED_JOBS = [name for name in statement_names() if name in JOBS]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected jobs, run a few at a time. On small tables each of them leaves most cores idle."""
+
+    def run(name: str, folder: str):
+        return JOBS[name](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    jobs = [(case["name"], request.getfixturevalue(case["tables"])) for case in cases]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, *job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
 @pytest.mark.parametrize("tables", ["shop", "odd", "empty"])
-def test_job_returns_what_its_sql_states(spark, request, tables, name):
+def test_job_returns_what_its_sql_states(results, request, tables, name):
     folder = request.getfixturevalue(tables)
-    assert_same(JOBS[name](spark, folder), stated(folder, name))
+    assert_same(results[name, folder].result(), stated(folder, name))

@@ -62,6 +62,16 @@ def test_an_upsert_replaces_whole_lists_and_leaves_delivered_files_alone(spark,
     assert Store(spark, f"parquet:{tmp_path}").read("served_recommendations").count() == 3
 
 
+def test_a_change_that_rests_on_an_outdated_read_is_refused(spark, tmp_path):
+    mine, theirs = (Store(spark, tmp_path).versioned("log") for _ in range(2))
+    mine.append(spark.range(1))
+    next_row = mine.read().selectExpr("max(id) + 1 AS id")
+    theirs.append(spark.range(1, 2))
+    with pytest.raises(RuntimeError, match="another job changed"):
+        mine.append(next_row)
+    assert rows(mine.read()) == [(0,), (1,)]
+
+
 def test_a_labelled_change_is_applied_once(spark, tmp_path):
     for _ in range(2):
         Store(spark, tmp_path).versioned("log").append(spark.range(3), label="my-stream_0")
