@@ -21,12 +21,17 @@ _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 def json_object(line: Column, members: str) -> Column:
     """A struct of the declared top-level members, or null unless the line is exactly one JSON object."""
-    # The line is parsed inside an array that ends in its own hash. The parser finds that hash in second
-    # place only if the line was a single whole value.
-    seal = F.xxhash64(line)
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(wrapped, f"ARRAY<STRUCT<{members}, _seal BIGINT>>", _STANDARD_JSON)
-    return _let(parsed, lambda values: F.when(F.get(values, 1)["_seal"] == seal, F.get(values, 0)))
+    # The line is parsed inside an array that ends in its own hash, which comes second only after a single
+    # whole value. Spark reads on after an error within a string, and then fills the corrupt-record field.
+    seal = F.xxhash64(line).cast("string")
+    wrapped = F.concat(F.lit('{"_values":['), line, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    schema = f"_values ARRAY<STRUCT<{members}, _seal STRING>>, _error STRING"
+
+    def sole_object(parsed: Column) -> Column:
+        is_sealed = F.get(parsed["_values"], 1)["_seal"] == seal
+        return F.when(parsed["_error"].isNull() & is_sealed, F.get(parsed["_values"], 0))
+
+    return _let(F.from_json(wrapped, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_error"}), sole_object)
 
 
 def string_member(line: Column, members: Column, name: str) -> Column:
@@ -69,7 +74,8 @@ def text_map(line: Column, name: str) -> Column:
 
     def without_repeats(found: Column) -> Column:
         from_end = F.reverse(found["key"])
-        return F.filter(found, lambda entry, at: F.array_position(from_end, entry["key"]) == F.size(found) - at)
+        last = F.filter(found, lambda entry, at: F.array_position(from_end, entry["key"]) == F.size(found) - at)
+        return F.when(F.size(F.array_distinct(found["key"])) < F.size(found), last).otherwise(found)
 
     return F.map_from_entries(_let(entries, without_repeats))
 

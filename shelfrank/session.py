@@ -1,5 +1,10 @@
-"""The Spark session that the command line runs its jobs in."""
+"""Starting a Spark session, and keeping its executors busy."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Applied only where the deployment has made no choice of its own.
@@ -25,3 +30,14 @@ def start_session(job: str) -> SparkSession:
 def task_count(spark: SparkSession) -> int:
     """How many tasks should share work whose cost lies in arithmetic rather than in input bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def in_parallel(spark: SparkSession, action: Callable, items: Iterable, threads: int) -> list:
+    """Run a Spark action for each item, several at a time, in the caller's job group and staging scope."""
+    pool = ThreadPoolExecutor(threads)
+    try:
+        # Each call is wrapped on its own, because threads must not share one set of Spark's local properties.
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
+        return [run.result() for run in runs]
+    finally:
+        pool.shutdown(cancel_futures=True)

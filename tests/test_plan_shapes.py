@@ -36,7 +36,7 @@ def test_one_row_per_key_is_chosen_before_the_shuffle(spark, shop):
 def test_a_filter_does_not_repeat_the_parse_of_a_review_line(spark, shop):
     parsed = parse_reviews(Store(spark, shop).read("review_lines"))
     plan = final_plan(parsed.where(is_loaded()))
-    assert plan.count("from_json(ArrayType") == 1
+    assert plan.count("from_json(StructField(_values") == 1
     assert plan.count("from_json") == final_plan(parsed).count("from_json")
 
 
