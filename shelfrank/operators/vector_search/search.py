@@ -63,7 +63,7 @@ def top_matches(
 
     # An exact search visits many cells, so they are large. An approximate one gains from small cells.
     task_rows = max(1, limits.task_bytes // row_bytes)
-    cells = min(limits.cells, 4 * count / task_rows if recall == 1 else math.sqrt(count) / 2)
+    cells = min(limits.cells, (4 if recall == 1 else 32) * count / task_rows)
     queries, candidates = stage(queries), stage(candidates)
     tree = CellTree.fit(to_matrix(_sample(candidates, limits.tree_sample).toArrow()["features"]), cells)
     index = ShuffledIndex(candidates, tree, task_rows)
