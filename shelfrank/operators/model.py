@@ -46,7 +46,8 @@ class FactorModel:
         """Add ``user_vector``, ``product_vector`` and their unclipped ``prediction`` to pairs of ids."""
         products = self.products.select(F.col("id").alias("num_product"), F.col("features").alias("product_vector"))
         users = self.users.select(F.col("id").alias("num_id"), F.col("features").alias("user_vector"))
-        paired = lookup(lookup(pairs, products, "num_product", how), users, "num_id", how)
+        # Users come first. Where only the products can be broadcast, no pair is then shuffled with a vector.
+        paired = lookup(lookup(pairs, users, "num_id", how), products, "num_product", how)
         return paired.withColumn("prediction", dot("user_vector", "product_vector", self.width))
 
     def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:

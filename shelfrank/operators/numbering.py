@@ -16,7 +16,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> Dat
 
 
 def number_within_groups(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 1. A large group is sorted by as many tasks as it needs."""
+    """Number each group's rows from 1. Keys must not be null. A large group is sorted by many tasks."""
     numbered = number_chunks(_sorted_ranges(rows, [*keys, *order]), ["_range"], name)
     group_starts = (
         numbered.groupBy(*keys, "_range")
