@@ -10,9 +10,9 @@ from tests.support import Stopped, data_folder, write_table
 
 @pytest.fixture(scope="session")
 def spark():
-    """A small session. Its time zone is not UTC, so that any dependence on the zone shows."""
+    """A small session that retries a task once. Its time zone is not UTC, so that any dependence on the zone shows."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "3")
