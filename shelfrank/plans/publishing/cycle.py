@@ -12,6 +12,7 @@ from shelfrank.operators.enrichment import nest_recommendations
 from shelfrank.operators.lists import as_served, product_lists, user_lists
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.ranking import LIST_LENGTH
+from shelfrank.operators.tuning import tune, winning_settings
 from shelfrank.plans.inputs import read_triples
 from shelfrank.sources.releases import Releases
 from shelfrank.sources.store import Address, Store, open_source, open_target
@@ -33,14 +34,15 @@ def full_refresh_cycle(
     spark: SparkSession,
     source: Address,
     target: Address | None = None,
-    rank: int = AlsSettings.rank,
-    reg_param: float = AlsSettings.reg_param,
+    ranks: Sequence[int] = (AlsSettings.rank,),
+    reg_params: Sequence[float] = (AlsSettings.reg_param,),
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Train one model and publish it with all five result tables. Returns each table's number of entries.
 
     Readers use the address ``release:<target>``, which switches to the new tables only when all are done.
     A restart picks up the unfinished release, with its ratings and its model, and skips finished tables.
+    Given several ranks or regularizations, the cycle tunes them first and adds a ``tuning_report``.
     """
     shop = open_source(spark, source)
     shop.check(*SOURCE_TABLES)
@@ -52,7 +54,9 @@ def full_refresh_cycle(
         return out.read(name) if out.has(name) else out.replace(name, build())
 
     ratings = once("ratings", lambda: read_triples(shop))
-    settings = AlsSettings(rank, reg_param)
+    settings = AlsSettings(ranks[0], reg_params[0])
+    if len(ranks) > 1 or len(reg_params) > 1:
+        settings = winning_settings(once("tuning_report", lambda: tune(ratings, ranks, reg_params)))
     model = FactorModel.from_table(once("model", lambda: TrainingSet(ratings).fit(settings).as_table()))
     once("user_factors", lambda: model.users)
     once("item_factors", lambda: model.products)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfrank.paths import SharedPath
+from shelfrank.staging import stage
 
 _MICROSECOND_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
@@ -84,6 +85,10 @@ class ConnectorTable(Table):
         return not self.read().isEmpty()
 
     def replace(self, rows: DataFrame) -> DataFrame:
+        """An overwrite drops the old rows first, so the new ones are computed in full before it starts."""
+        return self._overwrite(stage(rows))
+
+    def _overwrite(self, rows: DataFrame) -> DataFrame:
         rows.write.format(self.format).options(**self.options).mode("overwrite").save()
         return self._load(rows.schema)
 
@@ -110,6 +115,8 @@ class FileTable(ConnectorTable):
         return self.spark.readStream.load(format=self.format, schema=self.columns, **options)
 
     def replace(self, rows: DataFrame) -> DataFrame:
+        if not self.exists():
+            return self._overwrite(rows)
         folder = _plain_path(self.path.qualified())
         if any(_plain_path(name).startswith(folder) for name in rows.inputFiles()):
             raise ValueError(f"cannot overwrite {self.path} with rows that are read from it")

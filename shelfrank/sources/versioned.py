@@ -139,7 +139,9 @@ class VersionedTable(Table):
 
     def _commit(self, rows: DataFrame, label: str, first: int | None = None) -> DataFrame:
         commits = self._commits()
-        basis, self._last_read = _version(commits) if self._last_read is None else self._last_read, None
+        # The version that these rows were derived from. Any later one comes from another writer.
+        basis = _version(commits) if self._last_read is None else self._last_read
+        self._last_read = None
         for commit in commits:
             if label and commit.label == label:
                 return self._load(commit, rows.schema)

@@ -45,6 +45,14 @@ def test_a_plain_folder_is_not_overwritten_by_rows_that_come_from_it(spark, odd,
     assert store.read("users").count() == count
 
 
+def test_a_failure_while_computing_leaves_a_plain_folder_as_it_was(spark, tmp_path):
+    store = Store(spark, f"json:{tmp_path}")
+    store.replace("stats", spark.sql("SELECT 7L AS user_max"))
+    with pytest.raises(Exception, match="out of luck"):
+        store.replace("stats", spark.range(1).selectExpr("if(id = 0, raise_error('out of luck'), id) AS user_max"))
+    assert rows(store.read("stats")) == [(7,)]
+
+
 def test_readers_keep_the_old_table_until_a_write_is_complete(spark, tmp_path, stop):
     table = Store(spark, tmp_path).versioned("served_recommendations")
     table.replace(lists(spark, (1, 1, 10)))
