@@ -51,15 +51,16 @@ def test_the_saved_model_has_the_best_user_vectors_under_real_ids(spark, request
         assert brute_force.rmse(triples, users, products) < spread(triples) / 2
 
 
-def test_training_hot_ids_in_parts_loses_no_rating_and_no_accuracy(spark, shop):
+@pytest.mark.parametrize("limit", [{"part_size": 300}, {"spark_ml_limit": 0}], ids=["in_parts", "by_joins"])
+def test_training_beyond_a_size_limit_loses_no_rating_and_no_accuracy(spark, shop, limit):
     split = with_side(read_triples(Store(spark, shop)))
     train, test = (split.where(F.col("side") == side) for side in ("train", "test"))
-    whole, parted = (both_sides(TrainingSet(train, size).fit().as_table()) for size in (10**6, 300))
+    plain, beyond = (both_sides(TrainingSet(train, **limits).fit().as_table()) for limits in ({}, limit))
     columns = ("num_id", "num_product", "rating")
-    assert_same_vectors(parted[0], ridge(rows(train, *columns), parted[1]), 1e-3)
-    assert parted[1].keys() == whole[1].keys()
+    assert_same_vectors(beyond[0], ridge(rows(train, *columns), beyond[1]), 1e-3)
+    assert beyond[1].keys() == plain[1].keys()
     held_out = rows(test, *columns)
-    assert brute_force.rmse(held_out, *parted) < 1.03 * brute_force.rmse(held_out, *whole)
+    assert brute_force.rmse(held_out, *beyond) < 1.03 * brute_force.rmse(held_out, *plain)
 
 
 def test_implicit_training_in_parts_ends_on_the_implicit_optimum(spark, small_shop):
