@@ -1,6 +1,8 @@
 """Streams that get their rows in shuffled deliveries, are stopped in the middle of a batch, and resume."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank.jobs import JOBS
+from shelfrank.sources import versioned
 from shelfrank.sources.store import Store
 from shelfrank.streaming.ingest import stream_extend_user_dictionary, stream_load_reviews
 from shelfrank.streaming.learning import stream_online_factors, stream_user_recommendations
@@ -70,6 +73,33 @@ def test_the_result_does_not_depend_on_arrival_or_restarts(request, bumpy_run, n
     assert_same(bumpy_run(JOBS[name], folder, streamed), stated(folder, name))
 
 
+@pytest.mark.parametrize(
+    ("name", "streamed"), [("stream_latest_ratings", "reviews"), ("stream_recommendation_clicks", "site_requests")]
+)
+def test_a_running_stream_follows_new_files_while_its_tables_are_folded(
+    spark, odd, tmp_path, monkeypatch, name, streamed
+):
+    monkeypatch.setattr(versioned, "MAX_LIVE_CHANGES", 2)
+    table, inbox = read_table(odd, streamed), tmp_path / "inbox"
+    inbox.mkdir()
+    source = Store(spark, odd, {streamed: str(inbox)})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS[name], spark, source, tmp_path / "out", poll_seconds=1)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for part in range(5):
+                write_table(tmp_path, streamed, table.take(list(range(part, len(table), 5))), part)
+                written = tmp_path / f"{streamed}.parquet" / f"part-{part:03d}.parquet"
+                (inbox / written.name).hardlink_to(written)
+                query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same(running.result(), stated(odd, name))
+
+
 def test_new_authors_get_consecutive_ids_across_restarts(spark, shop, bumpy_run, tmp_path):
     added = rows(bumpy_run(stream_extend_user_dictionary, shop, "reviews"))
     old = rows(read_table(shop, "users"), "user_id", "num")
