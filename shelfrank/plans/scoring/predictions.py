@@ -21,8 +21,9 @@ def batch_score_review_files(
 ) -> DataFrame:
     """Predict the ratings of a JSON review export, with ids from a CSV export, and replace ``predictions``.
 
-    Reads ``review_lines`` and ``id_lines``, each of which may be given as ``text:`` files. Lines that cannot
-    be read or scored drop out. Matching by ``asin`` loses the reviews of variants; see ``variant_key_loss``.
+    Each input can have a path of its own: ``review_lines=text:PATH`` for the JSON-lines files,
+    ``id_lines=text:PATH`` for the CSV files with their headers, and ``model=ADDRESS``. Lines that cannot be
+    read or scored drop out. Matching by ``asin`` loses the reviews of variants; see ``variant_key_loss``.
     """
     shop = open_source(spark, source)
     reviews = keyed_by(parse_reviews(shop.read("review_lines")), product_key)
@@ -57,6 +58,7 @@ def saved_model_rmse(spark: SparkSession, source: Address) -> DataFrame:
     }
     scored = read_model(shop).with_vectors(read_triples(shop))
     levels = scored.groupBy(F.floor("rating").alias("stars")).agg(*[sums[name].alias(name) for name in sums])
+    # Unlike a rollup, this adds up only the five levels again, and gives an 'all' row even without ratings.
     segments = levels.withColumn("segment", F.explode(F.array(F.lit("all"), F.col("stars").cast("string"))))
     always = spark.range(1).select(F.lit("all").alias("segment"))
     totals = segments.unionByName(always, allowMissingColumns=True).fillna(0, list(sums)).groupBy("segment")

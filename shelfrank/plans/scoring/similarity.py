@@ -18,7 +18,10 @@ from shelfrank.staging import stage_measured
 def refresh_similar_products(
     spark: SparkSession, source: Address, target: Address | None = None, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """Replace ``product_recommendations`` with each product's nearest others in the source's model."""
+    """Replace ``product_recommendations`` with each product's nearest others by cosine.
+
+    The source is the store that holds the saved model, such as a training job's target or a release.
+    """
     lists = product_lists(read_product_vectors(open_source(spark, source)), length)
     written = open_target(spark, target).replace("product_recommendations", lists)
     paired = written.select("product1", F.arrays_zip("recommendations", "similarities").alias("pairs"))

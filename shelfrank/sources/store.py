@@ -7,8 +7,9 @@
 ``mongodb://host/db``      Collections; a bare ``mongodb:`` leaves the URI to the options or the session
 =========================  ==========================================================================
 
-A single table can be given an address of its own, which names the table itself. Such an address may also
-be ``text:/exports`` for raw lines, ``mllib:/model`` for a model saved by Spark ML, or a DataFrame.
+A single table can be given an address of its own, which names the table itself and is plain Parquet by
+default. Such an address may also be ``versioned:/shop/model`` for a table that jobs wrote, ``text:/exports``
+for raw lines, ``mllib:/model`` for a model saved by Spark ML, or a DataFrame.
 """
 
 from __future__ import annotations

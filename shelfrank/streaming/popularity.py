@@ -58,27 +58,10 @@ def stream_trending_products(
         F.count("*").alias("reviews"), rating_total().alias("stars")
     )
 
-    def days_from(offset: int) -> Column:
-        steps = F.sequence(F.lit(offset), F.lit(days - 1))
-        return F.explode(F.transform(steps, lambda step: F.date_add("day", step)))
-
     def publish(batch: DataFrame, label: str) -> None:
         daily.upsert(batch, label)
-        changed_days = batch.select("day").distinct()
-        nearby = with_known_key(daily.read(), changed_days.select(days_from(1 - days).alias("day")), "day")
-        counted_on = days_from(0).alias("last_day")
-        # A product has one row per day, so its rows can share a task before each is copied to several lists.
-        weeks = (
-            nearby.repartition("parent_asin")
-            .select("*", counted_on)
-            .groupBy("last_day", "parent_asin")
-            .agg(
-                F.sum("reviews").alias("review_count"),
-                (F.sum("stars").cast("double") / F.sum("reviews")).alias("mean_rating"),
-            )
-        )
-        best = top_k_per_group(weeks, ["last_day"], [F.desc("review_count"), "parent_asin"], length)
-        best = with_known_key(best, changed_days.select(counted_on), "last_day")
+        totals = _totals_covering(batch.select("day").distinct(), daily.read(), days)
+        best = top_k_per_group(totals, ["last_day"], [F.desc("review_count"), "parent_asin"], length)
         lists.upsert(best.select("last_day", "rank", "parent_asin", "review_count", "mean_rating"), label)
 
     run_stream(changed, "trending_products", out, publish, poll_seconds)
@@ -87,3 +70,28 @@ def stream_trending_products(
 
 def _rated(reviews: DataFrame) -> DataFrame:
     return reviews.where(has_rating() & has_key("parent_asin"))
+
+
+def _totals_covering(changed_days: DataFrame, daily: DataFrame, days: int) -> DataFrame:
+    """Each product's figures for every run of ``days`` that holds a changed day, named by its ``last_day``.
+
+    The calendar bounds the sets of days, so they are broadcast. It also bounds a product's daily rows, which
+    can thus share a task before each is copied to its runs.
+    """
+    counted_on = _days_around(0, days - 1).alias("last_day")
+    needed_days = changed_days.select(_days_around(1 - days, days - 1).alias("day")).distinct()
+    return (
+        daily.join(F.broadcast(needed_days), "day", "left_semi")
+        .repartition("parent_asin")
+        .select("*", counted_on)
+        .join(F.broadcast(changed_days.select(counted_on).distinct()), "last_day", "left_semi")
+        .groupBy("last_day", "parent_asin")
+        .agg(
+            F.sum("reviews").alias("review_count"),
+            (F.sum("stars").cast("double") / F.sum("reviews")).alias("mean_rating"),
+        )
+    )
+
+
+def _days_around(first: int, last: int) -> Column:
+    return F.explode(F.array(*[F.date_add("day", step) for step in range(first, last + 1)]))

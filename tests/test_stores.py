@@ -130,6 +130,12 @@ def test_the_schema_check_names_every_problem_and_accepts_narrower_ids(spark):
         store.check("users", "products", "meta")
 
 
+def test_a_model_from_another_store_takes_precedence_over_delivered_vectors(spark, odd, tmp_path):
+    Store(spark, tmp_path).replace("model", spark.sql("SELECT 'product' AS entity, 5L AS id, array(1f) AS features"))
+    model = read_model(Store(spark, odd, {"model": f"versioned:{tmp_path}/model"}))
+    assert rows(model.products) == [(5, [1.0])]
+
+
 def test_a_model_saved_by_spark_ml_predicts_as_it_does_there(spark, tmp_path):
     ratings = spark.range(60).selectExpr("id % 7 AS num_id", "id % 5 AS num_product", "id % 4 + 1d AS rating")
     fitted = ALS(rank=3, maxIter=2, userCol="num_id", itemCol="num_product").fit(ratings)
