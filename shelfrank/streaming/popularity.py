@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.validity import has_key, has_rating
 from shelfrank.operators.catalog import MINIMUM_RATINGS, best_rated
-from shelfrank.operators.joins import with_known_key
 from shelfrank.operators.ranking import LIST_LENGTH, top_k_per_group
 from shelfrank.operators.ratings import rating_total
 from shelfrank.sources.store import Address, open_source, open_target
