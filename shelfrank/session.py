@@ -1,13 +1,12 @@
 """Starting a Spark session, and keeping its executors busy."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Applied only where the deployment has made no choice of its own.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,12 +22,18 @@ DEFAULT_SETTINGS = {
 def start_session(job: str) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the deployment."""
     spark = SparkSession.builder.appName(f"shelfrank {job}").config("spark.ui.enabled", "false").getOrCreate()
-    for name, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    apply_defaults(spark, DEFAULT_SETTINGS)
     return spark
 
 
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings for which the deployment has made no choice of its own, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks should share work whose cost lies in arithmetic rather than in input bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
