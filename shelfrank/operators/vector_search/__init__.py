@@ -1,15 +1,17 @@
 """Each query vector's best candidates by dot product, without pairing every query with every candidate.
 
-Candidates are grouped into cells, and each cell has a ceiling on the score it can offer a query. A query
-first visits its most promising cell, which yields a floor for its list, and then only the cells whose
-ceiling reaches that floor. The result is exact. An approximate search also limits the number of cells.
+Candidates are halved again and again along the axes on which the queries lie: into regions that fit a task, these
+into cells, and these into leaves of about eight vectors. Each part has a ceiling on the score it can offer a query.
+A query first visits its most promising part, which yields a floor for its list, and then only the parts whose
+ceiling reaches that floor. The result is exact. An approximate search is the same with lowered ceilings.
 
-A candidate table that is measured to be small is broadcast as one block and searched where the queries are.
-A larger one stays distributed as many blocks, and queries are shuffled to the ones they visit.
+A lone region that is measured to be small is broadcast and searched where the queries are. Otherwise queries are
+shuffled to the regions they visit. That choice never changes a result.
 """
 
 from shelfrank.operators.vector_search.search import (
     DEFAULT_RECALL,
+    EXACT,
     SearchLimits,
     most_similar,
     ranked_rows,
@@ -17,4 +19,4 @@ from shelfrank.operators.vector_search.search import (
     unit_vectors,
 )
 
-__all__ = ["DEFAULT_RECALL", "SearchLimits", "most_similar", "ranked_rows", "top_matches", "unit_vectors"]
+__all__ = ["DEFAULT_RECALL", "EXACT", "SearchLimits", "most_similar", "ranked_rows", "top_matches", "unit_vectors"]

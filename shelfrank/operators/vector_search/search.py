@@ -12,23 +12,26 @@ from shelfrank.functions.vectors import is_nonzero, unit
 from shelfrank.operators.batches import to_matrix
 from shelfrank.operators.ranking import top_k_per_group, unnest
 from shelfrank.operators.vector_search.block import MATCHES, CandidateBlock
-from shelfrank.operators.vector_search.cells import CellTree
+from shelfrank.operators.vector_search.cells import Axes
 from shelfrank.operators.vector_search.shuffled import ShuffledIndex, with_barred
 from shelfrank.session import task_count
 from shelfrank.staging import stage
 
+EXACT = 1.0
 DEFAULT_RECALL = 0.97
 
+# The ceilings that an approximate search tries, from a part's mean score (0) to the proven ceiling (1).
+_CAUTIONS = (0.2, 0.25, 0.3, 0.35, 0.4, 0.45, 0.5, 0.55, 0.6, 0.7, 0.8, 1.0)
+
 
 @dataclass(frozen=True)
 class SearchLimits:
-    """Sizes that bound memory. They change how the work is spread, never an exact result."""
+    """Sizes that bound memory. None changes an exact result, and ``broadcast_bytes`` changes no result at all."""
 
     broadcast_bytes: int = 32 * 2**20
-    task_bytes: int = 32 * 2**20
-    cells: int = 4096
-    tree_sample: int = 65_536
-    recall_sample: int = 1_000
+    region_bytes: int = 32 * 2**20
+    tree_sample: int = 131_072
+    query_sample: int = 400
 
 
 _DEFAULT_LIMITS = SearchLimits()
@@ -39,39 +42,35 @@ def top_matches(
     candidates: DataFrame,
     k: int,
     barred: DataFrame | None = None,
-    recall: float = 1.0,
+    recall: float = EXACT,
     limits: SearchLimits = _DEFAULT_LIMITS,
 ) -> DataFrame:
     """For each query ``id``, its ``matches``: up to ``k`` candidates with their scores, best first.
 
     Both inputs have a unique ``id`` and ``features``. Scores are rounded before ranking, and ties go to the
-    lower id. ``barred`` holds pairs of ``id`` and ``match`` to leave out. With a ``recall`` below 1, a query
-    visits only as many cells as a sample shows are needed to find that share of the true matches.
+    lower id. ``barred`` holds pairs of ``id`` and ``match`` to leave out. With a ``recall`` below 1, all ceilings
+    are lowered as far as a sample of the queries still finds that share of its true matches.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("the list length must be at least 1, and the recall above 0 and at most 1")
     queries, candidates = (side.select(F.col("id").cast("bigint"), "features") for side in (queries, candidates))
-    count, width = candidates.agg(F.count("*"), F.max(F.size("features"))).first()
-    if count == 0:
+    count = candidates.count()
+    # All-zero queries tell nothing about the axes or the recall, so they are drawn last.
+    draw = [~is_nonzero(F.col("features")), F.xxhash64("id")]
+    sample = queries.orderBy(draw).limit(limits.query_sample).select("features").toArrow()
+    if not count or not len(sample):
         return queries.sparkSession.createDataFrame([], MATCHES)
     if barred is None:
         # Of identical vectors, only the k lowest ids can ever be listed.
         candidates = top_k_per_group(candidates, ["features"], ["id"], k).drop("rank")
-    row_bytes = 8 * (width + 1)
-    if count * row_bytes <= limits.broadcast_bytes:
-        return _search_broadcast(queries, candidates, k, barred, recall, limits)
-
-    # An exact search visits many cells, so they are large. An approximate one gains from small cells.
-    task_rows = max(1, limits.task_bytes // row_bytes)
-    cells = min(limits.cells, (4 if recall == 1 else 32) * count / task_rows)
-    queries, candidates = stage(queries), stage(candidates)
-    tree = CellTree.fit(to_matrix(_sample(candidates, limits.tree_sample).toArrow()["features"]), cells)
-    index = ShuffledIndex(candidates, tree, task_rows)
-    probes = index.probes_for(stage(_telling_sample(queries, limits)), k, recall) if recall < 1 else None
-    return index.search(queries, k, barred, probes)
+    index = _build_index(candidates, count, Axes.of(to_matrix(sample["features"])), limits)
+    caution = 1.0 if recall == EXACT else _least_caution(index, queries.sparkSession.createDataFrame(sample), k, recall)
+    return index.search(queries.withColumn("caution", F.lit(caution)), k, barred)
 
 
-def most_similar(vectors: DataFrame, k: int, recall: float = 1.0, limits: SearchLimits = _DEFAULT_LIMITS) -> DataFrame:
+def most_similar(
+    vectors: DataFrame, k: int, recall: float = EXACT, limits: SearchLimits = _DEFAULT_LIMITS
+) -> DataFrame:
     """Each vector's ``k`` nearest others by cosine. All-zero vectors have no direction and take no part."""
     directions = unit_vectors(vectors)
     found = top_matches(directions, directions, k + 1, recall=recall, limits=limits)
@@ -91,30 +90,47 @@ def ranked_rows(found: DataFrame, owner: str, match: str, score: str = "score")
     return entries.toDF(owner, "rank", match, score)
 
 
-def _search_broadcast(
-    queries: DataFrame, candidates: DataFrame, k: int, barred: DataFrame | None, recall: float, limits: SearchLimits
-) -> DataFrame:
-    spark, table, probes = queries.sparkSession, candidates.toArrow(), math.inf
-    if recall < 1:
-        probes = CandidateBlock(table).probes_for(_telling_sample(queries, limits).toArrow(), k, recall)
-    if barred is not None:
-        queries = with_barred(queries, barred, candidates)
-    shared = spark.sparkContext.broadcast(table)
+class _BroadcastIndex:
+    """A lone region, copied to wherever the queries are."""
+
+    def __init__(self, candidates: DataFrame, axes: Axes):
+        self._shared, self._axes = candidates.sparkSession.sparkContext.broadcast(candidates.toArrow()), axes
+
+    def search(self, queries: DataFrame, k: int, barred: DataFrame | None = None) -> DataFrame:
+        spark, shared, axes = queries.sparkSession, self._shared, self._axes
+        if barred is not None:
+            queries = with_barred(queries, barred, spark.createDataFrame(shared.value.select(["id"])))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = CandidateBlock(shared.value, axes)
+            for batch in batches:
+                yield from block.search(batch, k)
+
+        return queries.repartition(task_count(spark), "id").mapInArrow(search, MATCHES)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = CandidateBlock(shared.value)
-        for batch in batches:
-            yield from block.search(batch, k, probes)
 
-    return queries.repartition(task_count(spark), "id").mapInArrow(search, MATCHES)
+_Index = _BroadcastIndex | ShuffledIndex
 
 
-def _telling_sample(queries: DataFrame, limits: SearchLimits) -> DataFrame:
-    """Queries to measure recall on. All-zero ones tell nothing, because any answer is right for them."""
-    return _sample(queries.where(is_nonzero(F.col("features"))), limits.recall_sample)
+def _build_index(candidates: DataFrame, count: int, axes: Axes, limits: SearchLimits) -> _Index:
+    row_bytes = 8 * (len(axes.weights) + 1)
+    if count * row_bytes <= min(limits.region_bytes, limits.broadcast_bytes):
+        return _BroadcastIndex(candidates, axes)
+    candidates, region_rows = stage(candidates), max(1, limits.region_bytes // row_bytes)
+    draw = F.pmod(F.xxhash64("id"), F.lit(candidates.count()))
+    sample = candidates.where(draw < limits.tree_sample).orderBy(draw, "id").limit(limits.tree_sample).toArrow()
+    # Every region needs a few vectors of the sample to be cut by.
+    levels = math.ceil(math.log2(max(1, min(count / region_rows, len(sample) / 16))))
+    return ShuffledIndex(candidates, axes, to_matrix(sample["features"]), levels, region_rows)
 
 
-def _sample(vectors: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of their ids and so regardless of the input's layout."""
-    draw = F.pmod(F.xxhash64("id"), F.lit(max(vectors.count(), 1)))
-    return vectors.where(draw < size).orderBy(draw, "id").limit(size)
+def _least_caution(index: _Index, sample: DataFrame, k: int, recall: float) -> float:
+    """Search a sample of the queries with every caution at once, and take the lowest that finds enough."""
+    steps = len(_CAUTIONS)
+    trials = sample.distinct().select("features", F.posexplode(F.lit(list(_CAUTIONS))).alias("step", "caution"))
+    trial_id = F.shiftrightunsigned(F.xxhash64("features"), steps.bit_length() + 1) * steps + F.col("step")
+    found = index.search(trials.select(trial_id.alias("id"), "features", "caution"), k)
+    scores = to_matrix(found.select("id", "matches.score").toArrow().sort_by("id")["score"])
+    scores = scores.reshape(-1, steps, scores.shape[1])
+    recalls = (scores >= scores[:, -1:, -1:]).mean(axis=(0, 2))
+    return _CAUTIONS[(recalls >= recall).argmax()]

@@ -7,19 +7,23 @@ from shelfrank.operators.dictionaries import attach_ids, attach_user_keys, produ
 from shelfrank.operators.joins import lookup, with_known_key
 from shelfrank.operators.lists import user_list_entries, user_lists
 from shelfrank.operators.ranking import LIST_LENGTH
-from shelfrank.operators.vector_search import DEFAULT_RECALL, ranked_rows, top_matches
+from shelfrank.operators.vector_search import DEFAULT_RECALL, EXACT, ranked_rows, top_matches
 from shelfrank.plans.inputs import read_model
 from shelfrank.sources.store import Address, open_source
 from shelfrank.staging import stage
 
 
-def recommend_from_saved_model(spark: SparkSession, source: Address, length: int = LIST_LENGTH) -> DataFrame:
-    """Every known user's exact highest-scoring products, including those they have rated."""
+def recommend_from_saved_model(
+    spark: SparkSession, source: Address, length: int = LIST_LENGTH, recall: float = EXACT
+) -> DataFrame:
+    """Every known user's highest-scoring products, including those they have rated."""
     shop = open_source(spark, source)
-    return user_list_entries(user_lists(read_model(shop), shop.read("users"), length))
+    return user_list_entries(user_lists(read_model(shop), shop.read("users"), length, recall))
 
 
-def recommend_unrated_products(spark: SparkSession, source: Address, length: int = LIST_LENGTH) -> DataFrame:
+def recommend_unrated_products(
+    spark: SparkSession, source: Address, length: int = LIST_LENGTH, recall: float = EXACT
+) -> DataFrame:
     """Every known user's best products among those that the site can show and they have not reviewed.
 
     Reviewed products are ruled out during the search, so even the most active user gets a full list.
@@ -33,17 +37,20 @@ def recommend_unrated_products(spark: SparkSession, source: Address, length: int
     reviewed = attach_ids(reviewed, "parent_asin", showable, "parent_asin", "match")
     reviewed = attach_ids(reviewed, "user_id", users, "user_id", "id").select("id", "match")
 
-    found = top_matches(_known(model.users, users), showable.withColumnRenamed("num", "id"), length, reviewed)
+    found = top_matches(_known(model.users, users), showable.withColumnRenamed("num", "id"), length, reviewed, recall)
     keyed = lookup(ranked_rows(found, "num_id", "num_product"), product_keys(showable), "num_product")
     return keyed.select("num_id", "rank", "num_product", "parent_asin", "score")
 
 
-def top_users_per_product(spark: SparkSession, source: Address, length: int = LIST_LENGTH) -> DataFrame:
+def top_users_per_product(
+    spark: SparkSession, source: Address, length: int = LIST_LENGTH, recall: float = EXACT
+) -> DataFrame:
     """For every product, the known users whom the saved model expects to like it most."""
     shop = open_source(spark, source)
     model, users = read_model(shop), shop.read("users")
-    found = ranked_rows(top_matches(model.products, _known(model.users, users), length), "num_product", "num_id")
-    return attach_user_keys(found, users).select("num_product", "rank", "num_id", "user_id", "score")
+    found = top_matches(model.products, _known(model.users, users), length, recall=recall)
+    entries = ranked_rows(found, "num_product", "num_id")
+    return attach_user_keys(entries, users).select("num_product", "rank", "num_id", "user_id", "score")
 
 
 def approx_user_recommendations(

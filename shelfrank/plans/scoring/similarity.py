@@ -9,20 +9,24 @@ from shelfrank.functions.vectors import distance, elementwise
 from shelfrank.operators.lists import product_lists
 from shelfrank.operators.ranking import LIST_LENGTH, unnest
 from shelfrank.operators.ratings import SEED
-from shelfrank.operators.vector_search import DEFAULT_RECALL, most_similar, ranked_rows, unit_vectors
+from shelfrank.operators.vector_search import DEFAULT_RECALL, EXACT, most_similar, ranked_rows, unit_vectors
 from shelfrank.plans.inputs import read_product_vectors
 from shelfrank.sources.store import Address, open_source, open_target
 from shelfrank.staging import stage_measured
 
 
 def refresh_similar_products(
-    spark: SparkSession, source: Address, target: Address | None = None, length: int = LIST_LENGTH
+    spark: SparkSession,
+    source: Address,
+    target: Address | None = None,
+    length: int = LIST_LENGTH,
+    recall: float = EXACT,
 ) -> DataFrame:
     """Replace ``product_recommendations`` with each product's nearest others by cosine.
 
     The source is the store that holds the saved model, such as a training job's target or a release.
     """
-    lists = product_lists(read_product_vectors(open_source(spark, source)), length)
+    lists = product_lists(read_product_vectors(open_source(spark, source)), length, recall)
     written = open_target(spark, target).replace("product_recommendations", lists)
     paired = written.select("product1", F.arrays_zip("recommendations", "similarities").alias("pairs"))
     return unnest(paired, "pairs", "rank", "pair").selectExpr(

@@ -5,15 +5,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from shelfrank.operators.batches import to_matrix
 from shelfrank.operators.vector_search import SearchLimits, most_similar, ranked_rows, top_matches
-from shelfrank.operators.vector_search.block import CandidateBlock
+from shelfrank.operators.vector_search.block import CandidateBlock, Cell
+from shelfrank.operators.vector_search.cells import Axes
 from shelfrank.plans.scoring.recommendations import approx_user_recommendations
 from shelfrank.plans.scoring.similarity import approx_similar_products, product_taste_clusters
 from tests import brute_force
-from tests.support import rows, saved_vectors
+from tests.support import data_folder, read_table, rows, saved_vectors
 
-# No broadcast, and tasks so small that cells are split into both shards and lanes.
-SHUFFLED = SearchLimits(broadcast_bytes=0, task_bytes=40 * 8 * 5, cells=8, tree_sample=100)
+# No broadcast, and tasks so small that regions are split into both shards and lanes.
+SHUFFLED = SearchLimits(broadcast_bytes=0, region_bytes=40 * 8 * 5, tree_sample=100)
 BOTH_WAYS = pytest.mark.parametrize("limits", [SearchLimits(), SHUFFLED], ids=["broadcast", "shuffled"])
 
 
@@ -65,7 +67,7 @@ def test_skipping_cells_loses_nothing_on_a_grid_full_of_ties(points):
     candidates = dict(enumerate(points.astype(float)))
     queries = dict(enumerate(points[:20] - 1.0))
     block, asked = (pa.table({"id": list(side), "features": list(side.values())}) for side in (candidates, queries))
-    lists = rows(pa.Table.from_batches(CandidateBlock(block).search(asked, 4)))
+    lists = rows(pa.Table.from_batches(CandidateBlock(block, Axes.of(points[:20] - 1.0)).search(asked, 4)))
     found = [(query, rank, *entry.values()) for query, entries in lists for rank, entry in enumerate(entries, 1)]
     assert found == brute_force.best_matches(queries, candidates, 4)
 
@@ -100,6 +102,29 @@ def test_approximate_lists_reach_their_recall_whatever_the_layout_of_the_input(s
     assert_nearly_all(first, exact, units, units)
 
 
+def test_broadcasting_changes_no_approximate_list(spark, shop):
+    vectors = spark.read.parquet(f"{shop}/item_factors.parquet")
+    broadcast, shuffled = (rows(most_similar(vectors, 10, 0.9, SearchLimits(size))) for size in (2**30, 0))
+    assert broadcast == shuffled != rows(most_similar(vectors, 10))
+
+
+def test_few_pairs_are_scored_and_ever_fewer_in_a_larger_catalog(monkeypatch):
+    scored, score = [], Cell.score
+
+    def counting(cell, vectors, wanted, bars):
+        scored.append((wanted.size if wanted.mean() > 0.5 else wanted.sum()) * cell.leaves.shape[1])
+        return score(cell, vectors, wanted, bars)
+
+    def share_scored(scale: str) -> float:
+        users, products = (read_table(data_folder(scale), name) for name in ("user_factors", "item_factors"))
+        scored.clear()
+        list(CandidateBlock(products, Axes.of(to_matrix(users["features"]))).search(users, 10))
+        return sum(scored) / (len(users) * len(products))
+
+    monkeypatch.setattr(Cell, "score", counting)
+    assert share_scored("sf0.1") < min(0.15, share_scored("sf0.01") / 3)
+
+
 @pytest.mark.parametrize("tables", ["shop", "odd"])
 def test_taste_shelves_are_tight_and_describe_their_members(spark, request, tables):
     folder = request.getfixturevalue(tables)
