@@ -1,19 +1,30 @@
 """Products that are rated by the same people. A product's audience is the set of users who rated it."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.operators.batches import slices
 from shelfrank.operators.joins import lookup
+from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.ranking import top_k_per_group
 from shelfrank.session import task_count
 from shelfrank.staging import stage
 
-# A user with more products than this is too active to link them pair by pair.
+# A user with more products than this is too active to link them pair by pair. At most so many users are treated
+# as heavy, which bounds the list of them that a product carries.
 HEAVY_USER_PRODUCTS = 1000
+MAX_HEAVY_USERS = 2048
+
+# One task compares about so many products with so many others by their heavy users.
+HEAVY_BLOCK_PRODUCTS = 8192
 
 _PAIR_CHUNK_SIZE = 128
-_PROFILE_CHUNK_SIZE = 50_000
-_BANDS = 64
+_SKETCH_CHUNK_SIZE = 50_000
+_SMALLEST_FIRST = ("audience", "num_product")
+_PAIRS = "product1 BIGINT, product2 BIGINT, shared BIGINT, jaccard DOUBLE"
 
 
 def closest_by_audience(
@@ -22,69 +33,81 @@ def closest_by_audience(
     """Each product's ``k`` best others by the exact Jaccard overlap of their audiences.
 
     Ordinary users link their products directly, at a cost of at most ``heavy_from`` per rating however
-    popular a product is. Heavy users would link most of the catalog, so they are counted between classes of
-    products that have the same heavy users, and only a class's smallest products are put forward.
+    popular a product is. Heavy users would link most of the catalog, so they only complete the counts of
+    those pairs. Of the pairs that they alone link, no more than ``k`` per product and block ever become rows.
     """
     members = stage(ratings.select("num_id", "num_product").distinct())
-    sizes = stage(members.groupBy("num_product").agg(F.count("*").alias("audience")))
-    heavy_users = stage(members.groupBy("num_id").count().where(F.col("count") > heavy_from).select("num_id"))
-    pairs = _shared_groups(lookup(members, heavy_users, "num_id", "left_anti"), "num_id", "num_product")
-    if heavy_users.isEmpty():
-        pairs = _both_ways(pairs.where(F.col("shared") >= min_shared))
-    else:
-        heavy_members = lookup(members, heavy_users, "num_id", "left_semi")
-        pairs = _add_heavy_users(pairs, heavy_members, sizes, k, min_shared)
-    shared = F.col("shared")
-    scored = _with_each_side(pairs, sizes).withColumn(
-        "jaccard", shared / (F.col("audience1") + F.col("audience2") - shared)
-    )
-    best = top_k_per_group(scored, ["product1"], [F.desc("jaccard"), F.desc("shared"), "product2"], k)
-    return best.select("product1", "rank", "product2", shared.alias("shared_users"), "jaccard")
+    busiest = members.groupBy("num_id").count().where(F.col("count") > heavy_from).orderBy(F.desc("count"), "num_id")
+    heavy_users = stage(busiest.limit(MAX_HEAVY_USERS).select("num_id", F.col("num_id").alias("heavy_id")))
+    members = members.join(F.broadcast(heavy_users), "num_id", "left")
+    sizes = members.groupBy("num_product").agg(F.count("*").alias("audience"))
+    heavy = members.dropna(subset="heavy_id").groupBy("num_product").agg(F.collect_list("num_id").alias("heavy"))
+    products = stage(sizes.join(heavy, "num_product", "left"))
+
+    light = _shared_groups(members.where(F.isnull("heavy_id")).drop("heavy_id"), "num_id", "num_product")
+    shared = F.col("shared") + F.coalesce(F.array_size(F.array_intersect("heavy1", "heavy2")), F.lit(0))
+    pairs = _with_each_side(light, products).withColumn("shared", shared).where(F.col("shared") >= min_shared)
+    best = _best(_both_ways(pairs.withColumn("jaccard", _jaccard(F.col("shared")))), k)
+    if not heavy_users.isEmpty():
+        # A pair that ordinary users link as well appears twice, and its higher figures are the whole ones.
+        best = stage(best)
+        both = best.drop("rank").union(_heavy_pairs(products, best, k, min_shared)).groupBy("product1", "product2")
+        best = _best(both.agg(F.max("shared").alias("shared"), F.max("jaccard").alias("jaccard")), k)
+    return best.select("product1", "rank", "product2", F.col("shared").alias("shared_users"), "jaccard")
 
 
 def similar_audiences(ratings: DataFrame, min_jaccard: float, min_audience: int) -> DataFrame:
-    """Nearly all product pairs whose audiences overlap by at least ``min_jaccard``, from fixed-size sketches.
+    """The product pairs whose audiences overlap by at least ``min_jaccard``, as fixed-size sketches measure it.
 
-    Each band puts all users in a random order and keeps a product's first and last (MinHash). Products meet
-    only if they agree on both, so one user who rated everything joins no products at all. A pair with an
-    overlap of 0.3 meets in some band with a chance of 98% or more. Theta sketches then measure it, exactly
-    up to a few thousand users.
+    No pair is lost in finding the candidates, and theta sketches are exact up to a few thousand users.
     """
-    profiles = stage(_audience_profiles(ratings).where(F.col("audience") >= min_audience))
-    buckets = profiles.select("num_product", F.explode("buckets").alias("bucket"))
-    candidates = _shared_groups(buckets, "bucket", "num_product").drop("shared")
+    members = ratings.select("num_id", "num_product").distinct()
+    sizes = members.groupBy("num_product").agg(F.count("*").alias("audience"))
+    members = stage(lookup(members, sizes.where(F.col("audience") >= min_audience), "num_product"))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch1", "sketch2"))
     either = F.theta_sketch_estimate(F.theta_union("sketch1", "sketch2"))
-    measured = _with_each_side(candidates, profiles.drop("buckets")).select(
+    measured = _with_each_side(overlap_candidates(members, min_jaccard), stage(_sketches(members))).select(
         "product1", "product2", "audience1", "audience2", F.least(both / either, F.lit(1.0)).alias("jaccard")
     )
     return measured.where(F.col("jaccard") >= min_jaccard)
 
 
-def _audience_profiles(ratings: DataFrame) -> DataFrame:
-    """Each product's ``audience`` size, theta ``sketch`` and MinHash ``buckets``.
+def overlap_candidates(members: DataFrame, min_jaccard: float) -> DataFrame:
+    """The product pairs that may reach the overlap, from distinct users, products and their ``audience`` sizes.
 
-    A profile is far larger than a rating. Ratings are therefore shuffled first, in chunks that keep a hot
-    product apart, and only one profile per chunk is merged.
+    Take each audience from its least active user on. Two products share at most the users that remain of either
+    from their first common one. That rules out unequal sizes, and very active users come too late to link anything.
     """
-    members = _in_chunks(ratings.select("num_product", "num_id"), "num_product", "num_id", _PROFILE_CHUNK_SIZE)
-    ends = [(end, band) for band in range(_BANDS) for end in ("min", "max")]
-    per_chunk = (
-        members.repartition("num_product", "chunk")
-        .distinct()
-        .groupBy("num_product", "chunk")
-        .agg(
-            F.count("*").alias("audience"),
-            F.theta_sketch_agg("num_id").alias("sketch"),
-            *[F.expr(f"{end}(xxhash64({band}, num_id)) AS {end}{band}") for end, band in ends],
-        )
-    )
-    buckets = ", ".join(f"xxhash64(min(min{band}), max(max{band}))" for band in range(_BANDS))
-    return per_chunk.groupBy("num_product").agg(
-        F.sum("audience").alias("audience"),
-        F.theta_union_agg("sketch").alias("sketch"),
-        F.expr(f"array({buckets})").alias("buckets"),
-    )
+    members = lookup(members, members.groupBy("num_id").agg(F.count("*").alias("activity")), "num_id")
+    members = members.where(F.col("activity") > 1)
+    at_least_as_active = F.sum("count").over(Window.partitionBy("num_product").orderBy(F.desc("activity")))
+    levels = members.groupBy("num_product", "activity").count()
+    levels = levels.select("num_product", "activity", at_least_as_active.alias("remaining"))
+    postings = lookup(members, levels, ["num_product", "activity"])
+    postings = stage(postings.where(F.col("remaining") / F.col("audience") >= min_jaccard).drop("activity"))
+
+    smaller, larger = (_as_side(postings, side).withColumnRenamed(f"num_id{side}", "num_id") for side in "12")
+    smaller = smaller.where(F.col("remaining1") / (2 * F.col("audience1") - F.col("remaining1")) >= min_jaccard)
+    in_order = F.expr("audience1 < audience2 OR audience1 = audience2 AND product1 < product2")
+    may_reach = _jaccard(F.least("remaining1", "remaining2")) >= min_jaccard
+    ends = F.least("product1", "product2").alias("product1"), F.greatest("product1", "product2").alias("product2")
+    return lookup(larger, smaller, "num_id").where(in_order & may_reach).select(*ends).distinct()
+
+
+def _sketches(members: DataFrame) -> DataFrame:
+    """A sketch is far larger than a rating, so ratings are shuffled first, in chunks that keep a hot product apart."""
+    chunk = F.pmod(F.xxhash64("num_id"), F.ceil(F.col("audience") / _SKETCH_CHUNK_SIZE))
+    chunks = members.withColumn("chunk", chunk).repartition("num_product", "chunk")
+    per_chunk = chunks.groupBy("num_product", "audience", "chunk").agg(F.theta_sketch_agg("num_id").alias("sketch"))
+    return per_chunk.groupBy("num_product", "audience").agg(F.theta_union_agg("sketch").alias("sketch"))
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("audience1") + F.col("audience2") - shared)
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(pairs, ["product1"], [F.desc("jaccard"), F.desc("shared"), "product2"], k)
 
 
 def _in_chunks(members: DataFrame, group: str, member: str, size: int) -> DataFrame:
@@ -118,49 +141,71 @@ def _shared_groups(members: DataFrame, group: str, member: str) -> DataFrame:
     return links.groupBy(*ends).agg(F.count("*").alias("shared"))
 
 
-def _add_heavy_users(light: DataFrame, members: DataFrame, sizes: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """Complete the counts of the light pairs, and add every heavy-only pair that can reach a top list."""
-    # A class is named by its lowest product, and recognised by a 128-bit fingerprint of its heavy users.
-    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "num_id")).alias(half) for half in "ab"])
-    prints = members.groupBy("num_product").agg(fingerprint.alias("fingerprint"))
-    names = prints.groupBy("fingerprint").agg(F.min("num_product").alias("class"))
-    classes = stage(lookup(prints, names, "fingerprint").drop("fingerprint"))
-
-    class_users = members.join(classes.where("num_product = class"), "num_product")
-    with_itself = class_users.groupBy("class").count().select("class", "class", "count")
-    overlaps = _both_ways(_shared_groups(class_users, "num_id", "class")).union(with_itself)
-    overlaps = stage(overlaps.toDF("class1", "class2", "heavy"))
-
-    completed = lookup(_with_each_side(light, classes, "left"), overlaps, ["class1", "class2"], "left")
-    completed = completed.withColumn("shared", F.col("shared") + F.coalesce("heavy", F.lit(0)))
-
-    # Among products that share equally many heavy users with a class, the smallest audiences rank first.
-    # One more than k are kept, because a product is not its own neighbour.
-    smallest_first = ["audience", "product2"]
-    offered = classes.join(sizes, "num_product").toDF("product2", "class2", "audience")
-    offered = top_k_per_group(offered, ["class2"], smallest_first, k + 1).drop("rank")
-    offers = lookup(overlaps.where(F.col("heavy") >= min_shared), offered, "class2")
-    offers = top_k_per_group(offers, ["class1", "heavy"], smallest_first, k + 1)
-    heavy_only = lookup(classes.toDF("product1", "class1"), offers, "class1").where("product1 != product2")
-
-    # A pair that light users link as well appears twice, and the higher count is its whole one.
-    return (
-        _both_ways(completed.where(F.col("shared") >= min_shared))
-        .union(heavy_only.select("product1", "product2", "heavy"))
-        .groupBy("product1", "product2")
-        .agg(F.max("shared").alias("shared"))
+def _heavy_pairs(products: DataFrame, best: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Each product's ``k`` best of a block by heavy users alone, for the blocks that could improve its list."""
+    linkable = products.where(F.array_size("heavy") >= min_shared)
+    # Products with the same heavy users differ only in audience and id, so few of them can be anyone's best.
+    offered = top_k_per_group(linkable.withColumn("heavy", F.sort_array("heavy")), ["heavy"], _SMALLEST_FIRST, k + 1)
+    hosts = number_rows(offered.drop("rank"), _SMALLEST_FIRST, "block")
+    hosts = hosts.withColumn("block", F.expr(f"block div {HEAVY_BLOCK_PRODUCTS}"))
+
+    # A product shares with a block's members at most those of its users that occur in the block at all.
+    reach = hosts.select("block", "audience", F.explode("heavy").alias("num_id"))
+    reach = reach.groupBy("block", "num_id").agg(F.min("audience").alias("audience2"))
+    own = linkable.select("num_product", F.col("audience").alias("audience1"), F.explode("heavy").alias("num_id"))
+    bounds = lookup(own, reach, "num_id").groupBy("num_product", "audience1", "block").agg(
+        F.count("*").alias("shared"), F.greatest(F.min("audience2"), F.count("*")).alias("audience2")
     )
+    floors = best.where(F.col("rank") == k).selectExpr("product1 AS num_product", "jaccard AS floor")
+    may_improve = (F.col("shared") >= min_shared) & (_jaccard(F.col("shared")) >= F.coalesce("floor", F.lit(0.0)))
+    visits = stage(bounds.join(floors, "num_product", "left").where(may_improve).select("num_product", "block"))
+
+    lanes = visits.groupBy("block").agg(F.ceil(F.count("*") / HEAVY_BLOCK_PRODUCTS).alias("lanes"))
+    visitors = lookup(visits.join(linkable, "num_product"), lanes, "block")
+    visitors = visitors.withColumn("lane", F.pmod(F.xxhash64("num_product"), "lanes") + 1)
+    hosts = hosts.join(lanes, "block").withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
+    tile, tasks = ["block", "lane"], task_count(products.sparkSession)
+    left, right = (side.toDF(*side.columns).repartition(tasks, *tile).groupBy(tile) for side in (visitors, hosts))
+    return left.cogroup(right).applyInArrow(lambda lane, block: _best_in_block(lane, block, k, min_shared), _PAIRS)
+
+
+def _best_in_block(visitors: pa.Table, hosts: pa.Table, k: int, min_shared: int) -> pa.Table:
+    if not len(visitors):
+        return pa.table({})
+    users = pc.unique(pc.list_flatten(hosts["heavy"]))
+
+    def incidence(products: pa.Table) -> np.ndarray:
+        lists, matrix = products["heavy"].combine_chunks(), np.zeros((len(products), len(users) + 1), np.float32)
+        columns = pc.index_in(lists.flatten(), users).fill_null(-1)
+        matrix[np.asarray(pc.list_parent_indices(lists)), np.asarray(columns)] = 1
+        return matrix[:, :-1]
+
+    offered, others, found = incidence(hosts).T, hosts["num_product"].to_numpy(), []
+    for part in slices(visitors, len(hosts)):
+        products, shared = part["num_product"].to_numpy(), (incidence(part) @ offered).astype(np.int64)
+        shared[(shared < min_shared) | (products[:, None] == others)] = 0
+        jaccard = shared / (part["audience"].to_numpy()[:, None] + hosts["audience"].to_numpy() - shared)
+        row, column = np.nonzero((shared > 0) & (jaccard >= np.sort(jaccard)[:, -k:][:, :1]))
+        order = np.lexsort((others[column], -shared[row, column], -jaccard[row, column], row))
+        row, column = (axis[order][np.arange(len(row)) - row.searchsorted(row) < k] for axis in (row, column))
+        figures = {"shared": shared[row, column], "jaccard": jaccard[row, column]}
+        found.append(pa.table({"product1": products[row], "product2": others[column], **figures}))
+    return pa.concat_tables(found)
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
     forward = F.struct("product1", "product2")
     backward = F.struct(F.col("product2").alias("product1"), F.col("product1").alias("product2"))
-    return pairs.select(F.inline(F.array(forward, backward)), "shared")
+    return pairs.select(F.inline(F.array(forward, backward)), "shared", "jaccard")
 
 
-def _with_each_side(pairs: DataFrame, per_product: DataFrame, how: str = "inner") -> DataFrame:
+def _with_each_side(pairs: DataFrame, per_product: DataFrame) -> DataFrame:
     """Add a per-product table's columns twice, ending in 1 for ``product1`` and in 2 for ``product2``."""
-    named = per_product.withColumnRenamed("num_product", "product")
     for side in "12":
-        pairs = lookup(pairs, named.toDF(*[name + side for name in named.columns]), f"product{side}", how)
+        pairs = lookup(pairs, _as_side(per_product, side), f"product{side}")
     return pairs
+
+
+def _as_side(per_product: DataFrame, side: str) -> DataFrame:
+    named = per_product.withColumnRenamed("num_product", "product")
+    return named.toDF(*[name + side for name in named.columns])

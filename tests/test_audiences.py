@@ -5,7 +5,8 @@ from itertools import combinations
 
 import pytest
 
-from shelfrank.operators.audiences import closest_by_audience, similar_audiences
+from shelfrank.operators import audiences
+from shelfrank.operators.audiences import closest_by_audience, overlap_candidates, similar_audiences
 from shelfrank.plans.ratings.audiences import (
     approx_category_audience,
     approx_most_reviewed,
@@ -13,6 +14,7 @@ from shelfrank.plans.ratings.audiences import (
 )
 from shelfrank.plans.scoring.predictions import approx_error_quantiles
 from shelfrank.sources.store import Store
+from shelfrank.staging import stage
 from tests import brute_force
 from tests.support import read_table, rows, stated
 
@@ -21,7 +23,9 @@ PAIRS = "num_id BIGINT, num_product BIGINT"
 
 
 @pytest.mark.parametrize("heavy_from", [0, 6, 100, 1000])
-def test_closest_products_do_not_depend_on_who_counts_as_heavy(spark, heavy_from):
+def test_closest_products_do_not_depend_on_who_counts_as_heavy(spark, monkeypatch, heavy_from):
+    monkeypatch.setattr(audiences, "HEAVY_BLOCK_PRODUCTS", 70)
+    monkeypatch.setattr(audiences, "MAX_HEAVY_USERS", 150)
     pick = random.Random(3)
     sizes = [300, 280, 150, 40, 20] + [pick.randint(1, 8) for _ in range(200)]
     pairs = [(user, product) for user, size in enumerate(sizes) for product in pick.sample(range(300), size)]
@@ -34,6 +38,21 @@ def test_closest_products_do_not_depend_on_who_counts_as_heavy(spark, heavy_from
     assert rows(closest_by_audience(spark.createDataFrame(pairs, PAIRS), 5, heavy_from=heavy_from)) == expected
 
 
+def test_heavy_users_stage_only_a_few_rows_per_product(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(audiences, "stage", lambda table: staged.append(stage(table)) or staged[-1])
+    pairs = spark.range(16 * 2400).where("xxhash64(id) > 0").selectExpr("id % 16 AS num_id", "id div 16 AS num_product")
+    assert closest_by_audience(pairs, 10).count() > 23_900
+    assert sum(table.count() for table in staged) < 20 * 2400
+
+
+def test_users_who_review_everything_make_no_candidates(spark):
+    own = spark.range(6000).selectExpr("if(id < 3, id + 6, id) AS num_id", "id div 6 AS num_product")
+    everything = spark.range(2000).selectExpr("-1 - id % 2", "id div 2")
+    members = own.union(everything).selectExpr("*", "8L AS audience")
+    assert rows(overlap_candidates(members, 0.27)) == [(0, 1)]
+
+
 @ALL_TABLES
 def test_nearly_all_pairs_with_a_shared_audience_are_found(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -45,7 +64,7 @@ def test_nearly_all_pairs_with_a_shared_audience_are_found(spark, request, table
         assert (size_a, size_b, jaccard) == (len(members[a]), len(members[b]), pytest.approx(truth[a, b]))
         assert jaccard >= 0.2
     wanted = {pair for pair, jaccard in truth.items() if jaccard >= 0.3}
-    assert len(wanted & {row[:2] for row in found}) >= 0.9 * len(wanted)
+    assert wanted <= {row[:2] for row in found}
 
 
 def test_audiences_too_large_for_exact_sketches_are_still_measured_closely(spark):
