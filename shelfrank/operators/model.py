@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from shelfrank.functions.vectors import dot
 from shelfrank.operators.dictionaries import by_entity
 from shelfrank.operators.joins import lookup
-from shelfrank.staging import stage
 
 
 class FactorModel:
@@ -38,10 +37,6 @@ class FactorModel:
         vectors = by_entity(self.users, self.products)
         return vectors.select("entity", F.col("id").cast("bigint"), F.col("features").cast("array<float>"))
 
-    def staged(self) -> FactorModel:
-        """The model in the shared folder, so that every later step sees exactly the same vectors."""
-        return FactorModel.from_table(stage(self.as_table()))
-
     @cached_property
     def width(self) -> int:
         """The length of every vector, or 0 for an empty model."""

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.operators import als
 from shelfrank.operators.als import AlsSettings, TrainingSet
 from shelfrank.operators.ratings import with_side
 from shelfrank.plans.inputs import read_triples
@@ -51,21 +52,37 @@ def test_the_saved_model_has_the_best_user_vectors_under_real_ids(spark, request
         assert brute_force.rmse(triples, users, products) < spread(triples) / 2
 
 
-@pytest.mark.parametrize("limit", [{"part_size": 300}, {"spark_ml_limit": 0}], ids=["in_parts", "by_joins"])
-def test_training_beyond_a_size_limit_loses_no_rating_and_no_accuracy(spark, shop, limit):
+def test_splitting_hot_ids_loses_no_rating_and_no_accuracy(spark, shop):
     split = with_side(read_triples(Store(spark, shop)))
     train, test = (split.where(F.col("side") == side) for side in ("train", "test"))
-    plain, beyond = (both_sides(TrainingSet(train, **limits).fit().as_table()) for limits in ({}, limit))
+    whole, in_parts = (both_sides(TrainingSet(train, share).fit().as_table()) for share in (1.0, als.PART_SHARE))
     columns = ("num_id", "num_product", "rating")
-    assert_same_vectors(beyond[0], ridge(rows(train, *columns), beyond[1]), 1e-3)
-    assert beyond[1].keys() == plain[1].keys()
+    assert max(Counter(rows(train, "num_product")).values()) > 2 * als.PART_RATINGS
+    assert_same_vectors(in_parts[0], ridge(rows(train, *columns), in_parts[1]), 1e-3)
+    assert in_parts[1].keys() == whole[1].keys()
     held_out = rows(test, *columns)
-    assert brute_force.rmse(held_out, *beyond) < 1.03 * brute_force.rmse(held_out, *plain)
+    assert brute_force.rmse(held_out, *in_parts) < 1.03 * brute_force.rmse(held_out, *whole)
 
 
-def test_implicit_training_in_parts_ends_on_the_implicit_optimum(spark, small_shop):
+def test_training_fails_clearly_beyond_the_ids_of_spark_ml(spark, small_shop, monkeypatch):
+    monkeypatch.setattr(als, "INT_RANGE", (0, 100))
+    with pytest.raises(ValueError, match="too few ids"):
+        als_fit_factors(spark, small_shop)
+
+
+def test_tuning_prepares_the_ratings_once_and_leaves_nothing_cached(spark, small_shop, monkeypatch):
+    prepared, with_indexes = [], als._with_indexes
+    monkeypatch.setattr(als, "_with_indexes", lambda *given: prepared.append(given) or with_indexes(*given))
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    refresh_user_recommendations(spark, small_shop, ranks=[2, 3], reg_params=[0.1])
+    assert len(prepared) == 1
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_implicit_training_in_parts_ends_on_the_implicit_optimum(spark, small_shop, monkeypatch):
+    monkeypatch.setattr(als, "PART_RATINGS", 40)
     counts = read_triples(Store(spark, small_shop)).groupBy("num_id", "num_product").agg(F.count("*").alias("rating"))
-    users, products = both_sides(TrainingSet(counts, 40).fit(AlsSettings(rank=4, confidence=5.0)).as_table())
+    users, products = both_sides(TrainingSet(counts).fit(AlsSettings(rank=4, confidence=5.0)).as_table())
     seen, matrix = {row[:2]: row[2] for row in rows(counts)}, np.array(list(products.values()))
     for user, vector in users.items():
         views = np.array([seen.get((user, product), 0) for product in products])
