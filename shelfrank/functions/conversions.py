@@ -20,8 +20,17 @@ def parse_decimal(text: Column) -> Column:
 
 
 def to_text(value: Column) -> Column:
-    """Any value as text: arrays as '[a, b]', structs as '{a}' and maps as '{k -> v}'."""
-    return value.cast("string")
+    """Any value as text: arrays as '[a, b]', structs as '{a}', maps as '{k -> v}', and a double in fewest digits."""
+    text = value.cast("string")
+    has_exponent = (F.typeof(value) == "double") & text.contains("E")
+    return F.when(has_exponent, _fewest_digits(text.try_cast("double"))).otherwise(text)
+
+
+def _fewest_digits(number: Column) -> Column:
+    """Java 17 spells some numbers such as 2e23 with needless digits, so shorter spellings are tried first."""
+    spellings = F.array(*[F.format_string(f"%.{decimals}E", number) for decimals in range(1, 18)])
+    shortest = F.get(F.filter(spellings, lambda spelling: spelling.cast("double") == number), 0)
+    return F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1")
 
 
 def nan_to_null(value: Column) -> Column:

@@ -10,6 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Without this, a name that occurs twice inside a variant makes the whole line unreadable. With it, the last counts.
+SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # How the text begins that Spark makes of a number, an object, an array or a boolean.
@@ -18,6 +21,9 @@ _MAYBE_NOT_A_STRING = r'\A(?:[-0-9{\["]|true\z|false\z)'
 # Everything up to the next number outside a string, then that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
+# Marks a number that was put in quotes. Unicode reserves these characters for such internal use.
+_WAS_NUMBER = "\ufdd0\ufdd1"
+
 
 def json_object(line: Column, members: str) -> Column:
     """A struct of the declared top-level members, or null unless the line is exactly one JSON object."""
@@ -69,15 +75,22 @@ def number_as_spelled(line: Column, name: str) -> Column:
 
 
 def text_map(line: Column, name: str) -> Column:
-    """An object member as a map. Values that are not strings become compact JSON; a key's last value wins."""
-    entries = F.map_entries(F.from_json(line, f"`{name}` MAP<STRING, STRING>", _STANDARD_JSON)[name])
+    """An object member as a map. A key's last value wins, and other values than strings become compact JSON.
+
+    Numbers pass through the parser as marked strings, so they keep their spelling at any depth.
+    """
+    quoted = F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_WAS_NUMBER}$2"')
+    entries = F.map_entries(F.from_json(quoted, f"`{name}` MAP<STRING, STRING>", _STANDARD_JSON)[name])
+
+    def unquoted(_: Column, value: Column) -> Column:
+        return F.regexp_replace(value, f'\\A{_WAS_NUMBER}|"{_WAS_NUMBER}([^"]*)"', "$1")
 
     def without_repeats(found: Column) -> Column:
         from_end = F.reverse(found["key"])
         last = F.filter(found, lambda entry, at: F.array_position(from_end, entry["key"]) == F.size(found) - at)
         return F.when(F.size(F.array_distinct(found["key"])) < F.size(found), last).otherwise(found)
 
-    return F.map_from_entries(_let(entries, without_repeats))
+    return F.transform_values(F.map_from_entries(_let(entries, without_repeats)), unquoted)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -9,6 +9,7 @@ from shelfrank.functions.csv_lines import csv_pair_field, is_csv_pair
 from shelfrank.functions.times import from_epoch_millis
 from shelfrank.functions.validity import has_key, has_rating
 from shelfrank.schemas import DICTIONARIES
+from shelfrank.session import apply_defaults
 
 LOADED = "loaded"
 
@@ -28,7 +29,7 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
     """Review lines as the columns of a review. A member of the wrong JSON type gives null."""
     line, members = F.col("raw_line"), F.col("members")
     fields = _computed_once(
-        _computed_once(lines, members=json.json_object(line, REVIEW_MEMBERS)),
+        _with_members(lines, REVIEW_MEMBERS),
         user_id=json.string_member(line, members, "user_id"),
         parent_asin=json.string_member(line, members, "parent_asin"),
         asin=json.string_member(line, members, "asin"),
@@ -45,12 +46,23 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
     return _with_status(dated, problem).drop("members", "millis")
 
 
+def parse_ratings(lines: DataFrame) -> DataFrame:
+    """Only the keys and the rating of review lines, null where unreadable. The text is skipped, not decoded."""
+    line, members, keys = F.col("raw_line"), F.col("members"), ("user_id", "parent_asin", "asin")
+    fields = _computed_once(
+        _with_members(lines, "".join(f"{key} STRING, " for key in keys) + "rating VARIANT"),
+        **{key: json.string_member(line, members, key) for key in keys},
+        rating=json.as_number(members["rating"]),
+    )
+    return fields.drop("raw_line", "members")
+
+
 def parse_catalog(lines: DataFrame) -> DataFrame:
     """Catalog lines as the columns of a document. A member of the wrong JSON type gives null."""
     line, members = F.col("raw_line"), F.col("members")
     numeric_price = F.when(json.as_number(members["price"]).isNotNull(), json.number_as_spelled(line, "price"))
     fields = _computed_once(
-        _computed_once(lines, members=json.json_object(line, CATALOG_MEMBERS)),
+        _with_members(lines, CATALOG_MEMBERS),
         parent_asin=json.string_member(line, members, "parent_asin"),
         title=json.string_member(line, members, "title"),
         average_rating=json.as_number(members["average_rating"]),
@@ -93,6 +105,11 @@ def rejected(parsed: DataFrame, *extra: str) -> DataFrame:
     return parsed.where(~is_loaded()).select("line_id", *extra, "raw_line", F.col("status").alias("reason"))
 
 
+def _with_members(lines: DataFrame, members: str) -> DataFrame:
+    apply_defaults(lines.sparkSession, json.SETTINGS)
+    return _computed_once(lines, members=json.json_object(F.col("raw_line"), members))
+
+
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns by way of a one-row generator, which stops Spark from copying them into later filters."""
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))

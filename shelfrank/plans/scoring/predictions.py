@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.dictionaries import attach_ids
-from shelfrank.operators.lines import exported_entries, parse_reviews
+from shelfrank.operators.lines import exported_entries, parse_ratings
 from shelfrank.operators.ratings import keyed_by, to_triples
 from shelfrank.plans.inputs import read_model, read_triples
 from shelfrank.sources.store import Address, open_source, open_target
@@ -26,7 +26,7 @@ def batch_score_review_files(
     read or scored drop out. Matching by ``asin`` loses the reviews of variants; see ``variant_key_loss``.
     """
     shop = open_source(spark, source)
-    reviews = keyed_by(parse_reviews(shop.read("review_lines")), product_key)
+    reviews = keyed_by(shop.table("review_lines").read_parsed(parse_ratings), product_key)
     entries = stage(exported_entries(shop.read("id_lines")))
     reviews = attach_ids(reviews, "parent_asin", entries.where("entity = 'product'"), "id_key", "num_product")
     reviews = attach_ids(reviews, "user_id", entries.where("entity = 'user'"), "id_key", "num_id")

@@ -1,5 +1,7 @@
 """Files that other systems produce: raw text exports, and models saved by Spark ML."""
 
+from collections.abc import Callable
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from shelfrank.paths import SharedPath
 from shelfrank.schemas import DICTIONARIES
 from shelfrank.sources.tables import Table, arrival_options
 
+_CHUNK = ("file_path", "file_block_start")
+
 
 class TextExport(Table):
     """JSON-lines or CSV files as unparsed lines, numbered from 0 in the order of file names."""
@@ -19,25 +23,28 @@ class TextExport(Table):
         self.path = path
 
     def read(self) -> DataFrame:
-        return self._numbered().select("line_id", "raw_line")
+        return number_chunks(self._lines(), _CHUNK, "line_id").select("line_id", "raw_line")
+
+    def read_parsed(self, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Numbering stages the rows, so it follows the parse, which may leave far less than the raw lines."""
+        return number_chunks(parse(self._lines()), _CHUNK, "line_id").drop(*_CHUNK)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Arriving lines have no place in a finished export, so their ``line_id`` is null."""
         lines = self.path.spark.readStream.load(format="text", **arrival_options(self.path, files_per_batch))
         return lines.select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("raw_line"))
 
-    def _numbered(self) -> DataFrame:
-        lines = self.path.spark.read.text(str(self.path)).select(
+    def _lines(self) -> DataFrame:
+        return self.path.spark.read.text(str(self.path)).select(
             F.col("value").alias("raw_line"), "_metadata.file_path", "_metadata.file_block_start"
         )
-        return number_chunks(lines, ["file_path", "file_block_start"], "line_id")
 
 
 class DictionaryExport(TextExport):
     """CSV files of both id dictionaries. Each file's header tells which entity it belongs to."""
 
     def read(self) -> DataFrame:
-        lines = self._numbered()
+        lines = number_chunks(self._lines(), _CHUNK, "line_id")
         unknown = F.raise_error(F.concat(F.lit("no dictionary header in "), "file_path"))
         matches = [
             F.when(F.col("header") == f"{key},num", entity) for entity, (_, key) in DICTIONARIES.items()

@@ -1,7 +1,7 @@
 """Tables behind any Spark data source: plain file folders and database connectors."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +37,17 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """The table's rows, with the declared columns if it has any."""
 
+    def read_parsed(self, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows after a step that keeps each row and passes on the columns it does not know."""
+        return parse(self.read())
+
     def exists(self) -> bool:
         return True
 
+    def origin(self) -> str:
+        """A name that changes when the whole table is replaced, as far as its storage can tell."""
+        return ""
+
     def stored_schema(self) -> StructType | None:
         """The schema that the storage itself records, if it records one."""
         return None
@@ -107,6 +115,9 @@ class FileTable(ConnectorTable):
     def exists(self) -> bool:
         return self.path.exists()
 
+    def origin(self) -> str:
+        return f"{self.path}@{self.path.modified()}"
+
     def stored_schema(self) -> StructType | None:
         return self._load(None).schema if self.format == "parquet" else None
 

@@ -72,3 +72,23 @@ def test_absurd_values_stop_no_job(spark):
 def test_very_small_and_very_large_numbers_are_spelled_with_an_exponent(spark):
     spellings = {4.0: "4.0", 0.001: "0.001", 0.0005: "5.0E-4", 9999999.5: "9999999.5", 1e7: "1.0E7"}
     assert rows(spark.range(1).select([to_text(F.lit(number)) for number in spellings])) == [(*spellings.values(),)]
+
+
+def test_doubles_take_the_fewest_digits_that_identify_them(spark):
+    spellings = {2e23: "2.0E23", -2.82879384806159e17: "-2.82879384806159E17", 1e-9 / 3: "3.3333333333333337E-10"}
+    spellings |= {5e-324: "4.9E-324", 1e100: "1.0E100", float("inf"): "Infinity", "2E3": "2E3"}
+    assert rows(spark.range(1).select([to_text(F.lit(value)) for value in spellings])) == [(*spellings.values(),)]
+
+
+def test_a_repeated_name_inside_a_member_leaves_the_line_intact(spark):
+    review = '{"user_id": "ann", "parent_asin": "A", "rating": 4, "timestamp": {"a": 1, "a": 2}}'
+    assert rows(parse_reviews(as_lines(spark, [review])), "status", "rating", "reviewed_at") == [("loaded", 4.0, None)]
+    document = '{"parent_asin": "A", "title": {"t": 1, "t": 1}, "images": [{"large": "a", "large": "b"}]}'
+    found = rows(parse_catalog(as_lines(spark, [document])), "status", "title", "images")
+    assert found == [("loaded", None, [{"large": "b"}])]
+
+
+def test_numbers_in_details_keep_their_spelling(spark):
+    details = '{"a": 1e999, "b": 0.12345678901234567890120, "c": {"d": [-1.50, "2", true]}, "e": "3 \\"4\\"", "f": null}'
+    [(found,)] = rows(parse_catalog(as_lines(spark, [f'{{"parent_asin": "A", "details": {details}}}'])), "details")
+    assert [text for _, text in found] == ["1e999", "0.12345678901234567890120", '{"d":[-1.50,"2",true]}', '3 "4"', None]
