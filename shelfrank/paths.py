@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +42,27 @@ class SharedPath:
         files, path = self._resolve()
         return files.getContentSummary(path).getLength()
 
+    def modified(self) -> float | None:
+        """When the file or folder was last changed, in seconds since 1970, if it exists."""
+        files, path = self._resolve()
+        found = files.globStatus(path)
+        return found[0].getModificationTime() / 1000 if found else None
+
+    def claim(self) -> bool:
+        """Create an empty file unless it exists. Of several callers, only one is told that it did."""
+        files, path = self._resolve()
+        files.mkdirs(path.getParent())
+        if files.getUri().getScheme() == "file":
+            # Hadoop's local file system looks first and creates afterwards.
+            return files.pathToFile(path).createNewFile()
+        try:
+            files.create(path, False).close()
+        except Py4JJavaError:
+            if files.exists(path):
+                return False
+            raise
+        return True
+
     def mark(self) -> None:
         """Create an empty file. It cannot be half written, so it can vouch for finished work."""
         files, path = self._resolve()

@@ -1,13 +1,15 @@
 """Parquet tables that change in whole steps, so that a stopped job never leaves half a change.
 
 Each change is written to a folder of its own and counts only once an empty marker file names it. Readers
-see the table as it was before the change or after it. A table must have one writer at a time, and a writer
-that notices another one gives up.
+see the table as it was before the change or after it. Of two writers that start from the same version, only
+the one that claims the next number commits, and the other gives up.
 """
 
 from __future__ import annotations
 
+import time
 from functools import partial, reduce
+from itertools import count
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -22,6 +24,10 @@ from shelfrank.staging import write_parquet
 # Changes are merged while reading, and the latest are folded into one once this many have piled up.
 MAX_LIVE_CHANGES = 12
 
+# A claim is held for a moment only. One that is older than this was left by a writer that died.
+CLAIM_SECONDS = 300
+
+_FOLD = "fold_"
 _union = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
@@ -37,6 +43,11 @@ class _Commit(NamedTuple):
     def name(self) -> str:
         return f"{self.number:010d}-{self.first}-{self.token}-{self.label}".removesuffix("-")
 
+    @property
+    def folded(self) -> range:
+        """The numbers of the changes that this one merely merges, if any."""
+        return range(*map(int, self.label.split("_")[1:])) if self.label.startswith(_FOLD) else range(0)
+
     @classmethod
     def parse(cls, name: str) -> _Commit:
         number, first, token, *label = name.split("-", 3)
@@ -70,7 +81,18 @@ class VersionedTable(Table):
         return self._load(live[-1], None).schema if live else self._delivered.stored_schema()
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        return self._delivered.stream(files_per_batch)
+        """The delivered files as they arrive, and the rows that jobs have written by the time the stream starts."""
+        commits = _unfolded(self._commits())
+        if not commits:
+            return self._delivered.stream(files_per_batch)
+        parent, _, name = str(self.path).rpartition("/")
+        folders = [f"{name}/{commit.name}" for commit in commits] + [f"{name}.parquet"] * (commits[0].first > 0)
+        pattern = SharedPath(self.path.spark, f"{parent}/{{{','.join(folders)}}}")
+        return FileTable(pattern, "parquet", self.columns, {}).stream(files_per_batch)
+
+    def origin(self) -> str:
+        replacements = [commit for commit in self._commits() if not commit.first and not commit.folded]
+        return replacements[-1].name if replacements else self._delivered.origin()
 
     def read(self) -> DataFrame:
         live = _live(self._commits())
@@ -135,7 +157,8 @@ class VersionedTable(Table):
         start = len(live) - 2
         while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
-        self._commit(self._merge([self._load(commit, None) for commit in live[start:]]), "", live[start].first)
+        merged = self._merge([self._load(commit, None) for commit in live[start:]])
+        self._commit(merged, f"{_FOLD}{live[start].number}_{_version(live) + 1}", live[start].first)
 
     def _commit(self, rows: DataFrame, label: str, first: int | None = None) -> DataFrame:
         commits = self._commits()
@@ -145,18 +168,34 @@ class VersionedTable(Table):
         for commit in commits:
             if label and commit.label == label:
                 return self._load(commit, rows.schema)
-        if first is not None:
+        # Appended changes outlast their fold, because a stream may have read only some of them.
+        if first is not None and (self.key or not label.startswith(_FOLD)):
             self._remove_own(set(commits) - set(_live(commits)))
         number = basis + 1
         commit = _Commit(number, number if first is None else first, uuid4().hex, label)
         folder, marker = OwnPath(self.path, commit.name), OwnPath(self._markers, commit.name)
         write_parquet(rows, folder)
-        if _version(self._commits()) != basis:
-            raise RuntimeError(f"another job changed {self.path} meanwhile; run this one again")
-        marker.mark()
+        claim = self._claim(number)
+        try:
+            if claim is None or _version(self._commits()) != basis:
+                folder.remove()
+                raise RuntimeError(f"another job changed {self.path} meanwhile; run this one again")
+            marker.mark()
+        finally:
+            if claim is not None:
+                claim.remove()
         self._written[commit] = [marker, folder]
         return self._load(commit, rows.schema)
 
+    def _claim(self, number: int) -> OwnPath | None:
+        """The sole right to commit this number, or None while another writer has it."""
+        for attempt in count():
+            claim = OwnPath(self.path / "_claims", f"{number}-{attempt}")
+            if claim.claim():
+                return claim
+            if time.time() - (claim.modified() or time.time()) < CLAIM_SECONDS:
+                return None
+
     def _remove_own(self, stale: set[_Commit]) -> None:
         """Keep a long-running writer from piling up versions. Its readers get one version of grace."""
         for commit in stale & self._written.keys():
@@ -174,3 +213,9 @@ def _live(commits: list[_Commit]) -> list[_Commit]:
     for commit in commits:
         live = [*(earlier for earlier in live if earlier.number < commit.first), commit]
     return live
+
+
+def _unfolded(commits: list[_Commit]) -> list[_Commit]:
+    """The live rows as they first arrived. A fold counts only once changes that it merged have been expired."""
+    numbers = {commit.number for commit in commits}
+    return _live([commit for commit in commits if not (commit.folded and numbers.issuperset(commit.folded))])

@@ -1,4 +1,5 @@
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,6 +7,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
+from shelfrank.paths import SharedPath
 from shelfrank.plans.inputs import read_model
 from shelfrank.sources import versioned
 from shelfrank.sources.store import Store
@@ -80,6 +82,29 @@ def test_a_change_that_rests_on_an_outdated_read_is_refused(spark, tmp_path):
     assert rows(mine.read()) == [(0,), (1,)]
 
 
+def test_of_two_writers_that_commit_at_the_same_moment_one_fails(spark, tmp_path, monkeypatch):
+    mine, theirs = (Store(spark, tmp_path).versioned("log") for _ in range(2))
+    mark = SharedPath.mark
+
+    def overtaken(path: SharedPath) -> None:
+        monkeypatch.undo()
+        with pytest.raises(RuntimeError, match="another job changed"):
+            theirs.append(spark.range(1, 2))
+        mark(path)
+
+    monkeypatch.setattr(SharedPath, "mark", overtaken)
+    mine.append(spark.range(1))
+    assert rows(mine.read()) == [(0,)]
+
+
+def test_the_claim_of_a_dead_writer_expires(spark, tmp_path):
+    claim = tmp_path / "log" / "_claims" / "1-0"
+    claim.parent.mkdir(parents=True)
+    claim.touch()
+    os.utime(claim, (1, 1))
+    assert rows(Store(spark, tmp_path).versioned("log").append(spark.range(1))) == [(0,)]
+
+
 def test_a_labelled_change_is_applied_once(spark, tmp_path):
     for _ in range(2):
         Store(spark, tmp_path).versioned("log").append(spark.range(3), label="my-stream_0")
