@@ -64,10 +64,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in _job_parameters(job):
         hint = hints[parameter.name]
         kind = (get_args(hint) or [hint])[0]
+        value = {
+            "type": datetime.fromisoformat if kind is datetime else kind,
+            "nargs": "+" if get_origin(hint) is Sequence else None,
+        }
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
-            type=datetime.fromisoformat if kind is datetime else kind,
-            nargs="+" if get_origin(hint) is Sequence else None,
+            **({"action": argparse.BooleanOptionalAction} if kind is bool else value),
             default=parameter.default,
             help="default: %(default)s",
         )

@@ -28,10 +28,17 @@ def refresh_top_products(
     return open_target(spark, target).replace("top_products", best_rated(meta, minimum, length))
 
 
-def top_products_feed(spark: SparkSession, source: Address) -> DataFrame:
-    """The home page's carousel: the top list with product cards. A rank without a document leaves a gap."""
-    meta = open_source(spark, source).read("meta")
-    top_ten = F.broadcast(best_rated(meta).select("rank", "parent_asin"))
+def top_products_feed(
+    spark: SparkSession, source: Address, stored_list: bool = False, length: int = LIST_LENGTH
+) -> DataFrame:
+    """The home page's carousel: the top list with product cards. A rank without a document leaves a gap.
+
+    With ``stored_list`` it shows the source's ``top_products`` as last refreshed, instead of ranking the catalog.
+    """
+    shop = open_source(spark, source)
+    meta = shop.read("meta")
+    top = shop.read("top_products").orderBy("rank").limit(length) if stored_list else best_rated(meta, length=length)
+    top_ten = F.broadcast(top.select("rank", "parent_asin"))
     shown = cards(meta.join(top_ten, "parent_asin", "left_semi"))
     return shown.join(top_ten, "parent_asin").select("rank", *shown.columns)
 

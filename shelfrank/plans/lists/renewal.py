@@ -7,26 +7,26 @@ from shelfrank.functions.times import DAY, seconds
 from shelfrank.operators.joins import flag_known_key, with_known_key
 from shelfrank.operators.lists import as_served, entries_of_both_kinds, product_lists, user_lists
 from shelfrank.operators.ranking import LIST_LENGTH
-from shelfrank.operators.vector_search import ranked_rows, top_matches
-from shelfrank.plans.inputs import read_model, read_product_vectors, read_served
+from shelfrank.operators.vector_search import EXACT, ranked_rows, top_matches
+from shelfrank.plans.inputs import read_model, read_served
 from shelfrank.sources.store import Address, open_source, open_target
 
 
-def refresh_served_lists(spark: SparkSession, source: Address, target: Address | None = None) -> DataFrame:
+def refresh_served_lists(
+    spark: SparkSession, source: Address, target: Address | None = None, recall: float = EXACT
+) -> DataFrame:
     """Put new lists on the site, by replacing ``served_recommendations`` and ``served_neighbours``.
 
-    They are the lists that a job has published in the source, such as a release, or else those of its saved
-    model. Returns the entries of both kinds.
+    Both always come from one model. A ``release:`` source vouches for that, so its stored lists are used. From
+    any other source both are computed from its saved model. Returns the entries of both kinds.
     """
     shop, out = open_source(spark, source), open_target(spark, target)
-    if shop.has("user_recommendations"):
-        of_users = shop.read("user_recommendations")
-    else:
-        of_users = user_lists(read_model(shop), shop.read("users"), LIST_LENGTH)
-    if shop.has("product_recommendations"):
-        of_products = shop.read("product_recommendations")
+    if shop.is_release:
+        of_users, of_products = shop.read("user_recommendations"), shop.read("product_recommendations")
     else:
-        of_products = product_lists(read_product_vectors(shop), LIST_LENGTH)
+        model = read_model(shop)
+        of_users = user_lists(model, shop.read("users"), LIST_LENGTH, recall)
+        of_products = product_lists(model.products, LIST_LENGTH, recall)
     return entries_of_both_kinds(
         out.replace("served_recommendations", as_served(of_users)),
         out.replace("served_neighbours", of_products.drop("similarities")),
@@ -34,7 +34,12 @@ def refresh_served_lists(spark: SparkSession, source: Address, target: Address |
 
 
 def refresh_active_user_lists(
-    spark: SparkSession, source: Address, target: Address | None = None, days: int = 7, length: int = LIST_LENGTH
+    spark: SparkSession,
+    source: Address,
+    target: Address | None = None,
+    days: int = 7,
+    length: int = LIST_LENGTH,
+    recall: float = EXACT,
 ) -> DataFrame:
     """Rescore the users who opened their home page in the log's last ``days``, and upsert their lists.
 
@@ -46,7 +51,7 @@ def refresh_active_user_lists(
     since = requests.agg(F.max("requested_at") - seconds(days * DAY)).scalar()
     active = requests.where((F.col("route") == "index") & (F.col("requested_at") > since))
     vectors = with_known_key(model.users, active.selectExpr("user_num AS id"), "id")
-    fresh = ranked_rows(top_matches(vectors, model.products, length), "num_id", "num_product", "rating")
+    fresh = ranked_rows(top_matches(vectors, model.products, length, recall=recall), "num_id", "num_product", "rating")
 
     stored = open_target(spark, target).versioned("served_recommendations")
     if not stored.was_written():

@@ -1,7 +1,7 @@
 """The 12-hour cycle: one model and every table that follows from it, published as one release."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from shelfrank.operators.enrichment import nest_recommendations
 from shelfrank.operators.lists import as_served, product_lists, user_lists
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.ranking import LIST_LENGTH
+from shelfrank.operators.ratings import RATING_COLUMNS, to_triples
 from shelfrank.operators.tuning import tune, winning_settings
-from shelfrank.plans.inputs import read_triples
+from shelfrank.operators.vector_search import EXACT
 from shelfrank.sources.releases import Releases
 from shelfrank.sources.store import Address, Store, open_source, open_target
 
@@ -29,6 +30,8 @@ PUBLISHED_TABLES = (
     "top_products",
 )
 
+_NO_RATINGS = "no review has a rating, a known user and a known product; the published results stay as they are"
+
 
 def full_refresh_cycle(
     spark: SparkSession,
@@ -37,34 +40,39 @@ def full_refresh_cycle(
     ranks: Sequence[int] = (AlsSettings.rank,),
     reg_params: Sequence[float] = (AlsSettings.reg_param,),
     length: int = LIST_LENGTH,
+    recall: float = EXACT,
 ) -> DataFrame:
     """Train one model and publish it with all five result tables. Returns each table's number of entries.
 
     Readers use the address ``release:<target>``, which switches to the new tables only when all are done.
-    A restart picks up the unfinished release, with its ratings and its model, and skips finished tables.
+    A restart with the same inputs and settings picks up the unfinished release and skips finished tables; any
+    other run starts a new one. A run without a usable rating fails rather than supersede an earlier release.
     Given several ranks or regularizations, the cycle tunes them first and adds a ``tuning_report``.
     """
     shop = open_source(spark, source)
     shop.check(*SOURCE_TABLES)
     releases = Releases(open_target(spark, target).folder)
-    draft = releases.draft()
+    reviews, users, products, meta = map(shop.read, SOURCE_TABLES)
+    contents = _checksums(reviews.select(*RATING_COLUMNS), users, products, meta)
+    draft = releases.draft(repr([contents, list(ranks), list(reg_params), length, recall]))
     out = Store(spark, str(draft))
 
     def once(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return out.read(name) if out.has(name) else out.replace(name, build())
 
-    ratings = once("ratings", lambda: read_triples(shop))
-    settings = AlsSettings(ranks[0], reg_params[0])
+    ratings = once("ratings", lambda: to_triples(reviews, users, products))
+    if releases.has_current() and ratings.isEmpty():
+        raise ValueError(_NO_RATINGS)
+    training, settings = cache(lambda: TrainingSet(ratings)), AlsSettings(ranks[0], reg_params[0])
     if len(ranks) > 1 or len(reg_params) > 1:
-        settings = winning_settings(once("tuning_report", lambda: tune(ratings, ranks, reg_params)))
-    model = FactorModel.from_table(once("model", lambda: TrainingSet(ratings).fit(settings).as_table()))
+        settings = winning_settings(once("tuning_report", lambda: tune(training(), ranks, reg_params)))
+    model = FactorModel.from_table(once("model", lambda: training().fit(settings).as_table()))
     once("user_factors", lambda: model.users)
     once("item_factors", lambda: model.products)
     once("predictions", lambda: model.predict(ratings))
-    lists = once("user_recommendations", lambda: user_lists(model, shop.read("users"), length))
-    products, meta = shop.read("products"), shop.read("meta")
+    lists = once("user_recommendations", lambda: user_lists(model, users, length, recall))
     once("updated_user_recommendations", lambda: nest_recommendations(as_served(lists), products, meta))
-    once("product_recommendations", lambda: product_lists(model.products, length))
+    once("product_recommendations", lambda: product_lists(model.products, length, recall))
     once("top_products", lambda: best_rated(meta, length=length))
     releases.publish(draft)
     return entry_counts({name: out.read(name) for name in PUBLISHED_TABLES})
@@ -81,15 +89,27 @@ def copy_tables(
     return entry_counts({name: out.replace(name, shop.read(name)) for name in names})
 
 
-def sync_document_store(spark: SparkSession, source: Address, target: Address | None = None) -> DataFrame:
+def sync_document_store(
+    spark: SparkSession,
+    source: Address,
+    target: Address | None = None,
+    ranks: Sequence[int] = (AlsSettings.rank,),
+    reg_params: Sequence[float] = (AlsSettings.reg_param,),
+    length: int = LIST_LENGTH,
+    recall: float = EXACT,
+) -> DataFrame:
     """Run the cycle on a document database's collections, and overwrite its result collections.
 
     The release is first completed in the folder ``target``, so a failure while computing leaves the database
-    as it was. Returns each collection's number of entries as read back.
+    as it was. So does a missing field, and so do reviews without a usable rating if there are earlier results.
+    Returns each collection's number of entries as read back.
     """
     database, work = open_source(spark, source), open_target(spark, target)
-    full_refresh_cycle(spark, database, work)
-    return copy_tables(spark, f"release:{work.folder}", database, PUBLISHED_TABLES)
+    full_refresh_cycle(spark, database, work, ranks, reg_params, length, recall)
+    release = Store(spark, f"release:{work.folder}")
+    if release.read("ratings").isEmpty() and database.has("user_recommendations"):
+        raise ValueError(_NO_RATINGS)
+    return copy_tables(spark, release, database, PUBLISHED_TABLES)
 
 
 def entry_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -100,3 +120,10 @@ def entry_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         return rows.agg(F.lit(name).alias("table_name"), F.coalesce(F.sum(entries), F.lit(0)).alias("entry_count"))
 
     return reduce(DataFrame.union, [counted(name, rows) for name, rows in tables.items()])
+
+
+def _checksums(*tables: DataFrame) -> list[tuple]:
+    """Sums of row hashes, which tell whether tables have changed whatever they are stored in."""
+    row_hash = F.xxhash64(F.struct("*").cast("string")).cast("decimal(28, 0)").alias("row_hash")
+    rows = reduce(DataFrame.union, [table.select(F.lit(at).alias("at"), row_hash) for at, table in enumerate(tables)])
+    return sorted(map(tuple, rows.groupBy("at").sum("row_hash").collect()))

@@ -42,6 +42,14 @@ RESULT_TABLES = {
 
 DECLARED_TABLES = INPUT_TABLES | RESULT_TABLES
 
+# A source without a schema is unusable if it has documents, but none with one of these fields.
+NEEDED_FIELDS = {
+    "reviews": ("user_id", "parent_asin", "rating"),
+    "users": ("user_id", "num"),
+    "products": ("parent_asin", "num"),
+    "meta": ("parent_asin", "average_rating", "rating_number"),
+}
+
 # An upsert replaces all stored rows that share these columns with an incoming row.
 UPSERT_KEYS = {
     "meta": ["parent_asin"],

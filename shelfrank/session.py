@@ -7,11 +7,12 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Every job applies these when it opens its source, however it was started.
 DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The rows of a hot key compress so well that its partition is slow long before it looks large.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,7 +23,7 @@ DEFAULT_SETTINGS = {
 def start_session(job: str) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the deployment."""
     spark = SparkSession.builder.appName(f"shelfrank {job}").config("spark.ui.enabled", "false").getOrCreate()
-    apply_defaults(spark, DEFAULT_SETTINGS)
+    apply_defaults(spark, {"spark.sql.session.timeZone": "UTC"})
     return spark
 
 

@@ -1,7 +1,10 @@
 """Sets of tables that are published together, so that readers never mix two models' results."""
 
+from hashlib import sha256
+
 from shelfrank.paths import SharedPath
 
+_STARTED = "_STARTED"
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -18,12 +21,19 @@ class Releases:
                 return self._folder / name
         raise FileNotFoundError(f"nothing has been published under {self._folder}")
 
-    def draft(self) -> SharedPath:
-        """The release that a stopped run left unfinished, or else a new one."""
-        names = self._names()
-        if names and not (self._folder / names[-1] / _PUBLISHED).exists():
+    def has_current(self) -> bool:
+        return any((self._folder / name / _PUBLISHED).exists() for name in reversed(self._names()))
+
+    def draft(self, recipe: str) -> SharedPath:
+        """The release that a stopped run of the same inputs and settings left unfinished, or else a new one."""
+        names, made_from = self._names(), f"_FROM-{sha256(recipe.encode()).hexdigest()}"
+        if names and {made_from, _PUBLISHED}.intersection((self._folder / names[-1]).names()) == {made_from}:
             return self._folder / names[-1]
-        return self._folder / f"{int(names[-1]) + 1 if names else 1:08d}"
+        draft = self._folder / f"{int(names[-1]) + 1 if names else 1:08d}"
+        if not (draft / _STARTED).claim():
+            raise RuntimeError(f"another cycle has just started {draft}")
+        (draft / made_from).claim()
+        return draft
 
     def publish(self, draft: SharedPath) -> None:
         (draft / _PUBLISHED).mark()

@@ -18,10 +18,13 @@ from collections.abc import Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.paths import SharedPath
-from shelfrank.schemas import DECLARED_TABLES, UPSERT_KEYS
+from shelfrank.schemas import DECLARED_TABLES, NEEDED_FIELDS, UPSERT_KEYS
+from shelfrank.session import DEFAULT_SETTINGS, apply_defaults
+from shelfrank.sources.documents import DOCUMENT_ID, NUMBERED_COLLECTIONS
 from shelfrank.sources.exports import DictionaryExport, SparkMlModel, TextExport
 from shelfrank.sources.releases import Releases
 from shelfrank.sources.tables import FILE_FORMATS, ConnectorTable, FileTable, FrameTable, Table
@@ -52,7 +55,8 @@ class Store:
         self._tables = dict(tables or {})
         self._options = dict(options or {})
         self._format, self._location = _split(str(address), default_format) if address else (None, None)
-        if self._format == "release":
+        self.is_release = self._format == "release"
+        if self.is_release:
             self._format = _VERSIONED
             self._location = str(Releases(SharedPath(spark, self._location)).current())
 
@@ -68,10 +72,13 @@ class Store:
         return SharedPath(self.spark, self._location)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        table = self.table(name)
+        if name in NUMBERED_COLLECTIONS and isinstance(table, ConnectorTable) and table.format in ("json", _DOCUMENTS):
+            return NUMBERED_COLLECTIONS[name](self.table(name, DOCUMENT_ID).read())
+        return table.read()
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files that are delivered to a table, as a stream."""
+        """The rows that are delivered or written to a table, as a stream."""
         return self.table(name).stream(files_per_batch)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -105,7 +112,10 @@ class Store:
         return table
 
     def check(self, *names: str) -> None:
-        """Fail with one message that lists every missing table, missing column and wrong type."""
+        """Fail with one message that lists every missing table, missing column and wrong type.
+
+        Where the storage records no schema, the rows themselves are searched for the needed fields.
+        """
         problems = [problem for name in names for problem in self._problems(name)]
         if problems:
             raise ValueError("unusable input: " + "; ".join(problems))
@@ -115,7 +125,9 @@ class Store:
             return [f"{name} is missing"]
         stored = self.table(name).stored_schema()
         if stored is None:
-            return []
+            fields = NEEDED_FIELDS.get(name, ())
+            rows, *filled = self.table(name).read().agg(F.count("*"), *map(F.count, fields)).first()
+            return [f"{name}.{field} is in none of {rows} rows" for field, n in zip(fields, filled) if rows and not n]
         found = {field.name: field.dataType.simpleString() for field in stored}
         wanted = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(DECLARED_TABLES[name])}
         return [
@@ -144,6 +156,7 @@ Address = str | PathLike | Store
 
 
 def open_source(spark: SparkSession, source: Address) -> Store:
+    apply_defaults(spark, DEFAULT_SETTINGS)
     return source if isinstance(source, Store) else Store(spark, source)
 
 
