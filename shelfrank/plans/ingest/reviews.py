@@ -11,6 +11,7 @@ from shelfrank.operators.lines import LOADED, is_loaded, parse_reviews, rejected
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.ranking import first_per_key
 from shelfrank.sources.store import Address, open_source, open_target
+from shelfrank.sources.versioned import VersionedTable
 from shelfrank.staging import stage
 
 REVIEW_FIELDS = ("user_id", "parent_asin", "asin", "rating", "review_text", "reviewed_at")
@@ -41,14 +42,7 @@ def append_new_reviews(spark: SparkSession, source: Address, target: Address | N
     stored.start_from(shop.read("reviews"))
     parsed = stage(parse_reviews(shop.read("review_lines")))
     out.replace("review_quarantine", rejected(parsed))
-
-    # Inside a struct, null times are equal to each other.
-    identity = F.struct("user_id", "parent_asin", "reviewed_at").alias("identity")
-    offered = first_per_key(parsed.where(is_loaded()).select("*", identity), ["identity"], ["line_id"])
-    fresh = with_unknown_key(offered, stored.read().select(identity), "identity").drop("identity")
-    numbered = number_rows(fresh, ["line_id"], "review_id", next_id(stored.read(), "review_id"))
-    stored.append(_as_reviews(numbered, "line_id"))
-
+    append_unseen(stored, parsed, ["user_id", "parent_asin", "reviewed_at"])
     return stored.read().select(
         F.when(F.col("line_id").isNull(), "stored").otherwise("added").alias("origin"),
         F.coalesce("line_id", "review_id").alias("source_id"),
@@ -59,6 +53,20 @@ def append_new_reviews(spark: SparkSession, source: Address, target: Address | N
     )
 
 
+def append_unseen(stored: VersionedTable, parsed: DataFrame, identity_columns: list[str], label: str = "") -> None:
+    """Append one review for each identity of the loaded lines that is not stored yet, under the next free ids."""
+    # Inside a struct, null times are equal to each other.
+    identity, order = F.struct(*identity_columns).alias("identity"), ["line_id", "identity", "asin", "review_text"]
+    fresh, first_id = first_per_key(parsed.where(is_loaded()).select("*", identity), ["identity"], order), 0
+    if stored.exists():
+        # Only reviews of the same period can be repeats, which lets the scan skip most of the stored files.
+        reviews, written = stored.read(), F.col("reviewed_at")
+        period = (F.lit(end).cast("timestamp_ntz") for end in _time_span(parsed))
+        nearby = reviews.where(written.between(*period) | written.isNull())
+        fresh, first_id = with_unknown_key(fresh, nearby.select(identity), "identity"), next_id(reviews, "review_id")
+    stored.append(_as_reviews(number_rows(fresh, order[:2], "review_id", first_id), "line_id"), label)
+
+
 def merge_submitted_ratings(spark: SparkSession, source: Address, target: Address | None = None) -> DataFrame:
     """Upsert the star form's submissions into ``current_ratings``: each user's latest rating of a product.
 
@@ -85,5 +93,9 @@ def merge_submitted_ratings(spark: SparkSession, source: Address, target: Addres
     return stored.read().drop("source_id")
 
 
+def _time_span(rows: DataFrame) -> tuple[str | None, str | None]:
+    return tuple(rows.agg(*(end("reviewed_at").cast("string") for end in (F.min, F.max))).first())
+
+
 def _as_reviews(rows: DataFrame, *extra: str) -> DataFrame:
     return rows.select("review_id", *REVIEW_FIELDS, utc_now().alias("loaded_at"), *extra)

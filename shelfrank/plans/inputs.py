@@ -24,6 +24,11 @@ def read_model(shop: Store) -> FactorModel:
     return FactorModel(shop.read("user_factors"), shop.read("item_factors"))
 
 
+def model_origin(shop: Store) -> str:
+    """A name that changes when a newly trained model replaces the saved one."""
+    return shop.table("model" if shop.has("model") else "item_factors").origin()
+
+
 def read_product_vectors(shop: Store) -> DataFrame:
     """The product side of the saved model, for jobs that need no user vectors."""
     return read_model(shop).products if shop.has("model") else shop.read("item_factors")

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.validity import has_key, has_rating
 from shelfrank.operators.dictionaries import distinct_keys, new_entries, next_id
-from shelfrank.operators.lines import is_loaded, parse_reviews, rejected
+from shelfrank.operators.lines import parse_reviews, rejected
+from shelfrank.plans.ingest.reviews import append_unseen
 from shelfrank.sources.store import Address, open_source, open_target
 from shelfrank.streaming.runner import run_stream
 
-_REVIEW_IDENTITY = ("user_id", "parent_asin", "rating", "reviewed_at")
+_REVIEW_IDENTITY = ["user_id", "parent_asin", "rating", "reviewed_at"]
 
 
 def stream_load_reviews(
@@ -19,32 +20,20 @@ def stream_load_reviews(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Append each review of the arriving ``review_lines`` to ``arrived_reviews`` once, however often it comes.
+    """Append each review of the arriving ``review_lines`` to ``reviews`` once, however often it comes.
 
-    Bad lines go to ``arrived_quarantine``. Repeats are found by an aggregation rather than by
-    ``dropDuplicates``, because Spark then merges a flood of copies before the shuffle.
+    Training reads the same table. Bad lines go to ``arrived_quarantine``. The stream keeps no state: repeats are
+    found in the table itself, so reviews that another job has stored are not added again either.
     """
     out = open_target(spark, target)
-    stored, quarantine = out.versioned("arrived_reviews"), out.versioned("arrived_quarantine")
-    parsed = parse_reviews(open_source(spark, source).stream("review_lines", files_per_batch))
-
-    # A stream's current time is the recorded start of the batch. A review is new while it has seen only one.
-    is_new = F.min("batch_time") == F.max("batch_time")
-    first_seen = (
-        parsed.where(is_loaded())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("status", *_REVIEW_IDENTITY)
-        .agg(F.min(F.struct("asin", "review_text")).alias("rest"), is_new.alias("is_new"))
-        .where("is_new")
-        .select("status", *_REVIEW_IDENTITY, "rest.*")
-    )
-    bad_lines = parsed.where(~is_loaded()).select("status", "line_id", "raw_line")
+    stored, quarantine = out.versioned("reviews"), out.versioned("arrived_quarantine")
 
     def store(batch: DataFrame, label: str) -> None:
         quarantine.append(rejected(batch), label)
-        stored.append(batch.where(is_loaded()).select(*_REVIEW_IDENTITY, "asin", "review_text"), label)
+        append_unseen(stored, batch, _REVIEW_IDENTITY, label)
 
-    run_stream(first_seen.unionByName(bad_lines, allowMissingColumns=True), "load_reviews", out, store, poll_seconds)
+    parsed = parse_reviews(open_source(spark, source).stream("review_lines", files_per_batch))
+    run_stream(parsed, "load_reviews", out, store, poll_seconds)
     return stored.read().select(*_REVIEW_IDENTITY)
 
 

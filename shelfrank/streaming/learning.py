@@ -1,6 +1,6 @@
 """Vectors and lists that follow new ratings between two full trainings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.validity import has_form_stars, has_key
@@ -13,7 +13,7 @@ from shelfrank.operators.model import FactorModel
 from shelfrank.operators.ranking import LIST_LENGTH
 from shelfrank.operators.ratings import RATING_COLUMNS, to_triples
 from shelfrank.operators.vector_search import ranked_rows, top_matches
-from shelfrank.plans.inputs import read_model
+from shelfrank.plans.inputs import model_origin, read_model
 from shelfrank.sources.store import Address, open_source, open_target
 from shelfrank.staging import stage
 from shelfrank.streaming.runner import run_stream
@@ -68,17 +68,33 @@ def stream_online_factors(
 
     Each batch moves its users' vectors, and then its products', to the best trade-off between explaining
     the batch and staying where they were. ``inertia`` weighs staying, so one rating nudges a vector and
-    many move it far. An unknown id starts at the mean vector of its side.
+    many move it far. An unknown id starts at the mean vector of its side. Whenever the source has a newly trained
+    model, learning starts over from it; ``model_origin`` records which one that was, with its mean vectors.
     """
     shop, out = open_source(spark, source), open_target(spark, target)
-    stored = out.versioned("model")
-    stored.start_from(read_model(shop).as_table())
+    stored, origins = out.versioned("model"), out.versioned("model_origin")
+
+    def follow_source() -> Row:
+        """Take over the source's model if it is a new one, and return the record of it."""
+        origin = model_origin(shop)
+        if origins.exists() and (known := origins.read().first()).origin == origin:
+            return known
+        trained = read_model(shop)
+        if stored.origin() != origin:
+            stored.replace(trained.as_table())
+        if stored.origin() == model_origin(shop):
+            # Source and target share the table, so this copy is not a newly trained model.
+            origin = stored.origin()
+        means = (_mean_vector(side, trained.width) for side in (trained.users, trained.products))
+        record = spark.range(1).select(F.lit(origin), *means).toDF("origin", "mean_user", "mean_product")
+        return origins.replace(record).first()
 
     def learn(batch: DataFrame, label: str) -> None:
+        start = follow_source()
         model = FactorModel.from_table(stored.read())
         triples = stage(to_triples(batch, shop.read("users"), shop.read("products")))
-        users = _vectors_of(triples, "num_id", model.users, _mean_vector(model.users, model.width))
-        products = _vectors_of(triples, "num_product", model.products, _mean_vector(model.products, model.width))
+        users = _vectors_of(triples, "num_id", model.users, F.lit(start.mean_user))
+        products = _vectors_of(triples, "num_product", model.products, F.lit(start.mean_product))
         observed = observations(triples, "num_id", "num_product", products)
         users = stage(adjust_vectors(observed, users, model.width, inertia=inertia))
         observed = observations(triples, "num_product", "num_id", users)

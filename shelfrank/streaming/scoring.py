@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.times import HOUR, period_start, seconds
+from shelfrank.operators.joins import with_unknown_key
 from shelfrank.operators.ratings import RATING_COLUMNS, to_triples
 from shelfrank.plans.inputs import read_model
 from shelfrank.sources.store import Address, open_source, open_target
@@ -21,12 +22,16 @@ def stream_score_reviews(
 ) -> DataFrame:
     """Append the predicted rating of each arriving review to ``predictions``.
 
-    The model and the dictionaries are read for every batch, so a running stream picks up a new model.
+    The model and the dictionaries are read for every batch, so a running stream picks up a new model. Reviews
+    that have a stored prediction, such as those that a batch job has scored, are skipped.
     """
     shop, out = open_source(spark, source), open_target(spark, target)
     stored = out.versioned("predictions")
 
     def score(batch: DataFrame, label: str) -> None:
+        if stored.exists():
+            span = batch.agg(F.min("review_id"), F.max("review_id")).first()
+            batch = with_unknown_key(batch, stored.read().where(F.col("review_id").between(*span)), "review_id")
         stored.append(read_model(shop).predict(to_triples(batch, shop.read("users"), shop.read("products"))), label)
 
     run_stream(shop.stream("reviews", files_per_batch).select(*RATING_COLUMNS), "scores", out, score, poll_seconds)

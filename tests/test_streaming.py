@@ -138,7 +138,7 @@ def test_online_vectors_predict_later_reviews_better_than_the_saved_ones(spark,
 
 
 def test_a_replayed_batch_is_not_learnt_twice(spark, odd, tmp_path, stop):
-    with stop(after_markers=2, before_next=False), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stop(after_markers=3, before_next=False), pytest.raises(StreamingQueryException, match="Stopped"):
         stream_online_factors(spark, odd, tmp_path)
     assert_same(stream_online_factors(spark, odd, tmp_path), stream_online_factors(spark, odd))
 
@@ -154,5 +154,44 @@ def test_arriving_text_files_are_loaded_and_every_bad_line_is_kept(spark, tmp_pa
     for name, text in {"a": f"{line}\n{cut}\n{cut}\n", "b": f"{line.replace('5', '5.0')}\n{cut}\n"}.items():
         (inbox / f"{name}.jsonl").write_text(text)
         assert rows(stream_load_reviews(spark, source, out)) == [("ann", "A", 5.0, None)]
-    assert rows(Store(spark, out).read("arrived_reviews"), "review_text") == [("fine",)]
+    assert rows(Store(spark, out).read("reviews"), "review_text") == [("fine",)]
     assert rows(Store(spark, out).read("arrived_quarantine"), "raw_line", "reason") == [(cut, "malformed")] * 3
+
+
+def test_loaded_and_streamed_reviews_reach_other_streams_and_training_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LIVE_CHANGES", 2)
+    lines = [f'{{"user_id": "u{n}", "parent_asin": "p{n % 2}", "rating": 4, "timestamp": {n}}}' for n in range(8)]
+    write_table(tmp_path, "review_lines", [*enumerate(lines[:2])])
+    JOBS["load_reviews"](spark, tmp_path, tmp_path)
+    for delivered in (4, 6, 8):
+        write_table(tmp_path, "review_lines", [*enumerate(lines[:delivered])], part=delivered)
+        assert stream_load_reviews(spark, tmp_path, tmp_path).count() == delivered
+        assert rows(JOBS["stream_latest_ratings"](spark, tmp_path, tmp_path), "review_count") == [(1,)] * delivered
+    assert not (tmp_path / "_progress" / "load_reviews" / "state").exists()
+    assert "RocksDB" in (tmp_path / "_progress" / "latest_ratings" / "offsets" / "0").read_text()
+
+    write_table(tmp_path, "users", [(f"u{n}", n) for n in range(8)])
+    write_table(tmp_path, "products", [("p0", 0), ("p1", 1)])
+    assert rows(Store(spark, tmp_path).read("reviews"), "review_id") == [(n,) for n in range(8)]
+    assert both_sides(JOBS["als_fit_factors"](spark, tmp_path))[0].keys() == set(range(8))
+
+
+def test_reviews_that_a_batch_job_has_scored_are_not_scored_again(spark, odd, tmp_path):
+    some = Store(spark, odd).read("reviews").where("review_id % 2 = 0")
+    JOBS["refresh_predictions"](spark, Store(spark, odd, {"reviews": some}), tmp_path)
+    assert_same(JOBS["stream_score_reviews"](spark, odd, tmp_path), stated(odd, "stream_score_reviews"))
+
+
+@pytest.mark.parametrize("target", ["shop", "elsewhere"])
+def test_online_learning_moves_on_to_a_newly_trained_model(spark, tmp_path, target):
+    folder, table = tmp_path / "shop", "SELECT explode(array('user', 'product')) AS entity, 0L AS id, {} AS features"
+    write_table(folder, "users", [("ann", 0), ("bob", 1), ("eve", 2)])
+    write_table(folder, "products", [("A", 0)])
+    learnt = []
+    for part, (author, trained) in enumerate([("bob", "array(1f)"), ("eve", None), ("eve", "array(1f, 1f)")]):
+        if trained:
+            Store(spark, folder).replace("model", spark.sql(table.format(trained)))
+        write_table(folder, "reviews", [(part, author, "A", "A", 5.0)], part)
+        users, _ = both_sides(stream_online_factors(spark, folder, tmp_path / target))
+        learnt.append({user: len(vector) for user, vector in users.items()})
+    assert learnt == [{0: 1, 1: 1}, {0: 1, 1: 1, 2: 1}, {0: 2, 2: 2}]
