@@ -7,7 +7,6 @@ from shelfrank.functions.catalog import image_url
 from shelfrank.functions.conversions import nan_to_null
 from shelfrank.functions.validity import has_key
 from shelfrank.operators.dictionaries import lowest_nums, product_keys
-from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import LIST_LENGTH, first_per_key, top_k
 
 MINIMUM_RATINGS = 50
@@ -26,7 +25,7 @@ def cards(meta: DataFrame) -> DataFrame:
 
 def by_product_num(per_key: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
     """Address a table with one row per ``parent_asin`` by ``num_product``, as lists and models do."""
-    return lookup(product_keys(products), per_key, "parent_asin", how)
+    return product_keys(products).join(per_key, "parent_asin", how)
 
 
 def page_lists(products: DataFrame, neighbours: DataFrame) -> DataFrame:

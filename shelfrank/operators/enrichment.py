@@ -1,6 +1,6 @@
 """Recommendations with their catalog metadata, nested per product or per user."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.conversions import converted_columns, nan_to_null
@@ -35,9 +35,11 @@ def nest_recommendations(
     described = by_product_num(described, products, "left")
 
     best_first = [nan_to_null(F.col("rating")).desc(), "num_id", "slot"]
-    placed = number_within_groups(entries, [key], best_first, "position")
     if nest_by == "user":
-        placed = lookup(placed, described, "num_product", "left")
+        position = F.row_number().over(Window.partitionBy(key).orderBy(best_first)).cast("bigint")
+        placed = lookup(entries, described, "num_product", "left").withColumn("position", position)
+    else:
+        placed = number_within_groups(entries, [key], best_first, "position")
     fields = [name for name in placed.columns if name != key]
     pages = placed.groupBy(key, F.ceil(F.col("position") / page_size).alias("page")).agg(
         ordered_list("position", *fields).alias("recommendations")

@@ -18,6 +18,13 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return _untraceable(_untraceable(facts, keys).join(_untraceable(dimension, keys), keys, how), keys)
 
 
+def lookup_optional(facts: DataFrame, dimension: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A left ``lookup`` for rows of which many lack the key. Those are spread by their own id and match nothing."""
+    spread = F.coalesce(key, F.col(row_id).cast(facts.schema[key].dataType))
+    other = _untraceable(dimension, [key]).withColumnRenamed(key, "_key")
+    return facts.join(other, (spread == F.col("_key")) & F.col(key).isNotNull(), "left").drop("_key")
+
+
 def with_known_key(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in the table, each once."""
     return lookup(rows, table.select(key).distinct(), key, "left_semi")

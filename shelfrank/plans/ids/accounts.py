@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.conversions import parse_integer
 from shelfrank.functions.validity import has_key
 from shelfrank.operators.dictionaries import new_entries
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.joins import lookup_optional
 from shelfrank.operators.ranking import first_per_key
 from shelfrank.operators.visits import requests_to
 from shelfrank.plans.ids.dictionaries import store_user_max
@@ -18,7 +18,7 @@ def check_logins(spark: SparkSession, source: Address) -> DataFrame:
     shop = open_source(spark, source)
     logins = requests_to(shop.read("site_requests"), "login", "user_name")
     attempts = logins.select("request_id", parse_integer(F.col("user_name")).alias("num"))
-    checked = lookup(attempts, shop.read("users").withColumn("known", F.lit(True)), "num", "left")
+    checked = lookup_optional(attempts, shop.read("users").withColumn("known", F.lit(True)), "num", "request_id")
     status = F.when(F.col("num").isNull(), "invalid").when(F.col("known"), "ok").otherwise("unknown")
     return checked.select("request_id", status.alias("status"), "num", "user_id")
 

@@ -5,23 +5,27 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.conversions import empty_to_null
 from shelfrank.functions.validity import has_key, has_rating
-from shelfrank.operators.joins import flag_known_key, with_known_key
+from shelfrank.operators.joins import flag_known_key, lookup_optional, with_known_key
+from shelfrank.schemas import DICTIONARIES
 from shelfrank.sources.store import Address, open_source
 
 
 def review_reject_audit(spark: SparkSession, source: Address) -> DataFrame:
     """Every review that does not become a rating triple, with the first reason that applies."""
     shop = open_source(spark, source)
-    reviews = flag_known_key(shop.read("reviews"), shop.read("users"), "user_id", "known_user")
-    reviews = flag_known_key(reviews, shop.read("products"), "parent_asin", "known_product")
+    reviews = shop.read("reviews")
+    for entity, (table, key) in DICTIONARIES.items():
+        reviews = lookup_optional(reviews, shop.read(table).select(key, F.lit(True).alias(entity)), key, "review_id")
     reason = (
         F.when(~has_key("user_id"), "missing_user")
         .when(~has_key("parent_asin"), "missing_product")
         .when(~has_rating(), "bad_rating")
-        .when(~F.col("known_user"), "unknown_user")
-        .when(~F.col("known_product"), "unknown_product")
+        .when(F.isnull("user"), "unknown_user")
+        .when(F.isnull("product"), "unknown_product")
     )
-    return reviews.select("review_id", "user_id", "parent_asin", reason.alias("reason")).dropna(subset="reason")
+    rejects = reviews.select("review_id", "user_id", "parent_asin", reason.alias("reason")).dropna(subset="reason")
+    # A key with several nums repeats a review. Undoing that among the few rejects spares grouping both dictionaries.
+    return rejects.distinct()
 
 
 def variant_key_loss(spark: SparkSession, source: Address) -> DataFrame:

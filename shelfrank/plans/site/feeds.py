@@ -11,7 +11,7 @@ from shelfrank.operators.catalog import (
     page_lists,
     with_enough_ratings,
 )
-from shelfrank.operators.joins import lookup, with_known_key
+from shelfrank.operators.joins import lookup
 from shelfrank.operators.lists import neighbour_entries
 from shelfrank.operators.ranking import LIST_LENGTH, ordered_list, top_k, top_k_per_group, unnest
 from shelfrank.plans.inputs import read_served
@@ -31,7 +31,7 @@ def similar_products_feed(spark: SparkSession, source: Address) -> DataFrame:
     """Every product page's neighbour list as cards. An entry that leads to no document leaves a gap."""
     shop = open_source(spark, source)
     meta, products = shop.read("meta"), shop.read("products")
-    pages = with_known_key(page_lists(products, shop.read("served_neighbours")), meta, "parent_asin")
+    pages = page_lists(products.join(meta, "parent_asin", "left_semi"), shop.read("served_neighbours"))
     entries = neighbour_entries(pages.withColumnRenamed("parent_asin", "page_asin"))
     return lookup(entries, by_product_num(cards(meta), products), "num_product").select("page_asin", "slot", *_CARD)
 

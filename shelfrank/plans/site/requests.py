@@ -7,7 +7,7 @@ from shelfrank.functions.validity import has_key
 from shelfrank.functions.vectors import rounded_score
 from shelfrank.operators.catalog import documents, page_lists
 from shelfrank.operators.dictionaries import distinct_keys
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.joins import lookup, lookup_optional
 from shelfrank.operators.lists import distinct_neighbour_entries
 from shelfrank.operators.visits import requests_to
 from shelfrank.plans.inputs import read_model
@@ -23,7 +23,8 @@ def resolve_product_requests(spark: SparkSession, source: Address) -> DataFrame:
     pages = pages.select(
         "parent_asin", status.alias("status"), "num", F.array_size("recommendations").alias("neighbour_count")
     )
-    answered = lookup(requests_to(shop.read("site_requests"), "product", "parent_asin"), pages, "parent_asin", "left")
+    requests = requests_to(shop.read("site_requests"), "product", "parent_asin")
+    answered = lookup_optional(requests, pages, "parent_asin", "request_id")
     return answered.select("request_id", *pages.columns).fillna("not_found", ["status"])
 
 

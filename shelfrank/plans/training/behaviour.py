@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.catalog import image_url
@@ -12,7 +12,6 @@ from shelfrank.operators.als import AlsSettings, TrainingSet
 from shelfrank.operators.catalog import by_product_num, documents
 from shelfrank.operators.dictionaries import attach_ids
 from shelfrank.operators.joins import flag_known_key, lookup
-from shelfrank.operators.numbering import number_within_groups
 from shelfrank.operators.ranking import LIST_LENGTH
 from shelfrank.operators.vector_search import ranked_rows, top_matches
 from shelfrank.operators.visits import credit_views, home_visits, requests_to
@@ -60,10 +59,8 @@ def hybrid_reranker(spark: SparkSession, source: Address, target: Address | None
         scored = _with_open_chance(_with_features(entries, entries.where(is_example), open_rate), is_example)
     else:
         scored = entries.withColumn("score", F.lit(open_rate))
-    scored = scored.select("num_id", "num_product", "slot", "score")
-    reranked = number_within_groups(scored, ["num_id"], [F.desc("score"), "slot"], "rank")
-    reranked = reranked.select("num_id", F.col("rank").cast("int"), "num_product", "slot", "score")
-    reranked = out.replace("reranked_recommendations", reranked)
+    rank = F.row_number().over(Window.partitionBy("num_id").orderBy(F.desc("score"), "slot")).alias("rank")
+    reranked = out.replace("reranked_recommendations", scored.select("num_id", rank, "num_product", "slot", "score"))
 
     held_out_opens = reranked.join(entries.where("fold = 0 AND opened = 1"), ["num_id", "slot"], "left_semi")
     report = ["count(*) AS opens", "avg(1 / slot) AS served_mrr", "avg(1 / rank) AS reranked_mrr"]

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.jobs import JOBS
 from shelfrank.operators.catalog import best_rated, documents
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.joins import lookup, lookup_optional
 from shelfrank.operators.lines import is_loaded, parse_reviews
 from shelfrank.plans.inputs import read_triples
+from shelfrank.session import DEFAULT_SETTINGS
 from shelfrank.sources.store import Store
-from tests.support import final_plan
+from tests.support import final_plan, rows
 
 
 def test_the_top_list_reads_three_columns_and_sorts_nothing(spark, shop, settings):
@@ -48,6 +49,7 @@ def test_a_hot_key_is_split_even_between_groupings_on_that_key(spark, settings,
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
         }
     )
     facts = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS value")
@@ -60,6 +62,37 @@ def test_a_hot_key_is_split_even_between_groupings_on_that_key(spark, settings,
     assert "skew=true" in final_plan(guarded)
 
 
+def test_a_job_called_from_python_splits_the_hot_product(spark, shop, settings):
+    for name in DEFAULT_SETTINGS:
+        spark.conf.unset(name)
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    source = Store(spark, shop, {"reviews": Store(spark, shop).read("reviews").repartition(8)})
+    assert re.search(r"Join\(skew=true\) \[parent_asin", final_plan(JOBS["saved_model_rmse"](spark, source)))
+
+
+@pytest.mark.parametrize(("name", "most"), [("similar_products_feed", 8), ("user_feed", 5), ("review_reject_audit", 5)])
+def test_joins_of_unique_keys_add_no_shuffles(spark, shop, settings, name, most):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = JOBS[name](spark, shop)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= most
+
+
+def test_rows_without_a_key_are_spread_and_match_nothing(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    facts = spark.range(900).selectExpr("id", "if(id = 5, 7L, null) AS key")
+    joined = lookup_optional(facts, spark.range(900).selectExpr("id AS key", "id AS found"), "key", "id")
+    assert rows(joined.dropna(subset="found")) == [(5, 7, 7)]
+    assert all(count < 400 for _, count in rows(joined.groupBy(F.spark_partition_id()).count()))
+
+
 @pytest.mark.parametrize(
     "name", ["home_feed_with_fallback", "recommend_unrated_products", "explain_recommendations", "co_rated_products"]
 )
