@@ -142,7 +142,7 @@ class Store:
             return ConnectorTable(self.spark, _DOCUMENTS, options | uri, columns)
         path = SharedPath(self.spark, location)
         if kind == _VERSIONED:
-            return VersionedTable(path, columns, UPSERT_KEYS.get(name))
+            return VersionedTable(path, columns, UPSERT_KEYS.get(str(path).rpartition("/")[2]))
         if kind == "release":
             return VersionedTable(Releases(path).current() / name, columns)
         if kind == "text":

@@ -238,3 +238,11 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         ensure_checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_table_read_under_another_name_still_has_one_row_per_key(spark, tmp_path):
+    for stars in (2, 5):
+        rating = spark.sql(f"SELECT 'ann' AS user_id, 'A' AS parent_asin, {stars}d AS rating")
+        Store(spark, tmp_path).versioned("current_ratings").upsert(rating)
+    source = Store(spark, tables={"reviews": f"versioned:{tmp_path}/current_ratings"})
+    assert rows(source.read("reviews"), "user_id", "rating") == [("ann", 5.0)]
