@@ -7,6 +7,9 @@ from shelfrank.paths import SharedPath
 from tests import odd_shop
 from tests.support import Stopped, data_folder, write_table
 
+# Jobs on tiny tables end before the JVM's optimising compiler could pay off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,6 +17,8 @@ def spark():
     session = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -89,6 +89,6 @@ def test_a_repeated_name_inside_a_member_leaves_the_line_intact(spark):
 
 
 def test_numbers_in_details_keep_their_spelling(spark):
-    details = '{"a": 1e999, "b": 0.12345678901234567890120, "c": {"d": [-1.50, "2", true]}, "e": "3 \\"4\\"", "f": null}'
+    details = '{"a": 1e999, "b": 0.123456789012345678910, "c": {"d": [-1.50, "2", true]}, "e": "3 \\"4\\"", "f": null}'
     [(found,)] = rows(parse_catalog(as_lines(spark, [f'{{"parent_asin": "A", "details": {details}}}'])), "details")
-    assert [text for _, text in found] == ["1e999", "0.12345678901234567890120", '{"d":[-1.50,"2",true]}', '3 "4"', None]
+    assert [text for _, text in found] == ["1e999", "0.123456789012345678910", '{"d":[-1.50,"2",true]}', '3 "4"', None]
