@@ -5,6 +5,8 @@ checkpoint folder and read again, so a lost executor never repeats an earlier st
 first stage but pass the others unharmed, an empty table stays empty, and extra columns are carried along.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from shelfrank.llm.documents import releasing_shuffles
 from shelfrank.llm.near_duplicates import drop_near_duplicates
 from shelfrank.llm.personal_data import mask_personal_data
 from shelfrank.llm.queries import load_vocabulary, read_table, with_token_digests
-from shelfrank.staging import RollingStage
+from shelfrank.session import start_session
+from shelfrank.staging import RollingStage, staging_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, step in STAGES:
             docs = written.advance(step(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("source", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    with start_session("corpus pipeline") as spark, staging_scope(spark):
+        run(spark, arguments.source).write.parquet(arguments.target)
+
+
+if __name__ == "__main__":
+    main()
