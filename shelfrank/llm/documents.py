@@ -23,6 +23,9 @@ KEY_COLUMNS = "doc_id long, text_hash int"
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 _EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A sieve has up to 2**20 cells of 64 bits.
+_SIEVE_CELL_BITS = 20
+
 
 def whole_text() -> Column:
     """The ``text`` column, empty where it is null. Bytes that are not UTF-8 become replacement characters."""
@@ -45,9 +48,25 @@ def join_by_key(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFr
     return left.join(right, same, how).drop("other_id", "other_hash")
 
 
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose key may be among these keys, and the rows whose key surely is not.
+
+    The test is a broadcast Bloom filter of fixed size. Only the first kind then needs an exact join, so most texts
+    stay where they are. From some ten million keys on, the filter lets ever more rows through.
+    """
+    draw = F.xxhash64(*KEY)
+    cell = F.shiftrightunsigned(draw, 64 - _SIEVE_CELL_BITS).alias("cell")
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(draw, F.lit(n))) for n in range(2))
+    mask = first.bitwiseOR(second)
+    cells = F.broadcast(keys.groupBy(cell).agg(F.bit_or(mask).alias("bits")))
+    tested, passes = rows.select("*", cell).join(cells, "cell", "left"), F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose key is not among the unwanted."""
-    return join_by_key(keyed_rows(docs), unwanted.select(KEY), "left_anti").select("row.*")
+    doubtful, safe = sieve(keyed_rows(docs), unwanted)
+    return safe.union(join_by_key(doubtful, unwanted.select(KEY), "left_anti")).select("row.*")
 
 
 def repeat_copies(rows: DataFrame) -> DataFrame:

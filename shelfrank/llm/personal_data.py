@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.llm.documents import KEY, join_by_key, keeps_only_result, keyed_rows, keyed_texts
+from shelfrank.llm.documents import KEY, join_by_key, keeps_only_result, keyed_rows, keyed_texts, sieve
 from shelfrank.operators.joins import lookup
 from shelfrank.staging import RollingStage, stage
 
@@ -46,7 +46,7 @@ class Bootstrap:
     It is trusted from ``min_confidence`` on, if at least ``min_support`` of its values are known.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_confidence: float = 0.6
     min_support: int = 3
     doubt: float = 1.0
@@ -70,8 +70,10 @@ def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Overlapping spans become one mask, named after the first. Texts without spans, null ones too, stay as they are.
     """
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_masked(F.col("row.text"), F.col("spans")))
-    joined = join_by_key(keyed_rows(docs), _spans(docs, bootstrap, merge_overlaps=True), "left")
-    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    spans = _spans(docs, bootstrap, merge_overlaps=True)
+    doubtful, clean = sieve(keyed_rows(docs), spans)
+    masked = join_by_key(doubtful, spans, "left").select(F.col("row").withField("text", text))
+    return clean.select("row").union(masked).select("row.*")
 
 
 def score_values(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -84,7 +86,7 @@ def score_values(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     seeds = edges.where("seed").select("value", F.lit(1.0).alias("confidence"))
     state = RollingStage(edges.sparkSession)
     known = state.advance(seeds.distinct())
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         patterns = lookup(edges, known, "value", "left").groupBy("pattern").agg(
             F.count("confidence").alias("support"),
             F.round(F.sum("confidence") / (F.count("*") + bootstrap.doubt), 6).alias("confidence"),

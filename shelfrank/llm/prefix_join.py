@@ -56,8 +56,8 @@ def similar_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
 def connected_sets(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The ``component`` of every stored ``set`` that is similar to another.
 
-    A first round compares each group only with a few central sets, which is linear and connects most of a crowd of
-    near copies. The second round is the complete join, less the pairs that are already known to be connected.
+    A first pass compares each group only with a few central sets, which is linear and connects most of a crowd of
+    near copies. The second pass is the complete join, less the pairs that are already known to be connected.
     """
     members = _members(sets, threshold)
     groups, blocks = _groups(members.withColumn("component", F.lit(_UNLINKED)))
@@ -173,8 +173,9 @@ def _compare_blocks(batch: pa.RecordBatch, threshold: Threshold) -> Iterator[tup
         elements = pd.Index(np.asarray(other_shared.flatten())).unique()
         common = (_incidence(shared, elements) @ _incidence(other_shared, elements).T).astype(np.int64)
         summed = np.add.outer(np.asarray(sizes), np.asarray(other_sizes))
-        at = np.nonzero(threshold.reached(common, summed) & np.not_equal.outer(np.asarray(sets), np.asarray(other_sets)))
-        yield np.asarray(sets)[at[0]], np.asarray(other_sets)[at[1]], common[at] / (summed[at] - common[at])
+        sets, other_sets = np.asarray(sets), np.asarray(other_sets)
+        at = np.nonzero(threshold.reached(common, summed) & (sets[:, None] != other_sets))
+        yield sets[at[0]], other_sets[at[1]], common[at] / (summed[at] - common[at])
 
 
 def _incidence(lists: pa.ListArray, elements: pd.Index) -> np.ndarray:

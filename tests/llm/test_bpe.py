@@ -46,7 +46,8 @@ def test_a_pair_is_compatible_exactly_if_its_bytes_encode_to_it(vocabulary, libr
     left, right = np.random.default_rng(0).integers(0, 3_000, (2, 20_000))
     right[:3_000] = left[:3_000] = np.arange(3_000)
     joined = (library.id_to_token(a) + library.id_to_token(b) for a, b in zip(left, right))
-    expected = [[token.id for token in library.model.tokenize(word)] == [a, b] for word, a, b in zip(joined, left, right)]
+    encoded = ([token.id for token in library.model.tokenize(word)] for word in joined)
+    expected = [ids == [a, b] for ids, a, b in zip(encoded, left, right)]
     assert vocabulary.compatible(left, right).tolist() == expected
     assert not all(expected)
 

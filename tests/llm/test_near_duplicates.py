@@ -66,7 +66,8 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
 
     monkeypatch.setattr(prefix_join, "map_batches", counting)
     words = prose(0, 150).split()
-    crowd = [(n, " ".join([*words[: n % 150], f"edit{n // 300}", *words[n % 150 + 1 :], f"end{n}"])) for n in range(3_000)]
+    edited = ([*words[: n % 150], f"edit{n // 300}", *words[n % 150 + 1 :], f"end{n}"] for n in range(3_000))
+    crowd = list(enumerate(map(" ".join, edited)))
     assert set(rows(find_components(documents(spark, crowd)), "component_id")) == {(0,)}
     assert sum(compared) < 20 * len(crowd)
 

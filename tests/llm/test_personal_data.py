@@ -55,7 +55,7 @@ def test_seeds_equal_the_plain_rules(spark, tmp_path):
     assert in_order(actual) == in_order(expected)
 
 
-def test_trust_spreads_from_seeds_over_several_rounds(spark):
+def test_trust_spreads_from_seeds_over_several_iterations(spark):
     texts = [f"please contact user{n}@example.org today" for n in range(40)]
     texts += [f"please contact handle_{n}0 today" for n in range(5)]
     texts += [f"my alias: handle_{n}0" for n in range(5)] + ["my alias: nobody_knew"]
@@ -63,8 +63,8 @@ def test_trust_spreads_from_seeds_over_several_rounds(spark):
     texts += [f"see release 10.0.0.{n} for details" for n in range(4)]
     docs = documents(spark, [*enumerate(texts)])
 
-    def discovered(rounds):
-        found = rows(find_personal_data(docs, Bootstrap(rounds=rounds)))
+    def discovered(iterations):
+        found = rows(find_personal_data(docs, Bootstrap(iterations=iterations)))
         return {texts[n][s["start"] : s["end"]] for n, spans in found for s in spans if s["kind"] == "identifier"}
 
     handles = {f"handle_{n}0" for n in range(5)}

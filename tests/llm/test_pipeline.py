@@ -26,7 +26,9 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
 
 
 @pytest.mark.parametrize(
-    ("records", "kept"), [([], [0] * 5), ([(*row, None) for row in ODD_ROWS], [8, 11, 12, 12, 12])], ids=["empty", "odd"]
+    ("records", "kept"),
+    [([], [0] * 5), ([(*row, None) for row in ODD_ROWS], [8, 11, 12, 12, 12])],
+    ids=["empty", "odd"],
 )
 def test_each_stage_copes_on_its_own(spark, folder, records, kept):
     docs = documents(spark, records, "lang")

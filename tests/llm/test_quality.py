@@ -51,7 +51,8 @@ def test_the_forest_isolates_outliers_at_any_partitioning(spark):
 
 
 def test_the_calibrated_threshold_holds_on_other_labels(spark, shop):
-    verdicts = apply_rules(read_table(spark, shop, "documents"), read_table(spark, shop, "labels").where("doc_id < 500"))
+    first_half = read_table(spark, shop, "labels").where("doc_id < 500")
+    verdicts = apply_rules(read_table(spark, shop, "documents"), first_half)
     kept = dict(rows(verdicts.where("not base_failed and doc_id >= 500"), "doc_id", "kept"))
     marks = [(kept[number], quality) for number, quality in sample("labels", "doc_id", "quality") if number in kept]
     assert mean(keep for keep, quality in marks if quality) > 0.95
@@ -71,8 +72,10 @@ def test_votes_equal_brute_force(spark):
     for cosines in (model.vectors @ model.vectors.T).round(12):
         nearest = cosines >= sorted(cosines)[-5]
         expected.append(np.average(marks[nearest], weights=cosines[nearest]))
-    assert [score for _, score in rows(quality_classifier.classify(docs, model, k=5))] == pytest.approx(expected, abs=1e-6)
-    assert len(quality_classifier.train(docs, labels(spark, [(n, 1) for n in range(900)]), max_examples=20).labels) == 20
+    scores = [score for _, score in rows(quality_classifier.classify(docs, model, k=5))]
+    assert scores == pytest.approx(expected, abs=1e-6)
+    many = labels(spark, [(number, 1) for number in range(900)])
+    assert len(quality_classifier.train(docs, many, max_examples=20).labels) == 20
 
 
 def test_the_classifier_scores_odd_rows(spark):
@@ -95,7 +98,7 @@ def test_the_classifier_is_right_on_held_out_labels_that_it_never_reads(spark, s
     predicted = {number: mark for number, held_out, _, mark in rows(result) if held_out}
     marks = sample("labels", "doc_id", "quality")
     for wanted in 0, 1:
-        assert mean(predicted[number] == mark for number, mark in marks if number in predicted and mark == wanted) > 0.85
+        assert mean(predicted[n] == mark for n, mark in marks if n in predicted and mark == wanted) > 0.85
     flipped = [(number, 1 - mark if number in predicted else mark) for number, mark in marks]
     labels(spark, flipped).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{shop}/documents.parquet")

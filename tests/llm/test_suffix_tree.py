@@ -104,4 +104,4 @@ def test_the_report_learns_from_the_training_fold_and_beats_word_frequencies(spa
     result = language_model_scores(spark, shop).toArrow()
     assert_scores(result, records, plain)
     assert set(rows(result, "train_tokens")) == {(plain.totals[()],)}
-    assert sum(score - base for held_out, base, score in rows(result, "held_out", "base_score", "score") if held_out) > 0
+    assert sum(score - base for held, base, score in rows(result, "held_out", "base_score", "score") if held) > 0
