@@ -22,6 +22,7 @@ from shelfrank.llm.documents import (
     keyed_rows,
     keyed_texts,
     map_batches,
+    sieve,
     without,
 )
 from shelfrank.llm.prefix_join import Threshold
@@ -114,7 +115,8 @@ def _linkable(docs: DataFrame, sets: DataFrame, width: int, similarity: float) -
     own = owners.where(F.col("count") == 1).groupBy("set").agg(F.count("*").alias("own"))
     sets = sets.select(*KEY, "set", "size").join(own, "set", "left")
     open_ = stage(sets.where(F.coalesce("own", F.lit(0)) < Threshold(similarity).prefix_length(F.col("size"))))
-    texts = join_by_key(keyed_texts(docs), open_).select("set", "text").dropDuplicates(["set"])
+    texts, _ = sieve(keyed_texts(docs), open_)
+    texts = join_by_key(texts, open_).select("set", "text").dropDuplicates(["set"])
     return stage(map_batches(texts, _element_batch, "set long, elements array<long>", width))
 
 
