@@ -61,7 +61,7 @@ def assert_scores(result, records, plain):
 
     expected = sorted(((number, *plain.scores(text)) for number, text in records), key=order)
     actual = sorted(rows(result, "doc_id", "n_tokens", "n_known", "base_score", "score"), key=order)
-    assert actual == [pytest.approx(row, rel=1e-9, abs=1e-9) for row in expected]
+    assert actual == [(*row[:3], *(pytest.approx(x, rel=1e-9, abs=1e-9) for x in row[3:])) for row in expected]
 
 
 @pytest.fixture(scope="module")
