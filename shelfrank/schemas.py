@@ -42,6 +42,8 @@ RESULT_TABLES = {
 
 DECLARED_TABLES = INPUT_TABLES | RESULT_TABLES
 
+STREAMED_TABLES = ("reviews", "review_lines", "site_requests")
+
 # A source without a schema is unusable if it has documents, but none with one of these fields.
 NEEDED_FIELDS = {
     "reviews": ("user_id", "parent_asin", "rating"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.paths import SharedPath
-from shelfrank.schemas import DECLARED_TABLES, NEEDED_FIELDS, UPSERT_KEYS
+from shelfrank.schemas import DECLARED_TABLES, NEEDED_FIELDS, STREAMED_TABLES, UPSERT_KEYS
 from shelfrank.session import DEFAULT_SETTINGS, apply_defaults
 from shelfrank.sources.documents import DOCUMENT_ID, NUMBERED_COLLECTIONS
 from shelfrank.sources.exports import DictionaryExport, SparkMlModel, TextExport
@@ -142,7 +142,8 @@ class Store:
             return ConnectorTable(self.spark, _DOCUMENTS, options | uri, columns)
         path = SharedPath(self.spark, location)
         if kind == _VERSIONED:
-            return VersionedTable(path, columns, UPSERT_KEYS.get(str(path).rpartition("/")[2]))
+            stored_as = str(path).rpartition("/")[2]
+            return VersionedTable(path, columns, UPSERT_KEYS.get(stored_as), stored_as in STREAMED_TABLES)
         if kind == "release":
             return VersionedTable(Releases(path).current() / name, columns)
         if kind == "text":

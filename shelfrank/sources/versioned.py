@@ -58,13 +58,17 @@ class VersionedTable(Table):
     """The changes under ``path``, on top of the delivered ``path.parquet`` if there is one.
 
     A change that carries a label is applied only once, which makes a replayed batch harmless. Delivered
-    files are never touched.
+    files are never touched. A ``streamed`` table keeps its changes after they are folded, because a stream
+    may have read only some of them.
     """
 
-    def __init__(self, path: SharedPath, columns: str | None = None, key: list[str] | None = None):
+    def __init__(
+        self, path: SharedPath, columns: str | None = None, key: list[str] | None = None, streamed: bool = False
+    ):
         self.path = path
         self.columns = columns
         self.key = key
+        self.streamed = streamed
         self._delivered = FileTable(SharedPath(path.spark, f"{path}.parquet"), "parquet", columns, {})
         self._markers = path / "_commits"
         self._written: dict[_Commit, list[OwnPath]] = {}
@@ -168,8 +172,7 @@ class VersionedTable(Table):
         for commit in commits:
             if label and commit.label == label:
                 return self._load(commit, rows.schema)
-        # Appended changes outlast their fold, because a stream may have read only some of them.
-        if first is not None and (self.key or not label.startswith(_FOLD)):
+        if first is not None and not (self.streamed and label.startswith(_FOLD)):
             self._remove_own(set(commits) - set(_live(commits)))
         number = basis + 1
         commit = _Commit(number, number if first is None else first, uuid4().hex, label)

@@ -49,7 +49,7 @@ def stream_user_recommendations(
         ratings = lookup(ratings, lowest_nums(shop.read("products")), "parent_asin")
         observed = observations(ratings, "num_id", "num", model.products)
         priors = _vectors_of(batch, "num_id", model.users, zeros(model.width))
-        vectors = adjust_vectors(observed, priors, model.width, reg_param=AlsSettings.reg_param)
+        vectors = stage(adjust_vectors(observed, priors, model.width, reg_param=AlsSettings.reg_param))
         lists.upsert(ranked_rows(top_matches(vectors, model.products, length), "num_id", "num_product"), label)
 
     run_stream(latest, "user_recommendations", out, refresh, poll_seconds)
