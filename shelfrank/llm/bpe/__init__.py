@@ -1,6 +1,6 @@
 """Byte-level BPE with an existing vocabulary: encoding by speculation and verification, and decoding."""
 
-from shelfrank.llm.bpe.codec import decode, encode, packed
+from shelfrank.llm.bpe.codec import decode, encode, round_trip
 from shelfrank.llm.bpe.vocabulary import Vocabulary
 
-__all__ = ["Vocabulary", "decode", "encode", "packed"]
+__all__ = ["Vocabulary", "decode", "encode", "round_trip"]

@@ -11,6 +11,8 @@ from shelfrank.llm.bpe.vocabulary import Vocabulary
 from shelfrank.llm.documents import keyed_texts, map_batches
 from shelfrank.llm.words import cut_bytes, ranges, string_bytes
 
+_ENCODED = "doc_id long, token_ids array<int>, n_merged_words long"
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_merged_words`` for every row, repeated ones included.
@@ -20,34 +22,43 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     that the ``tokenizers`` library gives. A null or empty text has none, nothing is truncated, and an added
     token such as the end-of-text marker is recognised wherever a text spells it. Other columns are ignored.
     """
-    columns = "doc_id long, token_ids array<int>, n_merged_words long"
-    return map_batches(keyed_texts(docs).drop("text_hash"), _encode_batch, columns, vocabulary)
+    return map_batches(keyed_texts(docs).drop("text_hash"), _encode_batch, _ENCODED, vocabulary)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text of token ids. A null list is empty, null and unknown ids are skipped, and broken UTF-8 is replaced."""
-    spellings = pa.concat_arrays([vocabulary.spellings, pa.array([b""], pa.large_binary())])
-    unknown = len(spellings) - 1
+    spellings = vocabulary.spellings
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        ids, bounds = _flatten(lists)
-        data, offsets = string_bytes(spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
-        texts = cut_bytes(data, offsets[bounds]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return _decode_lists(lists, spellings)
 
     return decoded(token_ids)
 
 
-def packed(token_ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which trainers map them into memory."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like ``encode``, plus the ``decoded`` text of the ids and the ``packed_ids`` as trainers map them into memory.
+
+    Packed ids are little-endian unsigned 32-bit integers. This takes one Python worker per task, where ``encode``
+    followed by ``decode`` takes two.
+    """
+    columns = f"{_ENCODED}, decoded string, packed_ids binary"
+    return map_batches(keyed_texts(docs).drop("text_hash"), _round_trip_batch, columns, vocabulary)
+
+
+def _round_trip_batch(batch: pa.RecordBatch, vocabulary: Vocabulary) -> dict:
+    encoded = _encode_batch(batch, vocabulary)
+    ids, bounds = _flatten(encoded["token_ids"])
+    packed = cut_bytes(ids.astype("<u4").view(np.uint8), 4 * bounds)
+    return encoded | {"decoded": _decode_lists(encoded["token_ids"], vocabulary.spellings), "packed_ids": packed}
 
-    @F.arrow_udf("binary")
-    def as_bytes(lists: pa.Array) -> pa.Array:
-        ids, bounds = _flatten(lists)
-        return cut_bytes(ids.astype("<u4").view(np.uint8), 4 * bounds).cast(pa.binary())
 
-    return as_bytes(token_ids)
+def _decode_lists(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    ids, bounds = _flatten(lists)
+    known = (ids >= 0) & (ids < len(spellings))
+    data, offsets = string_bytes(spellings.take(ids[known]))
+    texts = cut_bytes(data, offsets[_running_sum(known)[bounds]]).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 def _encode_batch(batch: pa.RecordBatch, vocabulary: Vocabulary) -> dict:

@@ -31,21 +31,16 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
 
 
-def with_token_digests(encoded: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
-    """Add the number of ``token_ids``, their SHA-256, and the SHA-256 of the text that they decode to."""
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(bpe.packed("token_ids"), 256),
-            "decoded_sha256": F.sha2(bpe.decode("token_ids", vocabulary), 256),
-        }
-    )
+def with_token_digests(round_trip: DataFrame) -> DataFrame:
+    """Count the tokens, and replace the packed ids and the decoded text by their SHA-256."""
+    digests = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
+    counted = round_trip.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return counted.withColumns(digests).drop("packed_ids", "decoded")
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests by which both directions can be checked."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    digests = with_token_digests(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    digests = with_token_digests(bpe.round_trip(read_table(spark, folder, "documents"), load_vocabulary(tokenizer_dir)))
     return digests.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "n_merged_words")
 
 

@@ -67,6 +67,7 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
 def test_an_empty_table_gives_no_rows(spark, vocabulary):
     assert rows(bpe.encode(documents(spark, []), vocabulary)) == []
     assert rows(bpe.encode(documents(spark, [(1, None)]), vocabulary)) == [(1, [], 0)]
+    assert rows(bpe.round_trip(documents(spark, [(1, None)]), vocabulary)) == [(1, [], 0, "", b"")]
 
 
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
