@@ -43,8 +43,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document's token ids, with digests of them and of the text that they decode to."""
-    vocabulary = load_vocabulary()
-    return with_token_digests(bpe.encode(docs, vocabulary), vocabulary).drop("n_merged_words")
+    return with_token_digests(bpe.round_trip(docs, load_vocabulary())).drop("n_merged_words")
 
 
 STAGES = [
