@@ -20,7 +20,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Greedy longest match proposes the tokens of each distinct word in a batch, every adjacent pair is checked,
     and only words with a failing pair are merged exactly; ``n_merged_words`` counts those. The ids are the ones
     that the ``tokenizers`` library gives. A null or empty text has none, nothing is truncated, and an added
-    token such as the end-of-text marker is recognised wherever a text spells it. Other columns are ignored.
+    token such as the end-of-text marker is recognised wherever a text spells it. Of equal merges the leftmost goes
+    first. Other columns are ignored, and an empty table gives no rows.
     """
     return map_batches(keyed_texts(docs).drop("text_hash"), _encode_batch, _ENCODED, vocabulary)
 

@@ -47,7 +47,8 @@ def find_leaks(
 
     Case and punctuation are ignored. An item of n words may differ by ``floor(error_rate * n)`` inserted, deleted
     or replaced words. Items under ``min_words`` words, null ones included, would match by chance and match
-    nothing; nor do null and empty documents. Repeated rows and repeated items are reported once.
+    nothing; nor do null and empty documents. Repeated rows and repeated items are reported once. Long texts are
+    searched in full, other columns are ignored, and an empty table on either side gives no rows.
 
     The benchmark is broadcast in blocks of about ``block_words`` words, each with its own scan of the corpus,
     so no text is shuffled.

@@ -92,7 +92,7 @@ def identify(docs: DataFrame, model: LanguageModel, broadcast_rows: int = 500_00
     The score is the predicted language's share of the likelihood of the text's average word. It is near 1 for plain
     text, and falls for mixed or foreign text. Ties, as in an unknown script, go to the largest language. A text that
     is null or has no letter is ``und`` with score 0, and so is every text if no language was learned. Repeated rows
-    get equal results, and other columns are ignored.
+    get equal results, long texts vote in full, other columns are ignored, and an empty table gives no rows.
 
     The most frequent words, at most ``broadcast_rows`` pairs of a word and a language, are broadcast. The rarer ones
     are joined, so the vocabulary may be of any size and frequent words are no hot keys.

@@ -32,7 +32,9 @@ def scan_licenses(
     ``similarity``: one minus the word edits per template word. Diagonals up to ``max_shift`` apart are neighbours.
     Every exact copy is a match of its own, overlapping ones too. Case of A-Z and ASCII punctuation are ignored.
     Null and empty texts have no words and no matches, repeated rows get equal results, and other columns are
-    ignored. Only hits are shuffled, by document, so a license that most documents carry is no hot key.
+    ignored. Long texts are scanned in full, and an empty table gives no rows.
+
+    Only hits are shuffled, by document, so a license that most documents carry is no hot key.
     """
     wordings = _template_table(docs.sparkSession, templates, k)
     places = _grams(wordings, k).where(F.col("place") + k <= F.col("n_words"))

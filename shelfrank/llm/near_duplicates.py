@@ -38,7 +38,8 @@ def find_components(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
 
     The component is named by the lowest id that links of at least this similarity lead to, and ``copy_of`` is the
     lowest id with the very same set. Null ids come last. Null and empty texts stand alone under their own id.
-    Repeated rows get equal results, and other columns are ignored.
+    Long texts count in full, repeated rows get equal results, other columns are ignored, and an empty table gives
+    no rows.
     """
     return _classes(docs, width, similarity).select("doc_id", "n_shingles", "component_id", "copy_of")
 

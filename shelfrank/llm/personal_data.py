@@ -58,7 +58,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Places count code points from 0 and the end is exclusive. Spans are ordered by start, then by kind as in
     ``SEED_RULES``. Seeds have confidence 1 and may overlap seeds of other kinds; discovered spans overlap none.
     Null and empty texts have no spans. Repeated rows get equal results and lend a pattern no extra support.
-    Other columns are ignored.
+    Long texts are searched in full, other columns are ignored, and an empty table gives no rows.
     """
     found = join_by_key(keyed_texts(docs).select(KEY), _spans(docs, bootstrap), "left")
     return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))

@@ -59,7 +59,8 @@ def classify(docs: DataFrame, model: Neighbours, k: int = 15) -> DataFrame:
 
     Every document is compared with every example, in blocks and without a shuffle. Examples that tie with the k-th
     all vote. A text that resembles no example, such as a null or empty one, gets the mean label, and 0.5 if there
-    are no examples. Only the text is looked at, so repeated rows get equal scores.
+    are no examples. Only the text is looked at, however long, so repeated rows get equal scores and other columns
+    are ignored. An empty table gives no rows.
     """
     return map_batches(keyed_texts(docs).drop("text_hash"), _vote, "doc_id long, score double", model, k)
 

@@ -53,7 +53,8 @@ def apply_rules(
     A document fails the base rules if it is too short or too repetitive, as null and empty texts do. Otherwise it is
     kept unless its anomaly exceeds the threshold that misjudges the fewest ``labels`` (``doc_id``, ``quality`` 0 or
     1); of equally good thresholds the highest wins. Unless both marks occur, ``default_threshold`` holds. Repeated
-    rows get equal results, and other columns are ignored.
+    rows get equal results, long texts are measured in full, other columns are ignored, and an empty table gives
+    no rows.
     """
     columns = ", ".join([KEY_COLUMNS, *(f"{name} long" for name in STATISTICS)])
     measured = stage(map_batches(keyed_texts(docs), _measure, columns)).withColumn("features", _features())

@@ -96,7 +96,8 @@ def score(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 1_000_000) ->
     """Per input row: ``doc_id``, ``n_tokens``, ``n_known``, and the log10 probabilities ``base_score`` and ``score``.
 
     The base is what the root alone would give. All unknown words share one symbol. A null or empty text is scored
-    as a lone end, repeated rows get equal results, and other columns are ignored.
+    as a lone end, and a long one in full. Repeated rows get equal results, other columns are ignored, and an empty
+    table gives no rows.
 
     The gains of the most frequent pairs, at most ``broadcast_rows``, are broadcast and added up where the text is
     read. Only the rarer pairs are shuffled to the rest of the table, so frequent words are no hot keys.
