@@ -2,7 +2,9 @@
 
 Each stage takes the documents that the one before has kept. Its result is written as Parquet to the session's
 checkpoint folder and read again, so a lost executor never repeats an earlier stage. Null and empty texts go in the
-first stage but pass the others unharmed, an empty table stays empty, and extra columns are carried along.
+first stage but pass the others unharmed. Repeated rows share their fate, except that the second stage keeps one. Rows
+with a null id or language are judged by their text, and long texts in full. An empty table stays empty, and extra
+columns, whatever their names, are carried along up to the last stage.
 """
 
 import argparse
