@@ -21,6 +21,9 @@ MAX_TEMPLATE_CHARACTERS = 5_000_000
 # Every ASCII character but digits and lower-case letters.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# A chain of hits: its edits if it ends here, its edits so far, where it began, and its last hit.
+_CHAINS = "array<struct<total: int, edits: int, first_word: int, place: int, template_place: int>>"
+
 
 @keeps_only_result
 def scan_licenses(
@@ -106,26 +109,47 @@ def _verify(bands: DataFrame, k: int) -> DataFrame:
     def has_same_words(hit: Column) -> Column:
         return hit["gram"] == F.concat_ws(" ", *(F.get("words", hit["template_place"] + shift) for shift in range(k)))
 
-    def aligned(hit: Column, edits: Column) -> Column:
-        return F.struct(*(hit[name].alias(name) for name in ("place", "template_place")), edits.alias("edits"))
-
-    def extend(last: Column, hit: Column) -> Column:
-        steps = [hit[name] - last[name] for name in ("place", "template_place")]
-        edits = last["edits"] + F.greatest(*steps) - F.least(*steps, F.lit(k))
-        return F.when(F.least(*steps) > 0, aligned(hit, edits)).otherwise(last)
-
-    first = F.get("hits", 0)
     spans = (
         bands.where(k * F.size("hits") >= F.round(F.col("min_similarity") * length, 6))
         .withColumn("hits", F.filter("hits", has_same_words))
-        .withColumn("last", F.aggregate("hits", aligned(first, first["template_place"]), extend))
+        .withColumn("chain", _cheapest_chain(F.col("hits"), length, k))
     )
-    edits = F.col("last.edits") + length - k - F.col("last.template_place")
     match = F.struct(
-        first["place"].cast("long").alias("first_word"),
-        (F.col("last.place") + k - 1).cast("long").alias("last_word"),
+        F.col("chain.first_word").cast("long").alias("first_word"),
+        (F.col("chain.place") + k - 1).cast("long").alias("last_word"),
         "template",
         "label",
-        F.round(1 - edits / length, 6).alias("similarity"),
+        F.round(1 - F.col("chain.total") / length, 6).alias("similarity"),
     )
     return spans.withColumn("match", match).where(F.col("match.similarity") >= F.col("min_similarity"))
+
+
+def _cheapest_chain(hits: Column, length: Column, k: int) -> Column:
+    """Of all chains of hits that advance in both the text and the template, the one with the fewest edits.
+
+    Each hit begins a chain or extends the best earlier one, so a stray hit cannot lead the alignment away. Only the
+    best chain so far and the newest of each nearby diagonal are carried along, which keeps a long band linear.
+    """
+
+    def chain(edits: Column, first_word: Column, hit: Column) -> Column:
+        places = [hit[name].alias(name) for name in ("place", "template_place")]
+        total = edits + length - k - hit["template_place"]
+        return F.struct(total.alias("total"), edits.alias("edits"), first_word.alias("first_word"), *places)
+
+    def advance(chains: Column, hit: Column) -> Column:
+        def steps(last: Column) -> list[Column]:
+            return [hit[name] - last[name] for name in ("place", "template_place")]
+
+        def extended(last: Column) -> Column:
+            edits = last["edits"] + F.greatest(*steps(last)) - F.least(*steps(last), F.lit(k))
+            return F.when(F.least(*steps(last)) > 0, chain(edits, last["first_word"], hit))
+
+        def is_carried(last: Column, rank: Column) -> Column:
+            in_text, in_template = steps(last)
+            return (rank == 0) | ((in_text != in_template) & (in_text <= length))
+
+        fresh = chain(hit["template_place"], hit["place"], hit)
+        best = F.least(fresh, F.array_min(F.transform(chains, extended)))
+        return F.concat(F.filter(F.sort_array(chains), is_carried), F.array(best))
+
+    return F.aggregate(hits, F.array().cast(_CHAINS), advance, lambda chains: F.array_min(chains))

@@ -63,3 +63,13 @@ def test_an_empty_table_and_a_template_that_is_too_short(spark):
     assert rows(scan_licenses(documents(spark, []))) == []
     with pytest.raises(ValueError, match="at least k words"):
         scan_licenses(documents(spark, []), [Template("short", "MIT License")])
+
+
+def test_stray_hits_on_neighbouring_diagonals_do_not_hide_an_edited_copy(spark):
+    words = prose(3, 50).split()
+    edited = [*words[:25], "other", *words[26:]]
+    texts = [[*words[3:8], *edited], [*words[:4] * 2_000, *edited], [*edited, *words[-4:] * 2_000]]
+    docs = documents(spark, [(number, " ".join(text)) for number, text in enumerate(texts)])
+    scanned = scan_licenses(docs, [Template("own", " ".join(words), 0.8)])
+    found = [[(m["first_word"], m["last_word"], m["similarity"]) for m in row[2]] for row in rows(scanned)]
+    assert found == [[(5, 54, 0.98)], [(8_000, 8_049, 0.98)], [(0, 49, 0.98)]]
