@@ -5,8 +5,10 @@ all places worth looking at, and the bit-parallel edit distance of Myers (1999)
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -121,27 +123,34 @@ class _PieceIndex:
         self._by_width = {width: pd.Index(hashes[widths == width]).unique() for width in set(widths.tolist())}
 
     def windows(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, item, start and end of every stretch that could hold an item. Overlapping ones are joined."""
-        current = None
-        for row, item, start, end in sorted(self._surroundings(words)):
-            if current and current[:2] == (row, item) and start <= current[3]:
-                start = current[2]
-            elif current:
-                yield current
-            current = row, item, start, end
-        if current:
-            yield current
-
-    def _surroundings(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """The text, item, start and end of every stretch that could hold an item. Overlapping ones are joined.
+
+        Items are taken one at a time, so the places of a piece that many items share are held only once.
+        """
+        for item, hits in self._hits(words).items():
+            row = np.concatenate([words.rows[places] for places, _ in hits])
+            origin = np.concatenate([places - offset for places, offset in hits])
+            order = np.lexsort((origin, row))
+            row, origin = row[order], origin[order]
+            start = np.maximum(origin - self.budgets[item], words.starts[row])
+            end = np.minimum(origin + self.lengths[item] + self.budgets[item], words.starts[row] + words.counts[row])
+            apart = (row[1:] != row[:-1]) | (start[1:] > end[:-1])
+            opens, closes = np.append(True, apart), np.append(apart, True)
+            yield from zip(row[opens].tolist(), repeat(item), start[opens].tolist(), end[closes].tolist())
+
+    def _hits(self, words: Words) -> dict[int, list[tuple[np.ndarray, int]]]:
+        """By item, each of its pieces that occurs: the places where it does, and its offset in the item."""
+        hits = defaultdict(list)
         for width, known in self._by_width.items():
             first = words.windows(width)
             first = first[known.get_indexer(words.run_hashes(first, width)) >= 0]
-            low, high = (self._hashes.searchsorted(words.run_hashes(first, width), side) for side in ("left", "right"))
-            piece, first = ranges(low, high - low), np.repeat(first, high - low)
-            row, item, origin = words.rows[first], self._items[piece], first - self._offsets[piece]
-            start = np.maximum(origin - self.budgets[item], words.starts[row])
-            end = np.minimum(origin + self.lengths[item] + self.budgets[item], words.starts[row] + words.counts[row])
-            yield from zip(row.tolist(), item.tolist(), start.tolist(), end.tolist())
+            first = first[np.argsort(words.run_hashes(first, width))]
+            hashes, starts = np.unique(words.run_hashes(first, width), return_index=True)
+            lows, highs = (self._hashes.searchsorted(hashes, side) for side in ("left", "right"))
+            for places, low, high in zip(np.split(first, starts[1:]), lows, highs):
+                for item, offset in zip(self._items[low:high].tolist(), self._offsets[low:high].tolist()):
+                    hits[item].append((places, offset))
+        return hits
 
 
 def _plain_words(texts: pa.Array) -> Words:

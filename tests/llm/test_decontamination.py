@@ -1,10 +1,13 @@
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfrank.llm import decontamination
 from shelfrank.llm.decontamination import closest_match, drop_contaminated, find_leaks, flag_contaminated
 from shelfrank.llm.queries import benchmark_leaks
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, sample
@@ -83,3 +86,16 @@ def test_the_report_finds_the_planted_items_and_nothing_else(spark, shop):
     texts = [(number, plain(text)) for number, text in sample("documents", "doc_id", "text")]
     expected = [(number, any(item in text for item in items)) for number, text in texts]
     assert rows(benchmark_leaks(spark, shop), "doc_id", "contaminated") == expected
+
+
+def test_a_phrase_that_many_items_and_places_share_needs_little_memory():
+    opening = "which of the following is"
+    items = pa.record_batch({"item_id": range(200), "text": [f"{opening} {prose(n, 18)}" for n in range(200)]})
+    index = decontamination._PieceIndex(pa.table(decontamination._cut_items(items, 0.2)))
+    words = decontamination._plain_words(pa.array([f"{opening} " * 2_000]))
+    tracemalloc.start()
+    windows = sorted(index.windows(words))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert windows == [(0, item, 0, 10_000) for item in range(200)]
+    assert peak < 5_000_000
