@@ -5,10 +5,13 @@ root predicts by word frequencies with additive smoothing. Every other state dis
 freed mass to its parent's distribution. A token is scored in the longest state that its history ends with.
 
 The log probability of a token is a sum of gains, one for each state on that path that has seen it. Scoring is
-therefore one join of (state, word) pairs with the table of gains, which holds every word that a state has seen.
+therefore a join of (state, word) pairs with the table of gains, which holds every word that a state has seen.
+
+Only the frequent contexts, the trunk, are broadcast. All others are tested and looked up by hash, in ``branches``.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm import branches
+from shelfrank.llm.branches import BLOCKS, DISCOUNT, OWNER, PROBABILITIES, TURNS, Layout
 from shelfrank.llm.documents import (
     KEY,
     KEY_COLUMNS,
@@ -38,57 +43,75 @@ from shelfrank.operators.joins import lookup
 from shelfrank.staging import stage
 
 ADDED_COUNT = 0.1
-DISCOUNT = 0.9
 
 _ROOT = 0
+_BROADCAST_PAIRS = 200_000
 _END = "END"  # No lower-cased word can be spelled like this.
 _SUMS = {"n_tokens": "long", "n_known": "long", "word_gain": "double", "context_gain": "double"}
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The retained ``states`` by number, and the distributed ``gains`` of all pairs of a state and a next word.
+    """The retained ``states`` of the ``trunk`` by number, and the distributed ``gains`` of all their next words.
 
     A pair is named by its ``feature``: the word's 64-bit hash, exclusive-or the number of the state.
+    The rarer states lie in the ``grown`` branches, one table per turn.
     """
 
     states: pd.DataFrame
     gains: DataFrame
     tokens: int
     distinct_tokens: int
+    trunk: pd.DataFrame
+    layout: Layout
+    grown: list[DataFrame]
+
+    def states_per_depth(self) -> Counter:
+        sizes = Counter(self.states.depth)
+        for part in self.grown:
+            sizes += Counter(dict(part.select(F.posexplode("states")).groupBy("pos").sum("col").collect()))
+        return sizes
 
 
-def train(docs: DataFrame, max_depth: int = 3, min_share: float = 1e-4, min_divergence: float = 0.05) -> SuffixTree:
+def train(
+    docs: DataFrame, max_depth: int = 3, broadcast_share: float = 1e-4, min_divergence: float = 0.05
+) -> SuffixTree:
     """Learn a tree from all rows, repeated ones as often as they occur.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text, so a null or empty
-    text has one token. A context is tested if it precedes at least ``min_share`` of all tokens, and at least two.
+    text has one token. Every context that occurs at least twice is tested, whatever the size of the corpus.
     It is retained, together with its suffixes, if its distribution diverges from its parent's by ``min_divergence``
     nats. The divergence is estimated with each occurrence left out in turn, because sparse counts would otherwise
     always seem to diverge. An empty table gives a bare root that knows no word.
+
+    Contexts that precede at least ``broadcast_share`` of all tokens are broadcast. The share changes no score.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be above 0 and at most 1")
+    if not 0 < broadcast_share <= 1:
+        raise ValueError("broadcast_share must be above 0 and at most 1")
     texts = docs.select(whole_text())
     with releasing_shuffles(docs.sparkSession):
-        states = _frequent_contexts(texts, max_depth, min_share)
+        states = _frequent_contexts(texts, max_depth, broadcast_share)
         pairs = map_batches(texts, _count_pairs, "state int, word long, count long", states)
         counts = stage(pairs.groupBy("state", "word").agg(F.sum("count").alias("count")))
         sizes = counts.groupBy("state").agg(F.sum("count").alias("total"), F.count("*").alias("kinds"))
         states = states.join(_by_state(sizes).reindex(states.index, fill_value=0))
         tokens, distinct_tokens = map(int, states.loc[_ROOT, ["total", "kinds"]])
-        states = states[(states.total >= max(min_share * tokens, 2)) | (states.depth == 0)]
+        states = states[(states.total >= max(broadcast_share * tokens, 2)) | (states.depth == 0)]
         gains = reduce(DataFrame.union, _level_gains(counts, states))
         evidence = _by_state(gains.groupBy("state").agg(F.sum("evidence").alias("evidence"))).evidence
+        layout = Layout.of(docs.sparkSession, max_depth, tokens)
+        grown = _grow_branches(texts, states, gains, layout, min_divergence) if max_depth else []
 
+    anchors = {row[0] for part in grown for row in part.select(F.explode("anchors")).distinct().collect()}
+    trunk = states.assign(open=states.index.isin(anchors))
     divergence = (evidence.reindex(states.index) / states.total).round(9)
-    retained = {_ROOT, *states.index[divergence >= min_divergence]}
+    retained = {_ROOT, *anchors, *states.index[divergence >= min_divergence]}
     for _ in range(max_depth):
         retained |= set(states.parent[list(retained)])
     states = states.loc[sorted(retained)]
     numbers = docs.sparkSession.createDataFrame(pa.table({"state": pa.array(states.index, pa.int32())}))
     gains = gains.join(F.broadcast(numbers), "state", "left_semi").select("feature", "count", "at_root", "gain")
-    return SuffixTree(states, gains, tokens, distinct_tokens)
+    return SuffixTree(states, gains, tokens, distinct_tokens, trunk, layout, grown)
 
 
 @keeps_only_result
@@ -116,6 +139,10 @@ def score(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 1_000_000) ->
         F.coalesce("feature", F.xxhash64(*KEY)).alias("feature"),
     )
     joined = lookup(events, gains.where("not frequent").drop("frequent"), "feature", "left")
+    for turn, part in enumerate(tree.grown):
+        tokens = map_batches(keyed_texts(docs), _deal_for_scoring, BLOCKS, tree.trunk, tree.layout, turn)
+        beyond = stage(branches.look_up(tokens, part, tree.layout).groupBy(KEY).agg(F.sum("gain").alias("gain")))
+        joined = joined.unionByName(beyond.withColumn("at_root", F.lit(False)), allowMissingColumns=True)
     at_root, gain = F.col("at_root"), F.col("gain")
     totals = joined.groupBy(KEY).agg(
         F.count("sums").alias("copies"),
@@ -152,22 +179,36 @@ def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> pd
     return states.assign(parent=pd.Index(states.context).get_indexer(states.suffix)).drop(columns="suffix")
 
 
+def _grow_branches(
+    texts: DataFrame, trunk: pd.DataFrame, gains: DataFrame, layout: Layout, min_divergence: float
+) -> list[DataFrame]:
+    """Test all contexts beyond the trunk. Its most frequent pairs are broadcast, so that they are no hot keys."""
+    frequent, columns = most_frequent(gains, "count", _BROADCAST_PAIRS), ["feature", *dict(PROBABILITIES)]
+    head = gains.where(frequent).select(columns).toArrow().to_pandas().set_index("feature")
+    rest, grown = gains.where(~frequent).select(columns), []
+    for turn in range(TURNS):
+        tokens = map_batches(texts, _deal_for_training, BLOCKS, trunk.assign(open=True), layout, turn, head)
+        grown.append(stage(branches.grow(tokens, rest, layout, trunk.depth, min_divergence)))
+    return grown
+
+
 def _level_gains(counts: DataFrame, states: pd.DataFrame) -> Iterator[DataFrame]:
-    """For each depth, every pair's ``gain`` in log10 and the ``evidence`` it gives for its state, in nats."""
+    """For each depth, every pair's probabilities, its ``gain`` in log10 and its ``evidence`` for the state, in nats."""
     feature = F.col("word").bitwiseXOR(F.col("state")).alias("feature")
     level = counts.where(F.col("state") == _ROOT).withColumnRenamed("count", "count_0")
-    paths, gain, evidence = None, F.log10(1 + F.col("count_0") / ADDED_COUNT), F.lit(0.0)
+    gain, evidence = F.log10(1 + F.col("count_0") / ADDED_COUNT), F.lit(0.0)
     for depth in range(states.depth.max() + 1):
         count = F.col(f"count_{depth}")
+        paths = F.broadcast(counts.sparkSession.createDataFrame(_paths(states, depth)))
         if depth:
-            paths = F.broadcast(counts.sparkSession.createDataFrame(_paths(states, depth)))
             own = counts.withColumnRenamed("count", f"count_{depth}").join(paths.select("state", "parent"), "state")
             level = stage(lookup(own, level.withColumnRenamed("state", "parent"), ["word", "parent"]).drop("parent"))
             inherited = DISCOUNT * F.col(f"kinds_{depth}") * _probability(depth - 1)
             gain = F.log10(1 + (count - DISCOUNT) / inherited)
             evidence = count * F.log(_probability(depth, left_out=1) / _probability(depth - 1, left_out=1))
         measures = {"count": count, "at_root": F.lit(depth == 0), "gain": gain, "evidence": evidence}
-        rows = level.join(paths, "state") if depth else level
+        measures |= {"probability": _probability(depth), "left_out": _probability(depth, left_out=1)}
+        rows = level.join(paths, "state")
         yield rows.select("state", feature, *(measure.alias(name) for name, measure in measures.items()))
 
 
@@ -212,6 +253,34 @@ def _visits(words: Words, states: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(tokens), np.concatenate(visited)
 
 
+def _anchors(words: Words, trunk: pd.DataFrame) -> np.ndarray:
+    """The row of the longest state that fits each token. The rows are in order of depth."""
+    anchors = np.zeros(len(words.codes), int)
+    np.maximum.at(anchors, *_visits(words, trunk))
+    return anchors
+
+
+def _deal_for_training(
+    batch: pa.RecordBatch, trunk: pd.DataFrame, layout: Layout, turn: int, head: pd.DataFrame
+) -> dict:
+    words = _tokens(batch["text"])
+    _, tokens = layout.leaving(words, trunk, _anchors(words, trunk), turn, PROBABILITIES)
+    features = tokens["word"] ^ tokens["anchor"]
+    found = head.index.get_indexer(features)
+    for name in head.columns:
+        tokens[name] = np.append(head[name], 0)[found]
+    return layout.deal(tokens, np.where(found >= 0, tokens["contexts"][:, 0], features))
+
+
+def _deal_for_scoring(batch: pa.RecordBatch, trunk: pd.DataFrame, layout: Layout, turn: int) -> dict:
+    words = _tokens(batch["text"])
+    at, tokens = layout.leaving(words, trunk, _anchors(words, trunk), turn, OWNER)
+    owners = batch["doc_id"].fill_null(0), batch["text_hash"], batch["doc_id"].is_null()
+    for (name, _), values in zip(OWNER, owners):
+        tokens[name] = np.asarray(values)[words.rows[at]]
+    return layout.deal(tokens, tokens["contexts"][:, 0])
+
+
 def _report_contexts(batch: pa.RecordBatch, max_depth: int, share: float) -> dict:
     words = _tokens(batch["text"])
     at, reports = np.arange(len(words.codes)), [np.array([[0], [0], [0], [len(words.codes)]])]

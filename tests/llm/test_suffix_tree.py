@@ -19,15 +19,14 @@ def tokens_of(text):
 class PlainTree:
     """The model in dictionaries, one token at a time."""
 
-    def __init__(self, texts, max_depth=3, min_share=1e-4, min_divergence=0.05):
+    def __init__(self, texts, max_depth=3, min_divergence=0.05):
         self.max_depth, self.seen = max_depth, defaultdict(Counter)
         for tokens in map(tokens_of, texts):
             for place, token in enumerate(tokens):
                 for depth in range(min(max_depth, place) + 1):
                     self.seen[tuple(tokens[place - depth : place])][token] += 1
         self.totals = Counter({context: counts.total() for context, counts in self.seen.items()})
-        least = max(2, min_share * self.totals[()])
-        tested = [context for context, total in self.totals.items() if context and total >= least]
+        tested = [context for context, total in self.totals.items() if context and total >= 2]
         passed = [context for context in tested if self.divergence(context) >= min_divergence]
         self.states = {(), *(context[cut:] for context in passed for cut in range(len(context)))}
 
@@ -74,18 +73,26 @@ def phrases():
 
 @pytest.fixture(scope="module")
 def tree(spark, phrases):
-    return suffix_tree.train(documents(spark, phrases[:120] + ODD_ROWS[4:]), min_share=1e-3)
+    return suffix_tree.train(documents(spark, phrases[:120] + ODD_ROWS[4:]), broadcast_share=1e-3)
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 40, 1_000_000])
 def test_scores_equal_a_plain_tree_however_much_is_broadcast(spark, phrases, tree, broadcast_rows):
-    plain = PlainTree([text for _, text in phrases[:120] + ODD_ROWS[4:]], min_share=1e-3)
-    assert Counter(tree.states.depth) == Counter(map(len, plain.states))
+    plain = PlainTree([text for _, text in phrases[:120] + ODD_ROWS[4:]])
+    assert tree.states_per_depth() == Counter(map(len, plain.states))
     assert ("x", "a", "b") in plain.states and ("b", "c") not in plain.states
     records = phrases + ODD_ROWS
     assert_scores(suffix_tree.score(documents(spark, records), tree, broadcast_rows), records, plain)
 
 
+@pytest.mark.parametrize("options", [{}, {"broadcast_share": 1.0}])
+def test_a_context_seen_twice_is_learned_among_many_tokens(spark, options):
+    records = [*enumerate([prose(2, 40_000, 50), *["one rare phrase ends", "another rare phrase goes on"] * 2])]
+    docs, plain = documents(spark, records), PlainTree([text for _, text in records])
+    assert ("one", "rare", "phrase") in plain.states
+    assert_scores(suffix_tree.score(docs, suffix_tree.train(docs, **options)), records, plain)
+
+
 def test_every_state_has_a_proper_distribution(phrases):
     plain = PlainTree([text for _, text in phrases])
     for state in plain.states:
