@@ -33,7 +33,7 @@ _CANDIDATE = (
     r"|[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,24}+(?![A-Za-z0-9_@])"
     r"|(?=[A-Za-z.%+-]*+[0-9@_])[A-Za-z0-9]++(?:[._%+@-]++[A-Za-z0-9]++)*+)"
 )
-_CANDIDATE_LENGTHS = 6, 128
+_SHORTEST_CANDIDATE = 6
 _RULES = SEED_RULES | {DISCOVERED: _CANDIDATE}
 _CONTEXT_CHARACTERS = 64
 
@@ -57,6 +57,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     Places count code points from 0 and the end is exclusive. Spans are ordered by start, then by kind as in
     ``SEED_RULES``. Seeds have confidence 1 and may overlap seeds of other kinds; discovered spans overlap none.
+    A discovered span has at least six characters, and a token is a candidate however long it is.
     Null and empty texts have no spans. Repeated rows get equal results and lend a pattern no extra support.
     Long texts are searched in full, other columns are ignored, and an empty table gives no rows.
     """
@@ -112,14 +113,18 @@ def _spans(docs: DataFrame, bootstrap: Bootstrap, merge_overlaps: bool = False)
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """The seeds, and the candidates that overlap no seed, with their places and patterns."""
+    """The seeds, and the candidates that overlap no seed, with their places and patterns.
+
+    A ``value`` is given as 128 bits of its hash, so that a long one costs the graph no more than a short one.
+    """
     found = _matches(texts).where(_is_valid()).withColumn("seed", F.col("rule") < len(SEED_RULES))
     document = Window.partitionBy(*KEY)
     seed_before = F.max(F.when(F.col("seed"), F.col("end"))).over(document.orderBy("start"))
     seed_after = F.min(F.when(F.col("seed"), F.col("start"))).over(document.orderBy(F.desc("start")))
     overlaps = F.coalesce((seed_before > F.col("start")) | (seed_after < F.col("end")), F.lit(False))
     found = found.withColumn("overlaps", overlaps).where(F.col("seed") | ~F.col("overlaps"))
-    return found.select(*KEY, "rule", "seed", "start", "end", "value", _patterns().alias("patterns"))
+    value = F.unhex(F.left(F.sha2("value", 256), F.lit(32))).alias("value")
+    return found.select(*KEY, "rule", "seed", "start", "end", value, _patterns().alias("patterns"))
 
 
 def _matches(texts: DataFrame) -> DataFrame:
@@ -154,7 +159,7 @@ def _is_valid() -> Column:
         "ip": F.forall(F.split("value", r"\."), lambda part: part.try_cast("int") <= 255),
         "card": F.when(F.length(digits).between(12, 19), _passes_luhn(digits)),
         "phone": F.length(digits).between(9, 15),
-        DISCOVERED: F.length("value").between(*_CANDIDATE_LENGTHS),
+        DISCOVERED: F.length("value") >= _SHORTEST_CANDIDATE,
     }
     return F.coalesce(*(F.when(F.col("rule") == rule, checks[kind]) for rule, kind in enumerate(_RULES)))
 

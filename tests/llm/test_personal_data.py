@@ -72,6 +72,16 @@ def test_trust_spreads_from_seeds_over_several_iterations(spark):
     assert discovered(3) == handles | {"nobody_knew"}
 
 
+def test_long_tokens_are_masked_in_trusted_patterns_only(spark):
+    # Made-up access tokens. The last differs from a trusted one only in its final character.
+    tokens = ["tok_".ljust(length, "x") for length in (128, 129, 50_000)]
+    other = f"see release {tokens[-1][:-1]}y for details"
+    texts = [f"please contact {value} today" for value in [*(f"user{n}@example.org" for n in range(20)), *tokens]]
+    masked = rows(mask_personal_data(documents(spark, [*enumerate([*texts, other])])), "doc_id", "text")
+    expected = ["please contact [EMAIL] today"] * 20 + ["please contact [IDENTIFIER] today"] * 3 + [other]
+    assert dict(masked) == dict(enumerate(expected))
+
+
 def test_masks_replace_spans_and_leave_everything_else(spark):
     cases = {
         "﻿🙂 é a@b.cd﻿ and 10.0.0.1": "﻿🙂 é [EMAIL]﻿ and [IP]",
