@@ -1,6 +1,6 @@
 """What the corpus operators share on the Spark side: telling documents apart, mapping batches, and tidying up."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import wraps
 
@@ -23,6 +23,8 @@ KEY_COLUMNS = "doc_id long, text_hash int"
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 _EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_BLOCK_CELLS = 2**15
+
 # A sieve has up to 2**20 cells of 64 bits.
 _SIEVE_CELL_BITS = 20
 
@@ -93,16 +95,37 @@ def map_batches(rows: DataFrame, function: Callable[..., dict], columns: str, *s
     return rows.mapInArrow(run, schema)
 
 
-def sum_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
-    """Add up an array of fixed shape over all batches: first within each task, then cell by cell."""
-    apply_defaults(rows.sparkSession, _SMALL_BATCHES)
+def sum_batches(rows: DataFrame, function: Callable[..., Iterable], shape: tuple, *shared: object) -> np.ndarray:
+    """Add up the arrays of fixed shape that ``function(batch, *shared)`` returns, or yields row by row.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(function, filter(len, batches)), np.zeros(shape)).ravel()
-        yield pa.record_batch({"cell": np.flatnonzero(total), "value": total[total != 0]})
+    There is one task per core, because each shuffles a whole array, however little it has read. The arrays are
+    added in double precision, and shuffled and returned in single precision.
+    """
+    spark = rows.sparkSession
+    apply_defaults(spark, _SMALL_BATCHES)
+    broadcast = spark.sparkContext.broadcast(shared)
 
-    sums = rows.mapInArrow(run, "cell long, value double").groupBy("cell").agg(F.sum("value")).toArrow()
-    return np.bincount(*map(np.asarray, sums.columns), minlength=np.prod(shape)).reshape(shape)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in filter(len, batches):
+            for number, part in enumerate(function(batch, *broadcast.value)):
+                total[number] += part
+        for start in range(0, total.size, _BLOCK_CELLS):
+            cells = total.ravel()[start : start + _BLOCK_CELLS]
+            yield pa.record_batch({"start": [start], "cells": [cells.astype(np.float32).tobytes()]})
+
+    def add(blocks: pa.Table) -> pa.Table:
+        cells = sum(np.frombuffer(block.as_buffer(), np.float32).astype(float) for block in blocks["cells"])
+        return pa.table({"start": blocks["start"][:1], "cells": [cells.astype(np.float32).tobytes()]})
+
+    columns, sums = "start long, cells binary", np.zeros(shape, np.float32)
+    tasks = spark.sparkContext.defaultParallelism
+    partial_sums = rows.coalesce(tasks).mapInArrow(run, columns)
+    with releasing_shuffles(spark):
+        for start, cells in partial_sums.groupBy("start").applyInArrow(add, columns).collect():
+            sums.ravel()[start : start + _BLOCK_CELLS] = np.frombuffer(cells, np.float32)
+    broadcast.destroy(blocking=True)
+    return sums
 
 
 def batch_key(batch: pa.RecordBatch) -> dict[str, pa.Array]:

@@ -2,9 +2,11 @@
 
 A text is a bag of hashed terms. Each word gives two: the word itself, and its form, which is made of its case, its
 closing punctuation and whether it repeats what came before. The terms are weighted by inverse document frequency
-and projected on the leading singular vectors of the whole corpus (Deerwester et al., 1990).
+and projected on the leading singular vectors of the whole corpus (Deerwester et al., 1990). The term matrix is
+sparse, and its singular vectors are found by randomized subspace iteration (Halko, Martinsson and Tropp, 2011).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -20,13 +22,19 @@ from shelfrank.llm.words import Words, string_bytes
 from shelfrank.operators.batches import from_matrix, to_matrix
 from shelfrank.operators.ranking import first_per_key
 
-_WORD_TERMS, _FORM_TERMS = 509, 251
-_TERMS = _WORD_TERMS + _FORM_TERMS
+_FORM_TERMS = 251
+
+# How often the corpus is read to find the singular vectors, and how many more are followed than are kept.
+_PASSES = 3
+_SPARE_DIMENSIONS = 10
 
 # The most cosines that a task holds at a time, and the difference below which two of them tie.
 _BLOCK_COSINES = 1_000_000
 _TIE = 1e-9
 
+# The space is held in single precision, where smaller cosines and relative strengths are rounding errors.
+_NOISE = 1e-6
+
 
 @dataclass(frozen=True)
 class Neighbours:
@@ -37,20 +45,42 @@ class Neighbours:
     labels: np.ndarray
 
 
-def train(docs: DataFrame, labels: DataFrame, dimensions: int = 48, max_examples: int = 10_000) -> Neighbours:
+@dataclass(frozen=True)
+class _TermMatrix:
+    """The filled cells of a matrix of texts by terms, text by text, with ``sizes`` cells for each."""
+
+    sizes: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
+
+    def project(self, directions: np.ndarray) -> np.ndarray:
+        """Each direction's dot product with each text."""
+        filled, products = self.sizes > 0, np.zeros((len(directions), len(self.sizes)))
+        starts = (np.cumsum(self.sizes) - self.sizes)[filled]
+        for product, direction in zip(products, directions):
+            product[filled] = np.add.reduceat(direction.take(self.terms) * self.values, starts)
+        return products
+
+
+def train(
+    docs: DataFrame, labels: DataFrame, dimensions: int = 48, max_examples: int = 10_000, word_terms: int = 2**17
+) -> Neighbours:
     """Learn the space from all documents, and place at most ``max_examples`` labelled ones in it.
 
     ``labels`` has ``doc_id`` and ``quality``. Marks other than 0 and 1 and labels of absent documents are ignored,
     and a document's repeated marks are averaged. The examples are drawn by hash and bound what is broadcast.
+
+    Words are hashed into ``word_terms`` terms, and words that share a term cannot be told apart. Every task holds
+    a few arrays of about ``8 * dimensions * word_terms`` bytes.
     """
     texts = keyed_texts(docs)
-    projection = _latent_space(texts.select("text"), dimensions)
+    projection = _latent_space(texts.select("text"), dimensions, word_terms + _FORM_TERMS)
     labelled = quality_labels(labels).join(texts.select("doc_id"), "doc_id", "left_semi")
     chosen = texts.join(F.broadcast(bounded_sample(labelled, max_examples, "doc_id")), "doc_id")
     chosen = first_per_key(chosen, ["doc_id"], ["text_hash"])
     examples = map_batches(chosen, _place_examples, "doc_id long, label double, vector array<double>", projection)
     examples = examples.toArrow().sort_by("doc_id")
-    vectors = to_matrix(examples["vector"]) if len(examples) else np.empty((0, projection.shape[1]))
+    vectors = to_matrix(examples["vector"]) if len(examples) else np.empty((0, len(projection)))
     return Neighbours(projection, vectors, examples["label"].to_numpy())
 
 
@@ -65,26 +95,43 @@ def classify(docs: DataFrame, model: Neighbours, k: int = 15) -> DataFrame:
     return map_batches(keyed_texts(docs).drop("text_hash"), _vote, "doc_id long, score double", model, k)
 
 
-def _latent_space(texts: DataFrame, dimensions: int) -> np.ndarray:
-    """The singular vectors come from the products of all terms with each other, summed over the corpus."""
-    sums = sum_batches(texts, _term_products, (_TERMS + 2, _TERMS))
-    products, frequencies, documents = sums[:_TERMS], sums[_TERMS], sums[_TERMS + 1]
+def _latent_space(texts: DataFrame, dimensions: int, width: int) -> np.ndarray:
+    """One row of term weights per dimension."""
+    basis = np.random.default_rng(0).standard_normal((min(dimensions + _SPARE_DIMENSIONS, width), width), np.float32)
+    for _ in range(_PASSES):
+        _refine(basis, texts)
+    return basis[:dimensions]
+
+
+def _refine(basis: np.ndarray, texts: DataFrame) -> None:
+    """Turn the basis, in place, nearer to the singular vectors of all texts. It includes the terms' weights."""
+    sums = sum_batches(texts, _term_products, (len(basis) + 2, basis.shape[1]), basis)
+    products, frequencies, documents = sums[:-2], sums[-2], sums[-1]
     weights = 1 + np.log((1 + documents) / (1 + frequencies))
-    strengths, directions = np.linalg.eigh(products * np.outer(weights, weights))
-    return weights[:, None] * (directions * (strengths > _TIE * strengths[-1]))[:, -dimensions:]
+    products *= weights
+    triangles = [np.linalg.qr(part, mode="r") for part in np.array_split(products.T, 32)]
+    _, strengths, rotation = np.linalg.svd(np.vstack(triangles), full_matrices=False)
+    np.matmul(rotation / np.where(strengths > _NOISE * strengths[0], strengths, np.inf)[:, None], products, out=basis)
+    basis *= weights
 
 
-def _term_products(batch: pa.RecordBatch) -> np.ndarray:
-    terms = _term_matrix(batch["text"])
-    return np.vstack([terms.T @ terms, np.count_nonzero(terms, axis=0), np.full(_TERMS, len(terms))])
+def _term_products(batch: pa.RecordBatch, basis: np.ndarray) -> Iterator[np.ndarray]:
+    """The basis times the products of all terms with each other, then the texts with each term, then all texts."""
+    width = basis.shape[1]
+    matrix = _term_matrix(batch["text"], width)
+    for products in matrix.project(basis):
+        yield np.bincount(matrix.terms, np.repeat(products, matrix.sizes) * matrix.values, width)
+    yield np.bincount(matrix.terms, minlength=width)
+    yield np.full(width, len(batch))
 
 
-def _term_matrix(texts: pa.Array) -> np.ndarray:
+def _term_matrix(texts: pa.Array, width: int) -> _TermMatrix:
     """The square root of each term's share of each text."""
-    words = Words.split(texts)
-    terms = (words.distinct_hashes % _WORD_TERMS)[words.codes], _WORD_TERMS + _forms(words) % _FORM_TERMS
-    counts = sum(np.bincount(words.rows * _TERMS + term, minlength=len(texts) * _TERMS) for term in terms)
-    return np.sqrt(counts.reshape(-1, _TERMS) / np.maximum(2 * words.counts, 1)[:, None])
+    words, word_terms = Words.split(texts), width - _FORM_TERMS
+    terms = (words.distinct_hashes % word_terms)[words.codes], word_terms + _forms(words) % _FORM_TERMS
+    cells, counts = np.unique(np.concatenate([words.rows * width + term for term in terms]), return_counts=True)
+    rows, terms = np.divmod(cells, width)
+    return _TermMatrix(np.bincount(rows, minlength=len(texts)), terms, np.sqrt(counts / (2 * words.counts[rows])))
 
 
 def _forms(words: Words) -> np.ndarray:
@@ -100,7 +147,7 @@ def _forms(words: Words) -> np.ndarray:
 
 
 def _embed(texts: pa.Array, projection: np.ndarray) -> np.ndarray:
-    vectors = _term_matrix(texts) @ projection
+    vectors = _term_matrix(texts, projection.shape[1]).project(projection).T
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), _TIE)
 
 
@@ -117,7 +164,7 @@ def _vote(batch: pa.RecordBatch, model: Neighbours, k: int) -> dict:
     step, kth = max(1, _BLOCK_COSINES // examples), max(0, examples - k)
     for start, end in pairwise([*range(0, len(batch), step), len(batch)]):
         cosines = vectors[start:end] @ model.vectors.T
-        least = np.maximum(np.partition(cosines, kth, axis=1)[:, [kth]] - _TIE, _TIE)
+        least = np.maximum(np.partition(cosines, kth, axis=1)[:, [kth]] - _TIE, _NOISE)
         row, example = np.divmod(np.flatnonzero(cosines >= least), examples)
         weights = cosines[row, example]
         total, good = (np.bincount(row, votes, end - start) for votes in (weights, weights * model.labels[example]))

@@ -78,6 +78,13 @@ def test_votes_equal_brute_force(spark):
     assert len(quality_classifier.train(docs, many, max_examples=20).labels) == 20
 
 
+def test_the_classifier_tells_many_rare_words_apart(spark):
+    words = sorted(set(prose(0, 2_000).split()))[:100]
+    docs, marks = documents(spark, [*enumerate(words)]), [(number, number % 2) for number in range(len(words))]
+    model = quality_classifier.train(docs, labels(spark, marks), dimensions=len(words))
+    assert rows(quality_classifier.classify(docs, model, k=1)) == marks
+
+
 def test_the_classifier_scores_odd_rows(spark):
     docs = documents(spark, ODD_ROWS)
     model = quality_classifier.train(docs, labels(spark, ODD_LABELS))
