@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import bpe, language_id
 from shelfrank.llm.decontamination import drop_contaminated
-from shelfrank.llm.documents import releasing_shuffles
 from shelfrank.llm.near_duplicates import drop_near_duplicates
 from shelfrank.llm.personal_data import mask_personal_data
 from shelfrank.llm.queries import load_vocabulary, read_table, with_token_digests
+from shelfrank.session import releasing_shuffles
 from shelfrank.session import start_session
 from shelfrank.staging import RollingStage, staging_scope
 

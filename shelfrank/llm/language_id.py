@@ -25,7 +25,6 @@ from shelfrank.llm.documents import (
     keyed_texts,
     map_batches,
     most_frequent,
-    releasing_shuffles,
     repeat_copies,
     whole_text,
     without,
@@ -33,6 +32,7 @@ from shelfrank.llm.documents import (
 from shelfrank.llm.words import Words, ranges
 from shelfrank.operators.batches import from_matrix, to_lists
 from shelfrank.operators.joins import lookup
+from shelfrank.session import releasing_shuffles
 from shelfrank.staging import stage, stage_measured
 
 UNDETERMINED = "und"

@@ -33,13 +33,13 @@ from shelfrank.llm.documents import (
     keyed_texts,
     map_batches,
     most_frequent,
-    releasing_shuffles,
     repeat_copies,
     whole_text,
 )
 from shelfrank.llm.words import Words
 from shelfrank.operators.batches import to_lists
 from shelfrank.operators.joins import lookup
+from shelfrank.session import releasing_shuffles
 from shelfrank.staging import stage
 
 ADDED_COUNT = 0.1
