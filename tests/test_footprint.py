@@ -4,6 +4,9 @@ from pathlib import Path
 
 from shelfrank.operators import als, tuning
 from shelfrank.operators.als import TrainingSet
+from shelfrank.plans.training import refresh
+from shelfrank.session import in_parallel
+from shelfrank.sources.store import Store
 
 
 def ratings_of(spark, count=3000, users=100, products=40):
@@ -14,6 +17,14 @@ def ratings_of(spark, count=3000, users=100, products=40):
     )
 
 
+def shop_of(ratings, **tables):
+    keys = {"users": "string(num_id) AS user_id", "products": "string(num_product) AS parent_asin"}
+    tables["reviews"] = ratings.selectExpr("xxhash64(*) AS review_id", *keys.values(), "rating")
+    for (name, key), num in zip(keys.items(), ratings.columns):
+        tables[name] = ratings.selectExpr(f"{num} AS num", key).distinct()
+    return Store(ratings.sparkSession, tables=tables)
+
+
 def shuffle_files(spark) -> set[Path]:
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
     return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
@@ -30,3 +41,17 @@ def test_ten_times_the_ratings_need_no_more_copies_of_a_vector():
     for rank in tuning.RANKS:
         assert als.block_count(15_000_000, rank) <= max(6, als.block_count(1_500_000, rank))
     assert als.block_count(10**9, 10) == 200
+
+
+def test_large_fits_of_the_refresh_run_one_at_a_time(spark, monkeypatch):
+    widths = []
+
+    def recording(spark, action, items, threads):
+        widths.append(threads)
+        return in_parallel(spark, action, items, threads)
+
+    for module in (tuning, refresh):
+        monkeypatch.setattr(module, "in_parallel", recording)
+    monkeypatch.setattr(tuning, "_PARALLEL_WORK", 5000, raising=False)
+    refresh.refresh_user_recommendations(spark, shop_of(ratings_of(spark)), ranks=[2], reg_params=[0.1])
+    assert widths[:2] == [1, 1]
