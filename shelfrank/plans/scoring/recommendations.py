@@ -31,13 +31,15 @@ def recommend_unrated_products(
     shop = open_source(spark, source)
     model, users = read_model(shop), shop.read("users")
     showable = with_known_key(shop.read("products").where(has_key("parent_asin")), shop.read("meta"), "parent_asin")
-    showable = stage(showable.join(model.products.withColumnRenamed("id", "num"), "num"))
+    candidates = stage(showable.withColumnRenamed("num", "id").join(model.products, "id"))
+    # The keys are staged apart, because the vectors make them look too large to broadcast.
+    showable = stage(candidates.selectExpr("id AS num", "parent_asin"))
 
     reviewed = shop.read("reviews").select("user_id", "parent_asin")
     reviewed = attach_ids(reviewed, "parent_asin", showable, "parent_asin", "match")
     reviewed = attach_ids(reviewed, "user_id", users, "user_id", "id").select("id", "match")
 
-    found = top_matches(_known(model.users, users), showable.withColumnRenamed("num", "id"), length, reviewed, recall)
+    found = top_matches(_known(model.users, users), candidates, length, reviewed, recall)
     keyed = lookup(ranked_rows(found, "num_id", "num_product"), product_keys(showable), "num_product")
     return keyed.select("num_id", "rank", "num_product", "parent_asin", "score")
 

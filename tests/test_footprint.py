@@ -2,12 +2,19 @@
 
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+
 from shelfrank.operators import als, tuning
 from shelfrank.operators.als import TrainingSet
+from shelfrank.operators.batches import from_matrix
+from shelfrank.operators.vector_search import SearchLimits, top_matches
 from shelfrank.plans.training import refresh
 from shelfrank.session import in_parallel
 from shelfrank.sources.store import Store
 
+SMALL_REGIONS = SearchLimits(region_bytes=256 * 8 * 9)
+
 
 def ratings_of(spark, count=3000, users=100, products=40):
     return spark.range(0, count, 1, 3).selectExpr(
@@ -17,6 +24,11 @@ def ratings_of(spark, count=3000, users=100, products=40):
     )
 
 
+def vectors_of(count, seed, width=8):
+    features = np.random.default_rng(seed).normal(size=(count, width)).astype(np.float32)
+    return pa.table({"id": np.arange(count), "features": from_matrix(features)})
+
+
 def shop_of(ratings, **tables):
     keys = {"users": "string(num_id) AS user_id", "products": "string(num_product) AS parent_asin"}
     tables["reviews"] = ratings.selectExpr("xxhash64(*) AS review_id", *keys.values(), "rating")
@@ -55,3 +67,17 @@ def test_large_fits_of_the_refresh_run_one_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(tuning, "_PARALLEL_WORK", 5000, raising=False)
     refresh.refresh_user_recommendations(spark, shop_of(ratings_of(spark)), ranks=[2], reg_params=[0.1])
     assert widths[:2] == [1, 1]
+
+
+def test_barred_pairs_are_computed_once_for_all_regions(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    pairs = spark.range(50).selectExpr("id", "id AS match")
+    queries, candidates = (spark.createDataFrame(vectors_of(count, count)) for count in (50, 400))
+    found = top_matches(queries, candidates, 3, pairs.mapInArrow(counting, pairs.schema), limits=SMALL_REGIONS)
+    assert len(found.collect()) == computed.value == 50
