@@ -1,5 +1,6 @@
 """What jobs shuffle, hold in memory and leave on disk. All ratings and vectors are made up for the tests."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,8 @@ from shelfrank.operators import als, tuning
 from shelfrank.operators.als import TrainingSet
 from shelfrank.operators.batches import from_matrix
 from shelfrank.operators.vector_search import SearchLimits, top_matches
+from shelfrank.operators.vector_search.block import CandidateBlock
+from shelfrank.operators.vector_search.cells import Axes
 from shelfrank.plans.training import refresh
 from shelfrank.session import in_parallel
 from shelfrank.sources.store import Store
@@ -81,3 +84,14 @@ def test_barred_pairs_are_computed_once_for_all_regions(spark):
     queries, candidates = (spark.createDataFrame(vectors_of(count, count)) for count in (50, 400))
     found = top_matches(queries, candidates, 3, pairs.mapInArrow(counting, pairs.schema), limits=SMALL_REGIONS)
     assert len(found.collect()) == computed.value == 50
+
+
+def test_indexing_a_region_needs_few_copies_of_its_vectors():
+    candidates = vectors_of(60_000, 0, width=16)
+    tracemalloc.start()
+    try:
+        CandidateBlock(candidates, Axes.of(np.eye(16)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3.5 * len(candidates) * 16 * 8
