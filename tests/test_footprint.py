@@ -9,7 +9,7 @@ import pyarrow as pa
 from shelfrank.operators import als, tuning
 from shelfrank.operators.als import TrainingSet
 from shelfrank.operators.batches import from_matrix
-from shelfrank.operators.vector_search import SearchLimits, top_matches
+from shelfrank.operators.vector_search import SearchLimits, shuffled, top_matches
 from shelfrank.operators.vector_search.block import CandidateBlock
 from shelfrank.operators.vector_search.cells import Axes
 from shelfrank.plans.training import refresh
@@ -95,3 +95,14 @@ def test_indexing_a_region_needs_few_copies_of_its_vectors():
     finally:
         tracemalloc.stop()
     assert peak < 3.5 * len(candidates) * 16 * 8
+
+
+def test_a_task_answers_its_queries_batch_by_batch():
+    ids, features = vectors_of(50, 0).to_batches()[0].columns
+    nothing = pa.nulls(50, features.type)
+    candidates = pa.record_batch({"id": ids, "features": nothing, "candidate": features})
+    queries = pa.record_batch({"id": ids, "features": features, "candidate": nothing})
+    batches = iter([candidates, queries, queries, queries])
+    answers = shuffled._search_lane(batches, Axes.of(np.eye(8)), lambda block, part: block.search(part, 3))
+    assert len(next(answers)) == 50
+    assert len(list(batches)) == 2
