@@ -1,20 +1,24 @@
 """What jobs shuffle, hold in memory and leave on disk. All ratings and vectors are made up for the tests."""
 
+import re
 import tracemalloc
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.operators import als, tuning
+from shelfrank.operators import als, lists, tuning
 from shelfrank.operators.als import TrainingSet
 from shelfrank.operators.batches import from_matrix
+from shelfrank.operators.model import FactorModel
 from shelfrank.operators.vector_search import SearchLimits, shuffled, top_matches
 from shelfrank.operators.vector_search.block import CandidateBlock
 from shelfrank.operators.vector_search.cells import Axes
 from shelfrank.plans.training import refresh
 from shelfrank.session import in_parallel
 from shelfrank.sources.store import Store
+from tests.support import final_plan
 
 SMALL_REGIONS = SearchLimits(region_bytes=256 * 8 * 9)
 
@@ -106,3 +110,12 @@ def test_a_task_answers_its_queries_batch_by_batch():
     answers = shuffled._search_lane(batches, Axes.of(np.eye(8)), lambda block, part: block.search(part, 3))
     assert len(next(answers)) == 50
     assert len(list(batches)) == 2
+
+
+def test_lists_are_shuffled_once_to_be_merged_and_keyed(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(lists, "top_matches", partial(top_matches, limits=SMALL_REGIONS))
+    model = FactorModel(*(spark.createDataFrame(vectors_of(count, count)) for count in (50, 400)))
+    users = spark.range(50).selectExpr("id * 2 AS num", "string(id) AS user_id")
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#", final_plan(lists.user_lists(model, users, 3)))
+    assert sorted(keys) == ["id", "num_id"]
