@@ -10,11 +10,12 @@ import pyarrow as pa
 
 from shelfrank.operators import als, lists, tuning
 from shelfrank.operators.als import TrainingSet
-from shelfrank.operators.batches import from_matrix
+from shelfrank.operators.batches import from_matrix, to_matrix
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.vector_search import SearchLimits, shuffled, top_matches
 from shelfrank.operators.vector_search.block import CandidateBlock
 from shelfrank.operators.vector_search.cells import Axes
+from shelfrank.operators.vector_search.shuffled import ShuffledIndex
 from shelfrank.plans.training import refresh
 from shelfrank.session import in_parallel
 from shelfrank.sources.store import Store
@@ -119,3 +120,11 @@ def test_lists_are_shuffled_once_to_be_merged_and_keyed(spark, settings, monkeyp
     users = spark.range(50).selectExpr("id * 2 AS num", "string(id) AS user_id")
     keys = re.findall(r"Exchange hashpartitioning\((\w+)#", final_plan(lists.user_lists(model, users, 3)))
     assert sorted(keys) == ["id", "num_id"]
+
+
+def test_a_wide_shuffle_makes_no_more_copies_of_the_candidates_than_there_are_cores(spark, settings):
+    settings({"spark.sql.shuffle.partitions": 200})
+    candidates = vectors_of(400, 0)
+    index = ShuffledIndex(spark.createDataFrame(candidates), Axes.of(np.eye(8)), to_matrix(candidates[1]), 0, 400)
+    cores = spark.sparkContext.defaultParallelism
+    assert index._lanes(spark.range(300 * cores).selectExpr("0L AS shard"))["parts"].to_pylist() == [cores]
