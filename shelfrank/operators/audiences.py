@@ -76,7 +76,8 @@ def overlap_candidates(members: DataFrame, min_jaccard: float) -> DataFrame:
     """The product pairs that may reach the overlap, from distinct users, products and their ``audience`` sizes.
 
     Take each audience from its least active user on. Two products share at most the users that remain of either
-    from their first common one. That rules out unequal sizes, and very active users come too late to link anything.
+    from a common one on. That rules out unequal sizes, and very active users come too late to link anything.
+    A pair must show more than a fifth of the users it needs that early, so a chance meeting makes no candidate.
     """
     members = lookup(members, members.groupBy("num_id").agg(F.count("*").alias("activity")), "num_id")
     members = members.where(F.col("activity") > 1)
@@ -84,14 +85,29 @@ def overlap_candidates(members: DataFrame, min_jaccard: float) -> DataFrame:
     levels = members.groupBy("num_product", "activity").count()
     levels = levels.select("num_product", "activity", at_least_as_active.alias("remaining"))
     postings = lookup(members, levels, ["num_product", "activity"])
-    postings = stage(postings.where(F.col("remaining") / F.col("audience") >= min_jaccard).drop("activity"))
+    is_early = F.col("remaining") >= _fewest_remaining(_at_least(min_jaccard * F.col("audience")))
+    postings = stage(postings.where(is_early).drop("activity"))
 
+    share = min_jaccard / (1 + min_jaccard)
     smaller, larger = (_as_side(postings, side).withColumnRenamed(f"num_id{side}", "num_id") for side in "12")
-    smaller = smaller.where(F.col("remaining1") / (2 * F.col("audience1") - F.col("remaining1")) >= min_jaccard)
+    smaller = smaller.where(F.col("remaining1") >= _fewest_remaining(_at_least(share * 2 * F.col("audience1"))))
     in_order = F.expr("audience1 < audience2 OR audience1 = audience2 AND product1 < product2")
-    may_reach = _jaccard(F.least("remaining1", "remaining2")) >= min_jaccard
+    needed = _at_least(share * (F.col("audience1") + F.col("audience2")))
+    may_reach = (F.col("audience1") >= needed) & (F.least("remaining1", "remaining2") >= _fewest_remaining(needed))
     ends = F.least("product1", "product2").alias("product1"), F.greatest("product1", "product2").alias("product2")
-    return lookup(larger, smaller, "num_id").where(in_order & may_reach).select(*ends).distinct()
+    meetings = lookup(larger, smaller, "num_id").where(in_order & may_reach)
+    counted = meetings.groupBy(*ends, (needed - _fewest_remaining(needed)).alias("too_few")).count()
+    return counted.where("count > too_few").select("product1", "product2")
+
+
+def _at_least(users: Column) -> Column:
+    """A number of users rounded up, but not for a mere floating-point error."""
+    return F.ceil(users * (1 - 1e-12))
+
+
+def _fewest_remaining(needed: Column) -> Column:
+    """If two audiences share the ``needed`` users, over a fifth of these come while this many remain of both."""
+    return needed - F.floor(needed / 5)
 
 
 def _sketches(members: DataFrame) -> DataFrame:

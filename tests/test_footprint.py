@@ -10,6 +10,7 @@ import pyarrow as pa
 
 from shelfrank.operators import als, lists, tuning
 from shelfrank.operators.als import TrainingSet
+from shelfrank.operators.audiences import overlap_candidates
 from shelfrank.operators.batches import from_matrix, to_matrix
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.vector_search import SearchLimits, shuffled, top_matches
@@ -19,7 +20,7 @@ from shelfrank.operators.vector_search.shuffled import ShuffledIndex
 from shelfrank.plans.training import refresh
 from shelfrank.session import in_parallel
 from shelfrank.sources.store import Store
-from tests.support import final_plan
+from tests.support import final_plan, rows
 
 SMALL_REGIONS = SearchLimits(region_bytes=256 * 8 * 9)
 
@@ -128,3 +129,11 @@ def test_a_wide_shuffle_makes_no_more_copies_of_the_candidates_than_there_are_co
     index = ShuffledIndex(spark.createDataFrame(candidates), Axes.of(np.eye(8)), to_matrix(candidates[1]), 0, 400)
     cores = spark.sparkContext.defaultParallelism
     assert index._lanes(spark.range(300 * cores).selectExpr("0L AS shard"))["parts"].to_pylist() == [cores]
+
+
+def test_one_chance_meeting_of_large_audiences_makes_no_candidate(spark):
+    first, second = set(range(1, 20)), set(range(21, 40))
+    audiences = {1: first | {0}, 2: second | {0}, 3: first | {50}, 4: first | {51}, 5: second | {52}, 6: second | {53}}
+    members = [(user, product, len(users)) for product, users in audiences.items() for user in users]
+    found = overlap_candidates(spark.createDataFrame(members, "num_id long, num_product long, audience long"), 0.3)
+    assert rows(found) == [(1, 3), (1, 4), (2, 5), (2, 6), (3, 4), (5, 6)]
