@@ -18,9 +18,11 @@ from shelfrank.operators.vector_search.block import CandidateBlock
 from shelfrank.operators.vector_search.cells import Axes
 from shelfrank.operators.vector_search.shuffled import ShuffledIndex
 from shelfrank.plans.training import refresh
+from shelfrank.plans.training.updates import warm_start_factors
 from shelfrank.session import in_parallel
 from shelfrank.sources.store import Store
-from tests.support import final_plan, rows
+from tests.brute_force import assert_same_vectors, ridge
+from tests.support import both_sides, final_plan, rows, vectors_by_id
 
 SMALL_REGIONS = SearchLimits(region_bytes=256 * 8 * 9)
 
@@ -51,6 +53,10 @@ def shuffle_files(spark) -> set[Path]:
     return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
 
+def shuffled_bytes(spark, before: set[Path]) -> int:
+    return sum(file.stat().st_size for file in shuffle_files(spark) - before)
+
+
 def test_tuning_leaves_no_shuffle_files_of_its_fits(spark):
     training, before = TrainingSet(ratings_of(spark)), shuffle_files(spark)
     tuning.compare(training, [2], [0.1, 0.01], 2)
@@ -137,3 +143,21 @@ def test_one_chance_meeting_of_large_audiences_makes_no_candidate(spark):
     members = [(user, product, len(users)) for product, users in audiences.items() for user in users]
     found = overlap_candidates(spark.createDataFrame(members, "num_id long, num_product long, audience long"), 0.3)
     assert rows(found) == [(1, 3), (1, 4), (2, 5), (2, 6), (3, 4), (5, 6)]
+
+
+def test_a_warm_start_over_blocks_is_exact_and_shuffles_no_vector_per_rating(spark, settings, monkeypatch):
+    settings({"spark.sql.classic.shuffleDependency.fileCleanup.enabled": False})
+    monkeypatch.setattr(als, "_BLOCK_RATINGS", 15_000)
+    hot_user, hot_product = ratings_of(spark, 3000, 1, 800), ratings_of(spark, 3000, 1000, 1)
+    ratings, saved = ratings_of(spark, 30_000, 1000, 800).union(hot_user).union(hot_product), vectors_of(800, 0, 16)
+    source, before = shop_of(ratings, item_factors=spark.createDataFrame(saved)), shuffle_files(spark)
+    found = warm_start_factors(spark, source, sweeps=6).toArrow()
+    assert shuffled_bytes(spark, before) < 3 * 36_000 * 16 * 8
+
+    triples, products = rows(ratings), vectors_by_id(saved)
+    for _ in range(6):
+        users = ridge(triples, products)
+        products = ridge([(product, user, rating) for user, product, rating in triples], users)
+    for actual, expected in zip(both_sides(found), (users, products)):
+        assert_same_vectors(actual, expected)
+    assert sum(found["rating_count"].to_pylist()) == 2 * len(triples)
