@@ -1,5 +1,6 @@
 """Starting a Spark session, and keeping its executors busy."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The most rows that one task should group in memory.
+_TASK_ROWS = 1_000_000
+
 _EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -54,6 +58,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many tasks should group so many rows. Spark sizes tasks by shuffled bytes, which understate their memory."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / _TASK_ROWS))
+
+
 def in_parallel(spark: SparkSession, action: Callable, items: Iterable, threads: int) -> list:
     """Run a Spark action for each item, several at a time, in the caller's job group and staging scope."""
     pool = ThreadPoolExecutor(threads)

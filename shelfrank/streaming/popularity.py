@@ -7,6 +7,7 @@ from shelfrank.functions.validity import has_key, has_rating
 from shelfrank.operators.catalog import MINIMUM_RATINGS, best_rated
 from shelfrank.operators.ranking import LIST_LENGTH, top_k_per_group
 from shelfrank.operators.ratings import rating_total
+from shelfrank.session import tasks_for
 from shelfrank.sources.store import Address, open_source, open_target
 from shelfrank.streaming.runner import run_stream
 
@@ -75,13 +76,13 @@ def _totals_covering(changed_days: DataFrame, daily: DataFrame, days: int) -> Da
     """Each product's figures for every run of ``days`` that holds a changed day, named by its ``last_day``.
 
     The calendar bounds the sets of days, so they are broadcast. It also bounds a product's daily rows, which
-    can thus share a task before each is copied to its runs.
+    can thus share a task before each is copied to its runs. Tasks are sized by the number of those copies.
     """
     counted_on = _days_around(0, days - 1).alias("last_day")
     needed_days = changed_days.select(_days_around(1 - days, days - 1).alias("day")).distinct()
+    needed = daily.join(F.broadcast(needed_days), "day", "left_semi")
     return (
-        daily.join(F.broadcast(needed_days), "day", "left_semi")
-        .repartition("parent_asin")
+        needed.repartition(tasks_for(daily.sparkSession, needed.count() * days), "parent_asin")
         .select("*", counted_on)
         .join(F.broadcast(changed_days.select(counted_on).distinct()), "last_day", "left_semi")
         .groupBy("last_day", "parent_asin")

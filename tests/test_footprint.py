@@ -7,7 +7,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from shelfrank import session
 from shelfrank.operators import als, lists, tuning
 from shelfrank.operators.als import TrainingSet
 from shelfrank.operators.audiences import overlap_candidates
@@ -21,6 +23,7 @@ from shelfrank.plans.training import refresh
 from shelfrank.plans.training.updates import warm_start_factors
 from shelfrank.session import in_parallel
 from shelfrank.sources.store import Store
+from shelfrank.streaming import popularity
 from tests.brute_force import assert_same_vectors, ridge
 from tests.support import both_sides, final_plan, rows, vectors_by_id
 
@@ -161,3 +164,11 @@ def test_a_warm_start_over_blocks_is_exact_and_shuffles_no_vector_per_rating(spa
     for actual, expected in zip(both_sides(found), (users, products)):
         assert_same_vectors(actual, expected)
     assert sum(found["rating_count"].to_pylist()) == 2 * len(triples)
+
+
+def test_weekly_totals_are_grouped_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "_TASK_ROWS", 1000, raising=False)
+    daily = spark.range(2000).selectExpr("date'2024-01-01' AS day", "string(id) AS parent_asin", "1 reviews", "4 stars")
+    totals = popularity._totals_covering(daily.select("day").distinct(), daily, 7)
+    sizes = [size for _, size in rows(totals.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 14_000 and max(sizes) < 1500
