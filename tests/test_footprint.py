@@ -20,6 +20,7 @@ from shelfrank.operators.vector_search.block import CandidateBlock
 from shelfrank.operators.vector_search.cells import Axes
 from shelfrank.operators.vector_search.shuffled import ShuffledIndex
 from shelfrank.plans.training import refresh
+from shelfrank.plans.training.evaluation import als_holdout_predictions
 from shelfrank.plans.training.updates import warm_start_factors
 from shelfrank.session import in_parallel
 from shelfrank.sources.store import Store
@@ -51,6 +52,25 @@ def shop_of(ratings, **tables):
     return Store(ratings.sparkSession, tables=tables)
 
 
+def counted(table):
+    """The same rows, and a count of how many of them Spark has computed."""
+    computed = table.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(counting, table.schema), computed
+
+
+def passes_over_the_reviews(spark, job) -> float:
+    source = shop_of(ratings_of(spark, 3000))
+    reviews, computed = counted(source.read("reviews"))
+    job(spark, Store(spark, tables={"reviews": reviews, **{name: source.read(name) for name in ("users", "products")}}))
+    return computed.value / 3000
+
+
 def shuffle_files(spark) -> set[Path]:
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
     return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
@@ -88,16 +108,9 @@ def test_large_fits_of_the_refresh_run_one_at_a_time(spark, monkeypatch):
 
 
 def test_barred_pairs_are_computed_once_for_all_regions(spark):
-    computed = spark.sparkContext.accumulator(0)
-
-    def counting(batches):
-        for batch in batches:
-            computed.add(len(batch))
-            yield batch
-
-    pairs = spark.range(50).selectExpr("id", "id AS match")
+    pairs, computed = counted(spark.range(50).selectExpr("id", "id AS match"))
     queries, candidates = (spark.createDataFrame(vectors_of(count, count)) for count in (50, 400))
-    found = top_matches(queries, candidates, 3, pairs.mapInArrow(counting, pairs.schema), limits=SMALL_REGIONS)
+    found = top_matches(queries, candidates, 3, pairs, limits=SMALL_REGIONS)
     assert len(found.collect()) == computed.value == 50
 
 
@@ -172,3 +185,7 @@ def test_weekly_totals_are_grouped_in_tasks_of_bounded_size(spark, monkeypatch):
     totals = popularity._totals_covering(daily.select("day").distinct(), daily, 7)
     sizes = [size for _, size in rows(totals.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 14_000 and max(sizes) < 1500
+
+
+def test_the_holdout_matches_reviews_to_their_ids_once(spark):
+    assert passes_over_the_reviews(spark, als_holdout_predictions) == 1
