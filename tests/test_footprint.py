@@ -189,3 +189,7 @@ def test_weekly_totals_are_grouped_in_tasks_of_bounded_size(spark, monkeypatch):
 
 def test_the_holdout_matches_reviews_to_their_ids_once(spark):
     assert passes_over_the_reviews(spark, als_holdout_predictions) == 1
+
+
+def test_retraining_neighbours_matches_reviews_to_their_ids_once(spark):
+    assert passes_over_the_reviews(spark, refresh.retrain_similar_products) == 1
