@@ -193,3 +193,13 @@ def test_the_holdout_matches_reviews_to_their_ids_once(spark):
 
 def test_retraining_neighbours_matches_reviews_to_their_ids_once(spark):
     assert passes_over_the_reviews(spark, refresh.retrain_similar_products) == 1
+
+
+def test_an_approximate_search_stages_its_queries_twice_at_most(spark, monkeypatch):
+    staged, stage = [], shuffled.stage
+    monkeypatch.setattr(shuffled, "stage", lambda table: staged.append(stage(table)) or staged[-1])
+    queries, candidates = spark.createDataFrame(vectors_of(200, 1, width=2)), vectors_of(400, 0, width=2)
+    index = ShuffledIndex(spark.createDataFrame(candidates), Axes.of(np.eye(2)), to_matrix(candidates[1]), 1, 400)
+    assert index.search(queries.withColumn("caution", F.lit(0.5)), 3).count() == 200
+    sent_home, sent_on = (table.dropna(subset="features").count() for table in staged if "caution" in table.columns)
+    assert sent_on < sent_home / 2
