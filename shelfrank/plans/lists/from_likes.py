@@ -10,6 +10,7 @@ from shelfrank.operators.ranking import LIST_LENGTH, first_per_key, top_k_per_gr
 from shelfrank.operators.ratings import LIKED_FROM_STARS, liked_pairs
 from shelfrank.operators.vector_search import unit_vectors
 from shelfrank.plans.inputs import read_product_vectors, read_served, read_triples
+from shelfrank.session import tasks_for
 from shelfrank.sources.store import Address, open_source
 from shelfrank.staging import stage, stage_measured
 
@@ -39,8 +40,12 @@ def neighbour_based_recommendations(spark: SparkSession, source: Address, length
     shop = open_source(spark, source)
     rated = stage(read_triples(shop).groupBy("num_id", "num_product").agg(F.max("rating").alias("rating")))
     liked = rated.where(F.col("rating") >= LIKED_FROM_STARS).selectExpr("num_id", "num_product AS product1")
+    neighbours = shop.read("served_neighbours")
+    list_length = neighbours.agg(F.avg(F.array_size("recommendations"))).first()[0] or 0
+    # Few votes are for the same pair, so counting them before the shuffle would fill memory and save little.
     votes = (
-        lookup(liked, distinct_neighbour_entries(shop.read("served_neighbours")), "product1")
+        lookup(liked, distinct_neighbour_entries(neighbours), "product1")
+        .repartition(tasks_for(spark, liked.count() * list_length), "num_id", "num_product")
         .groupBy("num_id", "num_product")
         .agg(F.count("*").alias("votes"), F.min("slot").alias("best_slot"))
         .join(rated, ["num_id", "num_product"], "left_anti")

@@ -19,6 +19,7 @@ from shelfrank.operators.vector_search import SearchLimits, shuffled, top_matche
 from shelfrank.operators.vector_search.block import CandidateBlock
 from shelfrank.operators.vector_search.cells import Axes
 from shelfrank.operators.vector_search.shuffled import ShuffledIndex
+from shelfrank.plans.lists.from_likes import neighbour_based_recommendations
 from shelfrank.plans.training import refresh
 from shelfrank.plans.training.evaluation import als_holdout_predictions
 from shelfrank.plans.training.updates import warm_start_factors
@@ -203,3 +204,13 @@ def test_an_approximate_search_stages_its_queries_twice_at_most(spark, monkeypat
     assert index.search(queries.withColumn("caution", F.lit(0.5)), 3).count() == 200
     sent_home, sent_on = (table.dropna(subset="features").count() for table in staged if "caution" in table.columns)
     assert sent_on < sent_home / 2
+
+
+def test_votes_are_counted_only_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "_TASK_ROWS", 100, raising=False)
+    likes = spark.range(300).selectExpr("id AS num_id", "id % 7 AS num_product", "5D AS rating")
+    neighbours = spark.range(7).selectExpr("id AS product1", "sequence(id + 1, id + 4) AS recommendations")
+    found = neighbour_based_recommendations(spark, shop_of(likes, served_neighbours=neighbours))
+    after, *before = re.split(r"Exchange hashpartitioning\(num_id#\w+, num_product#\w+, 12\)", final_plan(found))
+    assert before and "partial_count" in after
+    assert found.count() == 1200
