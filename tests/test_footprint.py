@@ -14,6 +14,7 @@ from shelfrank.operators import als, lists, tuning
 from shelfrank.operators.als import TrainingSet
 from shelfrank.operators.audiences import overlap_candidates
 from shelfrank.operators.batches import from_matrix, to_matrix
+from shelfrank.operators.least_squares import fit_vectors
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.vector_search import SearchLimits, shuffled, top_matches
 from shelfrank.operators.vector_search.block import CandidateBlock
@@ -214,3 +215,12 @@ def test_votes_are_counted_only_in_tasks_of_bounded_size(spark, monkeypatch):
     after, *before = re.split(r"Exchange hashpartitioning\(num_id#\w+, num_product#\w+, 12\)", final_plan(found))
     assert before and "partial_count" in after
     assert found.count() == 1200
+
+
+def test_single_precision_equations_are_not_widened_for_the_shuffle(spark):
+    known = vectors_of(8000, 0, width=32)
+    observed = spark.createDataFrame(known).selectExpr("id div 20 AS id", "features", "double(id % 5) AS rating")
+    before = shuffle_files(spark)
+    solved = vectors_by_id(fit_vectors(observed, 0.1))
+    assert shuffled_bytes(spark, before) < 1.1 * 8000 * 33 * 4
+    assert_same_vectors(solved, ridge([(at // 20, at, at % 5) for at in range(8000)], vectors_by_id(known)))
