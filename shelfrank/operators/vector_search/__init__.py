@@ -7,6 +7,10 @@ ceiling reaches that floor. The result is exact. An approximate search is the sa
 
 A lone region that is measured to be small is broadcast and searched where the queries are. Otherwise queries are
 shuffled to the regions they visit. That choice never changes a result.
+
+The box around a whole region rules out few queries. Candidates that need several regions are therefore cut into shells
+by their distance from the centre, if a sample shows that this distance rules out most of them. It does so for the
+factors of a trained model, and seldom for vectors of one length.
 """
 
 from shelfrank.operators.vector_search.search import (
