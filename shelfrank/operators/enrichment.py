@@ -41,7 +41,10 @@ def nest_recommendations(
     else:
         placed = number_within_groups(entries, [key], best_first, "position")
     fields = [name for name in placed.columns if name != key]
-    pages = placed.groupBy(key, F.ceil(F.col("position") / page_size).alias("page")).agg(
-        ordered_list("position", *fields).alias("recommendations")
-    )
-    return pages if nest_by == "user" else lookup(pages, described, "num_product", "left")
+    paged = placed.withColumn("page", F.ceil(F.col("position") / page_size))
+    nested = ordered_list("position", *fields).alias("recommendations")
+    if nest_by == "user":
+        return paged.groupBy(key, "page").agg(nested)
+    # Entries are shuffled flat, which is smaller than nested, and the metadata comes to where its pages are built.
+    headers = lookup(paged.select(key, "page").distinct(), described, key)
+    return paged.repartition(key, "page").groupBy(key, "page").agg(nested).join(headers, [key, "page"], "left")

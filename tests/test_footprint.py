@@ -14,6 +14,7 @@ from shelfrank.operators import als, lists, tuning
 from shelfrank.operators.als import TrainingSet
 from shelfrank.operators.audiences import overlap_candidates
 from shelfrank.operators.batches import from_matrix, to_matrix
+from shelfrank.operators.enrichment import nest_recommendations
 from shelfrank.operators.least_squares import fit_vectors
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.vector_search import SearchLimits, shuffled, top_matches
@@ -224,3 +225,13 @@ def test_single_precision_equations_are_not_widened_for_the_shuffle(spark):
     solved = vectors_by_id(fit_vectors(observed, 0.1))
     assert shuffled_bytes(spark, before) < 1.1 * 8000 * 33 * 4
     assert_same_vectors(solved, ridge([(at // 20, at, at % 5) for at in range(8000)], vectors_by_id(known)))
+
+
+def test_nested_pages_are_not_shuffled_to_meet_their_metadata(spark, small_shop, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    products, meta = (Store(spark, small_shop).read(name) for name in ("products", "meta"))
+    entries = spark.range(200).selectExpr("id AS num_id", "1 AS slot", "id % 4 - 1 AS num_product", "id / 7 AS rating")
+    pages = nest_recommendations(entries, products, meta, page_size=20)
+    assert "Exchange" not in final_plan(pages).split("partial_collect_list")[0]
+    sizes = rows(pages.select("num_product", "page", F.size("recommendations")))
+    assert sizes == [(product, page, size) for product in range(-1, 3) for page, size in enumerate((20, 20, 10), 1)]
