@@ -1,10 +1,14 @@
 """Consecutive row numbers without sending a table, or a hot group, through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfrank.operators.ranking import Order
 from shelfrank.staging import stage
@@ -16,15 +20,19 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> Dat
 
 
 def number_within_groups(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 1. Keys must not be null. A large group is sorted by many tasks."""
-    numbered = number_chunks(_sorted_ranges(rows, [*keys, *order]), ["_range"], name)
-    group_starts = (
-        numbered.groupBy(*keys, "_range")
-        .agg(F.min(name).alias("_start"))
-        .withColumn("_start", F.min("_start").over(Window.partitionBy(*keys)))
-    )
-    placed = numbered.join(group_starts, [*keys, "_range"])
-    return placed.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_range", "_start")
+    """Number each group's rows from 1. Keys must not be null. A large group is sorted by many tasks.
+
+    Rows are numbered where they are sorted, and are not shuffled again. Only the first group of a task can go on
+    from an earlier task, so at most one correction per task is broadcast.
+    """
+    ranges = _sorted_ranges(rows, [*keys, *order])
+    schema = StructType([*ranges.schema, StructField(name, LongType())])
+    numbered = stage(ranges.mapInArrow(partial(_number_runs, keys=list(keys), name=name), schema))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = numbered.groupBy(*keys, "_range").agg(F.count("*").alias("_shift"))
+    shifts = sizes.withColumn("_shift", F.sum("_shift").over(earlier)).dropna(subset="_shift")
+    placed = numbered.join(F.broadcast(shifts), [*keys, "_range"], "left")
+    return placed.withColumn(name, F.col(name) + F.coalesce("_shift", F.lit(0))).drop("_range", "_shift")
 
 
 def number_chunks(rows: DataFrame, chunk: Sequence[str], name: str, start: int = 0) -> DataFrame:
@@ -41,6 +49,18 @@ def number_chunks(rows: DataFrame, chunk: Sequence[str], name: str, start: int =
     return staged.join(shifts, list(chunk)).withColumn(name, F.col(name) + F.col("_shift") + start).drop("_shift")
 
 
+def _number_runs(batches: Iterator[pa.RecordBatch], keys: list[str], name: str) -> Iterator[pa.RecordBatch]:
+    """Number each run of equal keys from 1, across the batches of a task."""
+    last_key, last_number = None, 0
+    for batch in filter(len, batches):
+        key, at = batch.select(keys), np.arange(len(batch))
+        changes = np.any([np.asarray(pc.not_equal(column[1:], column[:-1])) for column in key.columns], axis=0)
+        first_start = -last_number if last_number and key[:1].equals(last_key) else 0
+        numbers = at + 1 - np.maximum.accumulate(np.where(np.append(False, changes), at, first_start))
+        last_key, last_number = key[-1:], numbers[-1]
+        yield batch.append_column(name, pa.array(numbers))
+
+
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return ranges.withColumn("_range", F.spark_partition_id())

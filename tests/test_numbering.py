@@ -3,7 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.numbering import number_rows, number_within_groups
-from tests.support import rows
+from tests.support import final_plan, rows
 
 
 @pytest.fixture(params=[1, 11])
@@ -21,3 +21,12 @@ def test_rows_are_numbered_as_one_sort_would(values):
 def test_groups_that_span_ranges_are_numbered_as_a_window_would(values):
     expected = values.withColumn("n", F.row_number().over(Window.partitionBy("team").orderBy(F.desc("value"))))
     assert rows(number_within_groups(values, ["team"], [F.desc("value")], "n")) == rows(expected)
+
+
+def test_sorted_groups_are_numbered_across_batches_without_another_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    values = spark.range(600).selectExpr("if(id < 500, 3, id % 9) AS team", "string(id > 560) AS late", "id AS value")
+    numbered = number_within_groups(values, ["team", "late"], [F.desc("value")], "n")
+    assert "SortMergeJoin" not in final_plan(numbered)
+    within_group = Window.partitionBy("team", "late").orderBy(F.desc("value"))
+    assert rows(numbered) == rows(values.withColumn("n", F.row_number().over(within_group)))
