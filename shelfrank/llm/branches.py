@@ -1,186 +1,152 @@
 """The part of a suffix tree that is too large to broadcast.
 
-The frequent contexts form the trunk. A token's anchor is the longest of them that its history ends with, and its
-branch is the context one word longer. A branch is rare, so it is no hot key, and its tokens are all that is needed
-to test it and every context beyond it. Branches are dealt into buckets by hash, and a task takes one bucket at a time.
-Tokens travel as NumPy records, in one block per batch and bucket, so that Spark need not handle a row for each.
+A token's branch is the context one word longer than its anchor in the trunk. A branch is rare, so it is no hot key,
+and its tokens are all that is needed to test it and every context beyond it. Branches are dealt into buckets by hash,
+and a task takes one bucket at a time. A bucket keeps counts, which take far less room than probabilities.
 """
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfrank.llm.documents import KEY_COLUMNS, map_batches
-from shelfrank.llm.words import Words, cut_bytes, string_bytes
-from shelfrank.session import task_count
-
-DISCOUNT = 0.9
-
-# The buckets are worked off in turns, so that only a part of the tokens is on disk at a time.
-TURNS = 3
-
-_BUCKET_TOKENS = 400_000
-_BLOCK_GAINS = 256
-_MIXER = np.uint64(0xBF58476D1CE4E5B9)
-
-BLOCKS = "bucket long, block binary"
-PROBABILITIES = [("probability", "f8"), ("left_out", "f8")]
-OWNER = [("doc_id", "i8"), ("text_hash", "i4"), ("no_id", "?")]
-_PAIR = np.dtype([("feature", "i8"), *PROBABILITIES])
-_GAIN = np.dtype([("feature", "i8"), ("gain", "f8")])
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How tokens are packed and dealt. Training and scoring must agree on it."""
-
-    max_depth: int
-    buckets: int
-
-    @classmethod
-    def of(cls, spark: SparkSession, max_depth: int, tokens: int) -> "Layout":
-        return cls(max_depth, max(2 * TURNS * task_count(spark), math.ceil(tokens / _BUCKET_TOKENS)))
-
-    def record(self, extra: list[tuple]) -> np.dtype:
-        """A token with the hashes of its ``contexts`` from the branch on, filled up with 0."""
-        return np.dtype([("word", "i8"), ("contexts", "i8", (self.max_depth,)), ("anchor", "i4"), *extra])
-
-    def leaving(
-        self, words: Words, trunk: pd.DataFrame, anchors: np.ndarray, turn: int, extra: list[tuple]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The places and records of this turn's tokens, which leave the trunk at an ``open`` anchor."""
-        depths, reach = trunk.depth.to_numpy()[anchors] + 1, np.minimum(words.places, self.max_depth)
-        at = np.flatnonzero(trunk.open.to_numpy()[anchors] & (depths <= reach))
-        at = at[words.run_hashes(at - depths[at], depths[at]) % self.buckets % TURNS == turn]
-        tokens, depths, reach = np.zeros(len(at), self.record(extra)), depths[at], reach[at]
-        tokens["word"], tokens["anchor"] = words.distinct_hashes[words.codes[at]], trunk.index.to_numpy()[anchors[at]]
-        for step in range(self.max_depth):
-            lengths = np.where(depths + step <= reach, depths + step, 0)
-            tokens["contexts"][:, step] = words.run_hashes(at - lengths, lengths)
-        return at, tokens
-
-    def deal(self, records: np.ndarray, hashes: np.ndarray) -> dict:
-        """One block for each bucket that these hashes fall into."""
-        buckets = (hashes % self.buckets).astype(np.min_scalar_type(self.buckets))
-        order = np.argsort(buckets, kind="stable")
-        buckets = buckets[order].astype(np.int64)
-        starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        return {"bucket": buckets[starts], "block": _pack(records.take(order), starts)}
-
-
-def grow(tokens: DataFrame, pairs: DataFrame, layout: Layout, depths: pd.Series, min_divergence: float) -> DataFrame:
-    """Test the contexts of the dealt tokens, and return the gains of the retained ones as blocks.
-
-    A token that lacks its probabilities in the anchor comes dealt by its feature, and first gets them from ``pairs``.
-    The first row of a bucket lists the ``anchors`` of its retained states, and how many ``states`` each depth has.
+from shelfrank.llm.token_blocks import BLOCKS, Chunk, Layout, compress, consult, decompress, joint_hashes, map_rows
+from shelfrank.llm.trunk import DISCOUNT, NextWords, Trunk, pair_keys, probabilities, split_keys
+
+_GROWN = "bucket int, table binary, anchors array<int>, states array<long>"
+
+
+class Branches:
+    """The retained states of a bucket, with their next words' counts and those words' probabilities in the anchor."""
+
+    def __init__(self, table: bytes | None):
+        arrays = decompress(table) if table else np.zeros((7, 0), np.int64)
+        contexts, self._kinds, words, codes, self._counts, chances, chance_codes = arrays
+        owners = np.repeat(np.arange(len(contexts)), self._kinds)
+        self._contexts, self._words, self._pairs = map(pd.Index, (contexts, words, pair_keys(owners, codes)))
+        self._totals, self._at_anchor = np.bincount(owners, self._counts), chances.view(float)[chance_codes]
+
+    def gains(self, histories: list[np.ndarray], depths: np.ndarray) -> np.ndarray:
+        """The log10 of how much likelier each token is in its longest state than in its anchor of this depth."""
+        at, ratios, at_anchor = np.arange(len(depths)), np.ones(len(depths)), np.ones(len(depths))
+        codes = self._words.get_indexer(histories[0])
+        for step, contexts in enumerate(_beyond(histories, depths)):
+            states = self._contexts.get_indexer(contexts[at])
+            inside = np.flatnonzero(states >= 0)
+            at, states = at[inside], states[inside]
+            pairs = self._pairs.get_indexer(pair_keys(states, codes[at]))
+            seen = np.flatnonzero(pairs >= 0)
+            if step == 0:
+                at_anchor[at[seen]] = self._at_anchor[pairs[seen]]
+            mass = DISCOUNT * self._kinds[states] * ratios[at]
+            mass[seen] += (self._counts[pairs[seen]] - DISCOUNT) / at_anchor[at[seen]]
+            ratios[at] = mass / self._totals[states]
+        return np.log10(ratios)
+
+
+def branch_hashes(histories: list[np.ndarray], depths: np.ndarray) -> np.ndarray:
+    """The context one word longer than each token's anchor of this depth, or 0 if there is none."""
+    return _beyond(histories, depths, 1)[0]
+
+
+def grow(
+    chunks: DataFrame,
+    next_words: DataFrame,
+    head: pd.DataFrame,
+    trunk: Trunk,
+    layout: Layout,
+    turn: int,
+    max_depth: int,
+    min_divergence: float,
+    tasks: int,
+) -> DataFrame:
+    """Test the contexts of one turn. Returns a ``table`` of ``Branches`` per bucket.
+
+    A token finds its probabilities in the anchor in the broadcast ``head``, or else makes a detour to ``next_words``.
+    A row also lists the ``anchors`` of the bucket's retained states, and how many ``states`` each depth has.
     """
-    record = layout.record(PROBABILITIES)
-
-    def complete(left: pa.Table, right: pa.Table) -> dict:
-        records, known = _unpack(left, record).copy(), _unpack(right, _PAIR)
-        lacking = np.flatnonzero(records["probability"] == 0)
-        found = pd.Index(known["feature"]).get_indexer(records["word"][lacking] ^ records["anchor"][lacking])
-        for name, _ in PROBABILITIES:
-            records[name][lacking] = known[name][found]
-        return layout.deal(records, records["contexts"][:, 0])
-
-    columns = f"{BLOCKS}, anchors array<int>, states array<long>"
-    schema = to_arrow_schema(StructType.fromDDL(columns))
-
-    def test(bucket: pa.Table) -> pa.Table:
-        gains, anchors, steps = _retain(_unpack(bucket, record), min_divergence)
-        blocks = _pack(gains, np.arange(0, max(len(gains), 1), _BLOCK_GAINS))
-        summary = {"anchors": np.unique(anchors), "states": np.bincount(depths.loc[anchors].to_numpy() + steps)}
-        rows = {name: [values.tolist()] + [None] * (len(blocks) - 1) for name, values in summary.items()}
-        return pa.table({"bucket": pa.repeat(bucket["bucket"][0], len(blocks)), "block": blocks} | rows, schema)
-
-    completed = _meet(tokens, map_batches(pairs, _deal_pairs, BLOCKS, layout), complete, BLOCKS)
-    return completed.groupBy("bucket").applyInArrow(test, columns)
-
-
-def look_up(tokens: DataFrame, grown: DataFrame, layout: Layout) -> DataFrame:
-    """The document's key and the ``gain`` beyond the trunk, for each dealt token whose branch is retained."""
-
-    def add_gains(left: pa.Table, right: pa.Table) -> dict:
-        records, known = _unpack(left, layout.record(OWNER)), _unpack(right, _GAIN)
-        features, gains = pd.Index(known["feature"]), np.append(known["gain"], 0)
-        records = records[features.get_indexer(records["contexts"][:, 0]) >= 0]
-        at, sums = np.arange(len(records)), np.zeros(len(records))
-        for contexts in records["contexts"].T:
-            found = features.get_indexer(contexts[at])
-            at, found = at[found >= 0], found[found >= 0]
-            sums[at] += gains[found] + gains[features.get_indexer(_features(contexts[at], records["word"][at]))]
-        ids = pa.array(records["doc_id"].copy(), mask=records["no_id"].copy())
-        return {"doc_id": ids, "text_hash": records["text_hash"].copy(), "gain": sums}
-
-    return _meet(tokens, grown.select("bucket", "block"), add_gains, f"{KEY_COLUMNS}, gain double")
-
-
-def _retain(tokens: np.ndarray, min_divergence: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The gains of a bucket, and each retained state's anchor and distance from it.
-
-    Beside the gains of its pairs, a state has one under its own hash: the share that it passes on to its parent.
-    """
-    at, probability, left_out = np.arange(len(tokens)), tokens["probability"].copy(), tokens["left_out"].copy()
-    levels = []
-    for hashes in tokens["contexts"].T:
+    width, schema = max_depth + 1, to_arrow_schema(StructType.fromDDL(_GROWN))
+    shared = chunks.sparkSession.sparkContext.broadcast((head, trunk, layout))
+
+    def test(frequent: pa.Table, rare: pa.Table) -> pa.Table:
+        head, trunk, layout = shared.value
+        histories, anchors = layout.receive(frequent, width, trunk.number_type)
+        found = head.index.get_indexer(histories[0] ^ anchors)
+        direct = *histories, anchors, head.probability.to_numpy()[found], head.left_out.to_numpy()[found]
+        histories, *fields = layout.receive(rare, width, trunk.number_type, "f8", "f8")
+        *histories, anchors, probability, left_out = map(np.append, direct, [*histories, *fields])
+        contexts = _beyond(histories, trunk.depths[anchors])
+        table, examples, steps = _retain(histories[0], contexts, probability, left_out, min_divergence)
+        bucket, anchors = (frequent if len(frequent) else rare)["bucket"][:1], anchors[examples]
+        summary = [np.unique(anchors).tolist()], [np.bincount(trunk.depths[anchors] + steps).tolist()]
+        return pa.table([bucket, [table], *summary], schema=schema)
+
+    dealing = head.index, trunk, layout, turn, max_depth
+    direct, detour = (map_rows(chunks, _deal, BLOCKS, *dealing, in_head) for in_head in (True, False))
+    completed = consult(detour, next_words, tasks, NextWords, _complete, BLOCKS, trunk, layout, width)
+    return direct.groupBy("bucket").cogroup(completed.groupBy("bucket")).applyInArrow(test, _GROWN)
+
+
+def _deal(row: dict, head: pd.Index, trunk: Trunk, layout: Layout, turn: int, max_depth: int, in_head: bool) -> dict:
+    chunk = Chunk(*decompress(row["tokens"]))
+    histories = chunk.histories(max_depth, chunk.of_turn(turn))
+    anchors = trunk.anchors(histories)
+    branches = branch_hashes(histories, trunk.depths[anchors])
+    at = np.flatnonzero((branches != 0) & ((head.get_indexer(histories[0] ^ anchors) >= 0) == in_head))
+    return layout.deal((branches if in_head else histories[0])[at], [words[at] for words in histories], anchors[at])
+
+
+def _complete(blocks: pa.RecordBatch, seen: NextWords, trunk: Trunk, layout: Layout, width: int) -> dict:
+    histories, anchors = layout.receive(blocks, width, trunk.number_type)
+    path = list(seen.along_paths(seen.words.get_indexer(histories[0]), anchors, trunk))
+    chances = probabilities(path, trunk), probabilities(path, trunk, 1)
+    return layout.deal(branch_hashes(histories, trunk.depths[anchors]), histories, anchors, *chances)
+
+
+def _beyond(histories: list[np.ndarray], depths: np.ndarray, steps: int | None = None) -> list[np.ndarray]:
+    """The hashes of the contexts that are one word longer than the anchors, two words, and so on, or else 0."""
+    max_depth, at = len(histories) - 1, np.arange(len(depths))
+    contexts = np.zeros((max_depth + 2, len(at)), np.int64)
+    for depth in range(1, max_depth + 1):
+        contexts[depth] = joint_hashes(contexts[depth - 1], histories[depth])
+    lengths = (np.minimum(depths + step + 1, max_depth + 1) for step in range(steps or max_depth))
+    return [contexts.take(length * len(at) + at) for length in lengths]
+
+
+def _retain(
+    words: np.ndarray, beyond: list[np.ndarray], probability: np.ndarray, left_out: np.ndarray, min_divergence: float
+) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The table of a bucket, and for each retained state one of its tokens and its distance from the anchor."""
+    (codes, words), at, levels = pd.factorize(words), np.arange(len(words)), []
+    for hashes in beyond:
         state, contexts = pd.factorize(hashes[at])
         totals = np.bincount(state)
-        tested = ((totals >= 2) & (contexts != 0))[state]
+        tested = np.flatnonzero(((totals >= 2) & (contexts != 0))[state])
         at, state = at[tested], state[tested]
-        pair, features = pd.factorize(_features(contexts[state], tokens["word"][at]))
-        count, example = np.bincount(pair), np.empty(len(features), int)
-        example[pair] = np.arange(len(at))
-        owner, token = state[example], at[example]
+        pair, keys = pd.factorize(pair_keys(state, codes[at]))
+        count, token, (owner, _) = np.bincount(pair), np.empty(len(keys), int), split_keys(keys)
+        token[pair] = at
         kinds = np.bincount(owner, minlength=len(contexts))
 
-        inherited = DISCOUNT * kinds[owner] * probability[token]
         others = np.maximum(count - 1 - DISCOUNT, 0) + DISCOUNT * (kinds[owner] - (count == 1)) * left_out[token]
         others /= totals[owner] - 1
         evidence = np.bincount(owner, count * np.log(others / left_out[token]), len(contexts))
         retained = (kinds > 0) & ((evidence / totals).round(9) >= min_divergence)
-        probability[at], left_out[at] = ((count - DISCOUNT + inherited) / totals[owner])[pair], others[pair]
-        factors = np.append(DISCOUNT * kinds / totals, 1 + (count - DISCOUNT) / inherited)
-        levels.append((at, state, owner, retained, np.append(contexts, features), factors))
+        left_out[at] = others[pair]
+        levels.append((at, state, retained, contexts, kinds, owner, token, count))
 
-    needed, results = np.zeros(len(tokens), bool), []
-    for step, (at, state, owner, retained, features, factors) in reversed([*enumerate(levels, 1)]):
+    needed, results = np.zeros(len(codes), bool), []
+    for step, (at, state, retained, contexts, kinds, owner, token, count) in reversed([*enumerate(levels, 1)]):
         retained[state[needed[at]]] = True
         needed[at] = retained[state]
-        kept, anchors = np.append(retained, retained[owner]), np.empty(len(retained), np.int32)
-        anchors[state] = tokens["anchor"][at]
-        gains = np.rec.fromarrays([features[kept], np.log10(factors[kept])], dtype=_GAIN)
-        results.append((gains, anchors[retained], np.full(retained.sum(), step)))
-    return tuple(map(np.concatenate, zip(*results)))
-
-
-def _features(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Hashes of pairs. A context is scrambled first, because one of a single word has that word's hash."""
-    mixed = contexts.view(np.uint64) * _MIXER
-    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64) ^ words
-
-
-def _meet(left: DataFrame, right: DataFrame, function: Callable[[pa.Table, pa.Table], dict], columns: str) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(columns))
-    buckets = left.groupBy("bucket").cogroup(right.groupBy("bucket"))
-    return buckets.applyInArrow(lambda one, other: pa.table(function(one, other), schema), columns)
-
-
-def _deal_pairs(batch: pa.RecordBatch, layout: Layout) -> dict:
-    pairs = np.rec.fromarrays([batch[name].to_numpy() for name in _PAIR.names], dtype=_PAIR)
-    return layout.deal(pairs, pairs["feature"])
-
-
-def _pack(records: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return cut_bytes(records.tobytes(), np.append(starts, len(records)) * records.itemsize).cast(pa.binary())
-
-
-def _unpack(bucket: pa.Table, record: np.dtype) -> np.ndarray:
-    return string_bytes(bucket["block"].combine_chunks())[0].view(record) if len(bucket) else np.empty(0, record)
+        kept = np.flatnonzero(retained[owner])
+        kept = kept[np.argsort(owner[kept])]
+        results.append((contexts[retained], kinds[retained], np.full(retained.sum(), step), token[kept], count[kept]))
+    contexts, kinds, steps, token, count = map(np.concatenate, zip(*reversed(results)))
+    codes, used = pd.factorize(codes[token])
+    # A word of a longer state is also a word of its branch, so only the branches' pairs need a probability.
+    chance_codes, chances = pd.factorize(probability[token[: kinds[steps == 1].sum()]])
+    table = compress(contexts, kinds, words[used], codes, count, chances.view(np.int64), chance_codes)
+    return table, token[kinds.cumsum() - kinds], steps

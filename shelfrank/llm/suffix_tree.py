@@ -4,15 +4,13 @@ A state is a context of up to ``max_depth`` words, and its parent is the same co
 root predicts by word frequencies with additive smoothing. Every other state discounts its own counts and gives the
 freed mass to its parent's distribution. A token is scored in the longest state that its history ends with.
 
-The log probability of a token is a sum of gains, one for each state on that path that has seen it. Scoring is
-therefore a join of (state, word) pairs with the table of gains, which holds every word that a state has seen.
-
-Only the frequent contexts, the trunk, are broadcast. All others are tested and looked up by hash, in ``branches``.
+Only the frequent contexts, the ``trunk``, are broadcast. All others are tested and looked up by hash, in ``branches``.
+The log probability of a token is that in the trunk plus a gain in its branch. Scoring therefore joins the tokens with
+both, and adds up the answers per text.
 """
 
-import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,54 +18,75 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm import branches
-from shelfrank.llm.branches import BLOCKS, DISCOUNT, OWNER, PROBABILITIES, TURNS, Layout
+from shelfrank.llm.branches import Branches, branch_hashes, grow
 from shelfrank.llm.documents import (
     KEY,
     KEY_COLUMNS,
-    batch_key,
     keeps_only_result,
     keyed_texts,
     map_batches,
-    most_frequent,
     repeat_copies,
     whole_text,
 )
-from shelfrank.llm.words import Words
-from shelfrank.operators.batches import to_lists
-from shelfrank.operators.joins import lookup
+from shelfrank.llm.token_blocks import (
+    BLOCKS,
+    TURNS,
+    Chunk,
+    Layout,
+    consult,
+    decompress,
+    from_blocks,
+    map_rows,
+    tasks_for_tokens,
+    to_blocks,
+)
+from shelfrank.llm.trunk import (
+    ADDED_COUNT,
+    DISCOUNT,
+    ROOT,
+    NextWords,
+    Trunk,
+    count_next_words,
+    divergences,
+    find_trunk,
+    frequent_pairs,
+    probabilities,
+)
 from shelfrank.session import releasing_shuffles
-from shelfrank.staging import stage
+from shelfrank.staging import stage, staged_briefly
 
-ADDED_COUNT = 0.1
+__all__ = ["ADDED_COUNT", "DISCOUNT", "SuffixTree", "score", "train"]
 
-_ROOT = 0
 _BROADCAST_PAIRS = 200_000
-_END = "END"  # No lower-cased word can be spelled like this.
-_SUMS = {"n_tokens": "long", "n_known": "long", "word_gain": "double", "context_gain": "double"}
+
+# A text is known by its chunk and by its row there, which takes two bytes.
+_CHUNK_TEXTS = 2**16
+
+_SUMS = {"n_known": "long", "base_score": "double", "score": "double"}
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The retained ``states`` of the ``trunk`` by number, and the distributed ``gains`` of all their next words.
+    """The ``trunk`` with its distributed ``next_words``, and the ``grown`` branches, one table per turn.
 
-    A pair is named by its ``feature``: the word's 64-bit hash, exclusive-or the number of the state.
-    The rarer states lie in the ``grown`` branches, one table per turn.
+    Two masks tell which states of the trunk are ``retained``, and which are ``open`` to a retained branch.
     """
 
-    states: pd.DataFrame
-    gains: DataFrame
+    trunk: Trunk
+    retained: np.ndarray
+    open: np.ndarray
+    next_words: DataFrame
+    grown: list[DataFrame]
+    layout: Layout
+    max_depth: int
     tokens: int
     distinct_tokens: int
-    trunk: pd.DataFrame
-    layout: Layout
-    grown: list[DataFrame]
 
     def states_per_depth(self) -> Counter:
-        sizes = Counter(self.states.depth)
+        sizes = Counter(self.trunk.depths[self.retained].tolist())
         for part in self.grown:
             sizes += Counter(dict(part.select(F.posexplode("states")).groupBy("pos").sum("col").collect()))
         return sizes
@@ -88,30 +107,29 @@ def train(
     """
     if not 0 < broadcast_share <= 1:
         raise ValueError("broadcast_share must be above 0 and at most 1")
-    texts = docs.select(whole_text())
-    with releasing_shuffles(docs.sparkSession):
-        states = _frequent_contexts(texts, max_depth, broadcast_share)
-        pairs = map_batches(texts, _count_pairs, "state int, word long, count long", states)
-        counts = stage(pairs.groupBy("state", "word").agg(F.sum("count").alias("count")))
-        sizes = counts.groupBy("state").agg(F.sum("count").alias("total"), F.count("*").alias("kinds"))
-        states = states.join(_by_state(sizes).reindex(states.index, fill_value=0))
-        tokens, distinct_tokens = map(int, states.loc[_ROOT, ["total", "kinds"]])
-        states = states[(states.total >= max(broadcast_share * tokens, 2)) | (states.depth == 0)]
-        gains = reduce(DataFrame.union, _level_gains(counts, states))
-        evidence = _by_state(gains.groupBy("state").agg(F.sum("evidence").alias("evidence"))).evidence
-        layout = Layout.of(docs.sparkSession, max_depth, tokens)
-        grown = _grow_branches(texts, states, gains, layout, min_divergence) if max_depth else []
-
-    anchors = {row[0] for part in grown for row in part.select(F.explode("anchors")).distinct().collect()}
-    trunk = states.assign(open=states.index.isin(anchors))
-    divergence = (evidence.reindex(states.index) / states.total).round(9)
-    retained = {_ROOT, *anchors, *states.index[divergence >= min_divergence]}
+    split = map_batches(docs.select(whole_text()), _split, "tokens binary, size long")
+    with releasing_shuffles(docs.sparkSession), staged_briefly(split) as chunks:
+        tokens = chunks.agg(F.sum("size")).first()[0] or 0
+        tasks = tasks_for_tokens(docs.sparkSession, tokens)
+        chunks = chunks.coalesce(tasks)
+        trunk, layout = find_trunk(chunks, tokens, max_depth, broadcast_share), Layout.of(docs.sparkSession, tokens)
+        next_words = count_next_words(chunks, trunk, layout)
+        columns = "state", "count", "probability", "left_out"
+        head = frequent_pairs(next_words, trunk, np.ones(len(trunk), bool), _BROADCAST_PAIRS, *columns)
+        layout = layout.with_common(head[head.state == ROOT].sort_values("count", ascending=False).index.to_numpy())
+        head = head.drop(columns=["state", "count"])
+        grown = [
+            stage(grow(chunks, next_words, head, trunk, layout, turn, max_depth, min_divergence, tasks))
+            for turn in range(TURNS if max_depth else 0)
+        ]
+        retained = divergences(next_words, trunk) >= min_divergence
+
+    anchors = [row[0] for part in grown for row in part.select(F.explode("anchors")).distinct().collect()]
+    retained[[ROOT, *anchors]] = True
     for _ in range(max_depth):
-        retained |= set(states.parent[list(retained)])
-    states = states.loc[sorted(retained)]
-    numbers = docs.sparkSession.createDataFrame(pa.table({"state": pa.array(states.index, pa.int32())}))
-    gains = gains.join(F.broadcast(numbers), "state", "left_semi").select("feature", "count", "at_root", "gain")
-    return SuffixTree(states, gains, tokens, distinct_tokens, trunk, layout, grown)
+        retained[trunk.parents[retained]] = True
+    is_open = np.isin(np.arange(len(trunk)), anchors)
+    return SuffixTree(trunk, retained, is_open, next_words, grown, layout, max_depth, tokens, int(trunk.kinds[ROOT]))
 
 
 @keeps_only_result
@@ -122,200 +140,127 @@ def score(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 1_000_000) ->
     as a lone end, and a long one in full. Repeated rows get equal results, other columns are ignored, and an empty
     table gives no rows.
 
-    The gains of the most frequent pairs, at most ``broadcast_rows``, are broadcast and added up where the text is
-    read. Only the rarer pairs are shuffled to the rest of the table, so frequent words are no hot keys.
+    The trunk's most frequent pairs, at most ``broadcast_rows``, are broadcast and added up where the text is read.
+    Only the rarer pairs are shuffled to the rest of the table, so frequent words are no hot keys.
     """
-    frequent = most_frequent(tree.gains, "count", broadcast_rows)
-    gains = tree.gains.select("feature", "at_root", "gain", frequent.alias("frequent"))
-    head = gains.where("frequent").drop("frequent").toArrow().to_pandas().set_index("feature")
-    sums = ", ".join(f"{name}: {kind}" for name, kind in _SUMS.items())
-    columns = f"{KEY_COLUMNS}, sums struct<{sums}>, rest array<long>"
-    partly = map_batches(keyed_texts(docs), _add_frequent_gains, columns, tree.states, head)
-
-    # The sums so far travel with a document's first rare pair, or with a feature of no pair if it has none.
-    events = partly.select(*KEY, "sums", F.posexplode_outer("rest").alias("number", "feature")).select(
-        *KEY,
-        F.when(F.coalesce("number", F.lit(0)) == 0, F.col("sums")).alias("sums"),
-        F.coalesce("feature", F.xxhash64(*KEY)).alias("feature"),
-    )
-    joined = lookup(events, gains.where("not frequent").drop("frequent"), "feature", "left")
+    columns = "tokens binary, size long, doc_id array<long>, text_hash array<int>"
+    keyed = stage(map_batches(keyed_texts(docs), _split, columns).withColumn("chunk", F.monotonically_increasing_id()))
+    tasks = tasks_for_tokens(docs.sparkSession, keyed.agg(F.sum("size")).first()[0] or 0)
+    keyed = keyed.coalesce(tasks)
+    chunks, trunk, layout = keyed.select("chunk", "tokens"), tree.trunk, tree.layout
+    head = frequent_pairs(tree.next_words, trunk, tree.retained, broadcast_rows, "base", "probability")
+    states, owned_blocks = trunk.longest_suffixes(tree.retained), f"{BLOCKS}, chunk long"
+
+    rare = map_rows(chunks, _deal_rare_pairs, owned_blocks, trunk, layout, states, head.index)
+    parts = [_answers(rare, tree.next_words, tasks, NextWords, _score_in_trunk, list(_SUMS), trunk, layout)]
     for turn, part in enumerate(tree.grown):
-        tokens = map_batches(keyed_texts(docs), _deal_for_scoring, BLOCKS, tree.trunk, tree.layout, turn)
-        beyond = stage(branches.look_up(tokens, part, tree.layout).groupBy(KEY).agg(F.sum("gain").alias("gain")))
-        joined = joined.unionByName(beyond.withColumn("at_root", F.lit(False)), allowMissingColumns=True)
-    at_root, gain = F.col("at_root"), F.col("gain")
-    totals = joined.groupBy(KEY).agg(
-        F.count("sums").alias("copies"),
-        *(F.max(f"sums.{name}").alias(name) for name in _SUMS),
-        F.count_if(at_root).alias("rare_words"),
-        F.sum(F.when(at_root, gain).otherwise(0.0)).alias("rare_word_gain"),
-        F.sum(F.when(~at_root, gain).otherwise(0.0)).alias("rare_context_gain"),
-    )
-    unknown = math.log10(ADDED_COUNT / (tree.tokens + ADDED_COUNT * (tree.distinct_tokens + 1)))
-    base = F.col("n_tokens") * unknown + F.col("word_gain") + F.col("rare_word_gain") / F.col("copies")
-    scores = totals.select(
-        "doc_id",
-        "n_tokens",
-        F.expr("n_known + rare_words div copies").alias("n_known"),
-        base.alias("base_score"),
-        (base + F.col("context_gain") + F.col("rare_context_gain") / F.col("copies")).alias("score"),
-        "copies",
+        leaving = map_rows(chunks, _deal_leaving, owned_blocks, trunk, layout, tree.open, turn, tree.max_depth)
+        gains = _answers(leaving, part, tasks, Branches, _score_in_branches, ["score"], trunk, layout, tree.max_depth)
+        parts.append(gains)
+    columns = f"{KEY_COLUMNS}, n_tokens long, {_sum_columns(list(_SUMS))}"
+    parts.append(map_rows(keyed, _score_frequent_pairs, columns, trunk, states, np.log10(head)))
+
+    answers = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    measures = ["n_tokens", *_SUMS]
+    texts = answers.groupBy("chunk", "row").agg(
+        *(F.max(name).alias(name) for name in KEY), *(F.sum(name).alias(name) for name in measures)
     )
-    return repeat_copies(scores)
+    # The sums of repeated rows may have run in different orders, so all take the same one.
+    alike = texts.groupBy(KEY).agg(*(F.max(name).alias(name) for name in measures), F.count("*").alias("copies"))
+    return repeat_copies(alike.drop("text_hash"))
 
 
-def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> pd.DataFrame:
-    """The root and every context that may reach the share: at most ``2 * max_depth / min_share`` of them.
+def _answers(
+    blocks: DataFrame, tables: DataFrame, tasks: int, load: type, function: Callable, sums: list[str], *shared: object
+) -> DataFrame:
+    """Score the dealt tokens in their buckets, and stage the named sums for each ``chunk`` and ``row``."""
+    record = np.dtype([("row", "u2"), *((name, _SUMS[name]) for name in sums)])
 
-    A batch reports the contexts that reach half the share in it. What goes unreported is less than half the share
-    of all tokens, so a context that reaches the share is reported with at least the other half.
-    """
-    columns = "depth int, context long, suffix long, count long"
-    reports = map_batches(texts, _report_contexts, columns, max_depth, min_share / 2)
-    reported = stage(reports.groupBy("depth", "context", "suffix").agg(F.sum("count").alias("count")))
-    tokens = reported.agg(F.max("count")).first()[0] or 0
-    found = reported.where((F.col("depth") > 0) & (F.col("count") >= tokens * min_share / 2)).drop("count")
-    states = pd.DataFrame([(0, 0, 0), *sorted(found.collect())], columns=found.columns)
-    return states.assign(parent=pd.Index(states.context).get_indexer(states.suffix)).drop(columns="suffix")
-
-
-def _grow_branches(
-    texts: DataFrame, trunk: pd.DataFrame, gains: DataFrame, layout: Layout, min_divergence: float
-) -> list[DataFrame]:
-    """Test all contexts beyond the trunk. Its most frequent pairs are broadcast, so that they are no hot keys."""
-    frequent, columns = most_frequent(gains, "count", _BROADCAST_PAIRS), ["feature", *dict(PROBABILITIES)]
-    head = gains.where(frequent).select(columns).toArrow().to_pandas().set_index("feature")
-    rest, grown = gains.where(~frequent).select(columns), []
-    for turn in range(TURNS):
-        tokens = map_batches(texts, _deal_for_training, BLOCKS, trunk.assign(open=True), layout, turn, head)
-        grown.append(stage(branches.grow(tokens, rest, layout, trunk.depth, min_divergence)))
-    return grown
-
-
-def _level_gains(counts: DataFrame, states: pd.DataFrame) -> Iterator[DataFrame]:
-    """For each depth, every pair's probabilities, its ``gain`` in log10 and its ``evidence`` for the state, in nats."""
-    feature = F.col("word").bitwiseXOR(F.col("state")).alias("feature")
-    level = counts.where(F.col("state") == _ROOT).withColumnRenamed("count", "count_0")
-    gain, evidence = F.log10(1 + F.col("count_0") / ADDED_COUNT), F.lit(0.0)
-    for depth in range(states.depth.max() + 1):
-        count = F.col(f"count_{depth}")
-        paths = F.broadcast(counts.sparkSession.createDataFrame(_paths(states, depth)))
-        if depth:
-            own = counts.withColumnRenamed("count", f"count_{depth}").join(paths.select("state", "parent"), "state")
-            level = stage(lookup(own, level.withColumnRenamed("state", "parent"), ["word", "parent"]).drop("parent"))
-            inherited = DISCOUNT * F.col(f"kinds_{depth}") * _probability(depth - 1)
-            gain = F.log10(1 + (count - DISCOUNT) / inherited)
-            evidence = count * F.log(_probability(depth, left_out=1) / _probability(depth - 1, left_out=1))
-        measures = {"count": count, "at_root": F.lit(depth == 0), "gain": gain, "evidence": evidence}
-        measures |= {"probability": _probability(depth), "left_out": _probability(depth, left_out=1)}
-        rows = level.join(paths, "state")
-        yield rows.select("state", feature, *(measure.alias(name) for name, measure in measures.items()))
-
-
-def _paths(states: pd.DataFrame, depth: int) -> pa.Table:
-    """The states of one depth, with the tokens and the distinct tokens that each of their suffixes has seen."""
-    suffixes = states[states.depth == depth]
-    columns = {"state": pa.array(suffixes.index, pa.int32()), "parent": pa.array(suffixes.parent, pa.int32())}
-    for level in range(depth, -1, -1):
-        columns |= {f"{name}_{level}": suffixes[name].to_numpy() for name in ("total", "kinds")}
-        suffixes = states.loc[suffixes.parent]
-    return pa.table(columns)
-
-
-def _probability(depth: int, left_out: int = 0) -> Column:
-    """A word's smoothed probability in the suffix of this depth, had it been seen ``left_out`` times less."""
-    count, total = (F.col(f"{name}_{depth}") - left_out for name in ("count", "total"))
-    kinds = F.col(f"kinds_{depth}") - (count == 0).cast("int")
-    if depth == 0:
-        return (count + ADDED_COUNT) / (total + ADDED_COUNT * (kinds + 1))
-    return (F.greatest(count - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * _probability(depth - 1, left_out)) / total
-
-
-def _by_state(rows: DataFrame) -> pd.DataFrame:
-    return rows.toArrow().to_pandas().set_index("state")
-
-
-def _tokens(texts: pa.Array) -> Words:
-    return Words.split(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), _END, " "))
-
-
-def _visits(words: Words, states: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Every token with each state from the root to the longest that fits. States are given by their row."""
-    contexts, at = pd.Index(states.context), np.arange(len(words.codes))
-    tokens, visited = [at], [np.zeros_like(at)]
-    for depth in range(1, states.depth.max() + 1):
-        at = at[words.places[at] >= depth]
-        found = contexts.get_indexer(words.run_hashes(at - depth, depth))
-        inside = np.flatnonzero(found >= 0)
-        at = at[inside]
-        tokens.append(at)
-        visited.append(found[inside])
-    return np.concatenate(tokens), np.concatenate(visited)
-
-
-def _anchors(words: Words, trunk: pd.DataFrame) -> np.ndarray:
-    """The row of the longest state that fits each token. The rows are in order of depth."""
-    anchors = np.zeros(len(words.codes), int)
-    np.maximum.at(anchors, *_visits(words, trunk))
-    return anchors
-
-
-def _deal_for_training(
-    batch: pa.RecordBatch, trunk: pd.DataFrame, layout: Layout, turn: int, head: pd.DataFrame
-) -> dict:
-    words = _tokens(batch["text"])
-    _, tokens = layout.leaving(words, trunk, _anchors(words, trunk), turn, PROBABILITIES)
-    features = tokens["word"] ^ tokens["anchor"]
-    found = head.index.get_indexer(features)
-    for name in head.columns:
-        tokens[name] = np.append(head[name], 0)[found]
-    return layout.deal(tokens, np.where(found >= 0, tokens["contexts"][:, 0], features))
-
-
-def _deal_for_scoring(batch: pa.RecordBatch, trunk: pd.DataFrame, layout: Layout, turn: int) -> dict:
-    words = _tokens(batch["text"])
-    at, tokens = layout.leaving(words, trunk, _anchors(words, trunk), turn, OWNER)
-    owners = batch["doc_id"].fill_null(0), batch["text_hash"], batch["doc_id"].is_null()
-    for (name, _), values in zip(OWNER, owners):
-        tokens[name] = np.asarray(values)[words.rows[at]]
-    return layout.deal(tokens, tokens["contexts"][:, 0])
-
-
-def _report_contexts(batch: pa.RecordBatch, max_depth: int, share: float) -> dict:
-    words = _tokens(batch["text"])
-    at, reports = np.arange(len(words.codes)), [np.array([[0], [0], [0], [len(words.codes)]])]
-    for depth in range(1, max_depth + 1):
-        at = at[words.places[at] >= depth]
-        codes, contexts = pd.factorize(words.run_hashes(at - depth, depth))
-        counts, example = np.bincount(codes), np.empty(len(contexts), int)
-        example[codes] = at
-        frequent = counts >= share * len(words.codes)
-        suffixes = words.run_hashes(example[frequent] - depth + 1, depth - 1)
-        reports.append(np.stack([np.full(len(suffixes), depth), contexts[frequent], suffixes, counts[frequent]]))
-        at = at[frequent[codes]]
-    return dict(zip(("depth", "context", "suffix", "count"), np.concatenate(reports, axis=1)))
-
-
-def _count_pairs(batch: pa.RecordBatch, states: pd.DataFrame) -> dict:
-    words = _tokens(batch["text"])
-    at, visited = _visits(words, states)
-    pairs, counts = np.unique(words.codes[at].astype(np.int64) * len(states) + visited, return_counts=True)
-    codes, visited = np.divmod(pairs, len(states))
-    return {"state": states.index.to_numpy()[visited], "word": words.distinct_hashes[codes], "count": counts}
-
-
-def _add_frequent_gains(batch: pa.RecordBatch, states: pd.DataFrame, head: pd.DataFrame) -> dict:
-    words = _tokens(batch["text"])
-    at, visited = _visits(words, states)
-    rows, features = words.rows[at], words.distinct_hashes[words.codes[at]] ^ states.index.to_numpy()[visited]
-    found = head.index.get_indexer(features)
-    passed_on = np.append(0, np.log10(DISCOUNT * states.kinds.iloc[1:] / states.total.iloc[1:]))
-    gains = np.where(found >= 0, head.gain.to_numpy()[found] if len(head) else 0, 0) + passed_on[visited]
-
-    root, deeper = slice(len(words.codes)), slice(len(words.codes), None)
-    gain_sums = [np.bincount(rows[part], gains[part], len(batch)).astype(float) for part in (root, deeper)]
-    sums = pa.StructArray.from_arrays([words.counts, words.sum_per_text(found[root] >= 0), *gain_sums], list(_SUMS))
-    rare = np.flatnonzero(found < 0)
-    rare = rare[np.argsort(rows[rare], kind="stable")]
-    rest = to_lists(features[rare], np.bincount(rows[rare], minlength=len(batch)))
-    return batch_key(batch) | {"sums": sums, "rest": rest}
+    def add(answers: pa.Table) -> pa.Table:
+        records = from_blocks(answers["block"], record)
+        rows = np.flatnonzero(np.bincount(records["row"]))
+        totals = {name: np.bincount(records["row"], records[name])[rows].astype(record[name]) for name in sums}
+        return pa.table({"chunk": pa.repeat(answers["chunk"][0], len(rows)), "row": rows} | totals)
+
+    answered = consult(blocks, tables, tasks, load, function, "chunk long, block binary", *shared)
+    return stage(answered.groupBy("chunk").applyInArrow(add, _sum_columns(sums)))
+
+
+def _sum_columns(sums: list[str]) -> str:
+    return ", ".join(["chunk long", "row long", *(f"{name} {_SUMS[name]}" for name in sums)])
+
+
+def _split(batch: pa.RecordBatch) -> dict:
+    parts = [batch.slice(start, _CHUNK_TEXTS) for start in range(0, len(batch), _CHUNK_TEXTS)]
+    chunks = [Chunk.split(part["text"]) for part in parts]
+    keys = {name: [part[name].to_pylist() for part in parts] for name in batch.column_names if name != "text"}
+    return keys | {"tokens": [chunk.pack() for chunk in chunks], "size": [len(chunk.codes) for chunk in chunks]}
+
+
+def _pairs(chunk: Chunk, trunk: Trunk, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's word, and the state of the trunk that scores for its anchor."""
+    histories = chunk.histories(trunk.max_depth)
+    return histories[0], states[trunk.anchors(histories)]
+
+
+def _score_frequent_pairs(row: dict, trunk: Trunk, states: np.ndarray, head: pd.DataFrame) -> dict:
+    chunk = Chunk(*decompress(row["tokens"]))
+    found, texts = head.index.get_indexer(np.bitwise_xor(*_pairs(chunk, trunk, states))), len(chunk.counts)
+    at = np.flatnonzero(found >= 0)
+    rows, found = chunk.rows()[at], found[at]
+    return {
+        "doc_id": pa.array(row["doc_id"], pa.int64()),
+        "text_hash": pa.array(row["text_hash"], pa.int32()),
+        "n_tokens": chunk.counts,
+        "chunk": np.full(texts, row["chunk"]),
+        "row": np.arange(texts),
+        "n_known": np.bincount(rows, minlength=texts),
+        "base_score": np.bincount(rows, head.base.to_numpy()[found], texts).astype(float),
+        "score": np.bincount(rows, head.probability.to_numpy()[found], texts).astype(float),
+    }
+
+
+def _deal_rare_pairs(row: dict, trunk: Trunk, layout: Layout, states: np.ndarray, head: pd.Index) -> dict:
+    chunk = Chunk(*decompress(row["tokens"]))
+    words, states = _pairs(chunk, trunk, states)
+    at = np.flatnonzero(head.get_indexer(words ^ states) < 0)
+    return _owned(layout.deal(words[at], [words[at]], states[at], chunk.rows()[at].astype(np.uint16)), row)
+
+
+def _deal_leaving(row: dict, trunk: Trunk, layout: Layout, is_open: np.ndarray, turn: int, max_depth: int) -> dict:
+    chunk = Chunk(*decompress(row["tokens"]))
+    places = chunk.of_turn(turn)
+    histories = chunk.histories(max_depth, places)
+    anchors = trunk.anchors(histories)
+    branches = branch_hashes(histories, trunk.depths[anchors])
+    at = np.flatnonzero(is_open[anchors] & (branches != 0))
+    rows = chunk.rows()[places[at]].astype(np.uint16)
+    return _owned(layout.deal(branches[at], [words[at] for words in histories], anchors[at], rows), row)
+
+
+def _owned(blocks: dict, row: dict) -> dict:
+    return blocks | {"chunk": np.full(len(blocks["bucket"]), row["chunk"])}
+
+
+def _score_in_trunk(blocks: pa.RecordBatch, seen: NextWords, trunk: Trunk, layout: Layout) -> dict:
+    (words,), states, rows = layout.receive(blocks, 1, trunk.number_type, "u2")
+    path = list(seen.along_paths(seen.words.get_indexer(words), states, trunk))
+    _, _, counts = path[0]
+    base, own = (np.log10(probabilities(part, trunk)) for part in (path[:1], path))
+    return _summed(blocks, rows, np.sign(counts), base, own)
+
+
+def _score_in_branches(blocks: pa.RecordBatch, grown: Branches, trunk: Trunk, layout: Layout, max_depth: int) -> dict:
+    histories, anchors, rows = layout.receive(blocks, max_depth + 1, trunk.number_type, "u2")
+    return _summed(blocks, rows, grown.gains(histories, trunk.depths[anchors]))
+
+
+def _summed(blocks: pa.RecordBatch, rows: np.ndarray, *values: np.ndarray) -> dict:
+    """Answer each block with the sums of its tokens' values per text."""
+    ends = np.append(0, np.cumsum(pc.binary_length(blocks["block"]), dtype=np.int64))
+    bounds = ends // (ends[-1] // len(rows)) if len(rows) else ends
+    is_first = np.diff(rows, prepend=-1) != 0
+    is_first[bounds[:-1]] = True
+    starts = np.flatnonzero(is_first)
+    records = np.rec.fromarrays([rows[starts], *(np.add.reduceat(column, starts) for column in values)])
+    return {"chunk": blocks["chunk"], "block": to_blocks(records, starts.searchsorted(bounds))}

@@ -58,6 +58,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return RollingStage(rows.sparkSession).advance(rows)
 
 
+@contextmanager
+def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Stage the rows, and remove them on leaving. Whatever else is staged meanwhile stays."""
+    path = scratch_path(rows.sparkSession)
+    try:
+        write_parquet(rows, path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+    finally:
+        path.remove()
+
+
 def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Stage the rows and take the named aggregates in the same pass."""
     return RollingStage(rows.sparkSession).advance_measured(rows, **measures)

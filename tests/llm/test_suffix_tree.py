@@ -3,13 +3,17 @@ import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfrank.llm import suffix_tree
 from shelfrank.llm.queries import language_model_scores
 from shelfrank.llm.suffix_tree import DISCOUNT
+from shelfrank.llm.token_blocks import Layout
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, sample, words_of
 from tests.support import rows
+from tests.test_footprint import counted, shuffle_files, shuffled_bytes
 
 
 def tokens_of(text):
@@ -93,6 +97,23 @@ def test_a_context_seen_twice_is_learned_among_many_tokens(spark, options):
     assert_scores(suffix_tree.score(docs, suffix_tree.train(docs, **options)), records, plain)
 
 
+def test_texts_are_split_once_and_shuffled_in_few_bytes_a_token(spark, settings):
+    settings({"spark.sql.classic.shuffleDependency.fileCleanup.enabled": False})
+    docs, computed = counted(documents(spark, [(number, prose(number, 2000, 300)) for number in range(50)]))
+    before = shuffle_files(spark)
+    tree = suffix_tree.train(docs, broadcast_share=0.1)
+    assert shuffled_bytes(spark, before) < 15 * tree.tokens
+    assert computed.value == 50
+
+
+def test_common_and_rare_words_arrive_as_they_were_dealt(spark):
+    words = np.random.default_rng(0).integers(-(2**63), 2**63, 70_000)
+    layout, before = Layout.of(spark, len(words)).with_common(words), np.append(0, words[:-1])
+    blocks = pa.table(layout.deal(words, [words, before], np.arange(len(words))))
+    arrived, places = layout.receive(blocks, 2, "i8")
+    assert len(places) == len(words) and np.array_equal(arrived, [words[places], before[places]])
+
+
 def test_every_state_has_a_proper_distribution(phrases):
     plain = PlainTree([text for _, text in phrases])
     for state in plain.states:
