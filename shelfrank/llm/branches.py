@@ -12,8 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfrank.llm.token_blocks import BLOCKS, Chunk, Layout, compress, consult, decompress, joint_hashes, map_rows
-from shelfrank.llm.trunk import DISCOUNT, NextWords, Trunk, pair_keys, probabilities, split_keys
+from shelfrank.llm.routes import RoutedChunk
+from shelfrank.llm.token_blocks import (
+    BLOCKS,
+    PACKED_ROWS,
+    TURNS,
+    Layout,
+    compress,
+    consult,
+    decompress,
+    factorize,
+    joint_hashes,
+    map_rows,
+    receive_encoded,
+)
+from shelfrank.llm.trunk import DISCOUNT, NextWords, Trunk, probabilities
+from shelfrank.staging import stage
 
 _GROWN = "bucket int, table binary, anchors array<int>, states array<long>"
 
@@ -25,18 +39,18 @@ class Branches:
         arrays = decompress(table) if table else np.zeros((7, 0), np.int64)
         contexts, self._kinds, words, codes, self._counts, chances, chance_codes = arrays
         owners = np.repeat(np.arange(len(contexts)), self._kinds)
-        self._contexts, self._words, self._pairs = map(pd.Index, (contexts, words, pair_keys(owners, codes)))
+        self._contexts, self._pairs = pd.Index(contexts), pd.Index(words[codes] ^ owners)
         self._totals, self._at_anchor = np.bincount(owners, self._counts), chances.view(float)[chance_codes]
 
-    def gains(self, histories: list[np.ndarray], depths: np.ndarray) -> np.ndarray:
-        """The log10 of how much likelier each token is in its longest state than in its anchor of this depth."""
-        at, ratios, at_anchor = np.arange(len(depths)), np.ones(len(depths)), np.ones(len(depths))
-        codes = self._words.get_indexer(histories[0])
-        for step, contexts in enumerate(_beyond(histories, depths)):
-            states = self._contexts.get_indexer(contexts[at])
+    def gains(self, histories: list[np.ndarray], contexts: np.ndarray) -> np.ndarray:
+        """The log10 of how much likelier each token is in its longest state than in its anchor of this context."""
+        at, ratios, at_anchor = np.arange(len(contexts)), np.ones(len(contexts)), np.ones(len(contexts))
+        for step, older in enumerate(histories[1:]):
+            contexts = joint_hashes(contexts, older[at])
+            states = self._contexts.get_indexer(contexts)
             inside = np.flatnonzero(states >= 0)
-            at, states = at[inside], states[inside]
-            pairs = self._pairs.get_indexer(pair_keys(states, codes[at]))
+            at, states, contexts = at[inside], states[inside], contexts[inside]
+            pairs = self._pairs.get_indexer(histories[0][at] ^ states)
             seen = np.flatnonzero(pairs >= 0)
             if step == 0:
                 at_anchor[at[seen]] = self._at_anchor[pairs[seen]]
@@ -46,98 +60,103 @@ class Branches:
         return np.log10(ratios)
 
 
-def branch_hashes(histories: list[np.ndarray], depths: np.ndarray) -> np.ndarray:
-    """The context one word longer than each token's anchor of this depth, or 0 if there is none."""
-    return _beyond(histories, depths, 1)[0]
-
-
 def grow(
-    chunks: DataFrame,
+    routed: DataFrame,
     next_words: DataFrame,
     head: pd.DataFrame,
     trunk: Trunk,
     layout: Layout,
-    turn: int,
     max_depth: int,
     min_divergence: float,
     tasks: int,
-) -> DataFrame:
-    """Test the contexts of one turn. Returns a ``table`` of ``Branches`` per bucket.
+) -> list[DataFrame]:
+    """Test the contexts turn by turn, and stage for each turn a ``table`` of ``Branches`` per bucket.
 
     A token finds its probabilities in the anchor in the broadcast ``head``, or else makes a detour to ``next_words``.
     A row also lists the ``anchors`` of the bucket's retained states, and how many ``states`` each depth has.
     """
     width, schema = max_depth + 1, to_arrow_schema(StructType.fromDDL(_GROWN))
-    shared = chunks.sparkSession.sparkContext.broadcast((head, trunk, layout))
+    shared = routed.sparkSession.sparkContext.broadcast(head)
 
-    def test(frequent: pa.Table, rare: pa.Table) -> pa.Table:
-        head, trunk, layout = shared.value
+    def gather(frequent: pa.Table, rare: pa.Table) -> list[np.ndarray]:
+        head = shared.value
         histories, anchors = layout.receive(frequent, width, trunk.number_type)
         found = head.index.get_indexer(histories[0] ^ anchors)
         direct = *histories, anchors, head.probability.to_numpy()[found], head.left_out.to_numpy()[found]
         histories, *fields = layout.receive(rare, width, trunk.number_type, "f8", "f8")
-        *histories, anchors, probability, left_out = map(np.append, direct, [*histories, *fields])
-        contexts = _beyond(histories, trunk.depths[anchors])
-        table, examples, steps = _retain(histories[0], contexts, probability, left_out, min_divergence)
+        return list(map(np.append, direct, [*histories, *fields]))
+
+    def test(frequent: pa.Table, rare: pa.Table) -> pa.Table:
+        *histories, anchors, probability, left_out = gather(frequent, rare)
+        contexts = trunk.contexts.to_numpy().take(anchors)
+        table, examples, steps = _retain(histories, contexts, probability, left_out, min_divergence)
         bucket, anchors = (frequent if len(frequent) else rare)["bucket"][:1], anchors[examples]
         summary = [np.unique(anchors).tolist()], [np.bincount(trunk.depths[anchors] + steps).tolist()]
         return pa.table([bucket, [table], *summary], schema=schema)
 
-    dealing = head.index, trunk, layout, turn, max_depth
-    direct, detour = (map_rows(chunks, _deal, BLOCKS, *dealing, in_head) for in_head in (True, False))
-    completed = consult(detour, next_words, tasks, NextWords, _complete, BLOCKS, trunk, layout, width)
-    return direct.groupBy("bucket").cogroup(completed.groupBy("bucket")).applyInArrow(test, _GROWN)
+    def forward(_: pa.Table, *tokens: np.ndarray) -> dict:
+        return layout.deal_encoded(*tokens)
 
+    def take_turn(turn: int) -> DataFrame:
+        dealing = trunk, layout, turn, max_depth
+        direct, detour = (map_rows(routed, _deal, BLOCKS, *dealing, in_head) for in_head in (True, False))
+        completed = consult(detour, next_words, tasks, NextWords, _complete, forward, BLOCKS, trunk, layout, width)
+        return direct.groupBy("bucket").cogroup(completed.groupBy("bucket")).applyInArrow(test, _GROWN)
 
-def _deal(row: dict, head: pd.Index, trunk: Trunk, layout: Layout, turn: int, max_depth: int, in_head: bool) -> dict:
-    chunk = Chunk(*decompress(row["tokens"]))
-    histories = chunk.histories(max_depth, chunk.of_turn(turn))
-    anchors = trunk.anchors(histories)
-    branches = branch_hashes(histories, trunk.depths[anchors])
-    at = np.flatnonzero((branches != 0) & ((head.get_indexer(histories[0] ^ anchors) >= 0) == in_head))
-    return layout.deal((branches if in_head else histories[0])[at], [words[at] for words in histories], anchors[at])
+    grown = [stage(take_turn(turn), **PACKED_ROWS) for turn in range(TURNS if max_depth else 0)]
+    shared.destroy()
+    return grown
 
 
-def _complete(blocks: pa.RecordBatch, seen: NextWords, trunk: Trunk, layout: Layout, width: int) -> dict:
-    histories, anchors = layout.receive(blocks, width, trunk.number_type)
-    path = list(seen.along_paths(seen.words.get_indexer(histories[0]), anchors, trunk))
-    chances = probabilities(path, trunk), probabilities(path, trunk, 1)
-    return layout.deal(branch_hashes(histories, trunk.depths[anchors]), histories, anchors, *chances)
+def _deal(row: dict, trunk: Trunk, layout: Layout, turn: int, max_depth: int, in_head: bool) -> dict:
+    chunk = RoutedChunk(row["tokens"], layout)
+    at = chunk.of_turn(turn)
+    at = at[np.flatnonzero(chunk.in_head[at] == in_head)]
+    anchors = chunk.anchors(at, trunk)
+    hashes = chunk.branches(at, anchors, trunk) if in_head else chunk.words(at)
+    return layout.deal_encoded(hashes, *chunk.histories(at, max_depth), anchors)
 
 
-def _beyond(histories: list[np.ndarray], depths: np.ndarray, steps: int | None = None) -> list[np.ndarray]:
-    """The hashes of the contexts that are one word longer than the anchors, two words, and so on, or else 0."""
-    max_depth, at = len(histories) - 1, np.arange(len(depths))
-    contexts = np.zeros((max_depth + 2, len(at)), np.int64)
-    for depth in range(1, max_depth + 1):
-        contexts[depth] = joint_hashes(contexts[depth - 1], histories[depth])
-    lengths = (np.minimum(depths + step + 1, max_depth + 1) for step in range(steps or max_depth))
-    return [contexts.take(length * len(at) + at) for length in lengths]
+def _complete(blocks: pa.RecordBatch, seen: NextWords, trunk: Trunk, layout: Layout, width: int) -> tuple:
+    codes, rare, anchors = receive_encoded(blocks, width, trunk.number_type)
+    words, older, *_ = layout.decode(codes, rare).T
+    path = list(seen.along_paths(seen.words.get_indexer(words), anchors, trunk))
+    branches = joint_hashes(trunk.contexts.to_numpy().take(anchors), older)
+    return branches, codes, rare, anchors, probabilities(path, trunk), probabilities(path, trunk, 1)
 
 
 def _retain(
-    words: np.ndarray, beyond: list[np.ndarray], probability: np.ndarray, left_out: np.ndarray, min_divergence: float
+    histories: list[np.ndarray], hashes: np.ndarray, probability: np.ndarray, left_out: np.ndarray, least: float
 ) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """The table of a bucket, and for each retained state one of its tokens and its distance from the anchor."""
-    (codes, words), at, levels = pd.factorize(words), np.arange(len(words)), []
-    for hashes in beyond:
-        state, contexts = pd.factorize(hashes[at])
+    """The table of a bucket, and for each retained state one of its tokens and its distance from the anchor.
+
+    The contexts grow from the ``hashes`` of the anchors, and pass with a divergence of at ``least`` so many nats.
+    """
+    words, at, levels = histories[0], np.arange(len(hashes)), []
+    for older in histories[1:]:
+        longer = np.flatnonzero(older[at] != 0)
+        at = at[longer]
+        state, contexts = pd.factorize(joint_hashes(hashes[longer], older[at]))
         totals = np.bincount(state)
-        tested = np.flatnonzero(((totals >= 2) & (contexts != 0))[state])
-        at, state = at[tested], state[tested]
-        pair, keys = pd.factorize(pair_keys(state, codes[at]))
-        count, token, (owner, _) = np.bincount(pair), np.empty(len(keys), int), split_keys(keys)
+        repeated = totals >= 2
+        tested = np.flatnonzero(repeated[state])
+        at, state = at[tested], (repeated.cumsum() - 1)[state[tested]]
+        contexts, totals = contexts.compress(repeated), totals.compress(repeated)
+        hashes = contexts[state]
+        pair, keys = pd.factorize(words[at] ^ state)
+        count, token = np.bincount(pair), np.empty(len(keys), int)
         token[pair] = at
-        kinds = np.bincount(owner, minlength=len(contexts))
+        owner = keys ^ words[token]
+        kinds = np.bincount(owner)
 
         others = np.maximum(count - 1 - DISCOUNT, 0) + DISCOUNT * (kinds[owner] - (count == 1)) * left_out[token]
         others /= totals[owner] - 1
         evidence = np.bincount(owner, count * np.log(others / left_out[token]), len(contexts))
-        retained = (kinds > 0) & ((evidence / totals).round(9) >= min_divergence)
+        retained = (evidence / totals).round(9) >= least
         left_out[at] = others[pair]
         levels.append((at, state, retained, contexts, kinds, owner, token, count))
 
-    needed, results = np.zeros(len(codes), bool), []
+    needed, results = np.zeros(len(words), bool), []
     for step, (at, state, retained, contexts, kinds, owner, token, count) in reversed([*enumerate(levels, 1)]):
         retained[state[needed[at]]] = True
         needed[at] = retained[state]
@@ -145,8 +164,8 @@ def _retain(
         kept = kept[np.argsort(owner[kept])]
         results.append((contexts[retained], kinds[retained], np.full(retained.sum(), step), token[kept], count[kept]))
     contexts, kinds, steps, token, count = map(np.concatenate, zip(*reversed(results)))
-    codes, used = pd.factorize(codes[token])
+    codes, used = factorize(words[token])
     # A word of a longer state is also a word of its branch, so only the branches' pairs need a probability.
-    chance_codes, chances = pd.factorize(probability[token[: kinds[steps == 1].sum()]])
-    table = compress(contexts, kinds, words[used], codes, count, chances.view(np.int64), chance_codes)
+    chance_codes, chances = factorize(probability[token[: kinds[steps == 1].sum()]])
+    table = compress(contexts, kinds, used, codes, count, chances.view(np.int64), chance_codes)
     return table, token[kinds.cumsum() - kinds], steps

@@ -100,11 +100,13 @@ def map_batches(rows: DataFrame, function: Callable[..., dict], columns: str, *s
     return rows.mapInArrow(run, schema)
 
 
-def sum_batches(rows: DataFrame, function: Callable[..., Iterable], shape: tuple, *shared: object) -> np.ndarray:
+def sum_batches(
+    rows: DataFrame, function: Callable[..., Iterable], shape: tuple, *shared: object, precision: type = np.float32
+) -> np.ndarray:
     """Add up the arrays of fixed shape that ``function(batch, *shared)`` returns, or yields row by row.
 
     There is one task per core, because each shuffles a whole array, however little it has read. The arrays are
-    added in double precision, and shuffled and returned in single precision.
+    added in double precision, and shuffled and returned in the given ``precision``.
     """
     spark = rows.sparkSession
     apply_defaults(spark, _SMALL_BATCHES)
@@ -117,18 +119,18 @@ def sum_batches(rows: DataFrame, function: Callable[..., Iterable], shape: tuple
                 total[number] += part
         for start in range(0, total.size, _BLOCK_CELLS):
             cells = total.ravel()[start : start + _BLOCK_CELLS]
-            yield pa.record_batch({"start": [start], "cells": [cells.astype(np.float32).tobytes()]})
+            yield pa.record_batch({"start": [start], "cells": [cells.astype(precision).tobytes()]})
 
     def add(blocks: pa.Table) -> pa.Table:
-        cells = sum(np.frombuffer(block.as_buffer(), np.float32).astype(float) for block in blocks["cells"])
-        return pa.table({"start": blocks["start"][:1], "cells": [cells.astype(np.float32).tobytes()]})
+        cells = sum(np.frombuffer(block.as_buffer(), precision).astype(float) for block in blocks["cells"])
+        return pa.table({"start": blocks["start"][:1], "cells": [cells.astype(precision).tobytes()]})
 
-    columns, sums = "start long, cells binary", np.zeros(shape, np.float32)
+    columns, sums = "start long, cells binary", np.zeros(shape, precision)
     tasks = spark.sparkContext.defaultParallelism
     partial_sums = rows.coalesce(tasks).mapInArrow(run, columns)
     with releasing_shuffles(spark):
         for start, cells in partial_sums.groupBy("start").applyInArrow(add, columns).collect():
-            sums.ravel()[start : start + _BLOCK_CELLS] = np.frombuffer(cells, np.float32)
+            sums.ravel()[start : start + _BLOCK_CELLS] = np.frombuffer(cells, precision)
     broadcast.destroy(blocking=True)
     return sums
 

@@ -11,6 +11,7 @@ both, and adds up the answers per text.
 
 from collections import Counter
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,21 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.branches import Branches, branch_hashes, grow
-from shelfrank.llm.documents import (
-    KEY,
-    KEY_COLUMNS,
-    keeps_only_result,
-    keyed_texts,
-    map_batches,
-    repeat_copies,
-    whole_text,
-)
+from shelfrank.llm.branches import Branches, grow
+from shelfrank.llm.documents import KEY, keeps_only_result, keyed_texts, map_batches, repeat_copies, whole_text
+from shelfrank.llm.routes import RoutedChunk, route
 from shelfrank.llm.token_blocks import (
     BLOCKS,
-    TURNS,
+    PACKED_ROWS,
     Chunk,
     Layout,
+    concatenated,
     consult,
     decompress,
     from_blocks,
@@ -66,6 +61,10 @@ _BROADCAST_PAIRS = 200_000
 _CHUNK_TEXTS = 2**16
 
 _SUMS = {"n_known": "long", "base_score": "double", "score": "double"}
+_SCORED_CHUNKS = (
+    "tokens binary, size long, doc_id array<long>, text_hash array<int>, "
+    "n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -108,20 +107,20 @@ def train(
     if not 0 < broadcast_share <= 1:
         raise ValueError("broadcast_share must be above 0 and at most 1")
     split = map_batches(docs.select(whole_text()), _split, "tokens binary, size long")
-    with releasing_shuffles(docs.sparkSession), staged_briefly(split) as chunks:
-        tokens = chunks.agg(F.sum("size")).first()[0] or 0
-        tasks = tasks_for_tokens(docs.sparkSession, tokens)
-        chunks = chunks.coalesce(tasks)
-        trunk, layout = find_trunk(chunks, tokens, max_depth, broadcast_share), Layout.of(docs.sparkSession, tokens)
-        next_words = count_next_words(chunks, trunk, layout)
-        columns = "state", "count", "probability", "left_out"
-        head = frequent_pairs(next_words, trunk, np.ones(len(trunk), bool), _BROADCAST_PAIRS, *columns)
-        layout = layout.with_common(head[head.state == ROOT].sort_values("count", ascending=False).index.to_numpy())
-        head = head.drop(columns=["state", "count"])
-        grown = [
-            stage(grow(chunks, next_words, head, trunk, layout, turn, max_depth, min_divergence, tasks))
-            for turn in range(TURNS if max_depth else 0)
-        ]
+    with releasing_shuffles(docs.sparkSession), ExitStack() as until_grown:
+        with staged_briefly(split, **PACKED_ROWS) as chunks:
+            tokens = chunks.agg(F.sum("size")).first()[0] or 0
+            tasks = tasks_for_tokens(docs.sparkSession, tokens)
+            chunks = chunks.select("tokens").coalesce(tasks)
+            trunk, layout = find_trunk(chunks, tokens, max_depth, broadcast_share), Layout.of(docs.sparkSession, tokens)
+            next_words = count_next_words(chunks, trunk, layout)
+            columns = "state", "count", "probability", "left_out"
+            head = frequent_pairs(next_words, trunk, np.ones(len(trunk), bool), _BROADCAST_PAIRS, *columns)
+            layout = layout.with_common(head[head.state == ROOT].sort_values("count", ascending=False).index.to_numpy())
+            head = head.drop(columns=["state", "count"])
+            routed = map_rows(chunks, _route, "tokens binary", head.index, trunk, layout, max_depth)
+            routed = until_grown.enter_context(staged_briefly(routed, **PACKED_ROWS)).coalesce(tasks)
+        grown = grow(routed, next_words, head, trunk, layout, max_depth, min_divergence, tasks)
         retained = divergences(next_words, trunk) >= min_divergence
 
     anchors = [row[0] for part in grown for row in part.select(F.explode("anchors")).distinct().collect()]
@@ -143,25 +142,30 @@ def score(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 1_000_000) ->
     The trunk's most frequent pairs, at most ``broadcast_rows``, are broadcast and added up where the text is read.
     Only the rarer pairs are shuffled to the rest of the table, so frequent words are no hot keys.
     """
-    columns = "tokens binary, size long, doc_id array<long>, text_hash array<int>"
-    keyed = stage(map_batches(keyed_texts(docs), _split, columns).withColumn("chunk", F.monotonically_increasing_id()))
-    tasks = tasks_for_tokens(docs.sparkSession, keyed.agg(F.sum("size")).first()[0] or 0)
-    keyed = keyed.coalesce(tasks)
-    chunks, trunk, layout = keyed.select("chunk", "tokens"), tree.trunk, tree.layout
+    trunk, layout, measures = tree.trunk, tree.layout, ["n_tokens", *_SUMS]
     head = frequent_pairs(tree.next_words, trunk, tree.retained, broadcast_rows, "base", "probability")
     states, owned_blocks = trunk.longest_suffixes(tree.retained), f"{BLOCKS}, chunk long"
+    shared = docs.sparkSession.sparkContext.broadcast(np.log10(head))
+
+    def split_and_score(batch: pa.RecordBatch, *values: object) -> dict:
+        return concatenated([_score_frequent_pairs(part, shared.value, *values) for part in _parts(batch)])
+
+    scored = map_batches(keyed_texts(docs), split_and_score, _SCORED_CHUNKS, states, tree.open, trunk, layout)
+    keyed = stage(scored.withColumn("chunk", F.monotonically_increasing_id()), **PACKED_ROWS)
+    shared.destroy()
+    tasks = tasks_for_tokens(docs.sparkSession, keyed.agg(F.sum("size")).first()[0] or 0)
+    chunks = keyed.select("chunk", "tokens").coalesce(tasks)
 
-    rare = map_rows(chunks, _deal_rare_pairs, owned_blocks, trunk, layout, states, head.index)
+    rare = map_rows(chunks, _deal_rare_pairs, owned_blocks, trunk, layout, states)
     parts = [_answers(rare, tree.next_words, tasks, NextWords, _score_in_trunk, list(_SUMS), trunk, layout)]
     for turn, part in enumerate(tree.grown):
-        leaving = map_rows(chunks, _deal_leaving, owned_blocks, trunk, layout, tree.open, turn, tree.max_depth)
+        leaving = map_rows(chunks, _deal_leaving, owned_blocks, trunk, layout, turn, tree.max_depth)
         gains = _answers(leaving, part, tasks, Branches, _score_in_branches, ["score"], trunk, layout, tree.max_depth)
         parts.append(gains)
-    columns = f"{KEY_COLUMNS}, n_tokens long, {_sum_columns(list(_SUMS))}"
-    parts.append(map_rows(keyed, _score_frequent_pairs, columns, trunk, states, np.log10(head)))
+    frequent = keyed.select("chunk", F.posexplode(F.arrays_zip(*KEY, *measures)).alias("row", "text"))
+    parts.append(frequent.select("chunk", "row", "text.*"))
 
     answers = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-    measures = ["n_tokens", *_SUMS]
     texts = answers.groupBy("chunk", "row").agg(
         *(F.max(name).alias(name) for name in KEY), *(F.sum(name).alias(name) for name in measures)
     )
@@ -182,7 +186,7 @@ def _answers(
         totals = {name: np.bincount(records["row"], records[name])[rows].astype(record[name]) for name in sums}
         return pa.table({"chunk": pa.repeat(answers["chunk"][0], len(rows)), "row": rows} | totals)
 
-    answered = consult(blocks, tables, tasks, load, function, "chunk long, block binary", *shared)
+    answered = consult(blocks, tables, tasks, load, function, _summed, "chunk long, block binary", *shared)
     return stage(answered.groupBy("chunk").applyInArrow(add, _sum_columns(sums)))
 
 
@@ -190,72 +194,75 @@ def _sum_columns(sums: list[str]) -> str:
     return ", ".join(["chunk long", "row long", *(f"{name} {_SUMS[name]}" for name in sums)])
 
 
-def _split(batch: pa.RecordBatch) -> dict:
-    parts = [batch.slice(start, _CHUNK_TEXTS) for start in range(0, len(batch), _CHUNK_TEXTS)]
-    chunks = [Chunk.split(part["text"]) for part in parts]
-    keys = {name: [part[name].to_pylist() for part in parts] for name in batch.column_names if name != "text"}
-    return keys | {"tokens": [chunk.pack() for chunk in chunks], "size": [len(chunk.codes) for chunk in chunks]}
+def _parts(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    return [batch.slice(start, _CHUNK_TEXTS) for start in range(0, len(batch), _CHUNK_TEXTS)]
 
 
-def _pairs(chunk: Chunk, trunk: Trunk, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's word, and the state of the trunk that scores for its anchor."""
-    histories = chunk.histories(trunk.max_depth)
-    return histories[0], states[trunk.anchors(histories)]
+def _split(batch: pa.RecordBatch) -> dict:
+    chunks = [Chunk.split(part["text"]) for part in _parts(batch)]
+    return {"tokens": [chunk.pack() for chunk in chunks], "size": [len(chunk.codes) for chunk in chunks]}
 
 
-def _score_frequent_pairs(row: dict, trunk: Trunk, states: np.ndarray, head: pd.DataFrame) -> dict:
+def _route(row: dict, head: pd.Index, trunk: Trunk, layout: Layout, max_depth: int) -> dict:
     chunk = Chunk(*decompress(row["tokens"]))
-    found, texts = head.index.get_indexer(np.bitwise_xor(*_pairs(chunk, trunk, states))), len(chunk.counts)
-    at = np.flatnonzero(found >= 0)
-    rows, found = chunk.rows()[at], found[at]
-    return {
-        "doc_id": pa.array(row["doc_id"], pa.int64()),
-        "text_hash": pa.array(row["text_hash"], pa.int32()),
+    anchors = trunk.anchors(chunk)
+    in_head = head.get_indexer(chunk.hashes.take(chunk.codes) ^ anchors) >= 0
+    return {"tokens": [route(chunk, anchors, in_head, trunk.depths < max_depth, trunk, layout)]}
+
+
+def _score_frequent_pairs(
+    texts: pa.RecordBatch, head: pd.DataFrame, states: np.ndarray, is_open: np.ndarray, trunk: Trunk, layout: Layout
+) -> dict:
+    """One row: the routed chunk of these texts, and lists of their keys and of their sums over the ``head``."""
+    chunk = Chunk.split(texts["text"])
+    anchors = trunk.anchors(chunk)
+    found = head.index.get_indexer(chunk.hashes.take(chunk.codes) ^ states.take(anchors))
+    in_head = found >= 0
+    known = np.add.reduceat(in_head, chunk.counts.cumsum() - chunk.counts, dtype=np.int64)
+    rows, found = np.repeat(np.arange(len(texts)), known), found[in_head]
+    lists = {name: texts[name] for name in KEY} | {
         "n_tokens": chunk.counts,
-        "chunk": np.full(texts, row["chunk"]),
-        "row": np.arange(texts),
-        "n_known": np.bincount(rows, minlength=texts),
-        "base_score": np.bincount(rows, head.base.to_numpy()[found], texts).astype(float),
-        "score": np.bincount(rows, head.probability.to_numpy()[found], texts).astype(float),
+        "n_known": known,
+        "base_score": np.bincount(rows, head.base.to_numpy()[found], len(texts)).astype(float),
+        "score": np.bincount(rows, head.probability.to_numpy()[found], len(texts)).astype(float),
     }
+    row = {"tokens": [route(chunk, anchors, in_head, is_open, trunk, layout)], "size": [len(chunk.codes)]}
+    return row | {name: pa.ListArray.from_arrays([0, len(texts)], values) for name, values in lists.items()}
 
 
-def _deal_rare_pairs(row: dict, trunk: Trunk, layout: Layout, states: np.ndarray, head: pd.Index) -> dict:
-    chunk = Chunk(*decompress(row["tokens"]))
-    words, states = _pairs(chunk, trunk, states)
-    at = np.flatnonzero(head.get_indexer(words ^ states) < 0)
-    return _owned(layout.deal(words[at], [words[at]], states[at], chunk.rows()[at].astype(np.uint16)), row)
+def _deal_rare_pairs(row: dict, trunk: Trunk, layout: Layout, states: np.ndarray) -> dict:
+    chunk = RoutedChunk(row["tokens"], layout)
+    at = np.flatnonzero(~chunk.in_head)
+    fields = states.take(chunk.anchors(at, trunk)), chunk.rows(at)
+    return _owned(layout.deal_encoded(chunk.words(at), *chunk.histories(at, 0), *fields), row)
 
 
-def _deal_leaving(row: dict, trunk: Trunk, layout: Layout, is_open: np.ndarray, turn: int, max_depth: int) -> dict:
-    chunk = Chunk(*decompress(row["tokens"]))
-    places = chunk.of_turn(turn)
-    histories = chunk.histories(max_depth, places)
-    anchors = trunk.anchors(histories)
-    branches = branch_hashes(histories, trunk.depths[anchors])
-    at = np.flatnonzero(is_open[anchors] & (branches != 0))
-    rows = chunk.rows()[places[at]].astype(np.uint16)
-    return _owned(layout.deal(branches[at], [words[at] for words in histories], anchors[at], rows), row)
+def _deal_leaving(row: dict, trunk: Trunk, layout: Layout, turn: int, max_depth: int) -> dict:
+    chunk = RoutedChunk(row["tokens"], layout)
+    at = chunk.of_turn(turn)
+    anchors = chunk.anchors(at, trunk)
+    branches = chunk.branches(at, anchors, trunk)
+    return _owned(layout.deal_encoded(branches, *chunk.histories(at, max_depth), anchors, chunk.rows(at)), row)
 
 
 def _owned(blocks: dict, row: dict) -> dict:
     return blocks | {"chunk": np.full(len(blocks["bucket"]), row["chunk"])}
 
 
-def _score_in_trunk(blocks: pa.RecordBatch, seen: NextWords, trunk: Trunk, layout: Layout) -> dict:
+def _score_in_trunk(blocks: pa.RecordBatch, seen: NextWords, trunk: Trunk, layout: Layout) -> tuple:
     (words,), states, rows = layout.receive(blocks, 1, trunk.number_type, "u2")
     path = list(seen.along_paths(seen.words.get_indexer(words), states, trunk))
     _, _, counts = path[0]
     base, own = (np.log10(probabilities(part, trunk)) for part in (path[:1], path))
-    return _summed(blocks, rows, np.sign(counts), base, own)
+    return rows, np.sign(counts), base, own
 
 
-def _score_in_branches(blocks: pa.RecordBatch, grown: Branches, trunk: Trunk, layout: Layout, max_depth: int) -> dict:
+def _score_in_branches(blocks: pa.RecordBatch, grown: Branches, trunk: Trunk, layout: Layout, max_depth: int) -> tuple:
     histories, anchors, rows = layout.receive(blocks, max_depth + 1, trunk.number_type, "u2")
-    return _summed(blocks, rows, grown.gains(histories, trunk.depths[anchors]))
+    return rows, grown.gains(histories, trunk.contexts.to_numpy().take(anchors))
 
 
-def _summed(blocks: pa.RecordBatch, rows: np.ndarray, *values: np.ndarray) -> dict:
+def _summed(blocks: pa.Table, rows: np.ndarray, *values: np.ndarray) -> dict:
     """Answer each block with the sums of its tokens' values per text."""
     ends = np.append(0, np.cumsum(pc.binary_length(blocks["block"]), dtype=np.int64))
     bounds = ends // (ends[-1] // len(rows)) if len(rows) else ends
@@ -263,4 +270,4 @@ def _summed(blocks: pa.RecordBatch, rows: np.ndarray, *values: np.ndarray) -> di
     is_first[bounds[:-1]] = True
     starts = np.flatnonzero(is_first)
     records = np.rec.fromarrays([rows[starts], *(np.add.reduceat(column, starts) for column in values)])
-    return {"chunk": blocks["chunk"], "block": to_blocks(records, starts.searchsorted(bounds))}
+    return {"chunk": blocks["chunk"].combine_chunks(), "block": to_blocks(records, starts.searchsorted(bounds))}

@@ -7,7 +7,7 @@ and bucket, so that Spark need not handle a row for each. Words and contexts are
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.documents import map_batches
-from shelfrank.llm.words import Words, cut_bytes, string_bytes
+from shelfrank.llm.words import cut_bytes, hash_words, string_bytes
 from shelfrank.operators.batches import run_starts
 from shelfrank.session import task_count
 
@@ -27,6 +27,14 @@ TURNS = 5
 
 BLOCKS = "bucket int, block binary, rare_words binary"
 
+# Parquet options for rows that are large and already compressed. Readers and writers hold a row group at a time.
+PACKED_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(2**22),
+    "parquet.page.size.row.check.min": "1",
+}
+
 _BUCKET_TOKENS = 500_000
 _END = "END"  # No lower-cased word can be spelled like this.
 
@@ -34,8 +42,8 @@ _END = "END"  # No lower-cased word can be spelled like this.
 _TASK_TOKENS = 32_000_000
 
 # A common word travels as two bytes. One of their values stands for no word, and the last for any rare word.
-_RARE = 2**16 - 1
-COMMON_WORDS = _RARE - 1
+RARE = 2**16 - 1
+COMMON_WORDS = RARE - 1
 
 
 @dataclass(frozen=True)
@@ -48,29 +56,17 @@ class Chunk:
 
     @classmethod
     def split(cls, texts: pa.Array) -> Chunk:
-        words = Words.split(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), _END, " "))
-        return cls(words.distinct_hashes, words.codes, words.counts)
+        words, counts = hash_words(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), _END, " "))
+        codes, hashes = factorize(words)
+        return cls(hashes, codes, counts)
 
     def pack(self) -> bytes:
         return compress(self.hashes, self.codes, self.counts)
 
-    def rows(self) -> np.ndarray:
-        """The text that each token belongs to."""
-        return np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
-
-    def of_turn(self, turn: int) -> np.ndarray:
-        """The places of a turn's tokens. The word before a token decides, so no context is cut by a turn."""
-        chosen = (self.hashes >> 32).astype(np.uint32) % TURNS == turn
-        chosen[self.codes[-1]] = False
-        return np.flatnonzero(chosen.take(self.codes)) + 1
-
-    def histories(self, depth: int, at: np.ndarray | None = None) -> list[np.ndarray]:
-        """The hashes of these tokens, of the words before them, and so on. Before the start of a text they are 0."""
-        words, without_end = [self.hashes.take(self.codes if at is None else self.codes[at])], self.hashes.copy()
-        without_end[self.codes[-1]] = 0
-        for back in range(1, depth + 1):
-            codes = np.roll(self.codes, back) if at is None else self.codes.take(at - back, mode="wrap")
-            words.append(without_end.take(codes) * (words[-1] != 0))
+    def context_words(self) -> np.ndarray:
+        """The ``hashes`` with 0 for the end, because no context reaches back into the text before."""
+        words = self.hashes.copy()
+        words[self.codes[-1]] = 0
         return words
 
 
@@ -88,34 +84,66 @@ class Layout:
     def with_common(self, words: np.ndarray) -> Layout:
         return Layout(self.buckets, pd.Index(np.append(0, words[:COMMON_WORDS])))
 
+    def encode(self, words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two-byte codes for the words at these places, and in the same order the hashes of the rare ones."""
+        return select_words(self.common.get_indexer(words).astype(np.uint16), words, at)
+
+    def decode(self, codes: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """The inverse of ``encode``."""
+        words = self.common.to_numpy().take(codes, mode="clip")
+        words.put(np.flatnonzero(codes == RARE), rare)
+        return words
+
     def deal(self, hashes: np.ndarray, words: list[np.ndarray], *fields: np.ndarray) -> dict:
         """One block for each bucket that these hashes fall into. Its tokens keep their order."""
+        at = np.arange(len(hashes) * len(words)).reshape(-1, len(words))
+        return self.deal_encoded(hashes, *self.encode(np.column_stack(words).ravel(), at), *fields)
+
+    def deal_encoded(self, hashes: np.ndarray, codes: np.ndarray, rare: np.ndarray, *fields: np.ndarray) -> dict:
+        """Like ``deal``, for words that are encoded already, in one row per token."""
         buckets = (hashes % self.buckets).astype(np.min_scalar_type(self.buckets))
-        order = np.argsort(buckets, kind="stable")
         sizes = np.bincount(buckets)
         filled = np.flatnonzero(sizes)
-        bounds = np.append(0, sizes[filled].cumsum())
-        ordered = np.column_stack([column.take(order) for column in words])
-        codes = self.common.get_indexer(ordered.ravel()).astype(np.uint16)
-        rare = np.flatnonzero(codes == _RARE)
-        records = np.rec.fromarrays([*codes.reshape(ordered.shape).T, *(field.take(order) for field in fields)])
-        rare_words = to_blocks(ordered.take(rare), rare.searchsorted(bounds * len(words)))
-        return {"bucket": filled, "block": to_blocks(records, bounds), "rare_words": rare_words}
+        records = np.rec.fromarrays([*codes.T, *fields])
+        rare_buckets = buckets[np.flatnonzero(codes == RARE) // codes.shape[1]]
+
+        def cut(values: np.ndarray, buckets: np.ndarray, sizes: np.ndarray) -> pa.Array:
+            return to_blocks(values.take(np.argsort(buckets, kind="stable")), np.append(0, sizes[filled].cumsum()))
+
+        rare_words = cut(rare, rare_buckets, np.bincount(rare_buckets, minlength=len(sizes)))
+        return {"bucket": filled, "block": cut(records, buckets, sizes), "rare_words": rare_words}
 
     def receive(self, blocks: pa.Table | pa.RecordBatch, width: int, *kinds: np.dtype | str) -> tuple:
         """What was dealt into these blocks: a list of ``width`` arrays of words, and then the fields."""
-        records = from_blocks(blocks["block"], np.dtype([("", "u2", (width,)), *(("", kind) for kind in kinds)]))
-        codes, *fields = (records[name].copy() for name in records.dtype.names)
-        words = self.common.to_numpy().take(codes, mode="clip")
-        words.put(np.flatnonzero(codes == _RARE), from_blocks(blocks["rare_words"], np.dtype("i8")))
-        return list(words.T), *fields
+        codes, rare, *fields = receive_encoded(blocks, width, *kinds)
+        return list(self.decode(codes, rare).T), *fields
+
+
+def select_words(codes: np.ndarray, words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``Layout.encode``, for words whose codes are known."""
+    chosen = codes.take(at)
+    return chosen, words.take(at.take(np.flatnonzero(chosen == RARE)))
+
+
+def receive_encoded(blocks: pa.Table | pa.RecordBatch, width: int, *kinds: np.dtype | str) -> tuple:
+    """What was dealt into these blocks: ``width`` codes per token, the rare words, and then the fields."""
+    records = from_blocks(blocks["block"], np.dtype([("", f"V{2 * width}"), *(("", kind) for kind in kinds)]))
+    codes, *fields = (records[name].copy() for name in records.dtype.names)
+    return codes.view(np.uint16).reshape(-1, width), from_blocks(blocks["rare_words"], np.dtype("i8")), *fields
 
 
 def joint_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Hashes of contexts with one more word, or 0 where there is no word. The empty context is 0, too."""
     mixed = contexts.view(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(32)
-    return (mixed.view(np.int64) ^ words) * (words != 0)
+    mixed ^= words.view(np.uint64)
+    mixed *= words != 0
+    return mixed.view(np.int64)
+
+
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and distinct values, where most values repeat. Pandas would size its table for all to differ."""
+    return pd.factorize(values, size_hint=len(values) // 4)
 
 
 def tasks_for_tokens(spark: SparkSession, tokens: int) -> int:
@@ -128,29 +156,38 @@ def map_rows(rows: DataFrame, function: Callable[..., dict], columns: str, *shar
     """Like ``map_batches``, for rows that are large enough to be taken one by one. Each is given as a dictionary."""
 
     def run(batch: pa.RecordBatch, *values: object) -> dict:
-        return _concatenated([function(row, *values) for row in batch.to_pylist()])
+        return concatenated([function(row, *values) for row in batch.to_pylist()])
 
     return map_batches(rows, run, columns, *shared)
 
 
 def consult(
-    blocks: DataFrame, tables: DataFrame, tasks: int, load: Callable, function: Callable, columns: str, *shared: object
+    blocks: DataFrame,
+    tables: DataFrame,
+    tasks: int,
+    load: Callable,
+    look_up: Callable[..., tuple],
+    answer: Callable[..., dict],
+    columns: str,
+    *shared: object,
 ) -> DataFrame:
-    """Call ``function(blocks, load(table), *shared)`` with each bucket's ``table``, or None if it has none.
+    """Call ``look_up(blocks, load(table), *shared)`` with each bucket's ``table``, or None if it has none.
 
     The blocks stream past their table batch by batch, so a word that is frequent among them takes no more memory.
+    The arrays found for a batch, of however many buckets, become rows in one call of ``answer(blocks, *arrays)``.
     """
 
     def run(batch: pa.RecordBatch, held: dict, *values: object) -> dict:
-        buckets, results = batch["bucket"].to_numpy(), []
+        buckets, parts, results = batch["bucket"].to_numpy(), [], []
         starts = run_starts(buckets)
         for start, end in zip(starts, np.append(starts[1:], len(batch))):
             bucket, table = buckets[start], batch["table"][start].as_py()
             if bucket not in held:
                 held.clear()
                 held[bucket] = load(table)
-            results.append(function(batch[start + (table is not None) : end], held[bucket], *values))
-        return _concatenated(results)
+            parts.append(batch[start + (table is not None) : end])
+            results.append(look_up(parts[-1], held[bucket], *values))
+        return answer(pa.Table.from_batches(parts), *map(np.concatenate, zip(*results)))
 
     both = blocks.unionByName(tables.select("bucket", "table"), allowMissingColumns=True)
     tables_first = both.repartitionById(tasks, "bucket").sortWithinPartitions("bucket", F.isnull("table"))
@@ -158,24 +195,26 @@ def consult(
 
 
 def compress(*arrays: np.ndarray) -> bytes:
-    """Arrays of integers, each in its narrowest type and with the bytes of equal weight side by side."""
+    """Arrays of integers, each in its narrowest type and with the bytes of equal weight side by side.
+
+    Hashes stay in one piece, because they compress only where they repeat as a whole.
+    """
     head, planes = [len(arrays)], []
     for values in arrays:
         width = 8 if values.min(initial=0) < 0 else np.min_scalar_type(values.max(initial=0)).itemsize
         head += [len(values), width]
-        planes.append(values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes())
-    return np.array(head, "<i8").tobytes() + pa.compress(b"".join(planes), "zstd", asbytes=True)
+        data = values.astype(f"<u{width}").view(np.uint8)
+        planes += [data] if width == 8 else list(data.reshape(-1, width).T)
+    return np.array(head, "<i8").tobytes() + pa.compress(np.concatenate(planes), "zstd", asbytes=True)
 
 
-def decompress(packed: bytes) -> list[np.ndarray]:
-    """The inverse of ``compress``, as 64-bit integers."""
+def decompress(packed: bytes, widen: bool = True) -> list[np.ndarray]:
+    """The inverse of ``compress``, as 64-bit integers or else in the narrowest types."""
     head = np.frombuffer(packed, "<i8", 1 + 2 * int.from_bytes(packed[:8], "little"))
     widths, ends = head[2::2], np.cumsum(head[1::2] * head[2::2])
-    data = np.frombuffer(pa.decompress(memoryview(packed)[head.nbytes :], ends[-1], "zstd"), np.uint8)
-    return [
-        np.column_stack(list(planes.reshape(width, -1))).ravel().view(f"<u{width}").astype(np.int64)
-        for planes, width in zip(np.split(data, ends[:-1]), widths)
-    ]
+    data = np.frombuffer(pa.decompress(memoryview(packed)[head.nbytes :], ends[-1], "zstd", asbytes=True), np.uint8)
+    arrays = map(_from_planes, np.split(data, ends[:-1]), widths)
+    return [values.astype(np.int64, copy=False) if widen else values for values in arrays]
 
 
 def to_blocks(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -188,7 +227,18 @@ def from_blocks(blocks: pa.Array | pa.ChunkedArray, record: np.dtype) -> np.ndar
     return string_bytes(blocks.combine_chunks() if isinstance(blocks, pa.ChunkedArray) else blocks)[0].view(record)
 
 
-def _concatenated(results: list[dict]) -> dict:
+def _from_planes(data: np.ndarray, width: int) -> np.ndarray:
+    if width == 8:
+        return data.copy().view("<i8")
+    *lower, highest = data.reshape(width, -1)
+    values = highest.astype(f"u{width}")
+    for plane in reversed(lower):
+        values <<= 8
+        values |= plane
+    return values
+
+
+def concatenated(results: list[dict]) -> dict:
     if len(results) == 1:
         return results[0]
     batches = list(map(pa.record_batch, results))

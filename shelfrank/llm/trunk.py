@@ -6,7 +6,7 @@ words are many, and are dealt into buckets by word, so that one bucket knows a w
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,8 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.documents import most_frequent
-from shelfrank.llm.token_blocks import BLOCKS, Chunk, Layout, compress, decompress, joint_hashes, map_rows
+from shelfrank.llm.documents import most_frequent, sum_batches
+from shelfrank.llm.token_blocks import (
+    BLOCKS,
+    PACKED_ROWS,
+    Chunk,
+    Layout,
+    compress,
+    decompress,
+    factorize,
+    joint_hashes,
+    map_rows,
+)
 from shelfrank.staging import stage, staged_briefly
 
 ADDED_COUNT = 0.1
@@ -39,14 +49,16 @@ class Trunk:
     def __len__(self) -> int:
         return len(self.depths)
 
-    def anchors(self, histories: list[np.ndarray]) -> np.ndarray:
-        anchors = np.zeros(len(histories[0]), self.number_type)
-        at, contexts = np.arange(len(anchors)), np.zeros(len(anchors), np.int64)
-        for words in histories[1 : self.max_depth + 1]:
-            contexts = joint_hashes(contexts, words[at])
-            found = self.contexts.get_indexer(contexts)
+    def anchors(self, chunk: Chunk) -> np.ndarray:
+        words, contexts = chunk.context_words(), self.contexts.to_numpy()
+        after_word = np.maximum(self.contexts.get_indexer(words), ROOT).astype(self.number_type)
+        anchors = np.roll(after_word.take(chunk.codes), 1)
+        at = np.flatnonzero(anchors != ROOT)
+        for depth in range(2, self.max_depth + 1):
+            at = at[_continued(at)]
+            found = self.contexts.get_indexer(joint_hashes(contexts.take(anchors[at]), words[chunk.codes[at - depth]]))
             inside = np.flatnonzero(found > ROOT)
-            at, contexts = at[inside], contexts[inside]
+            at = at[inside]
             anchors[at] = found[inside]
         return anchors
 
@@ -115,12 +127,12 @@ def count_next_words(chunks: DataFrame, trunk: Trunk, layout: Layout) -> DataFra
 
     def count(blocks: pa.Table) -> pa.Table:
         (words,), anchors, counts = layout.receive(blocks, 1, trunk.number_type, "i4")
-        codes, words = pd.factorize(words)
+        codes, words = factorize(words)
         depths, levels = trunk.depths[anchors], []
         keys, sums = np.zeros((2, 0), np.int64)
         for depth in range(trunk.max_depth, -1, -1):
             own = np.flatnonzero(depths == depth)
-            pair, keys = pd.factorize(np.append(keys, pair_keys(codes[own], anchors[own])))
+            pair, keys = factorize(np.append(keys, pair_keys(codes[own], anchors[own])))
             sums = np.bincount(pair, np.append(sums, counts[own])).astype(np.int64)
             code, state = split_keys(keys)
             levels.append((code, state, sums))
@@ -131,14 +143,14 @@ def count_next_words(chunks: DataFrame, trunk: Trunk, layout: Layout) -> DataFra
         return pa.table({"bucket": blocks["bucket"][:1], "table": [table]})
 
     pairs = map_rows(chunks, _deal_pairs, BLOCKS, trunk, layout)
-    tables = stage(pairs.groupBy("bucket").applyInArrow(count, "bucket int, table binary"))
-    trunk.totals, trunk.kinds = _sum_by_state(map_rows(tables, _sizes, "state int, total long, kinds long"), trunk)
+    tables = stage(pairs.groupBy("bucket").applyInArrow(count, "bucket int, table binary"), **PACKED_ROWS)
+    trunk.totals, trunk.kinds = _sum_by_state(tables, _sizes, 2, trunk).astype(np.int64)
     return tables
 
 
 def divergences(tables: DataFrame, trunk: Trunk) -> np.ndarray:
     """By how many nats each state predicts a left-out token better than its parent does."""
-    (evidence,) = _sum_by_state(map_rows(tables, _evidence, "state int, evidence double", trunk), trunk)
+    (evidence,) = _sum_by_state(tables, _evidence, 1, trunk)
     return (evidence / np.maximum(trunk.totals, 1)).round(9)
 
 
@@ -154,50 +166,64 @@ def frequent_pairs(tables: DataFrame, trunk: Trunk, among: np.ndarray, most_rows
         return head.toArrow().to_pandas().set_index("feature")
 
 
-def _sum_by_state(rows: DataFrame, trunk: Trunk) -> np.ndarray:
-    sums = rows.groupBy("state").sum(*rows.columns[1:]).toArrow().to_pandas().set_index("state")
-    return sums.reindex(range(len(trunk)), fill_value=0).to_numpy().T
+def _sum_by_state(tables: DataFrame, terms: Callable[..., tuple], measures: int, trunk: Trunk) -> np.ndarray:
+    """Add up the measures that ``terms(next_words, trunk)`` gives after their states. A task sums all its buckets."""
+
+    def add(batch: pa.RecordBatch) -> np.ndarray:
+        sums = np.zeros((measures, len(trunk)))
+        for table in batch["table"]:
+            states, *values = terms(NextWords(table.as_py()), trunk)
+            sums += [np.bincount(states, weights, len(trunk)) for weights in values]
+        return sums
+
+    return sum_batches(tables.select("table"), add, (measures, len(trunk)), precision=np.float64)
+
+
+def _continued(at: np.ndarray) -> np.ndarray:
+    """Which of these places directly follow another of them.
+
+    A context is at most as frequent as its older words are, and those are the context of the token before.
+    So a frequent context can only be extended to another where that token has an equally long one.
+    """
+    return np.flatnonzero(np.diff(at) == 1) + 1
 
 
 def _report_contexts(row: dict, max_depth: int, share: float) -> dict:
-    tokens, *before = Chunk(*decompress(row["tokens"])).histories(max_depth)
-    at, suffixes, reports = np.arange(len(tokens)), np.zeros_like(tokens), [np.zeros((4, 0), np.int64)]
-    for depth, words in enumerate(before, 1):
-        hashes = joint_hashes(suffixes, words[at])
-        codes, contexts = pd.factorize(hashes)
-        counts, parents = np.bincount(codes), np.empty_like(contexts)
+    chunk = Chunk(*decompress(row["tokens"]))
+    words, reports = chunk.context_words(), [np.zeros((4, 0), np.int64)]
+    at, suffixes, codes, contexts = np.arange(1, len(chunk.codes)), 0, chunk.codes[:-1], words
+    for depth in range(1, max_depth + 1):
+        if depth > 1:
+            codes, contexts = pd.factorize(joint_hashes(suffixes, words[chunk.codes[at - depth]]))
+        counts, parents = np.bincount(codes, minlength=len(contexts)), np.empty_like(contexts)
         parents[codes] = suffixes
-        frequent = (counts >= share * len(tokens)) & (contexts != 0)
+        frequent = (counts >= share * len(chunk.codes)) & (contexts != 0)
         report = [column[frequent] for column in (contexts, parents, counts)]
         reports.append(np.stack([np.full(frequent.sum(), depth), *report]))
         inside = np.flatnonzero(frequent[codes])
-        at, suffixes = at[inside], hashes[inside]
+        inside = inside[_continued(at[inside])]
+        at, suffixes = at[inside], contexts[codes[inside]]
     return dict(zip(("depth", "context", "suffix", "count"), np.concatenate(reports, axis=1)))
 
 
 def _deal_pairs(row: dict, trunk: Trunk, layout: Layout) -> dict:
     chunk = Chunk(*decompress(row["tokens"]))
-    anchors = trunk.anchors(chunk.histories(trunk.max_depth))
-    keys, counts = np.unique(pair_keys(chunk.codes, anchors), return_counts=True)
+    keys, counts = np.unique(pair_keys(chunk.codes, trunk.anchors(chunk)), return_counts=True)
     codes, anchors = split_keys(keys)
     words = chunk.hashes[codes]
     return layout.deal(words, [words], anchors.astype(trunk.number_type), counts.astype(np.int32))
 
 
-def _sizes(row: dict) -> dict:
-    seen = NextWords(row["table"])
-    kinds = np.bincount(seen.states)
-    return {"state": np.arange(len(kinds)), "total": np.bincount(seen.states, seen.counts).astype(int), "kinds": kinds}
+def _sizes(seen: NextWords, trunk: Trunk) -> tuple:
+    return seen.states, seen.counts, np.ones(len(seen.states))
 
 
-def _evidence(row: dict, trunk: Trunk) -> dict:
-    seen = NextWords(row["table"])
+def _evidence(seen: NextWords, trunk: Trunk) -> tuple:
     codes, states, counts = (column[seen.states != ROOT] for column in (seen.codes, seen.states, seen.counts))
     own, inherited = (
         probabilities(list(seen.along_paths(codes, ends, trunk)), trunk, 1) for ends in (states, trunk.parents[states])
     )
-    evidence = np.bincount(states, counts * np.log(own / inherited)).astype(float)
-    return {"state": np.arange(len(evidence)), "evidence": evidence}
+    return states, counts * np.log(own / inherited)
 
 
 def _repeated_pairs(row: dict, trunk: Trunk, among: np.ndarray) -> dict:

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 # Any odd number has an inverse modulo 2**64. This one is 2**64 divided by the golden ratio.
 _HASH_BASE = 0x9E3779B97F4A7C15
 
+_BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
+
 
 class Words:
     """All words in reading order, as ``codes`` into the ``distinct`` ones, with the ``counts`` of words per text."""
@@ -80,6 +82,24 @@ class Words:
         return np.insert(np.cumsum(self.distinct_hashes.view(np.uint64)[self.codes] * powers), 0, 0), inverse_powers
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word that ``Words.split`` would find, and the number of words per text.
+
+    The bytes are hashed where they lie, eight at a time, so no word is ever copied into a string of its own.
+    """
+    data, offsets = string_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    filled = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(filled, prepend=False)).reshape(-1, 2).T
+    pieces = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    lengths = ends - starts
+    hashes = _piece_hashes(pieces[starts], lengths)
+    long = np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) // 8
+    owners, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
+    np.add.at(hashes, owners, _piece_hashes(pieces[starts[owners] + skipped], lengths[owners] - skipped))
+    return _scramble(hashes).view(np.int64), np.diff(starts.searchsorted(offsets))
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All the ranges of integers with these starts and lengths, one after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
@@ -97,3 +117,19 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``string_bytes``."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _piece_hashes(pieces: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Hash each piece with the number of bytes ``left`` in its word, and without the bytes beyond the word."""
+    pieces &= _BYTE_MASKS.take(left, mode="clip")
+    pieces += left.view(np.uint64) * np.uint64(_HASH_BASE)
+    return _scramble(pieces)
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64, in place."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    values ^= values >> np.uint64(31)
+    return values

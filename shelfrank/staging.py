@@ -48,22 +48,23 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def write_parquet(rows: DataFrame, path: OwnPath) -> None:
+def write_parquet(rows: DataFrame, path: OwnPath, **options: str) -> None:
     """Write a new folder. Its writer knows when it is complete, so Spark need not mark it."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(path))
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.options(**options).parquet(str(path))
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and return them as read from there."""
-    return RollingStage(rows.sparkSession).advance(rows)
+def stage(rows: DataFrame, **options: str) -> DataFrame:
+    """Write the rows to the shared folder, with these Parquet options, and return them as read from there."""
+    return RollingStage(rows.sparkSession).advance(rows, **options)
 
 
 @contextmanager
-def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+def staged_briefly(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
     """Stage the rows, and remove them on leaving. Whatever else is staged meanwhile stays."""
     path = scratch_path(rows.sparkSession)
     try:
-        write_parquet(rows, path)
+        write_parquet(rows, path, **options)
         yield rows.sparkSession.read.schema(rows.schema).parquet(str(path))
     finally:
         path.remove()
@@ -81,9 +82,9 @@ class RollingStage:
         self._spark = spark
         self._current: OwnPath | None = None
 
-    def advance(self, rows: DataFrame) -> DataFrame:
+    def advance(self, rows: DataFrame, **options: str) -> DataFrame:
         path = scratch_path(self._spark)
-        write_parquet(rows, path)
+        write_parquet(rows, path, **options)
         if self._current is not None:
             self._current.remove()
         self._current = path

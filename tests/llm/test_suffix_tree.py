@@ -1,16 +1,18 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfrank.llm import suffix_tree
+from shelfrank.llm import suffix_tree, trunk
 from shelfrank.llm.queries import language_model_scores
 from shelfrank.llm.suffix_tree import DISCOUNT
-from shelfrank.llm.token_blocks import Layout
+from shelfrank.llm.token_blocks import Chunk, Layout
+from shelfrank.llm.words import hash_words
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, sample, words_of
 from tests.support import rows
 from tests.test_footprint import counted, shuffle_files, shuffled_bytes
@@ -106,6 +108,70 @@ def test_texts_are_split_once_and_shuffled_in_few_bytes_a_token(spark, settings)
     assert computed.value == 50
 
 
+def test_anchors_are_not_searched_again_in_every_turn(spark, phrases, monkeypatch):
+    searched, search = spark.sparkContext.accumulator(0), trunk.Trunk.anchors
+
+    class CountingTrunk(trunk.Trunk):
+        def anchors(self, tokens):
+            found = search(self, tokens)
+            searched.add(len(found))
+            return found
+
+    docs = documents(spark, phrases)
+    tree = suffix_tree.train(docs, broadcast_share=0.01)
+    monkeypatch.setattr(tree.trunk, "__class__", CountingTrunk)
+    suffix_tree.score(docs, tree)
+    assert searched.value == tree.tokens
+
+
+def test_more_buckets_make_no_more_rows_of_evidence(spark, phrases, monkeypatch):
+    chunk = Chunk.split(pa.array([text for _, text in phrases]))
+    chunks = spark.createDataFrame([(chunk.pack(),)], "tokens binary")
+    states = trunk.find_trunk(chunks, len(chunk.codes), 3, 1e-3)
+    few, many = (trunk.count_next_words(chunks, states, replace(Layout.of(spark, 0), buckets=n)) for n in (3, 60))
+    made, map_in_arrow = spark.sparkContext.accumulator(0), type(chunks).mapInArrow
+
+    def counting(table, function, schema):
+        def run(batches):
+            for batch in function(batches):
+                made.add(len(batch))
+                yield batch
+
+        return map_in_arrow(table, run, schema)
+
+    monkeypatch.setattr(type(chunks), "mapInArrow", counting)
+    expected, of_few = trunk.divergences(few.coalesce(1), states), made.value
+    assert trunk.divergences(many.coalesce(1), states) == pytest.approx(expected, abs=1e-8)
+    assert made.value == 2 * of_few > 0
+
+
+def test_the_branches_behind_one_frequent_word_are_spread_over_all_turns(spark):
+    # Made-up texts in which every other word is the same.
+    text = " ".join(f"word{number} the" for number in range(2000))
+    tree = suffix_tree.train(documents(spark, [(number, text) for number in range(3)]), broadcast_share=0.1)
+    sizes = [sum(sum(states) for (states,) in rows(part, "states")) for part in tree.grown]
+    assert max(sizes) < 1.2 * np.mean(sizes)
+
+
+def test_words_have_equal_hashes_only_if_all_their_bytes_are_equal():
+    # Made-up words that differ in one byte, in their length, or in the order of their pieces of eight bytes.
+    words = ["a" * size + last for size in range(26) for last in ("a", "b", "\0", "\x08", "\x0e", "\xa0")]
+    words += ["abcdefgh12345678", "12345678abcdefgh", "x" * 5000 + "y" + "x" * 5000, "x" * 10_001]
+    texts = [" ".join(words), "", " \t\n", "\x0b\x0c\r".join(reversed(words)), "a", "a"]
+    hashes, counts = hash_words(pa.array(["left out", *texts])[1:])
+    assert counts.tolist() == [len(words_of(text)) for text in texts]
+    pairs = set(zip(words_of(" ".join(texts)), hashes.tolist(), strict=True))
+    assert len(pairs) == len(set(hashes)) == len(set(words))
+
+
+@pytest.mark.parametrize("max_depth", [0, 1, 5])
+def test_scores_equal_a_plain_tree_of_any_depth(spark, phrases, max_depth):
+    records = phrases[:40] + ODD_ROWS
+    docs, plain = documents(spark, records), PlainTree([text for _, text in records], max_depth)
+    tree = suffix_tree.train(docs, max_depth, broadcast_share=0.01)
+    assert_scores(suffix_tree.score(docs, tree, broadcast_rows=40), records, plain)
+
+
 def test_common_and_rare_words_arrive_as_they_were_dealt(spark):
     words = np.random.default_rng(0).integers(-(2**63), 2**63, 70_000)
     layout, before = Layout.of(spark, len(words)).with_common(words), np.append(0, words[:-1])
